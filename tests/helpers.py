@@ -1,7 +1,10 @@
 """Building small tables and comparing results."""
 
+import itertools
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from airside.plans.reference_sql import reference_sql
 from airside.schema import FLIGHT_COLUMNS, TABLE_SCHEMAS
+from airside.sources.filesystem import Folder
 
 HEADER = ",".join(f'"{name.upper()}"' for name in FLIGHT_COLUMNS) + ","
 FEED_START = datetime(2024, 7, 1, tzinfo=timezone.utc)
@@ -120,6 +124,24 @@ def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def stopping_at_commit(number: int):
+    """Crash when the data of the given commit, counting from 1, is written but not published."""
+    publish, calls = Folder.publish_text, itertools.count(1)
+
+    def publish_or_stop(folder, name, text):
+        if next(calls) == number:
+            raise Stopped("stopped before a commit")
+        publish(folder, name, text)
+
+    with patch.object(Folder, "publish_text", publish_or_stop):
+        yield
+
+
 def _agree(got, wanted, is_double: bool) -> bool:
     if not is_double or got is None or wanted is None:
         return got == wanted
