@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 16 * 2**20
 
 
-def size_in_bytes(rows: DataFrame) -> int:
-    """Spark's own figure for ``rows``: file sizes for a scan, very large where it cannot know."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def is_small(rows: DataFrame) -> bool:
+    """Goes by Spark's own figure: the size of the files read, very large where it cannot know."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if it is known to be small; else the join shuffles."""
-    return F.broadcast(rows) if size_in_bytes(rows) <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if is_small(rows) else rows

@@ -13,11 +13,12 @@ from airside.sources.scratch import materialize
 
 def histogram(rows: DataFrame, keys: list[str], value: Column) -> DataFrame:
     """``keys``, each non-null ``value`` and its ``frequency``."""
+    # Nulls are dropped by their count of 0, so that the value is computed once for each row.
     return (
         rows.select(*keys, value.alias("value"))
-        .dropna(subset="value")
         .groupBy(*keys, "value")
-        .agg(F.count("*").alias("frequency"))
+        .agg(F.count("value").alias("frequency"))
+        .where(F.col("frequency") > 0)
     )
 
 

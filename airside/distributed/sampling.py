@@ -1,46 +1,57 @@
 """Exact stratified sampling without sorting a stratum in one task."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airside.distributed.broadcast import broadcast_if_small
-from airside.distributed.skew import number_copies
+from airside.distributed.skew import hot_groups, repeat_rows, task_count
 from airside.functions.arithmetic import quotient
 from airside.sources.scratch import materialize
 
+_SLICES_PER_TASK = 4
+
 
 def stratified_sample(rows: DataFrame, strata: list[str], one_in: int, seed: int = 0) -> DataFrame:
     """From each stratum of n rows, ceil(n / one_in) at random. Null is a stratum of its own.
 
-    Each row draws a number from its content, so the sample does not depend on row order, and the
-    lowest draws win. Draws are counted in bands that get narrower towards the expected cut-off.
-    Only the band that holds the true cut-off, about the root of n rows, has to be sorted.
+    A hash of their content puts a stratum's rows in a random order that does not depend on how
+    they were stored, and every ``one_in``-th row is taken. The order is cut into slices that are
+    sorted apart; a count per slice tells at which position each one starts.
     """
     columns = rows.columns
     content = [part for name in columns for part in (F.col(name), F.isnull(name))]
-    draw = F.xxhash64(F.lit(seed), *content, "_copy") / 2.0**64 + 0.5
-    drawn = (
-        number_copies(rows, "_copy")
-        .withColumns({"_stratum": F.struct(*strata), "_draw": draw})
-        .withColumn("_band", F.floor(F.asinh((F.col("_draw") - 1 / one_in) * 2.0**30)))
-    )
+    drawn = rows.withColumns(
+        {"_stratum": F.struct(*strata), "_draw": F.xxhash64(F.lit(seed), *content)}
+    ).withColumn("_slice", F.pmod("_draw", F.lit(_SLICES_PER_TASK * task_count(rows))))
+
+    earlier_slices = Window.partitionBy("_stratum").orderBy("_slice")
+    start = (F.sum("count").over(earlier_slices) - F.col("count")).alias("_start")
+    starts = drawn.groupBy("_slice", "_stratum").count().select("_slice", "_stratum", start)
 
-    stratum = Window.partitionBy("_stratum")
-    wanted = quotient(F.sum("count").over(stratum) + one_in - 1, one_in)
-    before = F.sum("count").over(stratum.orderBy("_band")) - F.col("count")
-    quotas = (
-        drawn.groupBy("_stratum", "_band")
-        .count()
-        .select("_stratum", "_band", F.col("count").alias("_size"), (wanted - before).alias("_quota"))
-        .where(F.col("_quota") > 0)
+    def taken_among(positions: Column) -> Column:
+        return quotient(positions + one_in - 1, one_in)
+
+    so_far = (
+        Window.partitionBy("_slice", "_stratum")
+        .orderBy("_draw", *columns)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    candidates = drawn.join(broadcast_if_small(materialize(quotas, "quotas")), ["_stratum", "_band"])
-
-    # Bands that are taken whole need no ranking; their rows are scattered over the tasks.
-    scatter = F.when(F.col("_quota") >= F.col("_size"), F.col("_draw"))
-    ranking = Window.partitionBy("_stratum", "_band", scatter).orderBy("_draw", *columns, "_copy")
-    return (
-        candidates.withColumn("_rank", F.row_number().over(ranking))
-        .where(F.col("_rank") <= F.col("_quota"))
-        .select(columns)
+    last, copies = F.col("_last"), F.col("_copies")
+    hot = hot_groups(rows, columns)
+    chosen = (
+        _with_copies(drawn, hot)
+        .join(broadcast_if_small(materialize(starts, "starts")), ["_slice", "_stratum"])
+        .withColumn("_last", F.col("_start") + F.sum(copies).over(so_far))
+        .select(*columns, (taken_among(last) - taken_among(last - copies)).alias("_taken"))
+        .where(F.col("_taken") > 0)
     )
+    return (chosen if hot is None else repeat_rows(chosen, F.col("_taken"))).select(columns)
+
+
+def _with_copies(rows: DataFrame, hot: Column | None) -> DataFrame:
+    """Add ``_copies``. The copies of a hot row would all fall in one slice, so they are counted."""
+    single = rows.withColumn("_copies", F.lit(1).cast("long"))
+    if hot is None:
+        return single
+    counted = rows.where(hot).groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    return single.where(~hot).unionByName(counted)

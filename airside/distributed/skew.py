@@ -11,6 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airside.distributed.broadcast import is_small
 from airside.functions.arithmetic import quotient
 
 # Rows from which a group is too large for one task: for work that is linear in the group's
@@ -58,9 +59,12 @@ def hot_groups(rows: DataFrame, keys: list[str], quadratic: bool = False) -> Col
 def join_unique(rows: DataFrame, facts: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Join ``rows`` to ``facts``, which has at most one row per key.
 
-    Hot groups stay where they are and receive their facts by broadcast: one row for each.
+    Few facts are broadcast whole. Otherwise the join shuffles, but hot groups stay where they are
+    and receive their facts by broadcast: one row for each.
     """
     _require_same_types(rows, facts, keys)
+    if is_small(facts):
+        return rows.join(F.broadcast(facts), keys, how)
     hot = hot_groups(rows, keys)
     if hot is None:
         return rows.join(facts, keys, how)
@@ -95,18 +99,15 @@ def join_groups(
     # A fixed number of partitions keeps adaptive execution from packing the tiles together again.
     matches = left_tiles.repartition(tasks, *tile).join(right_tiles, tile).where(condition)
     copies = F.col("_left") * F.col("_right")
-    repeated = _rows_of_blocks(_blocks(matches, copies), copies, "_copy")
+    repeated = _rows_of_blocks(_blocks(matches, copies), copies)
     return ordinary.unionByName(repeated.select(ordinary.columns))
 
 
-def number_copies(rows: DataFrame, name: str) -> DataFrame:
-    """Number equal rows from 0, so that all rows differ. Many copies are spread over tasks."""
-    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
-    copies = F.col("_copies")
-    few = counted.where(copies <= BLOCK).withColumn("_block", F.lit(0).cast("long"))
-    many = _blocks(counted.where(copies > BLOCK), copies)
-    blocks = few.unionByName(many.repartition(task_count(rows), *many.columns))
-    return _rows_of_blocks(blocks, copies, name).select(*rows.columns, name)
+def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
+    """Each row ``copies`` times, which must be at least 1. Many copies are spread over tasks."""
+    blocks = _blocks(rows, copies)
+    spread = blocks.repartition(task_count(rows), *blocks.columns)
+    return _rows_of_blocks(spread, copies).select(rows.columns)
 
 
 def _deal(
@@ -134,10 +135,10 @@ def _blocks(rows: DataFrame, copies: Column) -> DataFrame:
     return rows.withColumn("_block", _each(quotient(copies + BLOCK - 1, BLOCK)))
 
 
-def _rows_of_blocks(blocks: DataFrame, copies: Column, name: str) -> DataFrame:
+def _rows_of_blocks(blocks: DataFrame, copies: Column) -> DataFrame:
     first = F.col("_block") * BLOCK
     last = F.least(first + BLOCK, copies) - 1
-    return blocks.withColumn(name, F.explode(F.sequence(first, last)))
+    return blocks.withColumn("_copy", F.explode(F.sequence(first, last)))
 
 
 def _require_same_types(left: DataFrame, right: DataFrame, keys: list[str]) -> None:

@@ -3,9 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+from airside.functions.columns import as_column
 
 
 def quotient(dividend: Column | str, divisor: Column | int) -> Column:

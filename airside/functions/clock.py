@@ -1,9 +1,13 @@
 """Clock readings written as hhmm: 905 is 09:05, 0 starts a day and 2400 ends it."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airside.functions.arithmetic import as_column, quotient
+from airside.functions.arithmetic import quotient
+from airside.functions.columns import as_column
 
 MINUTES_PER_DAY = 1440
 
@@ -32,6 +36,15 @@ def is_clock_time(hhmm: Column | str) -> Column:
     return reading.between(0, 2400) & (reading % 100 < 60)
 
 
+def are_clock_times(*readings: str) -> Column:
+    """Whether all readings are possible.
+
+    Filter on this rather than on a value derived from them being non-null: it reaches the scan,
+    whereas the optimizer would copy the whole derivation into the filter.
+    """
+    return reduce(and_, map(is_clock_time, readings))
+
+
 def minute_of_day(hhmm: Column | str) -> Column:
     """Minutes after midnight, from 0 to 1440; null for an impossible reading."""
     reading = as_column(hhmm)

@@ -8,7 +8,7 @@ a pattern decides first whether the line is well formed.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airside.functions.arithmetic import as_column
+from airside.functions.columns import as_column
 from airside.schema import DOUBLE, FLIGHT_TYPES, INT, LONG, TEXT, schema_of
 
 CELL_COUNT = len(FLIGHT_TYPES) + 1
@@ -17,12 +17,15 @@ CELL_NAMES = [f"cell_{position}" for position in range(1, CELL_COUNT + 1)]
 # Types that inference can give a column, from narrowest to widest.
 INFERRED_TYPES = ["int", "bigint", "double", "string"]
 
+# Quotes are doubled as in RFC 4180. Without the second option the parser drops NUL characters.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # All quantifiers are possessive, so a line of any length is matched without backtracking.
 _ANY_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _INTEGER = r"-?+[0-9]++"
 _DECIMAL = _INTEGER + r"(?:\.[0-9]++)?+"
 _NUMBER_SYNTAX = {INT: _INTEGER, LONG: _INTEGER, DOUBLE: _DECIMAL}
-_CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "out_of_range"}
+_CSV_OPTIONS = {**DOUBLED_QUOTES, "columnNameOfCorruptRecord": "out_of_range"}
 
 
 def _whole(pattern: str) -> str:

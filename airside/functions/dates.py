@@ -6,28 +6,39 @@ Points in time are computed as whole minutes since 1970-01-01 00:00 and become t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.functions.arithmetic import as_column
 from airside.functions.clock import MINUTES_PER_DAY
+from airside.functions.columns import as_column
 
 UNKNOWN = "unknown"
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-# Spark's cast alone would also accept "2024-3-7", "2024" and dates followed by other text.
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+def _has_iso_shape(text: Column) -> Column:
+    """Rules out what Spark's cast accepts besides yyyy-MM-dd, such as "2024-3-7" or "2024-03-7 ".
+
+    The cast itself checks the digits. A regular expression would cost several times the scan.
+    """
+    return (
+        (F.octet_length(text) == 10)
+        & (text >= "0001")
+        & (F.substring(text, 5, 1) == "-")
+        & (F.substring(text, 8, 1) == "-")
+        & F.substring(text, 10, 1).between("0", "9")
+    )
 
 
 def flight_date() -> Column:
     """``fl_date`` as a date; null unless it is a real date written yyyy-MM-dd."""
     text = F.col("fl_date")
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return F.when(_has_iso_shape(text), text.try_cast("date"))
 
 
 def dated(flights: DataFrame) -> DataFrame:
     """The flights that have a real date, with that date as ``flight_date``."""
     return (
-        flights.where(F.col("fl_date").rlike(_ISO_DATE))
+        flights.where(_has_iso_shape(F.col("fl_date")))
         .withColumn("flight_date", F.col("fl_date").try_cast("date"))
         .where(F.col("flight_date").isNotNull())
     )

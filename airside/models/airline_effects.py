@@ -38,7 +38,9 @@ def adjusted_lateness(flights: DataFrame, penalty: float = 10.0) -> DataFrame:
         lambda x: together.times(x) + penalty * x, late - overall * flown, flown + penalty
     )
 
-    rates = frame_of_arrays(flights.sparkSession, effect=together.ids, adjusted_rate=overall + solution)
+    rates = frame_of_arrays(
+        flights.sparkSession, effect=together.ids, adjusted_rate=overall + solution
+    )
     return (
         cells.groupBy("airline_id")
         .agg(

@@ -21,10 +21,10 @@ MAX_ITERATIONS = 20
 class LinearModel:
     """How a model sees a flight.
 
-    ``features`` gives named columns: text for a category, double for a quantity. Hashing needs no
-    dictionary, so a null or unseen category just adds nothing. ``label`` is boolean for a model of
-    probability and a number otherwise. ``shrinkage`` is roughly the number of flights that a
-    category needs before half of its own effect is believed.
+    ``features`` gives named columns: a double is a quantity and anything else a category. Hashing
+    needs no dictionary, so a null or unseen category just adds nothing. ``label`` is boolean for a
+    model of probability and a number otherwise. ``shrinkage`` is roughly the number of flights
+    that a category needs before half of its own effect is believed.
     """
 
     features: Callable[[], dict[str, Column]]
@@ -36,11 +36,17 @@ class LinearModel:
         features = self._feature_columns()
         labelled = flights.select(
             *(column.alias(name) for name, column in features.items()), self.label().alias("label")
-        ).dropna(subset="label")
-        is_probability = dict(labelled.dtypes)["label"] == "boolean"
+        )
+        kinds = dict(labelled.dtypes)
+        is_probability = kinds["label"] == "boolean"
         examples = materialize(_weighted(labelled, list(features), is_probability), "examples")
 
-        hasher = FeatureHasher(inputCols=list(features), outputCol="_features", numFeatures=HASH_SLOTS)
+        hasher = FeatureHasher(
+            inputCols=list(features),
+            categoricalCols=[name for name in features if kinds[name] != "double"],
+            outputCol="_features",
+            numFeatures=HASH_SLOTS,
+        )
         settings = {
             "featuresCol": "_features",
             "predictionCol": "_prediction",
@@ -74,7 +80,7 @@ def _weighted(labelled: DataFrame, features: list[str], is_probability: bool) ->
     The optimiser's passes then cost no more as traffic grows. One neutral example per outcome,
     without features, keeps the fit defined where the history is empty or one-sided.
     """
-    weight = F.count("*").cast("double").alias("weight")
+    weight = F.count("label").cast("double").alias("weight")
     labelled = labelled.withColumn("label", F.col("label").cast("double"))
     if is_probability:
         examples = labelled.groupBy(*features, "label").agg(weight)
@@ -82,4 +88,4 @@ def _weighted(labelled: DataFrame, features: list[str], is_probability: bool) ->
         examples = labelled.groupBy(features).agg(F.avg("label").alias("label"), weight)
     outcomes = labelled.sparkSession.range(0, 2 if is_probability else 1, numPartitions=1)
     neutral = outcomes.select(F.col("id").cast("double").alias("label"), F.lit(1.0).alias("weight"))
-    return examples.unionByName(neutral, allowMissingColumns=True)
+    return examples.where(F.col("weight") > 0).unionByName(neutral, allowMissingColumns=True)

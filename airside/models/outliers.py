@@ -1,5 +1,6 @@
 """Flights whose times are unusual for their route."""
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import combinations_with_replacement
 from operator import add
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from airside.distributed.broadcast import broadcast_if_small
 from airside.distributed.percentiles import histogram, histogram_size, percentiles
 from airside.functions.arithmetic import is_finite
-from airside.functions.clock import MINUTES_PER_DAY, minutes_after
+from airside.functions.clock import MINUTES_PER_DAY, are_clock_times, minutes_after
 from airside.functions.lateness import DELAY_THRESHOLD, arrival_delay, departure_delay
-from airside.schema import FLIGHT_KEY, ROUTE
+from airside.schema import CLOCK_COLUMNS, FLIGHT_KEY, ROUTE
 from airside.sources.scratch import materialize
 
 MEASURES = ["dep_delay", "taxi_out", "air_time", "taxi_in", "arr_delay"]
@@ -34,37 +35,32 @@ def score_flights(flights: DataFrame) -> DataFrame:
 
     Each time is first compared with its route: median and spread, which outliers do not disturb.
     The score is the Mahalanobis length of these deviations, so a combination that does not fit,
-    such as leaving late yet arriving early, stands out even if no single time is extreme. ``reason``
-    names the measure that deviates most, beside its ``minutes`` and the route's ``usual_minutes``.
+    such as leaving late yet arriving early, stands out even if no single time is extreme.
+    ``reason`` names the measure that deviates most, beside its ``minutes`` and the route's
+    ``usual_minutes``.
     """
-    measured = _measured(flights)
-    compared = measured.join(broadcast_if_small(materialize(_norms(measured), "norms")), ROUTE)
-    compared = compared.withColumns(
-        {
-            f"{name}_z": (_scaled(name, F.col(name)) - _scaled(name, F.col(f"{name}_median")))
-            / F.col(f"{name}_spread")
-            for name in MEASURES
-        }
+    measured = materialize(_measured(flights), "measured")
+    norms = broadcast_if_small(materialize(_norms(measured), "norms"))
+    compared = measured.join(norms, ROUTE).withColumns(
+        {f"{name}_z": _deviation(name) for name in MEASURES}
     )
     deviations = [F.col(f"{name}_z") for name in MEASURES]
     whitened = [
-        reduce(add, (z * float(weight) for z, weight in zip(deviations, weights)))
+        reduce(add, (z * float(weight) for z, weight in zip(deviations, weights) if weight))
         for weights in _whitening(compared, deviations)
     ]
-    largest = F.greatest(
-        *(
-            F.struct(
-                F.abs(z).alias("size"),
-                F.lit(name).alias("reason"),
-                F.col(name).alias("minutes"),
-                F.col(f"{name}_median").alias("usual_minutes"),
-            )
-            for name, z in zip(MEASURES, deviations)
-        )
-    )
-    score = F.sqrt(reduce(add, (part * part for part in whitened)))
-    return compared.withColumns({"score": score, "largest": largest}).select(
-        *measured.columns, "score", "largest.reason", "largest.minutes", "largest.usual_minutes"
+    largest = F.greatest(*map(F.abs, deviations))
+
+    def of_largest(value: Callable[[str], Column]) -> Column:
+        choices = zip(MEASURES, deviations)
+        return F.coalesce(*(F.when(F.abs(z) == F.col("largest"), value(n)) for n, z in choices))
+
+    return compared.withColumn("largest", largest).select(
+        *measured.columns,
+        F.sqrt(reduce(add, (part**2 for part in whitened))).alias("score"),
+        of_largest(F.lit).alias("reason"),
+        of_largest(F.col).alias("minutes"),
+        of_largest(lambda name: F.col(f"{name}_median")).alias("usual_minutes"),
     )
 
 
@@ -72,7 +68,11 @@ def most_unusual(flights: DataFrame, top: int = 1_000) -> DataFrame:
     """The ``top`` flights for review, ranked from 1. Repeated reports are listed once."""
     scored = score_flights(flights)
     order = [F.desc("score"), *scored.columns]
-    shortlist = scored.distinct().orderBy(order).limit(top)
+    # Removing repeats from all flights takes a full shuffle. That is only needed if they crowd
+    # the others out of a list of twice the length.
+    longlist = materialize(scored.orderBy(order).limit(2 * top), "longlist")
+    candidates = longlist if longlist.distinct().count() >= top else scored
+    shortlist = candidates.distinct().orderBy(order).limit(top)
     # The shortlist is small enough to number in one task.
     rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(order))
     return shortlist.select(rank.alias("review_rank"), "*")
@@ -83,9 +83,10 @@ def _measured(flights: DataFrame) -> DataFrame:
 
     def whole_minutes(name: str) -> Column:
         bounded = F.least(F.greatest(name, F.lit(-MINUTES_PER_DAY)), F.lit(MINUTES_PER_DAY))
-        return F.when(is_finite(name), F.round(bounded).cast("int"))
+        return F.rint(bounded).cast("int")
 
-    return flights.select(
+    complete = are_clock_times(*CLOCK_COLUMNS) & is_finite("taxi_out") & is_finite("taxi_in")
+    return flights.where(complete).select(
         *FLIGHT_KEY,
         "dest_airport_id",
         "tail_num",
@@ -94,7 +95,7 @@ def _measured(flights: DataFrame) -> DataFrame:
         minutes_after("wheels_on", "wheels_off").alias("air_time"),
         whole_minutes("taxi_in").alias("taxi_in"),
         arrival_delay().alias("arr_delay"),
-    ).dropna(subset=MEASURES)
+    )
 
 
 def _scaled(name: str, minutes: Column) -> Column:
@@ -104,17 +105,27 @@ def _scaled(name: str, minutes: Column) -> Column:
     return minutes
 
 
+def _deviation(name: str) -> Column:
+    """How far a measure is from its route's median, in spreads."""
+    difference = _scaled(name, F.col(name)) - _scaled(name, F.col(f"{name}_median"))
+    return difference / F.col(f"{name}_spread")
+
+
 def _norms(measured: DataFrame) -> DataFrame:
     """Per route, the median and the spread of each measure."""
     keys = [*ROUTE, "measure"]
-    counts = histogram(measured.unpivot(ROUTE, MEASURES, "measure", "minutes"), keys, F.col("minutes"))
-    size = F.col("size")
+    values = measured.unpivot(ROUTE, MEASURES, "measure", "minutes")
     deciles = percentiles(
-        counts, keys, {"low": 10, "median": 50, "high": 90}, histogram_size().alias("size"), bounded=True
+        histogram(values, keys, F.col("minutes")),
+        keys,
+        {"low": 10, "median": 50, "high": 90},
+        histogram_size().alias("size"),
+        bounded=True,
     )
+    size, low, high = F.col("size"), F.col("low"), F.col("high")
     width = F.coalesce(
         *(
-            F.when(F.col("measure") == name, _scaled(name, F.col("high")) - _scaled(name, F.col("low")))
+            F.when(F.col("measure") == name, _scaled(name, high) - _scaled(name, low))
             for name in MEASURES
         )
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airside.distributed.percentiles import histogram, percentiles
 from airside.functions.arithmetic import is_finite, quotient
-from airside.functions.clock import MINUTES_PER_DAY, hour_of_day, minute_of_day
+from airside.functions.clock import MINUTES_PER_DAY, are_clock_times, hour_of_day, minute_of_day
 from airside.functions.dates import dated
 from airside.functions.lateness import (
     DELAY_THRESHOLD,
@@ -22,46 +22,44 @@ from airside.functions.lateness import (
     is_late,
 )
 from airside.models.linear_model import LinearModel
-from airside.schema import FLIGHT_KEY
+from airside.schema import DEPARTURE_TIMES, FLIGHT_KEY
 from airside.sources.datasets import save
 from airside.sources.filesystem import Folder
 
 log = logging.getLogger(__name__)
 
 
-def _categories(**columns: Column) -> dict[str, Column]:
-    return {name: column.cast("string") for name, column in columns.items()}
-
-
 def _clipped(value: Column, low: float, high: float) -> Column:
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 
 
 def _quantity(name: str, value: Column, unit: float) -> dict[str, Column]:
     """A quantity in multiples of ``unit``, and a category of its own for where it is unknown."""
-    return {name: value / unit, f"no_{name}": F.when(value.isNull(), "yes")}
+    return {name: value / unit, f"no_{name}": F.when(value.isNull(), True)}
 
 
 def _route() -> dict[str, Column]:
-    return _categories(
-        airline=F.col("airline_id"), origin=F.col("origin_airport_id"), dest=F.col("dest_airport_id")
-    )
+    return {
+        "airline": F.col("airline_id"),
+        "origin": F.col("origin_airport_id"),
+        "dest": F.col("dest_airport_id"),
+    }
 
 
 def _timetable() -> dict[str, Column]:
     # The plain late flag turns over at midnight, so arrivals near it are told apart finely.
     arrives = minute_of_day("crs_arr_time")
     near_midnight = ~arrives.between(60, MINUTES_PER_DAY - 61)
-    return _route() | _categories(
-        weekday=F.col("day_of_week"),
-        hour=hour_of_day("crs_dep_time"),
-        midnight_slot=F.when(near_midnight, quotient(arrives, 10)),
-    )
+    return _route() | {
+        "weekday": F.col("day_of_week"),
+        "hour": hour_of_day("crs_dep_time"),
+        "midnight_slot": F.when(near_midnight, quotient(arrives, 10)),
+    }
 
 
 def _at_take_off() -> dict[str, Column]:
-    taxi = F.when(F.col("taxi_out").between(0, MAX_TAXI_MINUTES), F.round("taxi_out"))
-    miles = F.when(is_finite("distance"), F.round(_clipped(F.col("distance"), 0, 10_000), -1))
+    taxi = F.when(F.col("taxi_out").between(0, MAX_TAXI_MINUTES), F.rint("taxi_out"))
+    miles = F.when(is_finite("distance"), F.rint(_clipped(F.col("distance"), 0, 10_000) / 10) * 10)
     return _route() | _quantity("taxi", taxi, 5) | _quantity("miles", miles, 500)
 
 
@@ -70,12 +68,12 @@ def _at_the_gate() -> dict[str, Column]:
 
 
 def _departure_slot() -> dict[str, Column]:
-    return _categories(
-        airline=F.col("airline_id"),
-        origin=F.col("origin_airport_id"),
-        weekday=F.col("day_of_week"),
-        hour=hour_of_day("crs_dep_time"),
-    )
+    return {
+        "airline": F.col("airline_id"),
+        "origin": F.col("origin_airport_id"),
+        "weekday": F.col("day_of_week"),
+        "hour": hour_of_day("crs_dep_time"),
+    }
 
 
 # Whether a flight will get the plain late flag, from the timetable alone.
@@ -117,9 +115,9 @@ def backtest_late_arrival(flights: DataFrame, first_day: str, folder: str) -> Ba
 
 def backtest_arrival_delay(flights: DataFrame, first_day: str, folder: str) -> Backtest:
     """Predict arrival delay at take-off. The baseline expects the departure delay to stay."""
-    departed = flights.withColumns({"dep_delay": departure_delay(), "arr_delay": arrival_delay()})
-    past, held_out = _split(departed.dropna(subset="dep_delay"), first_day)
-    scored = _train_and_score(TIME_LOST, past, held_out, folder)
+    past, held_out = _split(flights.where(are_clock_times(*DEPARTURE_TIMES)), first_day)
+    delays = {"dep_delay": departure_delay(), "arr_delay": arrival_delay()}
+    scored = _train_and_score(TIME_LOST, past, held_out, folder).withColumns(delays)
     predicted = (F.col("dep_delay") + F.col("score")).alias("predicted_delay")
     columns = [*FLIGHT_KEY, "dep_delay", "arr_delay", predicted]
     predictions = save(scored.select(columns), f"{folder}/predictions")
@@ -133,7 +131,8 @@ def backtest_taxi_out(flights: DataFrame, first_day: str, folder: str) -> Backte
     scored = _train_and_score(LOG_TAXI_OUT, past, held_out, folder)
     predicted = F.exp("score").alias("predicted_taxi_out")
     predictions = save(scored.select(*FLIGHT_KEY, "taxi_out", predicted), f"{folder}/predictions")
-    minutes = histogram(past.withColumn("period", F.lit("past")), ["period"], F.round("taxi_out", 2))
+    to_hundredths = F.rint(F.col("taxi_out") * 100) / 100
+    minutes = histogram(past.withColumn("period", F.lit("past")), ["period"], to_hundredths)
     middle = percentiles(minutes, ["period"], {"median": 50}, bounded=True).first()
     median = F.lit(middle.median if middle else None).cast("double")
     errors = _errors(predictions, "taxi_out", "predicted_taxi_out", median)

@@ -1,12 +1,12 @@
 """Following aircraft from leg to leg. Tail numbers are compared exactly; repeats change nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.distributed.components import connected_components
 from airside.distributed.ordered import Groups, over_ordered_groups
 from airside.distributed.skew import hot_groups, join_groups, join_unique
-from airside.functions.clock import is_clock_time, minute_of_day
+from airside.functions.clock import are_clock_times, is_clock_time, minute_of_day
 from airside.functions.dates import dated, local_timestamp, utc_timestamp
 from airside.functions.lateness import (
     DELAY_THRESHOLD,
@@ -16,7 +16,7 @@ from airside.functions.lateness import (
     scheduled_span,
 )
 from airside.operators.preparation import with_utc_schedule
-from airside.schema import ROUTE
+from airside.schema import GATE_TIMES, ROUTE, SCHEDULED_TIMES
 from airside.sources.scratch import materialize
 
 AIRCRAFT_DAY = ["tail_num", "fl_date"]
@@ -30,7 +30,11 @@ def _with_aircraft(flights: DataFrame) -> DataFrame:
     return flights.where(F.col("tail_num").isNotNull())
 
 
-def _continues():
+def _departed(flights: DataFrame) -> DataFrame:
+    return _with_aircraft(flights).where(F.col("dep_time").isNotNull())
+
+
+def _continues() -> Column:
     """Whether a leg starts where the one before it ended; null on the first leg."""
     return F.col("origin_airport_id") == F.col("previous.dest_airport_id")
 
@@ -43,10 +47,10 @@ def turnarounds(flights: DataFrame) -> DataFrame:
     order = ["departs", "arrives", *ROUTE]
     legs = (
         dated(_with_aircraft(flights))
+        .where(are_clock_times(*SCHEDULED_TIMES))
         .withColumn("departs", scheduled_departure())
         .withColumn("arrives", F.col("departs") + scheduled_span())
         .select("tail_num", *order)
-        .dropna(subset="arrives")
     )
 
     def with_next_leg(rows: DataFrame, aircraft: Groups) -> DataFrame:
@@ -74,7 +78,7 @@ def daily_itineraries(flights: DataFrame) -> DataFrame:
 
     The result is one value per aircraft and day, so that day's distinct legs meet in one row.
     """
-    flown = _with_aircraft(flights).where(F.col("dep_time").isNotNull() & is_clock_time("crs_dep_time"))
+    flown = _departed(flights).where(is_clock_time("crs_dep_time"))
     days = flown.groupBy(AIRCRAFT_DAY).agg(
         F.sort_array(F.collect_set(F.struct("crs_dep_time", *ROUTE))).alias("legs")
     )
@@ -97,21 +101,28 @@ def daily_itineraries(flights: DataFrame) -> DataFrame:
 
 def double_bookings(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Every two flown legs of one aircraft whose scheduled times overlap."""
-    flown = _with_aircraft(flights).where(F.col("dep_time").isNotNull())
-    legs = with_utc_schedule(flown, airports).where(F.col("ends") > F.col("starts"))
-    leg = F.struct("starts", "ends", "airline_id", "fl_num")
-    first_period = F.floor(F.col("starts") / _OVERLAP_PERIOD)
-    last_period = F.floor((F.col("ends") - 1) / _OVERLAP_PERIOD)
-    # Two legs that overlap meet exactly once: in the period in which the second one starts.
-    under_way = legs.select(
-        "tail_num", F.explode(F.sequence(first_period, last_period)).alias("period"), leg.alias("a")
+
+    def period_of(minute: Column) -> Column:
+        return F.floor(minute / _OVERLAP_PERIOD)
+
+    starts, ends = F.col("starts"), F.col("ends")
+    periods = F.when(ends > starts, F.sequence(period_of(starts), period_of(ends - 1)))
+    under_way = with_utc_schedule(_departed(flights), airports).select(
+        "tail_num",
+        F.explode(periods).alias("period"),
+        F.struct(starts, ends, "airline_id", "fl_num").alias("a"),
     )
-    starting = legs.select("tail_num", first_period.alias("period"), leg.alias("b"))
     keys = ["tail_num", "period"]
-    overlap = (F.col("b.starts") < F.col("a.ends")) & (F.col("a") < F.col("b"))
+    # Two legs may share several periods. They count in the one in which the later leg starts.
+    overlap = (
+        (F.col("a") < F.col("b"))
+        & (F.col("b.starts") < F.col("a.ends"))
+        & (period_of(F.greatest("a.starts", "b.starts")) == F.col("period"))
+    )
     hot = hot_groups(under_way, keys, quadratic=True)
+    others = under_way.withColumnRenamed("a", "b")
     return (
-        join_groups(under_way, starting, keys, overlap, hot, keep_repeats=False)
+        join_groups(under_way, others, keys, overlap, hot, keep_repeats=False)
         .distinct()
         .select(
             "tail_num",
@@ -132,7 +143,7 @@ def through_stops(flights: DataFrame) -> DataFrame:
     origin, dest = map(F.col, ROUTE)
     legs = (
         dated(_with_aircraft(flights).where(origin != dest))
-        .where(is_clock_time("crs_dep_time") & is_clock_time("crs_arr_time"))
+        .where(are_clock_times(*SCHEDULED_TIMES))
         .withColumn("departs", minute_of_day("crs_dep_time"))
     )
     inbound = legs.select(
@@ -146,9 +157,8 @@ def through_stops(flights: DataFrame) -> DataFrame:
     )
     ground_minutes = F.col("departs") - F.col("arrives")
     hot = hot_groups(_with_aircraft(flights), flight, quadratic=True)
-    stops = join_groups(
-        inbound, outbound, [*flight, "stop_airport_id"], ground_minutes > 0, hot, keep_repeats=False
-    )
+    stop = ["tail_num", "fl_num", "fl_date", "airline_id", "stop_airport_id"]
+    stops = join_groups(inbound, outbound, stop, ground_minutes > 0, hot, keep_repeats=False)
     airports = ["from_airport_id", "stop_airport_id", "to_airport_id"]
     return stops.select(*flight, *airports, ground_minutes.alias("ground_minutes")).distinct()
 
@@ -156,9 +166,9 @@ def through_stops(flights: DataFrame) -> DataFrame:
 def _flown_legs(flights: DataFrame) -> DataFrame:
     return (
         _with_aircraft(flights)
+        .where(are_clock_times(*GATE_TIMES))
         .withColumns({"dep_delay": departure_delay(), "arr_delay": arrival_delay()})
         .select(*AIRCRAFT_DAY, *FLOWN_LEG)
-        .dropna(subset=["dep_delay", "arr_delay"])
     )
 
 
@@ -201,17 +211,20 @@ def knock_on_roots(flights: DataFrame) -> DataFrame:
         came_in_late = _continues() & (F.col("previous.arr_delay") >= DELAY_THRESHOLD)
         inherits = F.coalesce(came_in_late & (F.col("dep_delay") >= DELAY_THRESHOLD), F.lit(False))
         is_root = ~F.col("inherits")
-        legs = days.with_previous(legs, "dest_airport_id", "arr_delay").withColumn("inherits", inherits)
+        legs = days.with_previous(legs, "dest_airport_id", "arr_delay")
+        legs = legs.withColumn("inherits", inherits)
         legs = days.with_running_sums(legs, position=F.lit(1), chain=is_root.cast("int"))
 
-        def of_root(column: str):
+        def of_root(column: str) -> Column:
             return F.max(F.when(is_root, F.col(column)))
 
         return (
             legs.groupBy(*AIRCRAFT_DAY, "chain")
             .agg(
                 of_root("position").cast("int").alias("leg_no"),
-                *(of_root(name).alias(name) for name in ("airline_id", "fl_num", "origin_airport_id")),
+                of_root("airline_id").alias("airline_id"),
+                of_root("fl_num").alias("fl_num"),
+                of_root("origin_airport_id").alias("origin_airport_id"),
                 of_root("arr_delay").alias("root_arr_delay"),
                 F.count_if("inherits").cast("int").alias("knock_on_legs"),
                 F.sum(F.when(~is_root, F.col("dep_delay"))).alias("knock_on_minutes"),

@@ -5,10 +5,11 @@ the square of a hub's traffic. Instead, flights become counts per minute and a r
 over the minutes. A window then holds at most one row per minute of the period, at any density.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airside.distributed.skew import join_unique
+from airside.functions.clock import are_clock_times, is_clock_time
 from airside.functions.dates import date_of_minute, dated, local_timestamp
 from airside.functions.lateness import (
     arrival_delay,
@@ -17,17 +18,18 @@ from airside.functions.lateness import (
     scheduled_departure,
     scheduled_span,
 )
-from airside.schema import FLIGHT_KEY, ROUTE
+from airside.schema import DEPARTURE_TIMES, FLIGHT_KEY, ROUTE
 
 # Shortest and longest time, in minutes, that counts as a connection for passengers.
 MIN_CONNECTION, MAX_CONNECTION = 30, 180
 
 
 def _with_departure_minute(flights: DataFrame) -> DataFrame:
-    return dated(flights).withColumn("minute", scheduled_departure()).dropna(subset="minute")
+    scheduled = dated(flights).where(is_clock_time("crs_dep_time"))
+    return scheduled.withColumn("minute", scheduled_departure())
 
 
-def _so_far(keys: list[str]):
+def _so_far(keys: list[str]) -> WindowSpec:
     in_order = Window.partitionBy(keys).orderBy("minute")
     return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -55,9 +57,9 @@ def peak_hours(flights: DataFrame) -> DataFrame:
 def queue_effect(flights: DataFrame) -> DataFrame:
     """Mean taxi-out time by origin and by the number of aircraft already taxiing there."""
     departures = (
-        dated(flights.where(has_plausible_taxi_out()))
+        dated(flights)
+        .where(has_plausible_taxi_out() & are_clock_times(*DEPARTURE_TIMES))
         .withColumn("off_gate", scheduled_departure() + departure_delay())
-        .dropna(subset="off_gate")
     )
     off_gate, taxi = F.col("off_gate"), F.col("taxi_out")
     events = F.array(
@@ -90,11 +92,12 @@ def connections(flights: DataFrame) -> DataFrame:
     known when the flight arrived.
     """
     span = MAX_CONNECTION - MIN_CONNECTION + 1
-    lost_minutes = F.least(F.greatest(F.coalesce(arrival_delay(), F.lit(span)), F.lit(0)), F.lit(span))
+    delay = F.coalesce(arrival_delay(), F.lit(span))
+    lost_minutes = F.least(F.greatest(delay, F.lit(0)), F.lit(span))
     legs = (
         _with_departure_minute(flights)
+        .where(is_clock_time("crs_arr_time"))
         .withColumn("opens", F.col("minute") + scheduled_span() + MIN_CONNECTION)
-        .dropna(subset="opens")
     )
     origin, dest, opens = F.col("origin_airport_id"), F.col("dest_airport_id"), F.col("opens")
     outbound, inbound = {"airport_id": origin, "other": dest}, {"airport_id": dest, "other": origin}
@@ -107,7 +110,9 @@ def connections(flights: DataFrame) -> DataFrame:
     station = ["airline_id", "airport_id"]
     changes = [F.sum(name).alias(name) for name in ("leaving", "waiting", "stranded")]
     by_route = (
-        legs.select("airline_id", F.inline(events)).groupBy(*station, "other", "minute").agg(*changes)
+        legs.select("airline_id", F.inline(events))
+        .groupBy(*station, "other", "minute")
+        .agg(*changes)
     )
     by_station = by_route.groupBy(*station, "minute").agg(*changes)
 

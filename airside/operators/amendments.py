@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airside.distributed.skew import join_unique
-from airside.schema import FLIGHT_KEY
+from airside.schema import FLIGHT_KEY, FLIGHT_SORT_KEY
 
 UPSERT, DELETE = "upsert", "delete"
 
@@ -17,11 +17,11 @@ def winning_amendments(amendments: DataFrame) -> DataFrame:
     """Per flight, the amendment that was filed last; of equals, the one with the highest id."""
     details = [name for name in amendments.columns if name not in FLIGHT_KEY]
     winner = F.max_by(F.struct(*details), F.struct("filed_at", "amendment_id"))
-    winners = known_changes(amendments).groupBy(FLIGHT_KEY).agg(winner.alias("winner"))
+    winners = known_changes(amendments).groupBy(FLIGHT_SORT_KEY).agg(winner.alias("winner"))
     return winners.select(*FLIGHT_KEY, "winner.*")
 
 
 def not_amended(flights: DataFrame, amendments: DataFrame) -> DataFrame:
     """The flights that no amendment addresses."""
     addressed = known_changes(amendments).select(FLIGHT_KEY).distinct()
-    return join_unique(flights, addressed, FLIGHT_KEY, "left_anti")
+    return join_unique(flights, addressed, FLIGHT_SORT_KEY, "left_anti").select(flights.columns)

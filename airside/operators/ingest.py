@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.functions import csv_lines
+from airside.functions.columns import once
 from airside.schema import FLIGHT_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -14,6 +15,8 @@ log = logging.getLogger(__name__)
 FLIGHT, HEADER, REJECTED = "flight", "header", "rejected"
 REJECT_COLUMNS = ["reason", "bad_column", "line_text"]
 
+_RECORD_FIELDS = [f"_record.{name}" for name in FLIGHT_COLUMNS]
+
 
 @dataclass(frozen=True)
 class LoadedDelivery:
@@ -35,9 +38,6 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     without one can be read together. Where there is a ``line_no``, only line 1 may be a header.
     """
     content, record = F.col("_content"), F.col("_record")
-    parsed = lines.withColumn("_content", csv_lines.without_line_end("line_text")).withColumn(
-        "_record", _once(csv_lines.flight_record(content))
-    )
     may_be_header = F.col("line_no") == 1 if "line_no" in lines.columns else F.lit(True)
     kind = (
         F.when(csv_lines.is_flight(record), FLIGHT)
@@ -53,16 +53,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     rejected = F.col("kind") == REJECTED
     bad_number = F.col("reason") == "bad_number"
     return (
-        parsed.withColumn("kind", kind)
+        _parsed(lines)
+        .withColumn("kind", kind)
         .withColumn("reason", F.when(rejected, reason))
         .withColumn("_cells", F.when(bad_number, csv_lines.text_cells(content)))
         .select(
-            *(name for name in lines.columns if name != "line_text"),
+            *lines.drop("line_text").columns,
             "kind",
             "reason",
             F.when(bad_number, csv_lines.first_misfit(F.col("_cells"))).alias("bad_column"),
             F.when(rejected, F.col("line_text")).alias("line_text"),
-            *(record[name].alias(name) for name in FLIGHT_COLUMNS),
+            *_RECORD_FIELDS,
         )
     )
 
@@ -77,7 +78,8 @@ def rejects_among(classified: DataFrame) -> DataFrame:
 
 def parse_flights(lines: DataFrame) -> DataFrame:
     """The flights among the lines, repeats kept. Use ``load_lines`` to keep the other lines too."""
-    return flights_among(classify_lines(lines))
+    flights = _parsed(lines).where(csv_lines.is_flight(F.col("_record")))
+    return flights.select(*lines.drop("line_text").columns, *_RECORD_FIELDS)
 
 
 def load_lines(lines: DataFrame, folder: str) -> LoadedDelivery:
@@ -111,11 +113,12 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     Only numbered lines with all 22 cells count. A column without any value is text.
     """
     content = csv_lines.without_line_end("line_text")
+    split = F.when(csv_lines.has_all_cells(content), csv_lines.text_cells(content))
     cells = lines.select(
         "file_name",
         "line_no",
         csv_lines.is_header(content).alias("is_header"),
-        _once(F.when(csv_lines.has_all_cells(content), csv_lines.text_cells(content))).alias("cells"),
+        once(split).alias("cells"),
     ).where(F.col("cells").isNotNull())
 
     types = csv_lines.INFERRED_TYPES
@@ -147,11 +150,12 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Add ``_content``, the line without its end, and ``_record``, its typed cells."""
+    stripped = lines.withColumn("_content", csv_lines.without_line_end("line_text"))
+    return stripped.withColumn("_record", once(csv_lines.flight_record(F.col("_content"))))
+
+
 def _kind_counts() -> list[Column]:
     kinds = (FLIGHT, HEADER, REJECTED)
     return [F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in kinds]
-
-
-def _once(costly: Column) -> Column:
-    """Keep the optimizer from copying an expression into each filter that uses its result."""
-    return F.explode(F.array(costly))

@@ -50,7 +50,7 @@ def lookup_coverage(flights: DataFrame, lookups: Mapping[str, DataFrame]) -> Dat
     """
     used = flights.unpivot([], list(LABELS), "column_name", "code").withColumn("used", F.lit(True))
     listed = [
-        lookups[table].select(F.lit(column).alias("column_name"), "code", F.lit(False).alias("used"))
+        lookups[table].select(F.lit(column), "code", F.lit(False))
         for column, (table, _) in LABELS.items()
     ]
     flight_count = F.count_if("used")
@@ -61,7 +61,7 @@ def lookup_coverage(flights: DataFrame, lookups: Mapping[str, DataFrame]) -> Dat
         .otherwise("matched")
     )
     return (
-        reduce(DataFrame.unionByName, listed, used)
+        reduce(DataFrame.union, listed, used)
         .groupBy("column_name", "code")
         .agg(coverage.alias("coverage"), flight_count.alias("flight_count"))
     )

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from airside.distributed.broadcast import broadcast_if_small
 from airside.distributed.linear import SparseMatrix
 from airside.distributed.skew import task_count
-from airside.functions.clock import minute_of_day
+from airside.functions.clock import are_clock_times, minute_of_day
 from airside.functions.dates import dated
 from airside.functions.lateness import scheduled_span
 from airside.operators.airports import MIN_CONNECTION
-from airside.schema import ROUTE
+from airside.schema import ROUTE, SCHEDULED_TIMES
 from airside.sources.datasets import frame_of_arrays
 from airside.sources.scratch import materialize
 
@@ -69,8 +69,8 @@ def fewest_legs(flights: DataFrame) -> DataFrame:
             .where(F.col("from_airport_id") != F.col("to_airport_id"))
             .select(*ends, (F.col("leg_count") + reach).alias("leg_count"))
         )
-        shortest = paths.unionByName(extended).groupBy(ends).agg(F.min("leg_count").alias("leg_count"))
-        paths = materialize(shortest, "paths")
+        shortest = F.min("leg_count").alias("leg_count")
+        paths = materialize(paths.unionByName(extended).groupBy(ends).agg(shortest), "paths")
         reach *= 2
     return paths
 
@@ -83,8 +83,8 @@ def earliest_arrivals(flights: DataFrame) -> DataFrame:
     departs = minute_of_day("crs_dep_time")
     timetable = materialize(
         dated(flights)
+        .where(are_clock_times(*SCHEDULED_TIMES))
         .withColumns({"departs": departs, "arrives": departs + scheduled_span()})
-        .dropna(subset="arrives")
         .groupBy("fl_date", *ROUTE, "departs")
         .agg(F.min("arrives").alias("arrives"), F.count("*").alias("flights")),
         "timetable",

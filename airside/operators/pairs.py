@@ -15,7 +15,8 @@ from airside.distributed.skew import hot_groups, join_groups
 from airside.schema import INT, LONG, TEXT, schema_of
 from airside.sources.csv_tables import read_csv, with_empty_text
 
-PAIR_KEY = ["day_of_week", "airline_id", "tail_num", "fl_num"]
+# The aircraft comes first because it tells most flights apart, which speeds up the join's sort.
+PAIR_KEY = ["tail_num", "fl_num", "day_of_week", "airline_id"]
 ARRIVAL = ["dest_airport_id", "crs_arr_time_f"]
 DEPARTURE = ["origin_airport_id", "crs_dep_time_f"]
 
@@ -87,13 +88,12 @@ def estimate_pair_counts(prepared: DataFrame) -> DataFrame:
         F.when(complete, F.col("crs_arr_time_f")).alias("arrives"),
         F.when(complete, F.col("crs_dep_time_f")).alias("departs"),
     ).count()
-    events = schedules.select(
-        "airline_id", "key", "count", F.posexplode(F.array("departs", "arrives")).alias("end", "hour")
-    )
+    both_ends = F.posexplode(F.array("departs", "arrives")).alias("end", "hour")
+    events = schedules.select("airline_id", "key", "count", both_ends)
     departs, timed = F.col("end") == 0, F.col("hour").isNotNull()
     # At equal hours the departure sorts first, as equal hours give no pair.
     so_far = (
-        Window.partitionBy("airline_id", "key")
+        Window.partitionBy("key", "airline_id")
         .orderBy("hour", "end")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

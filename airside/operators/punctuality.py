@@ -114,7 +114,8 @@ def monthly_ranking(flights: DataFrame) -> DataFrame:
 
 def rolling_late_rate(flights: DataFrame) -> DataFrame:
     """Per origin and day with flights: that day's lateness and that of the seven days up to it."""
-    daily = dated(judged(flights)).groupBy("origin_airport_id", "flight_date").agg(*lateness_counts())
+    airport_day = ["origin_airport_id", "flight_date"]
+    daily = dated(judged(flights)).groupBy(airport_day).agg(*lateness_counts())
     week = Window.partitionBy("origin_airport_id").orderBy(F.unix_date("flight_date"))
     week = week.rangeBetween(-6, 0)
     return daily.withColumns(
@@ -170,12 +171,13 @@ def disruption_days(flights: DataFrame, top: int = 3) -> DataFrame:
     # The excess times the airport's flights is a whole number, so ties are true ties.
     expected = all_disrupted * F.col("flight_count").cast("decimal(18,0)")
     excess = all_flights * F.col("disrupted_count").cast("decimal(18,0)") - expected
+    worst_first = airport.orderBy(F.desc("excess"), "flight_date")
     return (
         daily.withColumns(
             {"excess": excess, "expected_count": expected.cast("double") / all_flights}
         )
         .where(F.col("excess") > 0)
-        .withColumn("day_rank", F.row_number().over(airport.orderBy(F.desc("excess"), "flight_date")))
+        .withColumn("day_rank", F.row_number().over(worst_first))
         .where(F.col("day_rank") <= top)
         .select("origin_airport_id", "day_rank", *daily.columns[1:], "expected_count")
     )

@@ -3,14 +3,17 @@
 from functools import reduce
 from operator import add, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airside.distributed.skew import hot_groups
 from airside.functions.arithmetic import is_finite, rate
 from airside.functions.clock import is_clock_time
+from airside.functions.columns import once
 from airside.functions.dates import flight_date
-from airside.schema import CLOCK_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY
+from airside.schema import CLOCK_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_SORT_KEY
+
+_DETAILS = [name for name in FLIGHT_COLUMNS if name not in FLIGHT_KEY]
 
 
 def _rules(date: Column) -> dict[str, Column]:
@@ -36,15 +39,12 @@ def _rules(date: Column) -> dict[str, Column]:
 
 def split_by_rules(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The clean flights, and the others with the array ``broken_rules``."""
-    names = [F.when(broken, name) for name, broken in _rules(F.col("_date")).items()]
-    checked = (
-        flights.withColumn("_date", F.explode(F.array(flight_date())))
-        .withColumn("broken_rules", F.concat_ws(",", *names))
-        .drop("_date")
-    )
-    is_clean = F.col("broken_rules") == ""
-    failing = checked.where(~is_clean).withColumn("broken_rules", F.split("broken_rules", ","))
-    return checked.where(is_clean).drop("broken_rules"), failing
+    rules = _rules(F.col("_date"))
+    fails = reduce(or_, rules.values()).eqNullSafe(True)
+    names = F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
+    checked = flights.withColumn("_date", once(flight_date()))
+    failing = checked.where(fails).withColumn("broken_rules", names)
+    return checked.where(~fails).drop("_date"), failing.drop("_date")
 
 
 def violations_by_airline(flights: DataFrame, failing: DataFrame) -> DataFrame:
@@ -66,23 +66,33 @@ def dedupe_flights(flights: DataFrame) -> DataFrame:
     """
     reports = flights.select(FLIGHT_COLUMNS)
     hot = hot_groups(reports, FLIGHT_KEY)
-    # Nearly all keys are unique, so combining before a shuffle gains nothing and one shuffle by
-    # key serves both aggregations. Hot keys are combined before each of two shuffles instead.
+    filled = reduce(add, (F.col(name).isNotNull().cast("int") for name in _DETAILS))
+    reports = reports.withColumn("filled", filled)
     if hot is None:
-        return _best_reports(reports.repartition(*FLIGHT_KEY))
-    ordinary = _best_reports(reports.where(~hot).repartition(*FLIGHT_KEY))
-    return ordinary.unionByName(_best_reports(reports.where(hot)))
+        return _best_by_sorting(reports)
+    return _best_by_sorting(reports.where(~hot)).unionByName(_best_by_combining(reports.where(hot)))
+
+
+def _best_by_sorting(reports: DataFrame) -> DataFrame:
+    """One shuffle and one sort. Nearly all keys are unique, so combining first gains nothing."""
+    best_last = Window.partitionBy(FLIGHT_SORT_KEY).orderBy("filled", *_DETAILS)
+    counted = reports.select(
+        *FLIGHT_COLUMNS,
+        F.row_number().over(best_last).cast("long").alias("report_count"),
+        F.dense_rank().over(best_last).cast("long").alias("version_count"),
+        F.lead("filled").over(best_last).isNull().alias("is_best"),
+    )
+    return counted.where("is_best").drop("is_best")
 
 
-def _best_reports(reports: DataFrame) -> DataFrame:
-    details = [name for name in FLIGHT_COLUMNS if name not in FLIGHT_KEY]
-    filled = reduce(add, (F.col(name).isNotNull().cast("int") for name in details))
+def _best_by_combining(reports: DataFrame) -> DataFrame:
+    """Two aggregations that combine before they shuffle, so no task gets a whole key."""
     return (
-        reports.groupBy(FLIGHT_COLUMNS)
+        reports.groupBy(reports.columns)
         .count()
         .groupBy(FLIGHT_KEY)
         .agg(
-            F.max(F.struct(filled.alias("filled"), *details)).alias("best"),
+            F.max(F.struct("filled", *_DETAILS)).alias("best"),
             F.sum("count").alias("report_count"),
             F.count("*").alias("version_count"),
         )

@@ -4,10 +4,9 @@ CSV cannot tell empty text from null, so empty text comes back as null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airside.schema import FLIGHT_SCHEMA
-from airside.sources.csv_tables import read_csv, unite_by_position, write_csv
+from airside.sources.csv_tables import read_csv, write_csv
 from airside.sources.datasets import load
 from airside.sources.scratch import scratch_folder
 

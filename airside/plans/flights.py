@@ -14,7 +14,7 @@ from airside.workflows import offer_prepared
 
 
 def flights_prep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All flights with hours, total times and lateness flags; also the SQL table prepared_flights."""
+    """All flights with hours, total times and lateness flags; in SQL, prepared_flights."""
     return offer_prepared(prepare(load(spark, data_dir, "flights")))
 
 
@@ -61,7 +61,9 @@ def flight_pairs_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return same_flight_pairs(spark, data_dir).limit(10)
 
 
-def pairs_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def pairs_csv_roundtrip(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Save all flight pairs as CSV with a header and return them as read from there."""
     out_dir = out_dir or scratch_folder(spark, "pairs")
     write_csv(same_flight_pairs(spark, data_dir), out_dir)

@@ -15,7 +15,10 @@ FIRST_HELD_OUT_DAY = "2024-03-01"
 
 
 def predict_late_arrival(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_day: str = FIRST_HELD_OUT_DAY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_day: str = FIRST_HELD_OUT_DAY,
 ) -> DataFrame:
     """How likely each held-out flight is to arrive late, from the timetable alone."""
     flights, out_dir = load(spark, data_dir, "flights"), out_dir or scratch_folder(spark, "late")
@@ -23,7 +26,10 @@ def predict_late_arrival(
 
 
 def predict_arrival_delay(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_day: str = FIRST_HELD_OUT_DAY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_day: str = FIRST_HELD_OUT_DAY,
 ) -> DataFrame:
     """Each held-out flight's arrival delay as predicted at take-off."""
     flights, out_dir = load(spark, data_dir, "flights"), out_dir or scratch_folder(spark, "delay")
@@ -31,7 +37,10 @@ def predict_arrival_delay(
 
 
 def predict_taxi_out(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_day: str = FIRST_HELD_OUT_DAY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_day: str = FIRST_HELD_OUT_DAY,
 ) -> DataFrame:
     """Each held-out flight's taxi-out time as predicted from the timetable."""
     flights, out_dir = load(spark, data_dir, "flights"), out_dir or scratch_folder(spark, "taxi")

@@ -19,6 +19,7 @@ SELECT
     cell_position,
     cell AS header_name,
     ['int', 'bigint', 'double', 'string'][width] AS inferred_type,
-    ['int', 'bigint', 'double', 'string'][max(width) OVER (PARTITION BY cell_position)] AS united_type
+    ['int', 'bigint', 'double', 'string'][max(width) OVER (PARTITION BY cell_position)]
+        AS united_type
 FROM widths
 LEFT JOIN (FROM cell_values WHERE is_header AND line_no = 1) USING (file_name, cell_position)

@@ -1,13 +1,17 @@
 -- Flights with their hours, plain flags, minutes of the day, delays and date.
 SELECT
     *,
-    CASE WHEN crs_dep_time > 100 THEN (crs_dep_time // 100)::FLOAT + (crs_dep_time % 100)::FLOAT / 60::FLOAT
+    CASE WHEN crs_dep_time > 100
+        THEN (crs_dep_time // 100)::FLOAT + (crs_dep_time % 100)::FLOAT / 60::FLOAT
         ELSE crs_dep_time::FLOAT / 60::FLOAT END AS crs_dep_time_f,
-    CASE WHEN dep_time > 100 THEN (dep_time // 100)::FLOAT + (dep_time % 100)::FLOAT / 60::FLOAT
+    CASE WHEN dep_time > 100
+        THEN (dep_time // 100)::FLOAT + (dep_time % 100)::FLOAT / 60::FLOAT
         ELSE dep_time::FLOAT / 60::FLOAT END AS dep_time_f,
-    CASE WHEN crs_arr_time > 100 THEN (crs_arr_time // 100)::FLOAT + (crs_arr_time % 100)::FLOAT / 60::FLOAT
+    CASE WHEN crs_arr_time > 100
+        THEN (crs_arr_time // 100)::FLOAT + (crs_arr_time % 100)::FLOAT / 60::FLOAT
         ELSE crs_arr_time::FLOAT / 60::FLOAT END AS crs_arr_time_f,
-    CASE WHEN arr_time > 100 THEN (arr_time // 100)::FLOAT + (arr_time % 100)::FLOAT / 60::FLOAT
+    CASE WHEN arr_time > 100
+        THEN (arr_time // 100)::FLOAT + (arr_time % 100)::FLOAT / 60::FLOAT
         ELSE arr_time::FLOAT / 60::FLOAT END AS arr_time_f,
     crs_arr_time_f - crs_dep_time_f AS crs_total_time,
     arr_time_f - dep_time_f AS actual_total_time,

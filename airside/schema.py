@@ -40,7 +40,13 @@ FLIGHT_SCHEMA = schema_of(**FLIGHT_TYPES)
 
 # Identifies a flight. The same flight may be reported more than once.
 FLIGHT_KEY = ["fl_date", "airline_id", "fl_num", "origin_airport_id"]
+# The same key for joins and windows. Spark sorts fastest if the first column tells most rows apart.
+FLIGHT_SORT_KEY = ["fl_num", "origin_airport_id", "airline_id", "fl_date"]
 ROUTE = ["origin_airport_id", "dest_airport_id"]
+
+SCHEDULED_TIMES = ["crs_dep_time", "crs_arr_time"]
+DEPARTURE_TIMES = ["crs_dep_time", "dep_time"]
+GATE_TIMES = [*DEPARTURE_TIMES, "crs_arr_time", "arr_time"]
 CLOCK_COLUMNS = ["crs_dep_time", "dep_time", "wheels_off", "wheels_on", "crs_arr_time", "arr_time"]
 
 MESSAGE_TYPES = {

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airside.functions.csv_lines import DOUBLED_QUOTES, INFERRED_TYPES
 from airside.schema import LOOKUP_SCHEMA, TEXT
 
-# Quotes are doubled as in RFC 4180, and blanks around text are part of it.
+# Blanks around text are part of it.
 _DIALECT = {
-    "escape": '"',
+    **DOUBLED_QUOTES,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -18,8 +19,6 @@ _DIALECT = {
 # A file whose cells may hold line ends cannot be split for reading, so files are kept moderate.
 ROWS_PER_FILE = 5_000_000
 
-_WIDENING = ["int", "bigint", "double", "string"]
-
 
 def write_csv(
     rows: DataFrame, folder: str, header: bool = True, single_file: bool = False, **options
@@ -35,18 +34,27 @@ def write_csv(
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, header: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    header: bool = True,
+    line_end: str = "\n",
 ) -> DataFrame:
     """Read well-formed CSV; a line that does not fit fails the job. An empty cell is null.
 
     Without a ``schema``, one more pass infers a type from int, bigint, double and string for each
     column, and the columns of a file without a header are named ``_c0``, ``_c1`` and so on.
+
+    A header shows how the file's lines end. Without one they must end in ``line_end``, because the
+    first line break in the file could be part of a cell.
     """
     reader = spark.read.options(**_DIALECT, header=header, multiLine=True, mode="FAILFAST")
+    if not header:
+        reader = reader.option("lineSep", line_end)
     if schema is None:
         inferred = reader.csv(path, inferSchema=True).dtypes
         schema = ", ".join(
-            f"`{name}` {kind if kind in _WIDENING else 'string'}" for name, kind in inferred
+            f"`{name}` {kind if kind in INFERRED_TYPES else 'string'}" for name, kind in inferred
         )
     return reader.schema(schema).csv(path, inferSchema=False)
 
@@ -90,4 +98,4 @@ def write_lookup(lookup: DataFrame, folder: str) -> None:
 def _widest(kinds: set[str]) -> str:
     if len(kinds) == 1:
         return kinds.pop()
-    return max(kinds, key=_WIDENING.index) if kinds.issubset(_WIDENING) else "string"
+    return max(kinds, key=INFERRED_TYPES.index) if kinds.issubset(INFERRED_TYPES) else "string"

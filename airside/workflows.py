@@ -61,7 +61,7 @@ def offer_prepared(prepared: DataFrame) -> DataFrame:
 
 
 def label_weekdays(prepared: DataFrame, lookup_path: str) -> DataFrame:
-    """Each flight's weekday and its name from a lookup file, which SQL gets as ``weekday_names``."""
+    """Each flight's weekday and its name from a lookup file; in SQL that is ``weekday_names``."""
     spark = prepared.sparkSession
     offer_prepared(prepared)
     broadcast_if_small(read_lookup(spark, lookup_path)).createOrReplaceTempView(WEEKDAY_VIEW)

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from airside.distributed import skew
+from airside.distributed import broadcast, skew
 from airside.session import build_session
 from tests.awkward_data import write_awkward_dataset
 
@@ -39,3 +39,4 @@ def small_limits(monkeypatch):
     monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 6)
     monkeypatch.setattr(skew, "HOT_JOIN_ROWS", 6)
     monkeypatch.setattr(skew, "BLOCK", 4)
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", 0)

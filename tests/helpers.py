@@ -52,7 +52,9 @@ def at(minutes: float) -> datetime:
     return FEED_START + timedelta(minutes=minutes)
 
 
-def message(message_id: int, kind: str, minute: float, sent: float | None = None, **changes) -> dict:
+def message(
+    message_id: int, kind: str, minute: float, sent: float | None = None, **changes
+) -> dict:
     """A feed message on an event this many minutes after ``FEED_START``."""
     times = {"event_time": at(minute), "sent_at": at(minute if sent is None else sent)}
     return {"message_id": message_id, "event_kind": kind, **times, **flight(**changes)}

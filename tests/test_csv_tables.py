@@ -11,7 +11,8 @@ from airside.sources.csv_tables import (
 )
 from tests.helpers import flight, frame, rows_of
 
-AWKWARD_TEXT = [" a ", 'say "hi", twice', "two\nlines", "a\rb", "a\r\nb", "back\\slash\\", "#1", "é"]
+WITH_LINE_ENDS = ["two\nlines", "a\rb", "a\r\nb"]
+AWKWARD_TEXT = [" a ", 'say "hi", twice', *WITH_LINE_ENDS, "back\\slash\\", "#1", "é", '"a\x00']
 
 
 @pytest.mark.parametrize("header", [True, False])
@@ -56,6 +57,12 @@ def test_inferred_files_unite_by_position_with_the_widest_types(spark, tmp_path)
     ]
 
 
+def test_headerless_file_with_crlf(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"1,2\r\n3,4\r\n")
+    rows = read_csv(spark, f"{tmp_path}/a.csv", header=False, line_end="\r\n")
+    assert rows_of(rows) == [(1, 2), (3, 4)]
+
+
 def test_lookup_file_with_quoted_codes_and_crlf(spark, tmp_path):
     (tmp_path / "days.csv").write_bytes(b'Code,Description\r\n"1","First: a-b"\r\n"9","Other"\r\n')
     assert rows_of(read_lookup(spark, f"{tmp_path}/days.csv")) == [(1, "First: a-b"), (9, "Other")]

@@ -32,7 +32,8 @@ def test_only_large_groups_are_hot(spark):
 @pytest.mark.parametrize("keep_repeats", [True, False])
 def test_join_of_hot_groups_equals_comparing_all_rows(spark, small_limits, keep_repeats):
     rng = random.Random(1)
-    rows = [(rng.choice([0, 0, 0, None, *range(9)]), rng.choice([1, 2, 3, None])) for _ in range(99)]
+    keys = [0, 0, 0, None, *range(9)]
+    rows = [(rng.choice(keys), rng.choice([1, 2, 3, None])) for _ in range(99)]
     rows += [(0, 1)] * 23 + [(0, 3)] * 17
     left = spark.createDataFrame(rows, "key int, a int")
     hot = skew.hot_groups(left, ["key"], quadratic=True)
@@ -59,7 +60,8 @@ def test_the_matches_of_one_group_are_spread_over_tasks(spark, values):
 def test_copies_without_matches_are_not_compared_one_by_one(spark):
     left = spark.range(3_000_000).select(F.lit(1).alias("key"), (F.col("id") % 2).alias("a"))
     hot = skew.hot_groups(left, ["key"], quadratic=True)
-    joined = skew.join_groups(left, left.toDF("key", "b"), ["key"], F.col("a") + 5 < F.col("b"), hot)
+    never = F.col("a") + 5 < F.col("b")
+    joined = skew.join_groups(left, left.toDF("key", "b"), ["key"], never, hot)
     assert joined.count() == 0
 
 
@@ -67,7 +69,8 @@ def test_copies_without_matches_are_not_compared_one_by_one(spark):
 def test_join_with_unique_facts_equals_a_plain_join(spark, small_limits, how):
     rows = a_third_in_one_group(spark, 60).union(spark.range(9).withColumn("key", F.lit(999)))
     facts = spark.range(-1, 30).select(F.col("id").alias("key"), (F.col("id") * 2).alias("fact"))
-    assert rows_of(skew.join_unique(rows, facts, ["key"], how)) == rows_of(rows.join(facts, "key", how))
+    joined = skew.join_unique(rows, facts, ["key"], how)
+    assert rows_of(joined) == rows_of(rows.join(facts, "key", how))
 
 
 def test_keys_of_different_types_are_refused(spark):
@@ -106,7 +109,8 @@ def test_a_side_that_is_too_large_is_not_broadcast(spark, monkeypatch):
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(300)]
     star = [("hub", f"s{n}") for n in range(50)]
-    edges = spark.createDataFrame([*chain, *star, ("x", "y"), ("y", "x"), ("z", "z")], "a string, b string")
+    loops = [("x", "y"), ("y", "x"), ("z", "z")]
+    edges = spark.createDataFrame([*chain, *star, *loops], "a string, b string")
     groups: dict[str, set] = {}
     for node, component in rows_of(connected_components(edges), "node", "component"):
         groups.setdefault(component, set()).add(node)

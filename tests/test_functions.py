@@ -1,3 +1,5 @@
+import itertools
+import re
 from datetime import date
 
 import numpy as np
@@ -39,14 +41,22 @@ def test_impossible_readings_have_no_minute(spark):
 
 @pytest.mark.parametrize(
     ("reading", "base", "minutes"),
-    [(10, 2350, 20), (2355, 10, -15), (0, 2400, 0), (600, 900, -180), (559, 900, 1259), (60, 0, None)],
+    [
+        (10, 2350, 20),
+        (2355, 10, -15),
+        (0, 2400, 0),
+        (600, 900, -180),
+        (559, 900, 1259),
+        (60, 0, None),
+    ],
 )
 def test_minutes_after_crosses_midnight(spark, reading, base, minutes):
     assert spark.range(1).select(minutes_after(F.lit(reading), F.lit(base))).first()[0] == minutes
 
 
 def test_only_real_iso_dates_count(spark):
-    odd = ["2023-02-29", "2024-3-7", "2024", "2024-03-07 ", "2024-03-07\n", "3/7/2024", "0000-01-01"]
+    odd = ["2023-02-29", "2024-3-7", "2024", "2024-03-07 ", "2024-03-07\n", "3/7/2024"]
+    odd += ["0000-01-01", "2024-03-7 ", "2024-03-7T", " 2024-3-07", "+2024-3-07", "12024-3-07"]
     flights = frame(spark, [flight(fl_date=text) for text in ["2024-02-29", *odd]])
     assert rows_of(flights.select(flight_date(), flight_month()).toDF("a", "b")) == [
         *[(None, "unknown")] * len(odd),
@@ -55,9 +65,28 @@ def test_only_real_iso_dates_count(spark):
     assert rows_of(dated(flights), "flight_date") == [(date(2024, 2, 29),)]
 
 
+def test_dates_with_any_two_characters_changed_are_judged_as_python_does(spark):
+    def parsed(text: str) -> date | None:
+        try:
+            return date.fromisoformat(text) if re.fullmatch(r"(?a)\d{4}-\d\d-\d\d", text) else None
+        except ValueError:
+            return None
+
+    good, signs = "2024-02-10", "09-+ T:\t\x00٣"
+    texts = {
+        good[:i] + a + good[i + 1 : j] + b + good[j + 1 :]
+        for i, j in itertools.combinations(range(len(good)), 2)
+        for a, b in itertools.product(signs, signs)
+    }
+    flights = frame(spark, [flight(fl_date=text) for text in texts])
+    dates = dict(rows_of(flights.select("fl_date", flight_date())))
+    assert dates == {text: parsed(text) for text in texts}
+
+
 def test_utc_date_turns_at_utc_midnight(spark):
     instants = spark.range(-1, 1).select(F.timestamp_micros("id").alias("instant"))
-    assert rows_of(instants.select(utc_date("instant"))) == [(date(1969, 12, 31),), (date(1970, 1, 1),)]
+    dates = rows_of(instants.select(utc_date("instant")))
+    assert dates == [(date(1969, 12, 31),), (date(1970, 1, 1),)]
 
 
 def test_plain_flags_ignore_midnight_and_keep_nulls(spark):

@@ -63,7 +63,10 @@ ODD_CELLS = st.text('01-+. ",\\e\t\x00é#', max_size=6) | st.just("2147483648")
 
 @st.composite
 def lines(draw) -> str:
-    record = {n: draw(ODD_CELLS if kind == TEXT else NUMBER_CELLS) for n, kind in FLIGHT_TYPES.items()}
+    record = {
+        name: draw(ODD_CELLS if kind == TEXT else NUMBER_CELLS)
+        for name, kind in FLIGHT_TYPES.items()
+    }
     record[draw(st.sampled_from(FLIGHT_COLUMNS))] = draw(ODD_CELLS)
     return csv_line(record, quote_all=draw(st.booleans()))
 

@@ -42,12 +42,14 @@ def test_arrival_delay_beats_the_baseline_without_seeing_outcomes(spark, sample_
     flights = load(spark, sample_dir, "flights")
     backtest = predictors.backtest_arrival_delay(flights, FIRST_DAY, f"{tmp_path}/a")
     known = backtest.predictions.toPandas().dropna(subset="arr_delay")
-    errors = [(known.arr_delay - known[name]).abs().mean() for name in ("predicted_delay", "dep_delay")]
+    guesses = (known.predicted_delay, known.dep_delay)
+    errors = [(known.arr_delay - guess).abs().mean() for guess in guesses]
     assert errors[0] <= 0.7 * errors[1]
     assert list(backtest.report.values()) == pytest.approx(errors)
 
     hidden = {name: F.when(F.col("fl_date") < FIRST_DAY, F.col(name)) for name in OUTCOMES}
-    blind = predictors.backtest_arrival_delay(flights.withColumns(hidden), FIRST_DAY, f"{tmp_path}/b")
+    without_outcomes = flights.withColumns(hidden)
+    blind = predictors.backtest_arrival_delay(without_outcomes, FIRST_DAY, f"{tmp_path}/b")
     seen, unseen = (rows_of(b.predictions, "predicted_delay") for b in (backtest, blind))
     np.testing.assert_allclose(unseen, seen, atol=1e-6)
 
@@ -99,7 +101,8 @@ def test_a_one_sided_history_still_gives_a_model(spark):
 
 def test_routes_fall_into_five_tight_clusters(spark, sample_dir):
     flights = load(spark, sample_dir, "flights")
-    routes = cluster_routes(flights).join(delay_profiles(flights), ["airline_id", *ROUTE]).toPandas()
+    airline_route = ["airline_id", *ROUTE]
+    routes = cluster_routes(flights).join(delay_profiles(flights), airline_route).toPandas()
     assert len(routes) == delay_profiles(flights).count()
     means = routes.groupby("cluster_id")[SHARES].mean()
     assert list(means.index) == [0, 1, 2, 3, 4]
@@ -132,8 +135,9 @@ def test_planted_outliers_rank_first(spark):
         for usual in (15 * dest + taxi, 60 * dest + air, 6):
             minutes.append(minutes[-1] + usual + rng.gauss(0, usual / 12))
         gate, off, on, back = (round(minute) for minute in minutes)
-        clocks = [m // 60 * 100 + m % 60 for m in (gate, off, on, back + misreported, 606 + 75 * dest)]
-        times = dict(zip(["dep_time", "wheels_off", "wheels_on", "arr_time", "crs_arr_time"], clocks))
+        names = ["dep_time", "wheels_off", "wheels_on", "arr_time", "crs_arr_time"]
+        readings = (gate, off, on, back + misreported, 606 + 75 * dest)
+        times = {name: m // 60 * 100 + m % 60 for name, m in zip(names, readings)}
         taxiing = {"taxi_out": float(off - gate), "taxi_in": float(back - on)}
         return flight(fl_num=number, dest_airport_id=dest, crs_dep_time=1000, **times, **taxiing)
 
@@ -148,4 +152,9 @@ def test_planted_outliers_rank_first(spark):
     assert sorted(ranked.review_rank) == list(range(1, 21))
     first = ranked[ranked.review_rank <= 3].set_index("fl_num")
     assert sorted(first.index) == [1, 2, 3]
-    assert (first.reason[1], first.usual_minutes[1], first.reason[2]) == ("taxi_out", 30, "air_time")
+    assert (first.reason[1], first.usual_minutes[1]) == ("taxi_out", 30)
+    assert first.reason[2] == "air_time"
+
+    crowded = most_unusual(frame(spark, ordinary + planted * 5), top=4)
+    assert rows_of(crowded.where("review_rank <= 3"), "fl_num") == [(1,), (2,), (3,)]
+    assert crowded.count() == 4

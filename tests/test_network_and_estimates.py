@@ -66,7 +66,8 @@ def test_adjusted_lateness_is_the_ridge_solution(spark, awkward_dir, monkeypatch
     ]
     actual = rows_of(adjusted_lateness(load(spark, awkward_dir, "flights")))
     assert [row[0] for row in actual] == [row[0] for row in expected]
-    np.testing.assert_allclose([row[1:] for row in actual], [row[1:] for row in expected], rtol=1e-9)
+    for got, wanted in zip(actual, expected):
+        np.testing.assert_allclose(got[1:], wanted[1:], rtol=1e-9)
 
 
 def test_fewest_legs_has_no_upper_limit(spark):
@@ -89,7 +90,8 @@ def test_a_journey_with_more_legs_can_arrive_first(spark):
         hop(4, 6, 2400, 30),
     ]
     arrivals = network.earliest_arrivals(frame(spark, timetable))
-    assert rows_of(arrivals, "airport_id", "arrival_minute") == [(2, 420), (3, 480), (4, 600), (6, 1470)]
+    expected = [(2, 420), (3, 480), (4, 600), (6, 1470)]
+    assert rows_of(arrivals, "airport_id", "arrival_minute") == expected
 
 
 @pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])
@@ -120,7 +122,8 @@ def test_sketches_stay_small_and_combine_across_months(spark):
     sketches = estimates.aircraft_sketches(flights)
     assert all(len(row.sketch) < 9_000 for row in sketches.collect())
     counts = dict(rows_of(estimates.distinct_aircraft(sketches), "period", "aircraft_estimate"))
-    assert counts == pytest.approx({"2024-01": 150_000, "2024-02": 150_000, "all": 200_000}, rel=0.04)
+    expected = {"2024-01": 150_000, "2024-02": 150_000, "all": 200_000}
+    assert counts == pytest.approx(expected, rel=0.04)
 
 
 def test_flight_sample_keeps_strata_and_airports(spark, sample_dir):

@@ -25,7 +25,9 @@ def inbox(tmp_path):
     folder = tmp_path / "inbox"
     folder.mkdir()
     morning = csv_line(flight(tail_num=TAIL), quote_all=True)
-    noon = csv_line(flight(tail_num=TAIL, crs_dep_time=1230, crs_arr_time=1400, origin_airport_id=2))
+    noon = csv_line(
+        flight(tail_num=TAIL, crs_dep_time=1230, crs_arr_time=1400, origin_airport_id=2)
+    )
     (folder / "2024-04_0001.csv").write_text(f"{HEADER}\n{morning}\n{morning[:30]}\n")
     (folder / "2024-05_0001.csv").write_text(f"{noon}\r\n{noon}\r\n")
     return folder
@@ -99,6 +101,7 @@ def test_offering_flights_again_replaces_the_sql_table(spark, sample_dir):
 def test_validation_puts_every_flight_in_one_of_two_tables(spark, tmp_path):
     flights = [flight(), flight(), flight(fl_num=2, taxi_in=-1.0, dest_airport_id=1)]
     workflows.validate(frame(spark, flights), f"{tmp_path}/out")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/clean")) == rows_of(frame(spark, flights[:2]))
+    clean = spark.read.parquet(f"{tmp_path}/out/clean")
+    assert rows_of(clean) == rows_of(frame(spark, flights[:2]))
     quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
     assert rows_of(quarantine, "fl_num", "broken_rules") == [(2, ["bad_taxi", "same_airport"])]
