@@ -1,11 +1,14 @@
-"""Jobs that bring stored tables up to date. Run again with the same ``out_dir``, they resume."""
+"""Jobs that bring stored tables up to date.
+
+Run again with the same ``out_dir``, a job finishes what a stop left undone and takes in the files
+or amendments that have come since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.operators.ingest import parse_flights
 from airside.plans.monthly_files import restored_delivery
-from airside.sources.batches import by_hash_of
+from airside.sources.batches import BATCH, by_hash_of, fingerprint
 from airside.sources.datasets import load
 from airside.sources.scratch import scratch_folder
 from airside.stores.amended import AmendedFlights, DailyLateness
@@ -23,24 +26,27 @@ def append_monthly_files(
     return history.summary()
 
 
-def extend_flight_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def extend_flight_pairs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Append to the saved pairs those that involve a newly delivered flight, and return these."""
     saved = SavedPairs(spark, out_dir or scratch_folder(spark, "saved-pairs"))
     saved.extend(load(spark, data_dir, "flights"), "history")
-    return saved.extend(parse_flights(load(spark, data_dir, "flight_lines")), "delivery")
+    return saved.extend_from_files(restored_delivery(spark, data_dir))
 
 
 def merge_amendments(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Store the flights, apply corrections and withdrawals in batches, and return the table."""
     table = AmendedFlights(spark, out_dir or scratch_folder(spark, "amended"))
     table.start_with(load(spark, data_dir, "flights"))
-    amendments = load(spark, data_dir, "flight_amendments")
-    # Batches by flight month rewrite each month once. Any other split gives the same table.
-    by_month = amendments.withColumn("month_text", F.substring("fl_date", 1, 7))
-    for number, batch in enumerate(by_hash_of(by_month, ["month_text"], batches), 1):
-        table.apply(batch, f"{number}-of-{batches}")
+    amendments = by_hash_of(load(spark, data_dir, "flight_amendments"), ["amendment_id"], batches)
+    filing = fingerprint(amendments, "amendment_id")
+    for number in range(batches):
+        table.apply(amendments.where(F.col(BATCH) == number), f"{filing}-{number}-of-{batches}")
+    if table.needs_compacting():
+        table.compact()
     return table.read()
 
 
@@ -51,4 +57,5 @@ def restate_daily_lateness(
     flights = load(spark, data_dir, "flights")
     daily = DailyLateness(spark, out_dir or scratch_folder(spark, "daily-lateness"))
     daily.publish(flights)
-    return daily.restate(flights, load(spark, data_dir, "flight_amendments"), "amendments")
+    amendments = load(spark, data_dir, "flight_amendments")
+    return daily.restate(flights, amendments, fingerprint(amendments, "amendment_id"))

@@ -32,7 +32,8 @@ TIME_COLUMNS = [
 def restored_delivery(spark: SparkSession, data_dir: str, month: str = "") -> str:
     """A scratch folder with the dataset's files, of all months or of one."""
     folder = scratch_folder(spark, "delivery")
-    restore_files(load(spark, data_dir, "flight_lines").where(F.col("file_name").startswith(month)), folder)
+    lines = load(spark, data_dir, "flight_lines")
+    restore_files(lines.where(F.col("file_name").startswith(month)), folder)
     return folder
 
 
@@ -59,7 +60,9 @@ def monthly_files_to_weekday_labels(
     return label_weekdays(paired.prepared, lookup_file)
 
 
-def union_monthly_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def union_monthly_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the headed and headerless files as one typed table that names each row's file."""
     out_dir = out_dir or scratch_folder(spark, "lines")
     return ingest.load_lines(_lines(spark, data_dir), out_dir).flights
@@ -90,7 +93,9 @@ def time_columns_preview(spark: SparkSession, data_dir: str, month: str = APRIL)
     return ingest.parse_flights(_lines(spark, data_dir, month)).select(TIME_COLUMNS).limit(5)
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def quarantine_bad_lines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store each line that cannot be loaded with its place and reason, and account for the rest."""
     out_dir = out_dir or scratch_folder(spark, "audit")
     return audit_lines(load(spark, data_dir, "flight_lines"), out_dir).quarantine

@@ -1,6 +1,7 @@
 """Backfills: each runs a streaming job over a stored table and returns the job's final result.
 
 The table arrives as files in several batches, and the job resumes from its checkpoint for each.
+Run again with the same ``out_dir``, a backfill goes on from where it stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from airside.models.predictors import DELAY_RISK
 from airside.operators.pairs import PAIR_KEY
-from airside.schema import FLIGHT_KEY, ROUTE
+from airside.schema import FLIGHT_KEY, ROUTE, SCHEDULED_TIMES
 from airside.sources.batches import by_hash_of, in_order_of
 from airside.sources.datasets import load
-from airside.sources.deliveries import restore_files, stream_lines
+from airside.sources.filesystem import Folder
 from airside.sources.scratch import scratch_folder
 from airside.streaming.flights import LivePairs, PreparedFiles
 from airside.streaming.job import StreamJob
@@ -24,34 +25,37 @@ BATCHES = 3
 
 def _replay_feed(job: StreamJob, data_dir: str) -> DataFrame:
     feed = load(job.spark, data_dir, "flight_feed")
-    job.replay(in_order_of(feed, F.unix_micros("sent_at"), BATCHES))
+    job.backfill(in_order_of(feed, F.unix_micros("sent_at"), BATCHES))
     return job.read()
 
 
 def stream_files_prep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Watch a folder for delivered CSV files and append their prepared flights to a table."""
     job = PreparedFiles(spark, out_dir or scratch_folder(spark, "prepared-files"))
-    inbox = scratch_folder(spark, "delivery")
-    for files in by_hash_of(load(spark, data_dir, "flight_lines"), ["file_name"], BATCHES):
-        restore_files(files, inbox)
-        job.catch_up(stream_lines(spark, inbox))
+    job.backfill(by_hash_of(load(spark, data_dir, "flight_lines"), ["file_name"], BATCHES))
     return job.read()
 
 
-def stream_flight_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_flight_pairs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Emit each flight pair once, when both of its flights have streamed in."""
     job = LivePairs(spark, out_dir or scratch_folder(spark, "live-pairs"))
-    columns = dict.fromkeys([*FLIGHT_KEY, *PAIR_KEY, *ROUTE, "crs_dep_time", "crs_arr_time"])
-    job.replay(by_hash_of(load(spark, data_dir, "flights").select(*columns), FLIGHT_KEY, BATCHES))
+    columns = dict.fromkeys([*FLIGHT_KEY, *PAIR_KEY, *ROUTE, *SCHEDULED_TIMES])
+    job.backfill(by_hash_of(load(spark, data_dir, "flights").select(*columns), FLIGHT_KEY, BATCHES))
     return job.read()
 
 
-def stream_feed_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_feed_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Archive the feed by day of the event, without redeliveries and with late messages marked."""
     return _replay_feed(FeedArchive(spark, out_dir or scratch_folder(spark, "archive")), data_dir)
 
 
-def stream_flight_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_flight_status(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the current status of every flight."""
     return _replay_feed(FlightStatus(spark, out_dir or scratch_folder(spark, "status")), data_dir)
 
@@ -69,14 +73,16 @@ def stream_airport_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Count each airport's departures, delays and cancellations in sliding hours."""
-    return _replay_feed(AirportWindows(spark, out_dir or scratch_folder(spark, "windows")), data_dir)
+    job = AirportWindows(spark, out_dir or scratch_folder(spark, "windows"))
+    return _replay_feed(job, data_dir)
 
 
 def stream_delay_episodes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Detect spells of delays and cancellations at each airport."""
-    return _replay_feed(DelayEpisodes(spark, out_dir or scratch_folder(spark, "episodes")), data_dir)
+    job = DelayEpisodes(spark, out_dir or scratch_folder(spark, "episodes"))
+    return _replay_feed(job, data_dir)
 
 
 def stream_missing_arrivals(
@@ -92,5 +98,7 @@ def stream_missing_arrivals(
 def stream_late_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train on the history, then score each live departure for its risk of arriving delayed."""
     out_dir = out_dir or scratch_folder(spark, "risk")
-    DELAY_RISK.train(load(spark, data_dir, "flights")).save(f"{out_dir}/model")
-    return _replay_feed(DepartureRisk(spark, out_dir, f"{out_dir}/model"), data_dir)
+    model_path = Folder(spark, out_dir).publish_folder(
+        "model", lambda path: DELAY_RISK.train(load(spark, data_dir, "flights")).save(path)
+    )
+    return _replay_feed(DepartureRisk(spark, out_dir, model_path), data_dir)

@@ -3,24 +3,28 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The column, and on disk the partition, that holds a row's batch number.
+BATCH = "batch"
 
-def in_order_of(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
-    """Up to ``count`` batches of similar size, by a whole-number ``position`` that is never null.
 
-    The batches hold every row once. Rows at the same position stay together.
+def in_order_of(rows: DataFrame, position: Column, count: int) -> DataFrame:
+    """Number up to ``count`` batches of similar size, by a ``position`` that is never null.
+
+    Rows at the same position stay together.
     """
-    if count < 2:
-        return [rows]
-    shares = [step / count for step in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0]
-    batches, rest = [], rows
-    for cut in sorted(set(cuts or [])):
-        batches.append(rest.where(position <= cut))
-        rest = rows.where(position > cut)
-    return [*batches, rest]
-
-
-def by_hash_of(rows: DataFrame, columns: list[str], count: int) -> list[DataFrame]:
-    """``count`` batches that hold every row once, in no particular order."""
-    batch = F.pmod(F.xxhash64(*columns), count)
-    return [rows.where(batch == number) for number in range(count)]
+    shares = [step / count for step in range(1, count + 1)]
+    ends = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
+    passed = ((position > end).cast("int") for end in ends[:-1])
+    return rows.withColumn(BATCH, sum(passed, F.lit(0)))
+
+
+def by_hash_of(rows: DataFrame, columns: list[str], count: int) -> DataFrame:
+    """Number ``count`` batches in no particular order, but the same on every run."""
+    return rows.withColumn(BATCH, F.pmod(F.xxhash64(*columns), count))
+
+
+def fingerprint(rows: DataFrame, id_column: str) -> str:
+    """A name for a set of rows that changes when rows are added, whatever their order."""
+    total = F.sum(F.xxhash64(id_column).cast("decimal(38,0)"))
+    count, digest = rows.agg(F.count("*"), F.hex(F.xxhash64(total))).first()
+    return f"{count}-{digest}"

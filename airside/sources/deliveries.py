@@ -23,6 +23,8 @@ from airside.sources.datasets import empty_frame
 from airside.sources.filesystem import Folder
 from airside.sources.scratch import materialize
 
+LINE_SCHEMA = schema_of(file_name=TEXT, line_text=TEXT)
+
 LINES_PER_PART = 250_000
 
 # By default a file stream passes over files that are a week older than the newest one.
@@ -50,7 +52,7 @@ def read_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """``file_name`` and ``line_text`` of each line of the given files."""
     patterns = _literal_patterns(paths)
     if not patterns:
-        return empty_frame(spark, schema_of(file_name=TEXT, line_text=TEXT))
+        return empty_frame(spark, LINE_SCHEMA)
     return spark.read.options(**_TEXT_OPTIONS).text(patterns).select(_line_columns())
 
 
@@ -93,15 +95,18 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
-    """Add archived lines (``file_name``, ``line_no``, ``line_text``) to a folder as files."""
+    """Write archived lines (``file_name``, ``line_no``, ``line_text``) to a new folder as files.
+
+    Any further column sorts the files into subfolders.
+    """
     part = F.lpad(quotient("line_no", LINES_PER_PART).cast("string"), 15, "0")
+    place = [*lines.drop("file_name", "line_no", "line_text").columns, "file_name", "part"]
     (
         lines.withColumn("part", part)
-        .repartition("file_name", "part")
-        .sortWithinPartitions("file_name", "part", "line_no")
+        .repartition(*place)
+        .sortWithinPartitions(*place, "line_no")
         .drop("line_no")
-        .write.mode("append")
-        .partitionBy("file_name", "part")
+        .write.partitionBy(place)
         .text(folder, lineSep="\n")
     )
 

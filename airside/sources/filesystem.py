@@ -1,6 +1,7 @@
 """Small file operations on whatever file system Spark itself uses for a path."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -44,8 +45,25 @@ class Folder:
             stream.write(bytearray(text, "utf-8"))
         finally:
             stream.close()
-        if self.holds(name) or not self._fs.rename(draft, self._entry(name)):
+        self._rename(draft, name)
+
+    def publish_folder(self, name: str, write: Callable[[str], None]) -> str:
+        """The path of a subfolder that appears whole. ``write`` is only called if it is missing."""
+        if not self.holds(name):
+            draft = f"draft-{uuid.uuid4().hex}"
+            write(f"{self.path}/{draft}")
+            self._rename(self._entry(draft), name)
+        return f"{self.path}/{name}"
+
+    def take(self, source: "Folder", name: str) -> None:
+        """Move an entry of another folder on the same file system into this one."""
+        self._rename(source._entry(name), name)
+
+    def _rename(self, entry, name: str) -> None:
+        if self.holds(name):
             raise FileExistsError(f"{self.path}/{name} already exists")
+        if not self._fs.rename(entry, self._entry(name)):
+            raise OSError(f"could not move {entry} to {self.path}/{name}")
 
     def _entry(self, name: str):
         return self._hadoop_path(self._root, name)

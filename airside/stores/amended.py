@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.distributed.broadcast import broadcast_if_small
+from airside.distributed.broadcast import broadcast_if_small, is_small
 from airside.functions.dates import flight_month
 from airside.functions.lateness import is_late
 from airside.operators.amendments import (
@@ -21,16 +21,20 @@ from airside.sources.stored_table import StoredTable
 class AmendedFlights:
     """A flights table that takes amendments in batches, in any order and any number of times.
 
-    An amended flight is stored as its winning amendment. That holds for a delete too, which stays
-    as a marker so that an older upsert arriving later cannot bring the flight back. A batch
-    rewrites only the months that it touches.
+    Even a small batch touches nearly every month. So a batch is stored beside the flights, at a
+    cost that depends on its own size, and reading lays it over them. ``compact`` rewrites the
+    touched months once for many batches.
+
+    An amended flight is kept as its winning amendment. That holds for a delete too, which stays as
+    a marker so that an older upsert arriving later cannot bring the flight back.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = schema_of(
             **FLIGHT_TYPES, amendment_id=LONG, change_type=TEXT, filed_at=INSTANT, flight_month=TEXT
         )
-        self.table = StoredTable(spark, path, schema, "flight_month")
+        self.table = StoredTable(spark, f"{path}/flights", schema, "flight_month")
+        self.batches = StoredTable(spark, f"{path}/amendments", schema)
 
     def start_with(self, flights: DataFrame) -> None:
         """Store the flights as first reported, once and before any amendment."""
@@ -39,19 +43,35 @@ class AmendedFlights:
 
     def apply(self, amendments: DataFrame, batch_name: str) -> None:
         """Apply a batch as a whole. A name that has been applied before is skipped."""
+        changes = known_changes(amendments).withColumn("flight_month", flight_month())
+        self.batches.append(changes, f"batch:{batch_name}")
 
-        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            original = F.col("amendment_id").isNull()
-            winners = winning_amendments(stored.where(~original).unionByName(changes))
-            return not_amended(stored.where(original), changes).unionByName(winners)
+    def needs_compacting(self) -> bool:
+        """Whether so many amendments lie beside the flights that a reader has to shuffle both."""
+        return not is_small(self.batches.read_inputs(self._pending()))
 
-        changes = known_changes(amendments).withColumn("flight_month", flight_month())
-        self.table.merge(changes.select(self.table.schema.names), combine, f"batch:{batch_name}")
+    def compact(self) -> None:
+        """Work the applied batches into the stored months. What readers see does not change."""
+        if pending := self._pending():
+            self.table.merge(self.batches.read_inputs(pending), self._amended, *pending)
 
     def read(self) -> DataFrame:
         """The current flights; ``amendment_id`` is null on those that are as first reported."""
+        pending = self._pending()
+        flights = self.table.read()
+        if pending:
+            flights = self._amended(flights, self.batches.read_inputs(pending))
         deleted = F.col("change_type").eqNullSafe(DELETE)
-        return self.table.read().where(~deleted).select(*FLIGHT_COLUMNS, "amendment_id")
+        return flights.where(~deleted).select(*FLIGHT_COLUMNS, "amendment_id")
+
+    def _pending(self) -> list[str]:
+        return sorted(self.batches.inputs() - self.table.inputs())
+
+    @staticmethod
+    def _amended(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        original = F.col("amendment_id").isNull()
+        winners = winning_amendments(stored.where(~original).unionByName(changes))
+        return not_amended(stored.where(original), changes).unionByName(winners)
 
 
 class DailyLateness:

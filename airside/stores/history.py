@@ -60,11 +60,12 @@ class FlightHistory:
     def _load_month(self, month: str, files: dict[str, str]) -> int:
         inputs = [_FILE + name for name in files]
         # After a stop between the two commits, some files have their rejects stored already.
-        unjudged = sorted(set(files) - _files_in(self.rejected))
+        judged = _files_in(self.rejected).intersection(files)
+        unjudged = sorted(set(files) - judged)
         with cached(classify_lines(read_files(self.spark, files.values()))) as lines:
             rejects = rejects_among(lines)
             if unjudged:
-                new_rejects = rejects.where(F.col("file_name").isin(unjudged))
+                new_rejects = rejects.where(~F.col("file_name").isin(judged))
                 self.rejected.append(new_rejects, *(_FILE + name for name in unjudged))
             flights = flights_among(lines).withColumnRenamed("file_name", "source")
             self.flights.append(flights.withColumn("flight_month", flight_month()), *inputs)

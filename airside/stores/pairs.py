@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airside.operators.ingest import parse_flights
 from airside.operators.pairs import PAIR_TYPES, PAIRABLE_SCHEMA, new_pairs, pairable
 from airside.operators.preparation import with_hours
-from airside.schema import TEXT, schema_of
+from airside.schema import SCHEDULED_TIMES, TEXT, schema_of
+from airside.sources.deliveries import list_files, read_files
 from airside.sources.stored_table import StoredTable
 
 
@@ -16,16 +18,34 @@ class SavedPairs:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.flights = StoredTable(spark, f"{path}/flights", PAIRABLE_SCHEMA)
         self.pairs = StoredTable(spark, f"{path}/pairs", schema_of(**PAIR_TYPES, new_side=TEXT))
 
-    def extend(self, flights: DataFrame, name: str) -> DataFrame:
-        """Add a named batch of flights and return the pairs that it brought.
+    def extend(self, flights: DataFrame, *inputs: str) -> DataFrame:
+        """Add a batch of flights, made from the named inputs, and return the pairs it brought."""
+        self.flights.append(pairable(with_hours(flights, *SCHEDULED_TIMES)), *inputs)
+        self._pair_stored_batches()
+        return self.pairs.read_inputs(inputs)
+
+    def extend_from_files(self, folder: str) -> DataFrame:
+        """Add the folder's new CSV files and return the pairs that any of its files brought."""
+        files = {f"file:{name}": path for name, path in list_files(self.spark, folder).items()}
+        new = sorted(files.keys() - self.flights.inputs())
+        if new:
+            self.extend(parse_flights(read_files(self.spark, map(files.get, new))), *new)
+        else:
+            self._pair_stored_batches()
+        return self.pairs.read_inputs(files)
 
-        A batch is paired with itself and with the batches stored before it. So each pair arises
-        once, also if an earlier run stopped between storing a batch and pairing it.
+    def read(self) -> DataFrame:
+        return self.pairs.read().drop("new_side")
+
+    def _pair_stored_batches(self) -> None:
+        """Pair each batch with itself and with the batches stored before it.
+
+        So each pair arises once, also if a run stopped between storing a batch and pairing it.
         """
-        self.flights.append(pairable(with_hours(flights, "crs_dep_time", "crs_arr_time")), name)
         paired = self.pairs.inputs()
         earlier: list[str] = []
         for commit in self.flights.commits():
@@ -33,7 +53,3 @@ class SavedPairs:
                 known, new = map(self.flights.read_inputs, (earlier, commit.inputs))
                 self.pairs.append(new_pairs(known, new), *commit.inputs)
             earlier += commit.inputs
-        return self.pairs.read_inputs([name])
-
-    def read(self) -> DataFrame:
-        return self.pairs.read().drop("new_side")

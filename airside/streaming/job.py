@@ -1,19 +1,15 @@
-"""What all streaming jobs share.
-
-Spark hands over each micro-batch at least once, under a stable number. A job commits its effects
-to stored tables under that number, which makes them happen exactly once. The tables are also the
-job's state, so nothing is dropped to keep a state store small, and a hot key is combined or split
-like in any batch query.
-"""
+"""What all streaming jobs share: a checkpoint, catching up, and backfills."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from airside.sources.batches import BATCH
 from airside.sources.deliveries import ANY_FILE_AGE
+from airside.sources.filesystem import Folder
 
 
 class StreamJob(ABC):
@@ -24,8 +20,8 @@ class StreamJob(ABC):
         self.path = path
 
     @abstractmethod
-    def process(self, batch: DataFrame, name: str) -> None:
-        """Take in one batch. Repeating this under the same name changes nothing."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's work on a stream, up to its sink."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -33,20 +29,55 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow a stream from where the job last stopped. ``trigger`` is passed on to Spark."""
-        writer = stream.writeStream.option("checkpointLocation", f"{self.path}/checkpoint")
-        writer = writer.foreachBatch(lambda batch, number: self.process(batch, f"batch-{number}"))
+        writer = self.writer(stream).option("checkpointLocation", f"{self.path}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
-    def replay(self, batches: Iterable[DataFrame]) -> None:
-        """Backfill a new job from stored rows: deliver each batch as files and catch up on it."""
-        inbox = f"{self.path}/inbox"
-        for number, batch in enumerate(batches):
-            batch.write.parquet(f"{inbox}/{number}")
-            self.catch_up(stream_parquet(self.spark, inbox, batch.schema))
+    def backfill(self, rows: DataFrame) -> None:
+        """Stream stored rows through the job, in the order of their ``batch`` numbers.
+
+        A job takes one backfill. Called again, this finishes the first one and ignores ``rows``.
+        """
+        schema = rows.drop(BATCH).schema
+        self._work_off(
+            rows.write.partitionBy(BATCH).parquet,
+            lambda inbox: stream_parquet(self.spark, inbox, schema),
+        )
+
+    def _work_off(self, write: Callable[[str], None], watch: Callable[[str], DataFrame]) -> None:
+        """Write all batches to a backlog, then move one after the other to a watched inbox."""
+        backlog = Folder(self.spark, Folder(self.spark, self.path).publish_folder("backlog", write))
+        inbox = Folder(self.spark, f"{self.path}/inbox")
+        inbox.create()
+        stream = watch(inbox.path)
+        if inbox.entries():
+            self.catch_up(stream)
+        for batch in sorted(backlog.entries(), key=lambda name: int(name.partition("=")[2])):
+            inbox.take(backlog, batch)
+            self.catch_up(stream)
+
+
+class TableJob(StreamJob):
+    """A job that works each micro-batch into stored tables.
+
+    Spark hands over a batch at least once, under a stable number. The job commits its effects
+    under that number, which makes them happen exactly once. What it has to remember for good lies
+    in its tables rather than in a state store that would grow without end, and a hot key is
+    combined or split as in any batch query.
+    """
+
+    @abstractmethod
+    def process(self, batch: DataFrame, name: str) -> None:
+        """Take in one batch. Repeating this under the same name changes nothing."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._on_batch)
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        self.process(batch, f"batch-{number}")
 
 
 def stream_parquet(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:

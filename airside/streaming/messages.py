@@ -1,17 +1,22 @@
 """Live messages: telling first deliveries from repeats, and timely messages from late ones.
 
-An event-time watermark is no help here. Some messages are sent before their event, and one of
-those would move the watermark past timely messages that are still to come.
+There are two ways to count a message once. Jobs that accept messages in any order and however late
+look them up in a ``MessageLog``. Jobs that follow the feed in the order of sending extend
+``Monitor``, whose state a watermark keeps small.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType, DataType, DateType
 
 from airside.functions.dates import MICROS_PER_HOUR, utc_date
 from airside.schema import MESSAGE_TYPES, schema_of
+from airside.sources.scratch import cached
 from airside.sources.stored_table import StoredTable
-from airside.streaming.job import StreamJob
+from airside.streaming.job import TableJob
 
 # A message that is sent more than this long after its event is late.
 GRACE_MICROS = 2 * MICROS_PER_HOUR
@@ -50,18 +55,57 @@ class MessageLog:
         if not self.table.partitions():
             return self.table.read().select("message_id")
         dates, lowest, highest = messages.agg(
-            F.collect_set(F.col("event_date").cast("string")), F.min("message_id"), F.max("message_id")
+            F.collect_set("event_date").cast("array<string>"),
+            F.min("message_id"),
+            F.max("message_id"),
         ).first()
         known = self.table.read(dates).select("message_id")
         return known.where(F.col("message_id").between(lowest, highest))
 
 
-class FeedArchive(StreamJob):
+class Monitor(TableJob):
+    """A job on a feed that comes in the order of sending. ``process`` sees each message once.
+
+    Messages are remembered until the feed is ``disorder`` past them. Whatever turns up later than
+    that is taken for a redelivery. The watermark follows ``sent_at`` and not ``event_time``: one
+    message that is sent before its event would otherwise shut out timely ones still to come.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, disorder: str = "6 hours"):
+        super().__init__(spark, path)
+        self.disorder = disorder
+
+    @abstractmethod
+    def relevant(self, messages: DataFrame) -> DataFrame:
+        """The rows and columns that the job needs, with ``message_id`` and ``sent_at``."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        messages = self.relevant(stream).withWatermark("sent_at", self.disorder)
+        # Unlike dropDuplicates, an aggregate combines a flood of copies before the shuffle. It
+        # gives the messages of the current batch; the new ones were seen in no other batch.
+        fresh = (
+            messages.withColumn("batch_time", F.current_timestamp())
+            .groupBy(messages.columns)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
+            .drop("is_new")
+        )
+        return super().writer(fresh).outputMode("update")
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        with cached(batch) as messages:
+            # Spark saves its state only if the batch is read, also one that is stored already.
+            if messages.count():
+                super()._on_batch(messages, number)
+
+
+class FeedArchive(TableJob):
     """The whole feed without its redeliveries, with late messages marked as ``sent_late``."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.log = MessageLog(spark, f"{path}/messages", list(MESSAGE_TYPES), sent_late=BooleanType())
+        columns = list(MESSAGE_TYPES)
+        self.log = MessageLog(spark, f"{path}/messages", columns, sent_late=BooleanType())
 
     def process(self, batch: DataFrame, name: str) -> None:
         self.log.admit(batch.withColumn("sent_late", sent_late()), name)

@@ -9,10 +9,19 @@ from pyspark.sql.types import DateType
 from airside.distributed.skew import join_unique
 from airside.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_date
 from airside.functions.lateness import DELAY_THRESHOLD, departure_delay
-from airside.schema import FLIGHT_KEY, INSTANT, INT, LONG, MESSAGE_TYPES, TEXT, schema_of
+from airside.schema import (
+    FLIGHT_KEY,
+    FLIGHT_SORT_KEY,
+    INSTANT,
+    INT,
+    LONG,
+    MESSAGE_TYPES,
+    TEXT,
+    schema_of,
+)
 from airside.sources.stored_table import StoredTable
-from airside.streaming.job import StreamJob
-from airside.streaming.messages import GRACE_MICROS, MessageLog, is_kind, sent_late
+from airside.streaming.job import TableJob
+from airside.streaming.messages import GRACE_MICROS, MessageLog, Monitor, is_kind, sent_late
 
 _DEPARTURE = ["event_kind", "event_time", "origin_airport_id", "crs_dep_time", "dep_time"]
 
@@ -27,7 +36,7 @@ def _partitions_from(table: StoredTable, micros: int) -> list[str]:
     return [name for name in table.partitions() if name >= first.isoformat()]
 
 
-class AirportWindows(StreamJob):
+class AirportWindows(Monitor):
     """Departures, cancellations and delays per airport and hour, starting every quarter hour.
 
     A window is visible from its first message on and grows as more come. Messages that are sent
@@ -37,10 +46,9 @@ class AirportWindows(StreamJob):
     WINDOW = ["origin_airport_id", "window_start"]
     COUNTS = ["departed_count", "cancelled_count", "delayed_count"]
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.log = MessageLog(spark, f"{path}/departures", _DEPARTURE)
-        self.late = MessageLog(spark, f"{path}/late", list(MESSAGE_TYPES))
+    def __init__(self, spark: SparkSession, path: str, **options):
+        super().__init__(spark, path, **options)
+        self.late = StoredTable(spark, f"{path}/late", schema_of(**MESSAGE_TYPES))
         schema = schema_of(
             origin_airport_id=LONG,
             window_start=INSTANT,
@@ -50,18 +58,22 @@ class AirportWindows(StreamJob):
         )
         self.windows = StoredTable(spark, f"{path}/windows", schema, "window_date")
 
+    def relevant(self, messages: DataFrame) -> DataFrame:
+        return messages.where(sent_late() | is_kind("departed", "cancelled"))
+
     def process(self, batch: DataFrame, name: str) -> None:
-        self.late.admit(batch.where(sent_late()), name)
-        fresh = self.log.admit(batch.where(~sent_late() & is_kind("departed", "cancelled")), name)
+        self.late.append(batch.where(sent_late()), name)
         counts = (
-            fresh.groupBy("origin_airport_id", F.window("event_time", "60 minutes", "15 minutes"))
+            batch.where(~sent_late())
+            .groupBy("origin_airport_id", F.window("event_time", "60 minutes", "15 minutes"))
             .agg(
                 F.count_if(is_kind("departed")).alias("departed_count"),
                 F.count_if(is_kind("cancelled")).alias("cancelled_count"),
                 F.count_if(_is_delayed_departure()).alias("delayed_count"),
                 F.max(F.when(is_kind("departed"), departure_delay())).alias("max_dep_delay"),
             )
-            .withColumns({"window_start": F.col("window.start"), "window_date": utc_date("window.start")})
+            .withColumn("window_start", F.col("window.start"))
+            .withColumn("window_date", utc_date("window_start"))
             .drop("window")
         )
         self.windows.merge(counts, self._added, name)
@@ -71,11 +83,13 @@ class AirportWindows(StreamJob):
 
     def _added(self, stored: DataFrame, counts: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in self.COUNTS]
-        both = stored.unionByName(counts).groupBy(*self.WINDOW, "window_date")
-        return both.agg(*sums, F.max("max_dep_delay").alias("max_dep_delay"))
+        # A day has 96 windows per airport at most, so each day can be one task and one file.
+        days = stored.unionByName(counts).repartition("window_date")
+        longest = F.max("max_dep_delay").alias("max_dep_delay")
+        return days.groupBy(*self.WINDOW, "window_date").agg(*sums, longest)
 
 
-class DelayEpisodes(StreamJob):
+class DelayEpisodes(Monitor):
     """Spells of cancellations and delayed departures at an airport, at most 30 minutes apart.
 
     An episode is visible while it is still open. A new incident may extend one or join two.
@@ -84,9 +98,8 @@ class DelayEpisodes(StreamJob):
     GAP_MICROS = 30 * MICROS_PER_MINUTE
     SUMS = ["incident_count", "cancelled_count", "delay_minutes"]
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.log = MessageLog(spark, f"{path}/incidents", _DEPARTURE)
+    def __init__(self, spark: SparkSession, path: str, **options):
+        super().__init__(spark, path, **options)
         schema = schema_of(
             origin_airport_id=LONG,
             first_event_time=INSTANT,
@@ -96,16 +109,16 @@ class DelayEpisodes(StreamJob):
         )
         self.episodes = StoredTable(spark, f"{path}/episodes", schema, "last_date")
 
+    def relevant(self, messages: DataFrame) -> DataFrame:
+        incidents = messages.where(~sent_late() & (is_kind("cancelled") | _is_delayed_departure()))
+        return incidents.select("message_id", "sent_at", *_DEPARTURE)
+
     def process(self, batch: DataFrame, name: str) -> None:
-        is_incident = is_kind("cancelled") | _is_delayed_departure()
-        incidents = self.log.admit(batch.where(~sent_late() & is_incident), name)
-        earliest = incidents.agg(F.min(F.unix_micros("event_time"))).first()[0]
-        if earliest is None:
-            return
+        earliest = batch.agg(F.min(F.unix_micros("event_time"))).first()[0]
         within_reach = _partitions_from(self.episodes, earliest - self.GAP_MICROS)
         stored = self.episodes.read(within_reach).drop("last_date")
-        joined = self._joined(stored.unionByName(self._spells(incidents)))
-        self.episodes.replace(within_reach, joined, name)
+        joined = self._joined(stored.unionByName(self._spells(batch)))
+        self.episodes.replace(within_reach, joined.repartition("last_date"), name)
 
     def read(self) -> DataFrame:
         return self.episodes.read().drop("last_date")
@@ -124,9 +137,10 @@ class DelayEpisodes(StreamJob):
         return spells.drop("half_hour")
 
     def _joined(self, spells: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("origin_airport_id").orderBy("first_event_time", "last_event_time")
-        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        gap = F.unix_micros("first_event_time") - F.max(F.unix_micros("last_event_time")).over(before)
+        span = ["first_event_time", "last_event_time"]
+        first, last = map(F.unix_micros, span)
+        in_order = Window.partitionBy("origin_airport_id").orderBy(span)
+        gap = first - F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
             spells.withColumn("after_gap", gap > self.GAP_MICROS)
             .withColumn("episode", F.count_if("after_gap").over(in_order))
@@ -140,7 +154,7 @@ class DelayEpisodes(StreamJob):
         )
 
 
-class MissingArrivals(StreamJob):
+class MissingArrivals(TableJob):
     """Alerts for departures that no arrival or diversion follows within twelve hours.
 
     The feed must come in the order in which it was sent. A departure is judged, once, when both the
@@ -188,7 +202,7 @@ class MissingArrivals(StreamJob):
         return self.alerts.read()
 
     def _judge(self, now: int, clocks: dict, name: str, fresh: DataFrame, first_event: int) -> None:
-        """Judge the departures that have fallen due, and fresh ones that were overdue on arrival."""
+        """Judge the departures that have fallen due, and fresh ones that came overdue."""
         until = now - GRACE_MICROS - self.DEADLINE_MICROS
         since = self.alerts.notes().get("judged_until", min(first_event, until))
         recent = self.log.table.read(_partitions_from(self.log.table, min(since, first_event)))
@@ -205,9 +219,10 @@ class MissingArrivals(StreamJob):
         happened = F.unix_micros("event_time")
         period = F.floor(happened / self.DEADLINE_MICROS)
         own = F.col("period") == period
+        slot = [*FLIGHT_SORT_KEY, "period"]
         nearest = (
             answers.withColumn("period", F.explode(F.array(period, period - 1)))
-            .groupBy(*FLIGHT_KEY, "period")
+            .groupBy(slot)
             .agg(
                 F.max(F.when(own, happened)).alias("last_of_own"),
                 F.min(F.when(~own, happened)).alias("first_of_next"),
@@ -217,7 +232,7 @@ class MissingArrivals(StreamJob):
             F.col("first_of_next") <= happened + self.DEADLINE_MICROS
         )
         return (
-            join_unique(departures.withColumn("period", period), nearest, [*FLIGHT_KEY, "period"], "left")
+            join_unique(departures.withColumn("period", period), nearest, slot, "left")
             .where(~answered.eqNullSafe(True))
             .withColumnRenamed("event_time", "departed_at")
         )

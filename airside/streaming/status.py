@@ -9,13 +9,23 @@ from airside.functions.lateness import is_late, lateness_counts
 from airside.models.predictors import DELAY_RISK
 from airside.operators.lookups import look_up
 from airside.operators.punctuality import with_late_rate
-from airside.schema import DOUBLE, FLIGHT_KEY, INSTANT, INT, LONG, MESSAGE_TYPES, TEXT, schema_of
+from airside.schema import (
+    DOUBLE,
+    FLIGHT_KEY,
+    FLIGHT_SORT_KEY,
+    INSTANT,
+    INT,
+    LONG,
+    MESSAGE_TYPES,
+    TEXT,
+    schema_of,
+)
 from airside.sources.stored_table import StoredTable
-from airside.streaming.job import StreamJob
+from airside.streaming.job import TableJob
 from airside.streaming.messages import MessageLog, is_kind
 
 
-class FlightStatus(StreamJob):
+class FlightStatus(TableJob):
     """One row per flight: its message with the latest event, then the highest id.
 
     A repeated message cannot change a maximum, so no record of seen messages is needed. A batch
@@ -31,7 +41,9 @@ class FlightStatus(StreamJob):
         self.table = StoredTable(spark, f"{path}/status", schema, "flight_day")
 
     def process(self, batch: DataFrame, name: str) -> None:
-        changes = batch.withColumns({"first_event_time": F.col("event_time"), "flight_day": flight_day()})
+        changes = batch.withColumns(
+            {"first_event_time": F.col("event_time"), "flight_day": flight_day()}
+        )
         self.table.merge(changes.select(self.table.schema.names), self._latest, name)
 
     def read(self) -> DataFrame:
@@ -41,14 +53,14 @@ class FlightStatus(StreamJob):
         current = F.max_by(F.struct(*self.CURRENT), F.struct("event_time", "message_id"))
         return (
             stored.unionByName(changes)
-            .groupBy(*FLIGHT_KEY, "flight_day")
+            .groupBy(*FLIGHT_SORT_KEY, "flight_day")
             .agg(current.alias("current"), F.min("first_event_time").alias("first_event_time"))
             .select(*FLIGHT_KEY, "current.*", "first_event_time", "flight_day")
             .hint("rebalance", "flight_day")
         )
 
 
-class WeekdayLateness(StreamJob):
+class WeekdayLateness(TableJob):
     """Running lateness totals of the arrival messages, per airline and labelled weekday."""
 
     GROUP = ["airline_id", "day_of_week"]
@@ -80,7 +92,7 @@ class WeekdayLateness(StreamJob):
         return look_up(with_late_rate(totals), "day_of_week", self.weekdays, "dow")
 
 
-class DepartureRisk(StreamJob):
+class DepartureRisk(TableJob):
     """Scores each departure message with a saved ``DELAY_RISK`` model."""
 
     def __init__(self, spark: SparkSession, path: str, model_path: str):

@@ -4,6 +4,7 @@ import pytest
 
 from airside.operators.pairs import pair_flights
 from airside.operators.preparation import prepare
+from airside.plans import maintenance
 from airside.sources.datasets import load
 from airside.stores.amended import AmendedFlights, DailyLateness
 from airside.stores.history import FlightHistory
@@ -18,6 +19,7 @@ from tests.helpers import (
     frame,
     rows_of,
     stopping_at_commit,
+    write_dataset,
 )
 
 
@@ -25,7 +27,8 @@ from tests.helpers import (
 def test_history_loads_each_file_once_despite_a_stop(spark, tmp_path, stop_at):
     inbox, path = tmp_path / "inbox", f"{tmp_path}/history"
     inbox.mkdir()
-    april, filed_late = csv_line(flight(fl_date="2024-04-02")), csv_line(flight(fl_date="2024-03-30"))
+    april = csv_line(flight(fl_date="2024-04-02"))
+    filed_late = csv_line(flight(fl_date="2024-03-30"))
     (inbox / "2024-04_1.csv").write_text(f"{HEADER}\n{april}\n{april}\njunk\n")
     (inbox / "2024-05_1.csv").write_text(f"{filed_late}\n\n")
     with pytest.raises(Stopped), stopping_at_commit(stop_at):
@@ -45,13 +48,19 @@ def test_history_loads_each_file_once_despite_a_stop(spark, tmp_path, stop_at):
     assert rows_of(history.rejected.read(), "line_text") == [("",), ("junk",)]
 
 
-def test_an_older_amendment_never_undoes_a_newer_one(spark, tmp_path):
+@pytest.mark.parametrize("compact_after", [[], ["newer"], ["newer", "older", "older again"]])
+def test_an_older_amendment_never_undoes_a_newer_one(spark, tmp_path, compact_after):
     table = AmendedFlights(spark, str(tmp_path))
     table.start_with(frame(spark, [flight(fl_num=n) for n in (1, 1, 2, 3, 3)]))
-    newer = [amendment(1, "delete", 9, fl_num=1), amendment(2, "upsert", 9, fl_num=2, arr_time=None)]
+    newer = [
+        amendment(1, "delete", 9, fl_num=1),
+        amendment(2, "upsert", 9, fl_num=2, arr_time=None),
+    ]
     older = [amendment(3, "upsert", 5, fl_num=1), amendment(4, "delete", 5, fl_num=2)]
     for name, batch in {"newer": newer, "older": older, "older again": older}.items():
         table.apply(frame(spark, batch, "flight_amendments"), name)
+        if name in compact_after:
+            table.compact()
     assert rows_of(table.read(), "fl_num", "arr_time", "amendment_id") == [
         (2, None, 2),
         (3, 1000, None),
@@ -74,9 +83,16 @@ def test_amendments_in_any_order_with_a_stop_give_the_same_table(spark, awkward_
     table.apply(even, "even")
     assert_matches_sql(table.read(), "merge_amendments", awkward_dir)
 
+    with pytest.raises(Stopped), stopping_at_commit(1):
+        table.compact()
+    table = AmendedFlights(spark, str(tmp_path))
+    table.compact()
+    assert not any("/amendments/" in path for path in table.read().inputFiles())
+    assert_matches_sql(table.read(), "merge_amendments", awkward_dir)
+
 
 def test_restating_removes_empty_days_and_can_be_rerun(spark, tmp_path):
-    flights = frame(spark, [flight(fl_date=day) for day in ("2024-01-01", "2024-01-02", "2024-01-03")])
+    flights = frame(spark, [flight(fl_date=f"2024-01-0{day}") for day in (1, 2, 3)])
     changes = [
         amendment(1, "delete", 0, fl_date="2024-01-01"),
         amendment(2, "upsert", 0, fl_date="2024-01-02", arr_time=1100),
@@ -110,3 +126,39 @@ def test_pairs_are_complete_if_another_batch_follows_a_stop(spark, tmp_path):
     everything = frame(spark, [row for batch in batches.values() for row in batch])
     assert rows_of(saved.read()) == rows_of(pair_flights(prepare(everything)))
     assert old_files <= set(saved.read().inputFiles())
+
+
+@pytest.fixture
+def two_days(tmp_path):
+    """A dataset, and the same one a day later with one more file and one more amendment."""
+    noon = csv_line(flight(crs_dep_time=1200, crs_arr_time=1300))
+    lines = [{"file_name": f"2024-05_{n}.csv", "line_no": 1, "line_text": noon} for n in (1, 2)]
+    changes = [amendment(1, "upsert", 0, arr_time=1100), amendment(2, "upsert", 0, fl_num=2)]
+    folders = []
+    for day in (1, 2):
+        folder = tmp_path / f"day-{day}"
+        folder.mkdir()
+        tables = {"flight_lines": lines[:day], "flight_amendments": changes[:day]}
+        folders.append(write_dataset(folder, flights=[flight()], **tables))
+    return folders
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        maintenance.append_monthly_files,
+        maintenance.extend_flight_pairs,
+        maintenance.merge_amendments,
+    ],
+)
+def test_a_later_run_takes_in_what_has_come_since(spark, two_days, tmp_path, job):
+    for data_dir in [*two_days, two_days[-1]]:
+        assert_matches_sql(job(spark, data_dir, f"{tmp_path}/store"), job.__name__, data_dir)
+
+
+def test_a_later_restatement_reports_only_its_own_changes(spark, two_days, tmp_path):
+    reports = [
+        rows_of(maintenance.restate_daily_lateness(spark, data_dir, f"{tmp_path}/store"))
+        for data_dir in two_days
+    ]
+    assert reports == [[(1, "2024-01-01", 1, 1, 0, 1)], [(1, "2024-01-01", 1, 2, 1, 1)]]

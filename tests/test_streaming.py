@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from airside.plans import streams
 from airside.plans.flights import same_flight_pairs
 from airside.sources.datasets import load
 from airside.sources.deliveries import stream_lines
@@ -27,8 +28,12 @@ HOUR = 60
 
 
 def feed(job, *batches: list[dict]) -> None:
-    for number, batch in enumerate(batches):
-        job.process(frame(job.spark, batch, "flight_feed"), f"batch-{number}")
+    """Deliver each batch as files and let the job catch up on it."""
+    folder = f"{job.path}/feed"
+    for batch in batches:
+        messages = frame(job.spark, batch, "flight_feed")
+        messages.write.mode("append").parquet(folder)
+        job.catch_up(stream_parquet(job.spark, folder, messages.schema))
 
 
 def run_with_a_stop(make_job, first, second, inbox, stop_at: int):
@@ -56,8 +61,8 @@ def inbox(tmp_path):
         (FeedArchive, "stream_feed_archive", 1),
         (FlightStatus, "stream_flight_status", 1),
         (WeekdayLateness, "stream_weekday_lateness", 2),
-        (AirportWindows, "stream_airport_windows", 3),
-        (DelayEpisodes, "stream_delay_episodes", 2),
+        (AirportWindows, "stream_airport_windows", 2),
+        (DelayEpisodes, "stream_delay_episodes", 1),
         (MissingArrivals, "stream_missing_arrivals", 2),
     ],
 )
@@ -82,7 +87,12 @@ def test_pairs_resume(spark, awkward_dir, tmp_path, inbox):
     assert rows_of(job.read()) == rows_of(same_flight_pairs(spark, awkward_dir))
 
 
-def test_files_resume_and_old_files_are_picked_up(spark, tmp_path, inbox):
+@pytest.mark.parametrize(
+    "unfinished",
+    [["checkpoint/commits"], ["checkpoint/commits", "lines/_spark_metadata"]],
+    ids=["stopped after the sink's commit", "stopped before the sink's commit"],
+)
+def test_files_resume_and_old_files_are_picked_up(spark, tmp_path, inbox, unfinished):
     def catch_up():
         job = PreparedFiles(spark, f"{tmp_path}/job")
         job.catch_up(stream_lines(spark, inbox))
@@ -93,11 +103,38 @@ def test_files_resume_and_old_files_are_picked_up(spark, tmp_path, inbox):
     old_file = tmp_path / "inbox" / "2024-04_1.csv"
     old_file.write_text(f"{HEADER}\r\n{csv_line(flight())}\r\njunk\r\n")
     os.utime(old_file, (10**9, 10**9))
-    with pytest.raises(StreamingQueryException, match="stopped"), stopping_at_commit(2):
-        catch_up()
+    catch_up()
+    for log in unfinished:
+        for record in (tmp_path / "job" / log).glob("*1*"):
+            record.unlink()
     job = catch_up()
     assert rows_of(job.read(), "file_name", "late") == [("2024-04_1.csv", 0), ("2024-05_1.csv", 1)]
-    assert rows_of(job.quarantine.read(), "file_name", "reason") == [("2024-04_1.csv", "cell_count")]
+    assert rows_of(job.quarantined(), "file_name", "reason") == [("2024-04_1.csv", "cell_count")]
+
+
+def test_a_backfill_goes_on_after_a_stop(spark, awkward_dir, tmp_path):
+    with pytest.raises(StreamingQueryException, match="stopped"), stopping_at_commit(2):
+        streams.stream_delay_episodes(spark, awkward_dir, str(tmp_path))
+    result = streams.stream_delay_episodes(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(result, "stream_delay_episodes", awkward_dir)
+
+
+def test_a_finished_backfill_adds_nothing_when_run_again(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        result = streams.stream_files_prep(spark, awkward_dir, str(tmp_path))
+        assert_matches_sql(result, "stream_files_prep", awkward_dir)
+
+
+def test_a_monitor_forgets_old_messages_and_still_ignores_their_copies(spark, tmp_path, inbox):
+    job = DelayEpisodes(spark, f"{tmp_path}/job", disorder="1 hour")
+    batch = [message(n, "cancelled", n) for n in range(10)] + [message(10, "cancelled", 5 * HOUR)]
+    messages = frame(spark, batch, "flight_feed")
+    for _ in range(2):
+        messages.write.mode("append").parquet(inbox)
+        query = job.start(stream_parquet(spark, inbox, messages.schema), availableNow=True)
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+        assert rows_of(job.read(), "incident_count") == [(1,), (10,)]
 
 
 def test_a_message_from_the_future_loses_no_others(spark, tmp_path):
@@ -111,7 +148,7 @@ def test_a_message_from_the_future_loses_no_others(spark, tmp_path):
     )
     counts = rows_of(job.read(), "departed_count", "cancelled_count")
     assert counts == [(0, 1)] * 4 + [(1, 0)] * 4
-    assert rows_of(job.late.table.read(), "message_id") == [(3,)]
+    assert rows_of(job.late.read(), "message_id") == [(3,)]
 
 
 def test_an_incident_joins_two_episodes_across_midnight(spark, tmp_path):
