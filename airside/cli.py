@@ -6,15 +6,19 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from airside import workflows
+from airside.operators.ingest import infer_file_schemas, parse_flights
+from airside.operators.preparation import prepare
 from airside.plans.catalog import JOBS
 from airside.schema import TABLE_SCHEMAS
 from airside.session import build_session
 from airside.sources.csv_tables import read_lookup, write_csv
-from airside.sources.deliveries import read_numbered_lines, stream_lines
+from airside.sources.datasets import offer_tables
+from airside.sources.deliveries import read_lines, read_numbered_lines, stream_lines
 from airside.stores.history import FlightHistory
+from airside.stores.pairs import SavedPairs
 from airside.streaming.flights import LivePairs, PreparedFiles
 from airside.streaming.job import stream_parquet
 from airside.streaming.messages import FeedArchive
@@ -80,10 +84,36 @@ def _append(spark: SparkSession, args: argparse.Namespace) -> None:
         print("no new files")
 
 
+def _extend(spark: SparkSession, args: argparse.Namespace) -> None:
+    saved = SavedPairs(spark, args.pairs)
+    before = saved.read().count()
+    saved.extend_from_files(args.input)
+    print(f"{saved.read().count() - before} new pairs")
+
+
+def _infer(spark: SparkSession, args: argparse.Namespace) -> None:
+    _hand_over(infer_file_schemas(read_numbered_lines(spark, args.input)), args)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.files:
+        parse_flights(read_lines(spark, args.files)).createOrReplaceTempView("flights")
+    else:
+        offer_tables(spark, args.data)
+    workflows.offer_prepared(prepare(spark.table("flights")))
+    for name, path in args.lookup:
+        read_lookup(spark, path).createOrReplaceTempView(name)
+    _hand_over(spark.sql(args.query), args)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = JOBS[args.job]
     stores = "out_dir" in inspect.signature(job).parameters
     result = job(spark, args.data, out_dir=args.store) if stores else job(spark, args.data)
+    _hand_over(result, args)
+
+
+def _hand_over(result: DataFrame, args: argparse.Namespace) -> None:
     if not args.output:
         result.printSchema()
         result.show(args.rows)
@@ -139,13 +169,32 @@ def _parser() -> argparse.ArgumentParser:
         "append", _append, "Add new files to a history.", input=delivery, history="history folder"
     )
 
+    command(
+        "extend", _extend, "Add the pairs of new files.", input=delivery, pairs="folder of pairs"
+    )
+    infer = command("infer", _infer, "Infer the column types of each file.", input=delivery)
+
+    sql = command("sql", _sql, "Query flights and prepared_flights.", query="Spark SQL statement")
+    source = sql.add_mutually_exclusive_group(required=True)
+    source.add_argument("--files", help=delivery)
+    source.add_argument("--data", help="dataset folder; all its tables are offered")
+    sql.add_argument(
+        "--lookup",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "FILE"),
+        help="offer a lookup file as a table; may be repeated",
+    )
+
     run = command(
         "run", _run, "Run a ready-made job.", job="see 'airside list'", data="dataset folder"
     )
-    run.add_argument("--output", help="new folder for the result; without it, rows are shown")
-    run.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
     run.add_argument("--store", help="folder for the tables and models that the job keeps")
-    run.add_argument("--rows", type=int, default=20, help="rows to show")
+    for sub in (infer, sql, run):
+        sub.add_argument("--output", help="new folder for the result; without it, rows are shown")
+        sub.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
+        sub.add_argument("--rows", type=int, default=20, help="rows to show")
 
     watch = command(
         "watch",

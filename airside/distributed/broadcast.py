@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 16 * 2**20
+# Bytes on disk. This is the limit that Spark applies by default to its own choice of broadcasts.
+MAX_BROADCAST_BYTES = 10 * 2**20
 
 
 def is_small(rows: DataFrame) -> bool:

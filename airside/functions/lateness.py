@@ -9,11 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airside.functions.clock import hours, minute_of_day, minutes_after
+from airside.functions.columns import as_column
 from airside.functions.dates import midnight
 
 # From this many minutes on, the industry calls a flight delayed.
 DELAY_THRESHOLD = 15
 
+DELAY_BANDS = ["on_time", "1_14", "15_59", "60_plus"]
+
 # Taxi times above this many minutes are recording errors.
 MAX_TAXI_MINUTES = 300
 
@@ -36,6 +39,17 @@ def arrival_delay() -> Column:
     return minutes_after("arr_time", "crs_arr_time")
 
 
+def delay_band(delay: Column | str) -> Column:
+    """Which of the ``DELAY_BANDS`` a delay in minutes falls in; null for null."""
+    minutes = as_column(delay)
+    return (
+        F.when(minutes <= 0, "on_time")
+        .when(minutes < 15, "1_14")
+        .when(minutes < 60, "15_59")
+        .when(minutes >= 60, "60_plus")
+    )
+
+
 def scheduled_span() -> Column:
     """Minutes between the two scheduled local readings; negative on a short hop westwards."""
     return minutes_after("crs_arr_time", "crs_dep_time")

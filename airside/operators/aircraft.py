@@ -11,11 +11,12 @@ from airside.functions.dates import dated, local_timestamp, utc_timestamp
 from airside.functions.lateness import (
     DELAY_THRESHOLD,
     arrival_delay,
+    delay_band,
     departure_delay,
     scheduled_departure,
     scheduled_span,
 )
-from airside.operators.preparation import with_utc_schedule
+from airside.operators.preparation import utc_timeline, with_utc_schedule
 from airside.schema import GATE_TIMES, ROUTE, SCHEDULED_TIMES
 from airside.sources.scratch import materialize
 
@@ -182,19 +183,12 @@ def delay_carry_over(flights: DataFrame) -> DataFrame:
             .select("airline_id", F.col("previous.arr_delay").alias("inbound"), "dep_delay")
         )
 
-    inbound = F.col("inbound")
-    band = (
-        F.when(inbound <= 0, "on_time")
-        .when(inbound < 15, "1_14")
-        .when(inbound < 60, "15_59")
-        .otherwise("60_plus")
-    )
     return (
         over_ordered_groups(_flown_legs(flights), AIRCRAFT_DAY, FLOWN_LEG, turns)
-        .groupBy("airline_id", band.alias("inbound_band"))
+        .groupBy("airline_id", delay_band("inbound").alias("inbound_band"))
         .agg(
             F.count("*").alias("turn_count"),
-            F.avg(inbound).alias("mean_inbound_delay"),
+            F.avg("inbound").alias("mean_inbound_delay"),
             F.avg("dep_delay").alias("mean_outbound_delay"),
             F.count_if(F.col("dep_delay") >= DELAY_THRESHOLD).alias("delayed_count"),
         )
@@ -236,6 +230,27 @@ def knock_on_roots(flights: DataFrame) -> DataFrame:
     return over_ordered_groups(_flown_legs(flights), AIRCRAFT_DAY, FLOWN_LEG, chains)
 
 
+def utilisation(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per aircraft and month: the days it flew, its legs, and its hours from gate to gate.
+
+    Only legs whose true duration is known and positive count. Of several that leave at the same
+    moment, the longest does.
+    """
+    timeline = utc_timeline(_departed(flights), airports, "tail_num")
+    legs = timeline.groupBy(*AIRCRAFT_DAY, "actual_dep").agg(F.max("actual_minutes").alias("block"))
+    days = F.count_distinct("fl_date")
+    return (
+        legs.where(F.col("block") > 0)
+        .groupBy("tail_num", F.substring("fl_date", 1, 7).alias("flight_month"))
+        .agg(
+            days.alias("days_flown"),
+            F.count("*").alias("leg_count"),
+            (F.sum("block") / 60).alias("block_hours"),
+            (F.sum("block") / 60 / days).alias("hours_per_day"),
+        )
+    )
+
+
 def aircraft_pools(flights: DataFrame) -> DataFrame:
     """Groups of aircraft that are linked, directly or through others, by a shared flight number.
 

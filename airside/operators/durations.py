@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from airside.distributed.percentiles import histogram, histogram_mean, histogram_size, percentiles
 from airside.functions.arithmetic import is_finite, varies
-from airside.functions.clock import MINUTES_PER_DAY, minute_of_day
-from airside.functions.lateness import arrival_delay, departure_delay
+from airside.functions.clock import MINUTES_PER_DAY, are_clock_times, minute_of_day
+from airside.functions.lateness import MAX_TAXI_MINUTES, arrival_delay, departure_delay
 from airside.operators.lookups import with_utc_offsets
-from airside.schema import ROUTE
+from airside.schema import GATE_TIMES, ROUTE
 
 MEDIAN_AND_TAIL = {"p50": 50, "p90": 90, "p99": 99}
 
@@ -54,6 +54,44 @@ def taxi_percentiles(flights: DataFrame) -> DataFrame:
     )
 
 
+def delay_by_phase(flights: DataFrame) -> DataFrame:
+    """Per airline, where its mean arrival delay arises. The four parts add up to it.
+
+    Taxiing counts by the minutes beyond the airport's median. ``en_route`` is the rest: time lost
+    in the air less the slack in the timetable, so it is usually negative.
+    """
+    complete = flights.where(
+        are_clock_times(*GATE_TIMES)
+        & F.col("taxi_out").between(0, MAX_TAXI_MINUTES)
+        & F.col("taxi_in").between(0, MAX_TAXI_MINUTES)
+    )
+    routes = complete.groupBy("airline_id", *ROUTE).agg(
+        F.count("*").alias("flights"),
+        F.sum(arrival_delay()).alias("arrival"),
+        F.sum(departure_delay()).alias("gate"),
+        F.sum("taxi_out").alias("out"),
+        F.sum("taxi_in").alias("in"),
+    )
+    medians = taxi_percentiles(complete)
+    for airport, direction in zip(ROUTE, ("out", "in")):
+        usual = medians.where(F.col("direction") == direction).select("airport_id", "p50")
+        routes = (
+            routes.join(usual.toDF(airport, "usual"), airport)
+            .withColumn(direction, F.col(direction) - F.col("usual") * F.col("flights"))
+            .drop("usual")
+        )
+    count = F.sum("flights")
+    arrival, gate, out, back = (F.sum(name) / count for name in ("arrival", "gate", "out", "in"))
+    return routes.groupBy("airline_id").agg(
+        count.alias("flight_count"),
+        arrival.alias("mean_arr_delay"),
+        gate.alias("at_gate"),
+        out.alias("taxiing_out"),
+        (arrival - gate - out - back).alias("en_route"),
+        back.alias("taxiing_in"),
+    )
+
+
 def delay_correlations(flights: DataFrame) -> DataFrame:
     """Per airline, the Pearson correlation of arrival delay with each of four factors."""
     factors = ["dep_delay", "taxi_out", "taxi_in", "distance"]

@@ -90,11 +90,12 @@ def with_utc_schedule(flights: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
-def utc_timeline(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Each flight's scheduled and actual gate times as instants, and its true durations."""
+def utc_timeline(flights: DataFrame, airports: DataFrame, *keep: str) -> DataFrame:
+    """Each flight's key, the columns to ``keep``, its gate times as instants and true durations."""
     left, arrived = F.col("starts") + departure_delay(), F.col("ends") + arrival_delay()
     return with_utc_schedule(flights, airports).select(
         *FLIGHT_KEY,
+        *keep,
         utc_timestamp("starts").alias("sched_dep"),
         utc_timestamp("ends").alias("sched_arr"),
         utc_timestamp(left).alias("actual_dep"),

@@ -40,3 +40,9 @@ def knock_on_delay_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 def aircraft_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of aircraft that stand in for each other."""
     return aircraft.aircraft_pools(load(spark, data_dir, "flights"))
+
+
+def aircraft_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days, legs and hours that each aircraft flew each month."""
+    flights, airports = load(spark, data_dir, "flights"), load(spark, data_dir, "airport_codes")
+    return aircraft.utilisation(flights, airports)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airside.operators import durations, estimates, punctuality
+from airside.operators import durations, estimates, punctuality, timetable
 from airside.operators.lookups import with_labels
 from airside.sources.datasets import load, load_lookups
 
@@ -78,3 +78,18 @@ def delay_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of arrival delay per airline and origin, and per airline overall."""
     return estimates.delay_quantiles(load(spark, data_dir, "flights"))
+
+
+def delay_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each airline's delay arises at the gate, while taxiing and en route."""
+    return durations.delay_by_phase(load(spark, data_dir, "flights"))
+
+
+def timetable_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of each service's scheduled times, with its delays under each."""
+    return timetable.timetable_periods(load(spark, data_dir, "flights"))
+
+
+def route_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline beside the others that fly the same route."""
+    return timetable.route_rivals(load(spark, data_dir, "flights"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airside import workflows
-from airside.operators import lookups, punctuality, quality
+from airside.operators import lookups, punctuality, quality, suppliers
+from airside.operators.ingest import parse_flights
 from airside.sources.datasets import load, load_lookups
 from airside.sources.scratch import scratch_folder
 
@@ -27,3 +28,19 @@ def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the plain late flag is wrong for each airline."""
     return punctuality.late_flag_audit(load(spark, data_dir, "flights"))
+
+
+def tail_number_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt tail numbers and the aircraft that they must mean."""
+    return suppliers.tail_number_repairs(load(spark, data_dir, "flights"))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each delivered file's delays and cancellations are from those of the history."""
+    delivered = parse_flights(load(spark, data_dir, "flight_lines"))
+    return suppliers.delivery_drift(delivered, load(spark, data_dir, "flights"))
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How promptly each airline's messages are sent, and how often twice."""
+    return suppliers.feed_health(load(spark, data_dir, "flight_feed"))

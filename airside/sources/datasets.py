@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airside.schema import TABLE_SCHEMAS
+from airside.sources.filesystem import Folder
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -19,6 +20,14 @@ def load_lookups(spark: SparkSession, data_dir: str, *tables: str) -> dict[str,
     return {name: load(spark, data_dir, name) for name in tables}
 
 
+def offer_tables(spark: SparkSession, data_dir: str) -> None:
+    """Offer each table that the dataset has to SQL under its name."""
+    folder = Folder(spark, data_dir)
+    for table in TABLE_SCHEMAS:
+        if folder.holds(f"{table}.parquet"):
+            load(spark, data_dir, table).createOrReplaceTempView(table)
+
+
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write Parquet to a new folder and return the rows as read from there."""
     rows.write.parquet(path)

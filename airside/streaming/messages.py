@@ -1,4 +1,4 @@
-"""Live messages: telling first deliveries from repeats, and timely messages from late ones.
+"""Live messages: telling first deliveries from repeats.
 
 There are two ways to count a message once. Jobs that accept messages in any order and however late
 look them up in a ``MessageLog``. Jobs that follow the feed in the order of sending extend
@@ -7,28 +7,18 @@ look them up in a ``MessageLog``. Jobs that follow the feed in the order of send
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType, DataType, DateType
 
-from airside.functions.dates import MICROS_PER_HOUR, utc_date
+from airside.functions.dates import utc_date
+from airside.functions.feed import sent_late
 from airside.schema import MESSAGE_TYPES, schema_of
 from airside.sources.scratch import cached
 from airside.sources.stored_table import StoredTable
 from airside.streaming.job import TableJob
 
-# A message that is sent more than this long after its event is late.
-GRACE_MICROS = 2 * MICROS_PER_HOUR
-
-
-def sent_late() -> Column:
-    return F.unix_micros("sent_at") - F.unix_micros("event_time") > GRACE_MICROS
-
-
-def is_kind(*kinds: str) -> Column:
-    return F.col("event_kind").isin(*kinds)
-
 
 class MessageLog:
     """Messages, each id once, in a table divided by the UTC date of the event.

@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType
 
 from airside.distributed.skew import join_unique
 from airside.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_date
+from airside.functions.feed import GRACE_MICROS, is_kind, sent_late
 from airside.functions.lateness import DELAY_THRESHOLD, departure_delay
 from airside.schema import (
     FLIGHT_KEY,
@@ -21,7 +22,7 @@ from airside.schema import (
 )
 from airside.sources.stored_table import StoredTable
 from airside.streaming.job import TableJob
-from airside.streaming.messages import GRACE_MICROS, MessageLog, Monitor, is_kind, sent_late
+from airside.streaming.messages import MessageLog, Monitor
 
 _DEPARTURE = ["event_kind", "event_time", "origin_airport_id", "crs_dep_time", "dep_time"]
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.dates import flight_day
+from airside.functions.feed import is_kind
 from airside.functions.lateness import is_late, lateness_counts
 from airside.models.predictors import DELAY_RISK
 from airside.operators.lookups import look_up
@@ -22,7 +23,7 @@ from airside.schema import (
 )
 from airside.sources.stored_table import StoredTable
 from airside.streaming.job import TableJob
-from airside.streaming.messages import MessageLog, is_kind
+from airside.streaming.messages import MessageLog
 
 
 class FlightStatus(TableJob):

@@ -23,6 +23,9 @@ SPLITTING_HOT_GROUPS = [
     "delay_carry_over",
     "knock_on_delay_roots",
     "aircraft_pools",
+    "tail_number_repairs",
+    "delay_by_phase",
+    "stream_flight_pairs",
     "stream_missing_arrivals",
 ]
 
@@ -31,6 +34,10 @@ LOOKING_AHEAD = [
     "monthly_files_to_weekday_labels",
     "quarantine_bad_lines",
     "describe_flight_times",
+    "delivery_drift",
+    "stratified_flight_sample",
+    "extend_flight_pairs",
+    "stream_files_prep",
     "append_monthly_files",
     "merge_amendments",
     "restate_daily_lateness",

@@ -72,6 +72,35 @@ def test_append_command(airside, inbox, tmp_path, capsys):
         assert expected in capsys.readouterr().out
 
 
+def test_extend_command(airside, inbox, tmp_path, capsys):
+    for expected in ("2 new pairs", "0 new pairs"):
+        assert airside("extend", inbox, tmp_path / "saved") == 0
+        assert expected in capsys.readouterr().out
+
+
+def test_infer_command(spark, airside, inbox, tmp_path):
+    assert airside("infer", inbox, "--output", tmp_path / "out") == 0
+    distance = spark.read.parquet(f"{tmp_path}/out").where("cell_position = 21")
+    assert rows_of(distance, "header_name", "inferred_type") == [
+        (None, "double"),
+        ("DISTANCE", "double"),
+    ]
+
+
+def test_sql_command(spark, airside, inbox, sample_dir, tmp_path, capsys):
+    lookup = tmp_path / "months.csv"
+    lookup.write_bytes(b'Code,Description\r\n"1","First month"\r\n')
+    query = """
+        SELECT description, max(crs_dep_time_f) AS latest
+        FROM prepared_flights LEFT JOIN months ON code = month GROUP BY description
+    """
+    options = ["--files", inbox, "--lookup", "months", lookup, "--output", tmp_path / "out"]
+    assert airside("sql", query, *options) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [("First month", 12.5)]
+    assert airside("sql", "SELECT count(*) FROM prepared_flights", "--data", sample_dir) == 0
+    assert "30000" in capsys.readouterr().out
+
+
 def test_run_and_list_commands(spark, airside, sample_dir, tmp_path, capsys):
     assert airside("list") == 0
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)
