@@ -1,12 +1,17 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node merges into one of its neighbours, or stays, by a random priority. The
-graph is expected to shrink by a constant factor each time, so even a long chain takes a
-logarithmic number of steps, and later steps are cheap. Every join reads written tables on both
-sides, which lets Spark broadcast what is small and split partitions that are skewed.
+In each step every node merges into one that it is connected to, or stays, by a random priority.
+The graph is expected to shrink by a constant factor each time, so even a long chain takes a
+logarithmic number of steps. A task follows the links among the edges it holds as far as they go,
+which saves most of the late steps. Every join reads written tables on both sides, which lets Spark
+broadcast what is small and split partitions that are skewed.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.sources.scratch import materialize
@@ -39,14 +44,32 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    """For each node, the one with the lowest priority among itself and its neighbours."""
+    """For each node, the one with the lowest priority that it reaches within a batch of edges."""
 
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(step), node)
 
-    first = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
+    # Defined in here so that it travels to the executors by value.
+    def first_within_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays(batch.columns[:2]).dictionary_encode()
+            positions = ends.indices.to_numpy()
+            priorities = np.empty(len(ends.dictionary), np.int64)
+            priorities[positions] = pa.concat_arrays(batch.columns[2:])
+            order = priorities.argsort()
+            nodes = ends.dictionary.take(order)
+            a, b = order.argsort()[positions].reshape(2, -1)
+            first = np.arange(len(nodes))
+            while (first[a] != first[b]).any():
+                lower, higher = np.sort([first[a], first[b]], axis=0)
+                np.minimum.at(first, higher, lower)
+                while (first != first[first]).any():
+                    first = first[first]
+            yield pa.record_batch([nodes, nodes.take(first)], names=["node", "first"])
+
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
+        edges.select("a", "b", priority("a").alias("of_a"), priority("b").alias("of_b"))
+        .mapInArrow(first_within_reach, edges.toDF("node", "first").schema)
         .groupBy("node")
         .agg(F.min_by("first", priority("first")).alias("component"))
     )

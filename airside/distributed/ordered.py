@@ -87,13 +87,15 @@ def over_ordered_groups(
     keys: list[str],
     order: list[str],
     compute: Callable[[DataFrame, Groups], DataFrame],
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``compute`` to the distinct rows, grouped by non-null ``keys`` and sorted by ``order``.
 
     ``keys`` and ``order`` together must tell distinct rows apart. ``compute`` does its window work
-    through the ``Groups`` it is handed and keeps all columns until that work is done.
+    through the ``Groups`` it is handed and keeps all columns until that work is done. If the rows
+    were filtered from a ``source``, hot groups are looked for there, where only the keys are read.
     """
-    hot = hot_groups(rows, keys)
+    hot = hot_groups(rows if source is None else source, keys)
     ordinary = rows if hot is None else rows.where(~hot)
     # No group is large here, so one shuffle serves both the removal of repeats and the windows.
     result = compute(ordinary.repartition(*keys).distinct(), Groups(keys, order))

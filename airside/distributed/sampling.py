@@ -8,7 +8,7 @@ from airside.distributed.skew import hot_groups, repeat_rows, task_count
 from airside.functions.arithmetic import quotient
 from airside.sources.scratch import materialize
 
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 16
 
 
 def stratified_sample(rows: DataFrame, strata: list[str], one_in: int, seed: int = 0) -> DataFrame:
@@ -26,13 +26,15 @@ def stratified_sample(rows: DataFrame, strata: list[str], one_in: int, seed: int
 
     earlier_slices = Window.partitionBy("_stratum").orderBy("_slice")
     start = (F.sum("count").over(earlier_slices) - F.col("count")).alias("_start")
-    starts = drawn.groupBy("_slice", "_stratum").count().select("_slice", "_stratum", start)
+    # One number for stratum and slice together sorts much faster than the two.
+    cell = F.monotonically_increasing_id().alias("_cell")
+    starts = drawn.groupBy("_slice", "_stratum").count().select("_slice", "_stratum", cell, start)
 
     def taken_among(positions: Column) -> Column:
         return quotient(positions + one_in - 1, one_in)
 
     so_far = (
-        Window.partitionBy("_slice", "_stratum")
+        Window.partitionBy("_cell")
         .orderBy("_draw", *columns)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -7,6 +7,9 @@ one. Both routes are exact, so the choice affects speed and never the result.
 """
 
 import math
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +35,13 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_groups(rows: DataFrame, keys: list[str], quadratic: bool = False) -> Column | None:
+def hot_groups(
+    rows: DataFrame, keys: list[str], quadratic: bool = False, per: Sequence[str] = ()
+) -> Column | None:
     """A condition on ``keys`` that holds in the hot groups, or None if there is no such group.
 
+    With ``per``, a group is hot only if it is large for one value of these columns, such as a day.
+
     Sizes are estimated from a thinned-out pass, in which a group at the limit shows 64 times.
     The condition is a list of hashes, so a task that is retried takes the same route.
     """
@@ -42,9 +49,9 @@ def hot_groups(rows: DataFrame, keys: list[str], quadratic: bool = False) -> Col
     share = min(1.0, _SIGHTINGS / limit)
     fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     largest = (
-        rows.select(keys)
+        rows.select(*keys, *per)
         .sample(share, seed=0)
-        .groupBy(F.expr(fingerprint))
+        .groupBy(F.expr(fingerprint), *per)
         .count()
         .where(F.col("count") > limit * share)
         .orderBy(F.desc("count"))
@@ -53,7 +60,8 @@ def hot_groups(rows: DataFrame, keys: list[str], quadratic: bool = False) -> Col
     )
     if not largest:
         return None
-    return F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for value, _ in largest)})")
+    hashes = sorted({group[0] for group in largest})
+    return F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
 def join_unique(rows: DataFrame, facts: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -62,14 +70,13 @@ def join_unique(rows: DataFrame, facts: DataFrame, keys: list[str], how: str) ->
     Few facts are broadcast whole. Otherwise the join shuffles, but hot groups stay where they are
     and receive their facts by broadcast: one row for each.
     """
-    _require_same_types(rows, facts, keys)
-    if is_small(facts):
-        return rows.join(F.broadcast(facts), keys, how)
-    hot = hot_groups(rows, keys)
-    if hot is None:
-        return rows.join(facts, keys, how)
-    ordinary = rows.where(~hot).join(facts.where(~hot), keys, how)
-    return ordinary.unionByName(rows.where(hot).join(F.broadcast(facts.where(hot)), keys, how))
+    return _unique_join(rows, facts, keys)(how)
+
+
+def split_by_keys(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is among the distinct ``listed`` ones, and the other rows."""
+    join = _unique_join(rows, listed, listed.columns)
+    return join("left_semi"), join("left_anti")
 
 
 def join_groups(
@@ -88,8 +95,8 @@ def join_groups(
     """
     _require_same_types(left, right, keys)
     if hot is None:
-        return left.join(right, keys).where(condition)
-    ordinary = left.where(~hot).join(right.where(~hot), keys).where(condition)
+        return _join_by_hash(left, right, keys, condition)
+    ordinary = _join_by_hash(left.where(~hot), right.where(~hot), keys, condition)
 
     tasks = task_count(left)
     side = 2 * math.ceil(math.sqrt(tasks))
@@ -110,6 +117,40 @@ def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
     return _rows_of_blocks(spread, copies).select(rows.columns)
 
 
+def _unique_join(rows: DataFrame, facts: DataFrame, keys: list[str]) -> Callable[[str], DataFrame]:
+    """Choose the route of ``join_unique`` once, for any kind of join."""
+    _require_same_types(rows, facts, keys)
+    if is_small(facts):
+        return partial(rows.join, F.broadcast(facts), keys)
+    hot = hot_groups(rows, keys)
+    if hot is None:
+        return partial(rows.join, facts, keys)
+    shuffled = partial(rows.where(~hot).join, facts.where(~hot), keys)
+    in_place = partial(rows.where(hot).join, F.broadcast(facts.where(hot)), keys)
+    return lambda how: shuffled(how).unionByName(in_place(how))
+
+
+def _join_by_hash(
+    left: DataFrame, right: DataFrame, keys: list[str], condition: Column
+) -> DataFrame:
+    """Join on one hash of the keys, which sorts much faster than several columns do.
+
+    The keys themselves are compared as part of the condition. ``coalesce`` keeps the optimizer
+    from making sort keys of them again, and from deriving a different filter for each side: two
+    sides that are alike then share one scan and one shuffle.
+    """
+    same_keys = reduce(and_, (F.col(f"one.{key}") == F.col(f"other.{key}") for key in keys))
+    details = [name for name in [*left.columns, *right.columns] if name not in keys]
+    one, other = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (left, right))
+    return (
+        one.alias("one")
+        .join(other.alias("other"), "_hash")
+        .select(*(f"one.{key}" for key in keys), *details, same_keys.alias("_same_keys"))
+        .where(F.coalesce(condition & F.col("_same_keys"), F.lit(False)))
+        .drop("_same_keys")
+    )
+
+
 def _deal(
     rows: DataFrame, own_axis: str, other_axis: str, count: str, side: int, keep_repeats: bool
 ) -> DataFrame:

@@ -79,13 +79,18 @@ def is_flight(record: Column) -> Column:
 
 def first_misfit(cells: Column) -> Column:
     """The name of the first numeric flight column whose cell does not fit it, if there is one."""
-    misfits = []
-    for cell_name, (column, kind) in zip(CELL_NAMES, FLIGHT_TYPES.items()):
-        if kind != TEXT:
-            cell = cells[cell_name]
-            fits = cell.rlike(_whole(_NUMBER_SYNTAX[kind])) & cell.try_cast(kind).isNotNull()
-            misfits.append(F.when(cell.isNotNull() & ~fits, column))
-    return F.coalesce(*misfits)
+    numeric = [
+        F.struct(
+            F.lit(column).alias("column"),
+            F.lit(INFERRED_TYPES.index(kind.simpleString())).alias("type"),
+            cells[cell_name].alias("cell"),
+        )
+        for cell_name, (column, kind) in zip(CELL_NAMES, FLIGHT_TYPES.items())
+        if kind != TEXT
+    ]
+    # A test for each column would make the generated code too long for the JVM to compile.
+    misfits = F.filter(F.array(*numeric), lambda one: narrowest_type(one["cell"]) > one["type"])
+    return F.get(misfits, 0)["column"]
 
 
 def narrowest_type(cell: Column) -> Column:

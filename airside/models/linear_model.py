@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.sources.scratch import materialize
+from airside.sources.scratch import cached, materialize
 
 HASH_SLOTS = 2**15
 MAX_ITERATIONS = 20
@@ -61,7 +61,8 @@ class LinearModel:
             learner = LogisticRegression(**settings, **outputs, regParam=penalty / 4)
         else:
             learner = LinearRegression(**settings, regParam=penalty, solver="l-bfgs")
-        return PipelineModel([hasher, learner.fit(hasher.transform(examples))])
+        with cached(hasher.transform(examples).drop(*features)) as hashed:
+            return PipelineModel([hasher, learner.fit(hashed)])
 
     def score(self, model: PipelineModel, flights: DataFrame, name: str) -> DataFrame:
         """Add the model's probability or prediction, which is never null, as ``name``."""

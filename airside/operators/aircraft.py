@@ -1,5 +1,7 @@
 """Following aircraft from leg to leg. Tail numbers are compared exactly; repeats change nothing."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,14 +42,21 @@ def _continues() -> Column:
     return F.col("origin_airport_id") == F.col("previous.dest_airport_id")
 
 
+def _two_legs(legs: DataFrame, keys: list[str], related: Column, hot: Column | None) -> DataFrame:
+    """Each leg, given as the struct ``a``, with the ``related`` legs ``b`` that share its keys."""
+    others = legs.withColumnRenamed("a", "b").hint("merge")
+    return join_groups(legs, others, keys, related, hot, keep_repeats=False)
+
+
 def turnarounds(flights: DataFrame) -> DataFrame:
     """Each scheduled leg of an aircraft with its next one, and the ground time in between.
 
     Times are local. ``ground_minutes`` is null where the next leg starts at another airport.
     """
     order = ["departs", "arrives", *ROUTE]
+    known = _with_aircraft(flights)
     legs = (
-        dated(_with_aircraft(flights))
+        dated(known)
         .where(are_clock_times(*SCHEDULED_TIMES))
         .withColumn("departs", scheduled_departure())
         .withColumn("arrives", F.col("departs") + scheduled_span())
@@ -71,7 +80,7 @@ def turnarounds(flights: DataFrame) -> DataFrame:
             )
         )
 
-    return over_ordered_groups(legs, ["tail_num"], order, with_next_leg)
+    return over_ordered_groups(legs, ["tail_num"], order, with_next_leg, source=known)
 
 
 def daily_itineraries(flights: DataFrame) -> DataFrame:
@@ -120,10 +129,9 @@ def double_bookings(flights: DataFrame, airports: DataFrame) -> DataFrame:
         & (F.col("b.starts") < F.col("a.ends"))
         & (period_of(F.greatest("a.starts", "b.starts")) == F.col("period"))
     )
-    hot = hot_groups(under_way, keys, quadratic=True)
-    others = under_way.withColumnRenamed("a", "b")
+    hot = hot_groups(_with_aircraft(flights), ["tail_num"], quadratic=True, per=["fl_date"])
     return (
-        join_groups(under_way, others, keys, overlap, hot, keep_repeats=False)
+        _two_legs(under_way, keys, overlap, hot)
         .distinct()
         .select(
             "tail_num",
@@ -142,35 +150,43 @@ def through_stops(flights: DataFrame) -> DataFrame:
     """Stops at which a flight lands and later goes on with the same date, number and aircraft."""
     flight = ["fl_date", "airline_id", "fl_num", "tail_num"]
     origin, dest = map(F.col, ROUTE)
+    departs = minute_of_day("crs_dep_time").alias("departs")
+    leg = F.struct(origin, dest, departs, scheduled_span().alias("span"))
     legs = (
         dated(_with_aircraft(flights).where(origin != dest))
         .where(are_clock_times(*SCHEDULED_TIMES))
-        .withColumn("departs", minute_of_day("crs_dep_time"))
+        .select(*flight, leg.alias("a"))
     )
-    inbound = legs.select(
-        *flight,
-        dest.alias("stop_airport_id"),
-        origin.alias("from_airport_id"),
-        (F.col("departs") + scheduled_span()).alias("arrives"),
+    stop = F.col("a.dest_airport_id")
+    ground_minutes = F.col("b.departs") - F.col("a.departs") - F.col("a.span")
+    goes_on = (
+        (F.col("b.origin_airport_id") == stop) & (ground_minutes > 0) & (F.col("a") != F.col("b"))
     )
-    outbound = legs.select(
-        *flight, origin.alias("stop_airport_id"), dest.alias("to_airport_id"), "departs"
-    )
-    ground_minutes = F.col("departs") - F.col("arrives")
     hot = hot_groups(_with_aircraft(flights), flight, quadratic=True)
-    stop = ["tail_num", "fl_num", "fl_date", "airline_id", "stop_airport_id"]
-    stops = join_groups(inbound, outbound, stop, ground_minutes > 0, hot, keep_repeats=False)
-    airports = ["from_airport_id", "stop_airport_id", "to_airport_id"]
-    return stops.select(*flight, *airports, ground_minutes.alias("ground_minutes")).distinct()
+    return (
+        _two_legs(legs, flight, goes_on, hot)
+        .select(
+            *flight,
+            F.col("a.origin_airport_id").alias("from_airport_id"),
+            stop.alias("stop_airport_id"),
+            F.col("b.dest_airport_id").alias("to_airport_id"),
+            ground_minutes.alias("ground_minutes"),
+        )
+        .distinct()
+    )
 
 
-def _flown_legs(flights: DataFrame) -> DataFrame:
-    return (
-        _with_aircraft(flights)
-        .where(are_clock_times(*GATE_TIMES))
+def _over_flown_days(
+    flights: DataFrame, compute: Callable[[DataFrame, Groups], DataFrame]
+) -> DataFrame:
+    """Apply ``compute`` to the legs that have both delays, in order within each aircraft's day."""
+    known = _with_aircraft(flights)
+    legs = (
+        known.where(are_clock_times(*GATE_TIMES))
         .withColumns({"dep_delay": departure_delay(), "arr_delay": arrival_delay()})
         .select(*AIRCRAFT_DAY, *FLOWN_LEG)
     )
+    return over_ordered_groups(legs, AIRCRAFT_DAY, FLOWN_LEG, compute, source=known)
 
 
 def delay_carry_over(flights: DataFrame) -> DataFrame:
@@ -184,7 +200,7 @@ def delay_carry_over(flights: DataFrame) -> DataFrame:
         )
 
     return (
-        over_ordered_groups(_flown_legs(flights), AIRCRAFT_DAY, FLOWN_LEG, turns)
+        _over_flown_days(flights, turns)
         .groupBy("airline_id", delay_band("inbound").alias("inbound_band"))
         .agg(
             F.count("*").alias("turn_count"),
@@ -227,7 +243,7 @@ def knock_on_roots(flights: DataFrame) -> DataFrame:
             .drop("chain")
         )
 
-    return over_ordered_groups(_flown_legs(flights), AIRCRAFT_DAY, FLOWN_LEG, chains)
+    return _over_flown_days(flights, chains)
 
 
 def utilisation(flights: DataFrame, airports: DataFrame) -> DataFrame:

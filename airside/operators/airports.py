@@ -2,14 +2,14 @@
 
 These questions compare each flight with others near it in time, which as a join would grow with
 the square of a hub's traffic. Instead, flights become counts per minute and a running sum sweeps
-over the minutes. A window then holds at most one row per minute of the period, at any density.
+over the minutes. The size of a window then depends on the length of the period, not on the traffic.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airside.distributed.skew import join_unique
-from airside.functions.clock import are_clock_times, is_clock_time
+from airside.distributed.skew import hot_groups, join_unique
+from airside.functions.clock import MINUTES_PER_DAY, are_clock_times, is_clock_time
 from airside.functions.dates import date_of_minute, dated, local_timestamp
 from airside.functions.lateness import (
     arrival_delay,
@@ -22,6 +22,7 @@ from airside.schema import DEPARTURE_TIMES, FLIGHT_KEY, ROUTE
 
 # Shortest and longest time, in minutes, that counts as a connection for passengers.
 MIN_CONNECTION, MAX_CONNECTION = 30, 180
+_CONNECTION_SPAN = MAX_CONNECTION - MIN_CONNECTION + 1
 
 
 def _with_departure_minute(flights: DataFrame) -> DataFrame:
@@ -29,9 +30,14 @@ def _with_departure_minute(flights: DataFrame) -> DataFrame:
     return scheduled.withColumn("minute", scheduled_departure())
 
 
-def _so_far(keys: list[str]) -> WindowSpec:
+def _sum_until(value: Column | str, keys: list[str], minutes_on: int = 0) -> Column:
+    """The sum within a group from its start to so many minutes after each row's ``minute``.
+
+    The difference of two such sums takes one pass. A sliding frame is added up anew for each row.
+    """
     in_order = Window.partitionBy(keys).orderBy("minute")
-    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = in_order.rangeBetween(Window.unboundedPreceding, minutes_on)
+    return F.coalesce(F.sum(value).over(so_far), F.lit(0))
 
 
 def _event(**fields: Column | int) -> Column:
@@ -40,12 +46,14 @@ def _event(**fields: Column | int) -> Column:
 
 def peak_hours(flights: DataFrame) -> DataFrame:
     """Per origin and local day, the earliest sixty minutes with the most scheduled departures."""
-    minutes = _with_departure_minute(flights).groupBy("origin_airport_id", "minute").count()
-    next_hour = Window.partitionBy("origin_airport_id").orderBy("minute").rangeBetween(0, 59)
-    earliest_peak = F.min_by("minute", F.struct(-F.col("in_hour"), "minute"))
+    airport = ["origin_airport_id"]
+    minutes = _with_departure_minute(flights).groupBy(*airport, "minute").count()
+    in_hour = _sum_until("count", airport, 59) - _sum_until("count", airport, -1)
+    # One more departure outweighs any head start within a day.
+    earliest_peak = F.max_by("minute", F.col("in_hour") * MINUTES_PER_DAY - F.col("minute"))
     return (
-        minutes.withColumn("in_hour", F.sum("count").over(next_hour))
-        .groupBy("origin_airport_id", date_of_minute("minute").alias("local_date"))
+        minutes.withColumn("in_hour", in_hour)
+        .groupBy(*airport, date_of_minute("minute").alias("local_date"))
         .agg(
             local_timestamp(earliest_peak).alias("peak_start"),
             F.max("in_hour").alias("peak_count"),
@@ -72,7 +80,7 @@ def queue_effect(flights: DataFrame) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in ("started", "finished", "taxi")))
     )
     started = F.col("started")
-    taxiing = F.sum(started - F.col("finished")).over(_so_far(["origin_airport_id"]))
+    taxiing = _sum_until(started - F.col("finished"), ["origin_airport_id"])
     return (
         minutes.withColumn("queue_length", taxiing - started)
         .where(started > 0)
@@ -91,49 +99,77 @@ def connections(flights: DataFrame) -> DataFrame:
     back to where it came from. A connection breaks if under 30 minutes are left, or if it is not
     known when the flight arrived.
     """
-    span = MAX_CONNECTION - MIN_CONNECTION + 1
-    delay = F.coalesce(arrival_delay(), F.lit(span))
-    lost_minutes = F.least(F.greatest(delay, F.lit(0)), F.lit(span))
-    legs = (
-        _with_departure_minute(flights)
-        .where(is_clock_time("crs_arr_time"))
-        .withColumn("opens", F.col("minute") + scheduled_span() + MIN_CONNECTION)
-    )
-    origin, dest, opens = F.col("origin_airport_id"), F.col("dest_airport_id"), F.col("opens")
-    outbound, inbound = {"airport_id": origin, "other": dest}, {"airport_id": dest, "other": origin}
-    events = F.array(
-        _event(**outbound, minute=F.col("minute"), leaving=1, waiting=0, stranded=0),
-        _event(**inbound, minute=opens, leaving=0, waiting=1, stranded=1),
-        _event(**inbound, minute=opens + lost_minutes, leaving=0, waiting=0, stranded=-1),
-        _event(**inbound, minute=opens + span, leaving=0, waiting=-1, stranded=0),
-    )
     station = ["airline_id", "airport_id"]
-    changes = [F.sum(name).alias(name) for name in ("leaving", "waiting", "stranded")]
-    by_route = (
-        legs.select("airline_id", F.inline(events))
-        .groupBy(*station, "other", "minute")
-        .agg(*changes)
-    )
-    by_station = by_route.groupBy(*station, "minute").agg(*changes)
-
-    def served(minutes: DataFrame, keys: list[str], sign: int) -> DataFrame:
-        departures = F.col("leaving") * sign
-        return minutes.select(
-            *station,
-            (departures * F.sum("waiting").over(_so_far(keys))).alias("offered"),
-            (departures * F.sum("stranded").over(_so_far(keys))).alias("broken"),
-        )
-
+    station_day, route_day = [*station, "day"], [*station, "day", "other"]
+    changes = ["leaving", "ready", "held_up"]
+    events = _connection_events(flights)
+    # Combining the events of a minute costs a shuffle, which only pays where a day is dense.
+    ends = flights.select("airline_id", "fl_date", F.explode(F.array(*ROUTE)).alias("airport_id"))
+    if hot_groups(ends, ends.columns) is not None:
+        events = events.groupBy(*route_day, "minute").agg(*(F.sum(n).alias(n) for n in changes))
+
+    swept = _with_waiting(events.repartition(*station_day), station_day, "due", "absent")
+    swept = _with_waiting(swept, route_day, "due_from_there", "absent_from_there")
+    leaving = F.col("leaving")
     return (
-        served(by_station, station, 1)
-        .unionByName(served(by_route, [*station, "other"], -1))
-        .groupBy(station)
-        .agg(F.sum("offered").alias("connection_count"), F.sum("broken").alias("broken_count"))
+        swept.groupBy(station)
+        .agg(
+            F.sum(leaving * (F.col("due") - F.col("due_from_there"))).alias("connection_count"),
+            F.sum(leaving * (F.col("absent") - F.col("absent_from_there"))).alias("broken_count"),
+        )
         .where(F.col("connection_count") > 0)
         .withColumn("broken_share", F.try_divide("broken_count", "connection_count"))
     )
 
 
+def _with_waiting(events: DataFrame, keys: list[str], due: str, absent: str) -> DataFrame:
+    """Count a group's arrivals that are ``due`` to connect at each minute, and those ``absent``."""
+    # Spark sorts fastest if the first column tells the groups apart.
+    group = ["_group", *keys]
+    ready = _sum_until("ready", group) - _sum_until("ready", group, -_CONNECTION_SPAN)
+    return (
+        events.withColumn("_group", F.xxhash64(*keys))
+        .withColumns({due: ready, absent: _sum_until("held_up", group)})
+        .drop("_group")
+    )
+
+
+def _connection_events(flights: DataFrame) -> DataFrame:
+    """What a flight does at each of its airports, and at which ``minute``.
+
+    It counts as ``leaving`` at its departure, as ``ready`` when its passengers are due to be able
+    to go on, and as ``held_up`` from then until they really are. Connections belong to the ``day``
+    on which the arrival is ready, so a departure soon after midnight is listed under two days.
+    """
+
+    def day_of(minute: Column) -> Column:
+        return F.floor(minute / MINUTES_PER_DAY)
+
+    delay = F.coalesce(arrival_delay(), F.lit(_CONNECTION_SPAN))
+    departs, ready, lost = F.col("minute"), F.col("ready_at"), F.col("lost")
+    origin, dest = map(F.col, ROUTE)
+    outbound = {"airport_id": origin, "other": dest, "minute": departs}
+    inbound = {"airport_id": dest, "other": origin}
+    leaves = {"leaving": 1, "ready": 0, "held_up": 0}
+    day, earliest_day = day_of(ready), day_of(departs - _CONNECTION_SPAN + 1)
+    held_up = (lost > 0).cast("int")
+    caught_up = _event(**inbound, minute=ready + lost, day=day, leaving=0, ready=0, held_up=-1)
+    events = F.array(
+        _event(**outbound, day=day_of(departs), **leaves),
+        F.when(earliest_day != day_of(departs), _event(**outbound, day=earliest_day, **leaves)),
+        _event(**inbound, minute=ready, day=day, leaving=0, ready=1, held_up=held_up),
+        F.when(lost > 0, caught_up),
+    )
+    return (
+        _with_departure_minute(flights)
+        .where(is_clock_time("crs_arr_time"))
+        .withColumn("ready_at", departs + scheduled_span() + MIN_CONNECTION)
+        .withColumn("lost", F.least(delay, F.lit(_CONNECTION_SPAN)))
+        .select("airline_id", F.inline(events))
+        .where(F.col("day").isNotNull())
+    )
+
+
 def replacements_for_cancellations(flights: DataFrame) -> DataFrame:
     """For each cancelled flight, the next one scheduled on its route that did fly and arrive.
 

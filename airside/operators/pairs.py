@@ -7,7 +7,7 @@ overnight flight pairs with itself, and repeated flights multiply their pairs.
 All functions take prepared flights (see ``preparation.prepare``).
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
@@ -15,8 +15,7 @@ from airside.distributed.skew import hot_groups, join_groups
 from airside.schema import INT, LONG, TEXT, schema_of
 from airside.sources.csv_tables import read_csv, with_empty_text
 
-# The aircraft comes first because it tells most flights apart, which speeds up the join's sort.
-PAIR_KEY = ["tail_num", "fl_num", "day_of_week", "airline_id"]
+PAIR_KEY = ["day_of_week", "airline_id", "tail_num", "fl_num"]
 ARRIVAL = ["dest_airport_id", "crs_arr_time_f"]
 DEPARTURE = ["origin_airport_id", "crs_dep_time_f"]
 
@@ -42,34 +41,44 @@ def pair_flights(prepared: DataFrame) -> DataFrame:
     """All pairs among the flights."""
     flights = pairable(prepared)
     hot = hot_groups(flights, PAIR_KEY, quadratic=True)
+    arrivals = flights.select(*PAIR_KEY, *ARRIVAL)
     # Both sides grow with the history, so neither is ever worth broadcasting.
-    return _pairs(flights, flights.hint("merge"), hot)
+    departures = flights.select(*PAIR_KEY, *DEPARTURE).hint("merge")
+    in_order = F.col("crs_arr_time_f") < F.col("crs_dep_time_f")
+    return join_groups(arrivals, departures, PAIR_KEY, in_order, hot).select(PAIR_SCHEMA.names)
 
 
 def new_pairs(known: DataFrame, new: DataFrame) -> DataFrame:
     """The pairs that ``new`` flights add to those among the ``known`` ones.
 
-    ``new_side`` tells which flight is new: 'arrival', 'departure' or 'both'. Known flights are
-    never compared with each other, and are not even shuffled if the new ones are few.
+    ``new_side`` tells which flight is new: 'arrival', 'departure' or 'both'. One join meets each
+    new flight with all others of its key and tries them both ways round. Known flights are never
+    compared with each other, and are not even shuffled if the new ones are few.
     """
-    known, new = pairable(known), pairable(new)
-    hot = hot_groups(known.unionByName(new), PAIR_KEY, quadratic=True)
-    sides = {"arrival": (new, known), "departure": (known, new), "both": (new, new)}
-    arrival, departure, both = (
-        _pairs(arrivals, departures, hot).withColumn("new_side", F.lit(side))
-        for side, (arrivals, departures) in sides.items()
+    is_new = F.col("is_new")
+    new = pairable(new).withColumn("is_new", F.lit(True))
+    flights = pairable(known).withColumn("is_new", F.lit(False)).unionByName(new)
+    added = new.select(*PAIR_KEY, *(F.col(n).alias(f"added_{n}") for n in ARRIVAL + DEPARTURE))
+
+    added_departs = F.col("crs_arr_time_f") < F.col("added_crs_dep_time_f")
+    # Two new flights meet twice, once in each role, so one way round is enough for them.
+    added_arrives = ~is_new & (F.col("added_crs_arr_time_f") < F.col("crs_dep_time_f"))
+    hot = hot_groups(flights, PAIR_KEY, quadratic=True)
+    met = join_groups(flights, added, PAIR_KEY, added_departs | added_arrives, hot)
+
+    arrives = F.col("added_is_arrival")
+    ends = {
+        name: F.when(role, F.col(f"added_{name}")).otherwise(F.col(name))
+        for role, names in ((arrives, ARRIVAL), (~arrives, DEPARTURE))
+        for name in names
+    }
+    side = F.when(arrives, "arrival").when(is_new, "both").otherwise("departure")
+    return (
+        met.withColumn("added_is_arrival", F.explode(F.lit([False, True])))
+        .where(F.when(arrives, added_arrives).otherwise(added_departs))
+        .withColumns(ends)
+        .select(*PAIR_SCHEMA.names, side.alias("new_side"))
     )
-    return arrival.unionByName(departure).unionByName(both)
-
-
-def _pairs(arrivals: DataFrame, departures: DataFrame, hot: Column | None) -> DataFrame:
-    return join_groups(
-        arrivals.select(*PAIR_KEY, *ARRIVAL),
-        departures.select(*PAIR_KEY, *DEPARTURE),
-        PAIR_KEY,
-        F.col("crs_arr_time_f") < F.col("crs_dep_time_f"),
-        hot,
-    ).select(PAIR_SCHEMA.names)
 
 
 def estimate_pair_counts(prepared: DataFrame) -> DataFrame:

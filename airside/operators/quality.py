@@ -3,15 +3,16 @@
 from functools import reduce
 from operator import add, or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.distributed.skew import hot_groups
+from airside.distributed.skew import split_by_keys
 from airside.functions.arithmetic import is_finite, rate
 from airside.functions.clock import is_clock_time
 from airside.functions.columns import once
 from airside.functions.dates import flight_date
 from airside.schema import CLOCK_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_SORT_KEY
+from airside.sources.scratch import materialize
 
 _DETAILS = [name for name in FLIGHT_COLUMNS if name not in FLIGHT_KEY]
 
@@ -63,39 +64,29 @@ def dedupe_flights(flights: DataFrame) -> DataFrame:
     """One whole report per flight: the one with the fewest nulls, then the greatest.
 
     ``report_count`` tells how many reports there were and ``version_count`` how many differed.
+    Nearly all flights are reported once. A first pass, which shuffles only a hash of each key,
+    finds the others, and just those are compared.
     """
-    reports = flights.select(FLIGHT_COLUMNS)
-    hot = hot_groups(reports, FLIGHT_KEY)
-    filled = reduce(add, (F.col(name).isNotNull().cast("int") for name in _DETAILS))
-    reports = reports.withColumn("filled", filled)
-    if hot is None:
-        return _best_by_sorting(reports)
-    return _best_by_sorting(reports.where(~hot)).unionByName(_best_by_combining(reports.where(hot)))
-
+    reports = flights.select(*FLIGHT_COLUMNS, F.xxhash64(*FLIGHT_KEY).alias("key"))
+    repeated = reports.groupBy("key").count().where(F.col("count") > 1).select("key")
+    several, single = split_by_keys(reports, materialize(repeated, "repeated"))
+    one = F.lit(1).cast("long")
+    counted = single.select(*FLIGHT_COLUMNS, one.alias("report_count"), one.alias("version_count"))
+    return counted.unionByName(_best_reports(several))
 
-def _best_by_sorting(reports: DataFrame) -> DataFrame:
-    """One shuffle and one sort. Nearly all keys are unique, so combining first gains nothing."""
-    best_last = Window.partitionBy(FLIGHT_SORT_KEY).orderBy("filled", *_DETAILS)
-    counted = reports.select(
-        *FLIGHT_COLUMNS,
-        F.row_number().over(best_last).cast("long").alias("report_count"),
-        F.dense_rank().over(best_last).cast("long").alias("version_count"),
-        F.lead("filled").over(best_last).isNull().alias("is_best"),
-    )
-    return counted.where("is_best").drop("is_best")
 
-
-def _best_by_combining(reports: DataFrame) -> DataFrame:
+def _best_reports(reports: DataFrame) -> DataFrame:
     """Two aggregations that combine before they shuffle, so no task gets a whole key."""
+    filled = reduce(add, (F.col(name).isNotNull().cast("int") for name in _DETAILS))
     return (
-        reports.groupBy(reports.columns)
+        reports.groupBy(FLIGHT_COLUMNS)
         .count()
-        .groupBy(FLIGHT_KEY)
+        .groupBy(FLIGHT_SORT_KEY)
         .agg(
-            F.max(F.struct("filled", *_DETAILS)).alias("best"),
+            F.max(F.struct(filled.alias("filled"), *_DETAILS)).alias("best"),
             F.sum("count").alias("report_count"),
             F.count("*").alias("version_count"),
         )
         .select(*FLIGHT_KEY, "best.*", "report_count", "version_count")
-        .select(*FLIGHT_COLUMNS, "report_count", "version_count")
+        .drop("filled")
     )

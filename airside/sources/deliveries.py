@@ -70,10 +70,12 @@ def stream_lines(spark: SparkSession, folder: str, max_files: int = 1_000) -> Da
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """As ``read_lines``, with ``line_no`` counting from 1 within each file.
 
-    A first pass counts the lines of each split, so that no file has to go through one task.
+    Lines are numbered within their split and then shifted by the sizes of the splits before it, so
+    no file has to go through one task. The first numbering is written down, because a second scan
+    may be split differently once the cluster has gained or lost executors.
     """
     split = ["file_name", "path", "start"]
-    lines = (
+    lines = materialize(
         spark.read.options(**_TEXT_OPTIONS)
         .text(_literal_patterns([folder]))
         .select(
@@ -81,7 +83,8 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("start"),
             F.monotonically_increasing_id().alias("row_id"),
-        )
+        ),
+        "lines",
     )
     in_file = Window.partitionBy("file_name").orderBy("path", "start")
     offsets = (
@@ -112,12 +115,13 @@ def restore_files(lines: DataFrame, folder: str) -> None:
 
 
 def _line_columns() -> list[Column]:
-    grandparent = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
+    path, own_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    grandparent = F.substring_index(F.substring_index(path, "/", -3), "/", 1)
+    is_restored = grandparent.startswith(_RESTORED)
+    restored_name = F.substr(grandparent, F.lit(len(_RESTORED) + 1))
     # The path is percent-encoded, and so is the name of a restored file within it.
-    restored_name = _decoded(_decoded(F.substr(grandparent, F.lit(len(_RESTORED) + 1))))
-    name = F.when(grandparent.startswith(_RESTORED), restored_name).otherwise(
-        _decoded(F.col("_metadata.file_name"))
-    )
+    decoded = F.when(is_restored, _decoded(_decoded(restored_name))).otherwise(_decoded(own_name))
+    name = F.when(path.contains("%"), decoded).when(is_restored, restored_name).otherwise(own_name)
     return [name.alias("file_name"), F.col("value").alias("line_text")]
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import BooleanType, DataType, DateType
 from airside.functions.dates import utc_date
 from airside.functions.feed import sent_late
 from airside.schema import MESSAGE_TYPES, schema_of
+from airside.session import temporary_setting
 from airside.sources.scratch import cached
 from airside.sources.stored_table import StoredTable
 from airside.streaming.job import TableJob
@@ -82,6 +83,12 @@ class Monitor(TableJob):
         )
         return super().writer(fresh).outputMode("update")
 
+    def backfill(self, rows: DataFrame) -> None:
+        # Spark would run an empty batch after each one to clear old state. The next does that too.
+        empty_batches = "spark.sql.streaming.noDataMicroBatches.enabled"
+        with temporary_setting(self.spark, empty_batches, "false"):
+            super().backfill(rows)
+
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch) as messages:
             # Spark saves its state only if the batch is read, also one that is stored already.

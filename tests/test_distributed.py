@@ -73,6 +73,23 @@ def test_join_with_unique_facts_equals_a_plain_join(spark, small_limits, how):
     assert rows_of(joined) == rows_of(rows.join(facts, "key", how))
 
 
+@pytest.mark.parametrize("limits", [None, "small_limits"], ids=["broadcast", "shuffled"])
+def test_splitting_by_keys_puts_each_row_on_one_side(spark, request, limits):
+    if limits:
+        request.getfixturevalue(limits)
+    keys = spark.range(-1, 9).toDF("key")
+    listed, others = skew.split_by_keys(a_third_in_one_group(spark, 60), keys)
+    assert rows_of(listed, "id") == [(n,) for n in range(60) if n % 3 == 0 or n < 9]
+    assert rows_of(others, "id") == [(n,) for n in range(9, 60) if n % 3]
+
+
+def test_keys_with_the_same_hash_do_not_match(spark):
+    # Nulls are passed over in hashing, so these two keys share a hash.
+    left = spark.createDataFrame([(1, None, 0), (None, 1, 0)], "x int, y int, a int")
+    assert left.select(F.xxhash64("x", "y")).distinct().count() == 1
+    assert skew.join_groups(left, left.toDF("x", "y", "b"), ["x", "y"], F.lit(True), None).isEmpty()
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError):
         skew.join_unique(spark.range(1), spark.sql("SELECT 1 AS id"), ["id"], "inner")
@@ -106,7 +123,10 @@ def test_a_side_that_is_too_large_is_not_broadcast(spark, monkeypatch):
     assert "Broadcast" not in plan()
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("batch_size", [7, 10_000], ids=["edges apart", "edges together"])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, batch_size):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_size)
     chain = [(f"c{n}", f"c{n + 1}") for n in range(300)]
     star = [("hub", f"s{n}") for n in range(50)]
     loops = [("x", "y"), ("y", "x"), ("z", "z")]

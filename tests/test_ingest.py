@@ -117,12 +117,13 @@ def test_loading_counts_and_keeps_malformed_lines(spark, delivery, tmp_path):
     ]
 
 
-def test_lines_are_numbered_across_splits(spark, delivery):
+def test_lines_are_numbered_across_splits_that_later_change(spark, delivery):
     folder, files = delivery
     splitting = spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", "3000")
     lines = deliveries.read_numbered_lines(splitting, folder)
-    assert lines.rdd.getNumPartitions() > 10
+    assert deliveries.read_lines(splitting, folder).rdd.getNumPartitions() > 10
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "7000")
     expected = [tuple(row.values()) for name in files for row in numbered(files[name], name)]
     assert rows_of(lines) == sorted(expected)
 

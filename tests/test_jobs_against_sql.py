@@ -16,6 +16,7 @@ SPLITTING_HOT_GROUPS = [
     "merge_amendments",
     "restate_daily_lateness",
     "taxi_time_percentiles",
+    "airport_connections",
     "next_flight_after_cancellation",
     "through_flight_stops",
     "aircraft_turnarounds",

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from airside.operators.pairs import new_pairs
+from airside.operators.preparation import prepare
 from airside.plans.catalog import JOBS
-from tests.helpers import physical_plan
+from airside.sources.datasets import load
+from tests.helpers import flight, frame, physical_plan
 
 
 def plan_of(spark, sample_dir, name: str) -> str:
@@ -21,10 +24,10 @@ def plan_of(spark, sample_dir, name: str) -> str:
         ("label_flights", 0),
         ("flight_utc_timeline", 0),
         ("airline_lateness", 1),
-        ("dedupe_flights", 1),
         ("aircraft_turnarounds", 1),
         ("knock_on_delay_roots", 1),
         ("same_flight_pairs", 2),
+        ("airport_connections", 2),
     ],
 )
 def test_shuffles_are_few_and_all_work_stays_in_the_jvm(spark, sample_dir, name, shuffles):
@@ -39,6 +42,25 @@ def test_pairing_reads_only_its_columns_and_broadcasts_nothing(spark, sample_dir
     assert [schema.count(":") for schema in re.findall("ReadSchema: struct<(.*?)>", plan)] == [6, 6]
 
 
+@pytest.mark.parametrize("name", ["through_flight_stops", "aircraft_double_bookings"])
+def test_both_sides_of_a_leg_join_share_one_scan(spark, sample_dir, name):
+    assert len(re.findall("FileScan.*flights.parquet", plan_of(spark, sample_dir, name))) == 1
+
+
+def test_flights_that_are_reported_once_are_not_shuffled(spark, sample_dir):
+    plan = plan_of(spark, sample_dir, "dedupe_flights")
+    single_reports = plan[: plan.index("flights.parquet")]
+    assert "LeftAnti" in single_reports and "Exchange" not in single_reports
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
+
+
+def test_extending_the_pairs_reads_the_known_flights_once(spark, sample_dir):
+    known = prepare(load(spark, sample_dir, "flights"))
+    plan = physical_plan(new_pairs(known, prepare(frame(spark, [flight()]))))
+    assert plan.count("FileScan") == 1
+    assert not re.search(r"[-+] Exchange ", plan)
+
+
 def test_airport_sweeps_do_not_join_flights(spark, sample_dir):
     for name in ("airport_connections", "departure_queue_effect", "airport_peak_hour"):
         assert "Join" not in plan_of(spark, sample_dir, name)
