@@ -1,212 +1,122 @@
-"""The ``airside`` command."""
+"""The ``airside`` command: its arguments. What each subcommand does is in ``commands``."""
 
 import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
-from airside import workflows
-from airside.operators.ingest import infer_file_schemas, parse_flights
-from airside.operators.preparation import prepare
+from airside import commands
+from airside.models.predictors import PREDICTORS
+from airside.operators.lookups import LABELS
 from airside.plans.catalog import JOBS
-from airside.schema import TABLE_SCHEMAS
 from airside.session import build_session
-from airside.sources.csv_tables import read_lookup, write_csv
-from airside.sources.datasets import offer_tables
-from airside.sources.deliveries import read_lines, read_numbered_lines, stream_lines
-from airside.stores.history import FlightHistory
-from airside.stores.pairs import SavedPairs
-from airside.streaming.flights import LivePairs, PreparedFiles
-from airside.streaming.job import stream_parquet
-from airside.streaming.messages import FeedArchive
-from airside.streaming.monitors import AirportWindows, DelayEpisodes, MissingArrivals
-from airside.streaming.status import DepartureRisk, FlightStatus, WeekdayLateness
-
-# For each streaming job: its class, and the table whose rows arrive in the watched folder.
-STREAMS = {
-    "files": (PreparedFiles, "flight_lines"),
-    "pairs": (LivePairs, "flights"),
-    "archive": (FeedArchive, "flight_feed"),
-    "status": (FlightStatus, "flight_feed"),
-    "weekdays": (WeekdayLateness, "flight_feed"),
-    "windows": (AirportWindows, "flight_feed"),
-    "episodes": (DelayEpisodes, "flight_feed"),
-    "missing-arrivals": (MissingArrivals, "flight_feed"),
-    "risk": (DepartureRisk, "flight_feed"),
-}
+
+_DELIVERY, _DATASET = "folder of delivered CSV files", "dataset folder"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
+    if args.action is commands.list_jobs:
+        commands.list_jobs()
         return 0
-    if args.command == "watch":
-        needed = {"weekdays": "weekdays", "risk": "model"}.get(args.job)
-        if needed and not getattr(args, needed):
-            parser.error(f"the job {args.job} needs --{needed}")
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("airside").setLevel(logging.INFO)
     try:
         args.action(build_session(), args)
+    except commands.UsageError as error:
+        parser.error(str(error))
     except FileExistsError as error:
         print(f"airside: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _pairs(spark: SparkSession, args: argparse.Namespace) -> None:
-    strict_boundary = not args.correct_one_oclock
-    paired = workflows.pair_files(spark, args.input, args.output, args.single_file, strict_boundary)
-    if args.weekdays:
-        labels = workflows.label_weekdays(paired.prepared, args.weekdays)
-        write_csv(labels, f"{args.output}/weekdays", single_file=args.single_file)
-    delivery = paired.delivery
-    print(f"{delivery.flight_count} flights, {delivery.rejected_count} malformed lines")
-
-
-def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
-    audit = workflows.audit_lines(read_numbered_lines(spark, args.input), args.output)
-    audit.files.orderBy(audit.files.rejected_count.desc(), "file_name").show(truncate=False)
-
-
-def _append(spark: SparkSession, args: argparse.Namespace) -> None:
-    malformed = FlightHistory(spark, args.history).load(args.input)
-    for month, count in malformed.items():
-        print(f"{month}: {count} malformed lines")
-    if not malformed:
-        print("no new files")
-
-
-def _extend(spark: SparkSession, args: argparse.Namespace) -> None:
-    saved = SavedPairs(spark, args.pairs)
-    before = saved.read().count()
-    saved.extend_from_files(args.input)
-    print(f"{saved.read().count() - before} new pairs")
-
-
-def _infer(spark: SparkSession, args: argparse.Namespace) -> None:
-    _hand_over(infer_file_schemas(read_numbered_lines(spark, args.input)), args)
-
-
-def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    if args.files:
-        parse_flights(read_lines(spark, args.files)).createOrReplaceTempView("flights")
-    else:
-        offer_tables(spark, args.data)
-    workflows.offer_prepared(prepare(spark.table("flights")))
-    for name, path in args.lookup:
-        read_lookup(spark, path).createOrReplaceTempView(name)
-    _hand_over(spark.sql(args.query), args)
-
-
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = JOBS[args.job]
-    stores = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, args.data, out_dir=args.store) if stores else job(spark, args.data)
-    _hand_over(result, args)
-
-
-def _hand_over(result: DataFrame, args: argparse.Namespace) -> None:
-    if not args.output:
-        result.printSchema()
-        result.show(args.rows)
-    elif args.csv:
-        write_csv(result, args.output)
-    else:
-        result.write.parquet(args.output)
-
-
-def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    job_class, table = STREAMS[args.job]
-    if job_class is WeekdayLateness:
-        job = WeekdayLateness(spark, args.output, read_lookup(spark, args.weekdays))
-    elif job_class is DepartureRisk:
-        job = DepartureRisk(spark, args.output, args.model)
-    else:
-        job = job_class(spark, args.output)
-    if table == "flight_lines":
-        stream = stream_lines(spark, args.input, args.max_files)
-    else:
-        schema = TABLE_SCHEMAS[table]
-        stream = stream_parquet(spark, args.input, schema, maxFilesPerTrigger=args.max_files)
-    if args.once:
-        job.catch_up(stream)
-    else:
-        job.start(stream, processingTime=args.every).awaitTermination()
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="airside", description="Flight punctuality analytics.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    subcommands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, action, summary: str, **positionals: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=summary, description=summary)
+    def command(name: str, action: Callable, **positionals: str) -> argparse.ArgumentParser:
+        summary = inspect.getdoc(action)
+        sub = subcommands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(action=action)
         for positional, meaning in positionals.items():
-            choices = {"run": JOBS, "watch": STREAMS}[name] if positional == "job" else None
-            sub.add_argument(positional, help=meaning, choices=choices, metavar=positional)
+            sub.add_argument(positional, help=meaning)
         return sub
 
-    delivery, new_folder = "folder of delivered CSV files", "folder to create"
-    command("list", None, "List the ready-made jobs.")
+    _add_file_commands(command)
+    _add_query_commands(command)
+    _add_model_commands(command)
+    _add_stream_command(command)
+    return parser
+
 
-    pairs = command(
-        "pairs", _pairs, "Save the flight pairs of CSV files.", input=delivery, output=new_folder
-    )
+def _add_file_commands(command: Callable) -> None:
+    pairs = command("pairs", commands.pairs, input=_DELIVERY, output="folder to create")
     pairs.add_argument("--single-file", action="store_true", help="write one CSV file")
     pairs.add_argument("--weekdays", help="lookup file; also save each flight's weekday name")
     pairs.add_argument("--correct-one-oclock", action="store_true", help="read 0100 as 1.0 hours")
 
-    command("audit", _audit, "Quarantine malformed lines.", input=delivery, output=new_folder)
-    command(
-        "append", _append, "Add new files to a history.", input=delivery, history="history folder"
-    )
+    prepare = command("prepare", commands.prepare_files, input=_DELIVERY)
+    prepare.add_argument("--month", default="", help="read only the files of this yyyy-MM")
+    meaning = f"name the codes of a column from a lookup file: {', '.join(LABELS)}"
+    _add_pairs_of(prepare, "--label", "COLUMN", "FILE", meaning)
+    _add_result_options(prepare)
+
+    command("audit", commands.audit, input=_DELIVERY, output="folder to create")
+    _add_result_options(command("infer", commands.infer, input=_DELIVERY))
+    command("append", commands.append, input=_DELIVERY, history="history folder")
+    command("extend", commands.extend, input=_DELIVERY, pairs="folder of saved pairs")
 
-    command(
-        "extend", _extend, "Add the pairs of new files.", input=delivery, pairs="folder of pairs"
-    )
-    infer = command("infer", _infer, "Infer the column types of each file.", input=delivery)
 
-    sql = command("sql", _sql, "Query flights and prepared_flights.", query="Spark SQL statement")
+def _add_query_commands(command: Callable) -> None:
+    sql = command("sql", commands.sql, query="Spark SQL statement")
     source = sql.add_mutually_exclusive_group(required=True)
-    source.add_argument("--files", help=delivery)
+    source.add_argument("--files", help=_DELIVERY)
     source.add_argument("--data", help="dataset folder; all its tables are offered")
-    sql.add_argument(
-        "--lookup",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("NAME", "FILE"),
-        help="offer a lookup file as a table; may be repeated",
-    )
-
-    run = command(
-        "run", _run, "Run a ready-made job.", job="see 'airside list'", data="dataset folder"
-    )
+    _add_pairs_of(sql, "--lookup", "NAME", "FILE", "offer a lookup file as a table")
+    _add_result_options(sql)
+
+    command("list", commands.list_jobs)
+    run = command("run", commands.run)
+    run.add_argument("job", choices=JOBS, metavar="job", help="see 'airside list'")
+    run.add_argument("data", help=_DATASET)
     run.add_argument("--store", help="folder for the tables and models that the job keeps")
-    for sub in (infer, sql, run):
-        sub.add_argument("--output", help="new folder for the result; without it, rows are shown")
-        sub.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
-        sub.add_argument("--rows", type=int, default=20, help="rows to show")
-
-    watch = command(
-        "watch",
-        _watch,
-        "Run a streaming job on a folder.",
-        job=", ".join(STREAMS),
-        input="folder in which files appear: CSV for 'files', else Parquet",
-        output="folder for the job's tables and checkpoint",
-    )
+    _add_pairs_of(run, "--set", "NAME", "VALUE", "change a parameter that 'airside list' shows")
+    _add_result_options(run)
+
+
+def _add_model_commands(command: Callable) -> None:
+    train, predict = command("train", commands.train), command("predict", commands.predict)
+    for sub in (train, predict):
+        sub.add_argument("predictor", choices=PREDICTORS)
+        sub.add_argument("data", help=_DATASET)
+        sub.add_argument("model", help="folder of the saved model")
+    _add_result_options(predict)
+
+
+def _add_stream_command(command: Callable) -> None:
+    watch = command("watch", commands.watch)
+    watch.add_argument("job", choices=commands.STREAMS)
+    watch.add_argument("input", help="folder in which files appear: CSV for 'files', else Parquet")
+    watch.add_argument("output", help="folder for the job's tables and checkpoint")
     watch.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     watch.add_argument("--every", default="1 minute", help="time between batches")
     watch.add_argument("--max-files", type=int, default=1_000, help="files per batch")
     watch.add_argument("--weekdays", help="lookup file, for 'weekdays'")
-    watch.add_argument("--model", help="saved model, for 'risk'")
-    return parser
+    watch.add_argument("--model", help="model saved by 'airside train risk', for 'risk'")
+
+
+def _add_result_options(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--output", help="new folder for the result; without it, rows are shown")
+    sub.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
+    sub.add_argument("--rows", type=int, default=20, help="rows to show")
+
+
+def _add_pairs_of(
+    sub: argparse.ArgumentParser, option: str, key: str, value: str, meaning: str
+) -> None:
+    repeatable = {"nargs": 2, "action": "append", "default": []}
+    sub.add_argument(option, metavar=(key, value), help=f"{meaning}; may be repeated", **repeatable)

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.distributed.percentiles import histogram, percentiles
-from airside.functions.arithmetic import is_finite, quotient
+from airside.functions.arithmetic import is_finite, quotient, varies
 from airside.functions.clock import MINUTES_PER_DAY, are_clock_times, hour_of_day, minute_of_day
 from airside.functions.dates import dated
 from airside.functions.lateness import (
@@ -91,6 +92,47 @@ LOG_TAXI_OUT = LinearModel(_departure_slot, lambda: F.log("taxi_out"), shrinkage
 DELAY_RISK = LinearModel(_at_the_gate, lambda: arrival_delay() >= DELAY_THRESHOLD, shrinkage=30)
 
 
+@dataclass(frozen=True)
+class Predictor:
+    """A model, the columns that it reports given a flight's score, and the flights it is for."""
+
+    model: LinearModel
+    results: Callable[[Column], dict[str, Column]]
+    applies: Callable[[], Column] = lambda: F.lit(True)
+
+    def train(self, flights: DataFrame, path: str) -> None:
+        """Fit the model and save it in a new folder."""
+        self.model.train(flights.where(self.applies())).save(path)
+
+    def predict(self, flights: DataFrame, path: str) -> DataFrame:
+        """Each flight's key with the results of the saved model."""
+        scored = self.model.score(PipelineModel.load(path), flights.where(self.applies()), "score")
+        results = self.results(F.col("score"))
+        return scored.select(*FLIGHT_KEY, *(value.alias(name) for name, value in results.items()))
+
+
+PREDICTORS = {
+    "late-arrival": Predictor(
+        LATE_ARRIVAL, lambda score: {"late": is_late().cast("int"), "late_probability": score}
+    ),
+    "arrival-delay": Predictor(
+        TIME_LOST,
+        lambda score: {
+            "dep_delay": departure_delay(),
+            "arr_delay": arrival_delay(),
+            "predicted_delay": departure_delay() + score,
+        },
+        applies=lambda: are_clock_times(*DEPARTURE_TIMES),
+    ),
+    "taxi-out": Predictor(
+        LOG_TAXI_OUT,
+        lambda score: {"taxi_out": F.col("taxi_out"), "predicted_taxi_out": F.exp(score)},
+        applies=has_plausible_taxi_out,
+    ),
+    "risk": Predictor(DELAY_RISK, lambda score: {"delay_probability": score}),
+}
+
+
 @dataclass(frozen=True)
 class Backtest:
     """Predictions for a held-out period, and how good they are. A figure without data is None."""
@@ -101,36 +143,25 @@ class Backtest:
 
 def backtest_late_arrival(flights: DataFrame, first_day: str, folder: str) -> Backtest:
     """Learn from the flights before ``first_day`` how likely the later ones are to arrive late."""
-    past, held_out = _split(flights, first_day)
-    scored = _train_and_score(LATE_ARRIVAL, past, held_out, folder)
-    late = is_late().cast("int").alias("late")
-    probability = F.col("score").alias("late_probability")
-    predictions = save(scored.select(*FLIGHT_KEY, late, probability), f"{folder}/predictions")
+    predictions = _held_out_predictions(PREDICTORS["late-arrival"], flights, first_day, folder)
     judged = predictions.dropna(subset="late")
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="late_probability", labelCol="late")
-    has_both_outcomes = judged.select("late").distinct().count() == 2
+    has_both_outcomes = judged.agg(varies("late")).first()[0]
     area = evaluator.evaluate(judged) if has_both_outcomes else None
     return _reported(predictions, folder, area_under_roc=area)
 
 
 def backtest_arrival_delay(flights: DataFrame, first_day: str, folder: str) -> Backtest:
     """Predict arrival delay at take-off. The baseline expects the departure delay to stay."""
-    past, held_out = _split(flights.where(are_clock_times(*DEPARTURE_TIMES)), first_day)
-    delays = {"dep_delay": departure_delay(), "arr_delay": arrival_delay()}
-    scored = _train_and_score(TIME_LOST, past, held_out, folder).withColumns(delays)
-    predicted = (F.col("dep_delay") + F.col("score")).alias("predicted_delay")
-    columns = [*FLIGHT_KEY, "dep_delay", "arr_delay", predicted]
-    predictions = save(scored.select(columns), f"{folder}/predictions")
+    predictions = _held_out_predictions(PREDICTORS["arrival-delay"], flights, first_day, folder)
     errors = _errors(predictions, "arr_delay", "predicted_delay", F.col("dep_delay"))
     return _reported(predictions, folder, **errors)
 
 
 def backtest_taxi_out(flights: DataFrame, first_day: str, folder: str) -> Backtest:
     """Predict taxi-out time from the timetable. The baseline is the median of the past."""
-    past, held_out = _split(flights.where(has_plausible_taxi_out()), first_day)
-    scored = _train_and_score(LOG_TAXI_OUT, past, held_out, folder)
-    predicted = F.exp("score").alias("predicted_taxi_out")
-    predictions = save(scored.select(*FLIGHT_KEY, "taxi_out", predicted), f"{folder}/predictions")
+    predictions = _held_out_predictions(PREDICTORS["taxi-out"], flights, first_day, folder)
+    past, _ = _split(flights.where(has_plausible_taxi_out()), first_day)
     to_hundredths = F.rint(F.col("taxi_out") * 100) / 100
     minutes = histogram(past.withColumn("period", F.lit("past")), ["period"], to_hundredths)
     middle = percentiles(minutes, ["period"], {"median": 50}, bounded=True).first()
@@ -145,12 +176,13 @@ def _split(flights: DataFrame, first_day: str) -> tuple[DataFrame, DataFrame]:
     return dated(flights.where(before)), dated(flights.where(~before))
 
 
-def _train_and_score(
-    model: LinearModel, past: DataFrame, held_out: DataFrame, folder: str
+def _held_out_predictions(
+    predictor: Predictor, flights: DataFrame, first_day: str, folder: str
 ) -> DataFrame:
-    """Scores come from the reloaded model, so the report describes the model that was saved."""
-    model.train(past).save(f"{folder}/model")
-    return model.score(PipelineModel.load(f"{folder}/model"), held_out, "score")
+    """They come from the reloaded model, so the report describes the model that was saved."""
+    past, held_out = _split(flights, first_day)
+    predictor.train(past, f"{folder}/model")
+    return save(predictor.predict(held_out, f"{folder}/model"), f"{folder}/predictions")
 
 
 def _errors(predictions: DataFrame, actual: str, predicted: str, baseline: Column) -> dict:

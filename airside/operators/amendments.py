@@ -25,3 +25,9 @@ def not_amended(flights: DataFrame, amendments: DataFrame) -> DataFrame:
     """The flights that no amendment addresses."""
     addressed = known_changes(amendments).select(FLIGHT_KEY).distinct()
     return join_unique(flights, addressed, FLIGHT_SORT_KEY, "left_anti").select(flights.columns)
+
+
+def with_amendments(flights: DataFrame, amendments: DataFrame) -> DataFrame:
+    """The flights after all amendments: a winning delete or upsert replaces every report."""
+    upserts = winning_amendments(amendments).where(F.col("change_type") == UPSERT)
+    return not_amended(flights, amendments).unionByName(upserts.select(flights.columns))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airside.distributed.broadcast import broadcast_if_small
 from airside.distributed.linear import SparseMatrix
-from airside.distributed.skew import task_count
+from airside.distributed.skew import join_unique, task_count
 from airside.functions.clock import are_clock_times, minute_of_day
 from airside.functions.dates import dated
 from airside.functions.lateness import scheduled_span
@@ -21,6 +21,8 @@ from airside.schema import ROUTE, SCHEDULED_TIMES
 from airside.sources.datasets import frame_of_arrays
 from airside.sources.scratch import materialize
 
+_PLACE = ["fl_date", "airport_id"]
+
 
 def _flown_between_airports(flights: DataFrame) -> DataFrame:
     origin, dest = map(F.col, ROUTE)
@@ -78,45 +80,54 @@ def fewest_legs(flights: DataFrame) -> DataFrame:
 def earliest_arrivals(flights: DataFrame) -> DataFrame:
     """Per day, the earliest local minute at which each airport can be reached from the busiest.
 
-    Journeys use that day's timetable of all airlines and leave 30 minutes for each change.
+    Journeys use that day's timetable of all airlines and leave 30 minutes for each change. The
+    search starts from the direct flights. A leg that lands after the first direct flight to its
+    destination cannot help, which rules out most of a dense timetable before it is shuffled.
     """
     departs = minute_of_day("crs_dep_time")
-    timetable = materialize(
+    legs = (
         dated(flights)
         .where(are_clock_times(*SCHEDULED_TIMES))
         .withColumns({"departs": departs, "arrives": departs + scheduled_span()})
-        .groupBy("fl_date", *ROUTE, "departs")
-        .agg(F.min("arrives").alias("arrives"), F.count("*").alias("flights")),
-        "timetable",
+        .withColumnRenamed("dest_airport_id", "airport_id")
+        .select(*_PLACE, "origin_airport_id", "departs", "arrives")
     )
-    busiest = (
-        timetable.groupBy("origin_airport_id")
-        .agg(F.sum("flights").alias("flights"))
-        .orderBy(F.desc("flights"), "origin_airport_id")
-        .first()
+    first_arrival = F.min("arrives").alias("arrives")
+    routes = materialize(
+        legs.groupBy(*_PLACE, "origin_airport_id").agg(first_arrival, F.count("*").alias("count")),
+        "routes",
     )
+    traffic = routes.groupBy("origin_airport_id").agg(F.sum("count").alias("count"))
+    busiest = traffic.orderBy(F.desc("count"), "origin_airport_id").first()
     hub = F.lit(busiest.origin_airport_id if busiest else None)
-    legs = timetable.where(F.col("dest_airport_id") != hub).withColumnRenamed(
-        "dest_airport_id", "airport_id"
+    from_hub, to_hub = F.col("origin_airport_id") == hub, F.col("airport_id") == hub
+
+    direct = routes.where(from_hub & ~to_hub)
+    best = materialize(direct.select(*_PLACE, F.col("arrives").alias("arrival_minute")), "arrivals")
+    shortcuts = materialize(
+        join_unique(legs.where(~from_hub & ~to_hub), best, _PLACE, "left")
+        .where(F.coalesce(F.col("arrives") < F.col("arrival_minute"), F.lit(True)))
+        .groupBy(*_PLACE, "origin_airport_id", "departs")
+        .agg(first_arrival),
+        "shortcuts",
     )
-    place = ["fl_date", "airport_id"]
-
-    def improved_by(taken: DataFrame, known: DataFrame) -> DataFrame:
-        """The best arrivals after taking these legs; ``improved`` marks those that changed."""
-        arrivals = known.select(*place, F.col("arrival_minute").alias("before")).unionByName(
-            taken.select(*place, "arrives"), allowMissingColumns=True
-        )
-        before = F.min("before")
-        best = F.least(before, F.min("arrives"))
-        improved = ~best.eqNullSafe(before)
-        step = arrivals.groupBy(place).agg(best.alias("arrival_minute"), improved.alias("improved"))
-        return materialize(step, "arrivals")
-
-    nowhere = legs.select(*place, F.col("arrives").alias("arrival_minute")).limit(0)
-    best = improved_by(legs.where(F.col("origin_airport_id") == hub), nowhere)
-    while not (frontier := best.where("improved")).isEmpty():
+    frontier = best
+    while not frontier.isEmpty():
         reached = frontier.withColumnRenamed("airport_id", "origin_airport_id")
-        onward = legs.join(broadcast_if_small(reached), ["fl_date", "origin_airport_id"])
+        onward = shortcuts.join(broadcast_if_small(reached), ["fl_date", "origin_airport_id"])
         in_time = F.col("departs") >= F.col("arrival_minute") + MIN_CONNECTION
-        best = improved_by(onward.where(in_time), best)
+        best = materialize(_improved(best, onward.where(in_time)), "arrivals")
+        frontier = best.where("improved")
     return best.drop("improved")
+
+
+def _improved(best: DataFrame, taken: DataFrame) -> DataFrame:
+    """The best arrivals after taking further legs; ``improved`` marks those that changed."""
+    known = best.select(*_PLACE, F.col("arrival_minute").alias("before"))
+    before = F.min("before")
+    earliest = F.least(before, F.min("arrives"))
+    return (
+        known.unionByName(taken.select(*_PLACE, "arrives"), allowMissingColumns=True)
+        .groupBy(_PLACE)
+        .agg(earliest.alias("arrival_minute"), (~earliest.eqNullSafe(before)).alias("improved"))
+    )

@@ -62,6 +62,17 @@ def tail_number_repairs(flights: DataFrame) -> DataFrame:
     )
 
 
+def with_repaired_tails(flights: DataFrame) -> DataFrame:
+    """The flights with their ``tail_number_repairs`` made."""
+    aircraft = ["airline_id", "tail_num"]
+    repairs = tail_number_repairs(flights).select(*aircraft, "repaired_tail_num")
+    return (
+        join_unique(flights, materialize(repairs, "repairs"), aircraft, "left")
+        .withColumn("tail_num", F.coalesce("repaired_tail_num", "tail_num"))
+        .select(flights.columns)
+    )
+
+
 def delivery_drift(delivered: DataFrame, history: DataFrame) -> DataFrame:
     """Per ``file_name``, how far its mix of flight outcomes is from that of the history.
 

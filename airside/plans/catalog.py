@@ -47,3 +47,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name, member in vars(module).items()
     if _is_job(name, member, module)
 }
+
+
+def keeps_tables(job: Callable[..., DataFrame]) -> bool:
+    return "out_dir" in inspect.signature(job).parameters
+
+
+def parameters_of(job: Callable[..., DataFrame]) -> dict[str, str | int]:
+    """What a caller may change besides the folders, with the usual values."""
+    parameters = inspect.signature(job).parameters.values()
+    return {p.name: p.default for p in parameters if p.default not in (None, p.empty)}

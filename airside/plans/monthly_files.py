@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.operators import ingest
+from airside.operators.lookups import LABELS
 from airside.operators.preparation import prepare, with_hours
 from airside.operators.punctuality import count_by_airline
 from airside.sources.csv_tables import write_lookup
 from airside.sources.datasets import load
 from airside.sources.deliveries import read_lines, restore_files
 from airside.sources.scratch import scratch_folder
-from airside.workflows import audit_lines, label_weekdays, pair_files
+from airside.workflows import audit_lines, label_from_files, label_weekdays, pair_files
 
 APRIL = "2024-04"
 TIME_COLUMNS = [
@@ -41,6 +42,13 @@ def _lines(spark: SparkSession, data_dir: str, month: str = "") -> DataFrame:
     return read_lines(spark, restored_delivery(spark, data_dir, month), month)
 
 
+def _lookup_file(spark: SparkSession, data_dir: str, column: str) -> str:
+    table, _ = LABELS[column]
+    folder = scratch_folder(spark, table)
+    write_lookup(load(spark, data_dir, table), folder)
+    return folder
+
+
 def monthly_files_to_flight_pairs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -53,11 +61,16 @@ def monthly_files_to_weekday_labels(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Save the pairs, offer the prepared flights as a SQL table, and name each one's weekday."""
-    lookup_file = scratch_folder(spark, "weekdays")
-    write_lookup(load(spark, data_dir, "weekday_codes"), lookup_file)
     out_dir = out_dir or scratch_folder(spark, "pairs")
     paired = pair_files(spark, restored_delivery(spark, data_dir), out_dir)
-    return label_weekdays(paired.prepared, lookup_file)
+    return label_weekdays(paired.prepared, _lookup_file(spark, data_dir, "day_of_week"))
+
+
+def monthly_files_to_calendar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered flights with their weekday, month and quarter named from the lookup files."""
+    flights = ingest.parse_flights(_lines(spark, data_dir)).drop("file_name")
+    codes = ["day_of_week", "month", "quarter"]
+    return label_from_files(flights, {code: _lookup_file(spark, data_dir, code) for code in codes})
 
 
 def union_monthly_files(

@@ -20,6 +20,12 @@ def dedupe_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dedupe_flights(load(spark, data_dir, "flights"))
 
 
+def clean_flights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the flights amended, validated, with repaired tail numbers and without repeats."""
+    flights, changes = load(spark, data_dir, "flights"), load(spark, data_dir, "flight_amendments")
+    return workflows.publish_clean(flights, changes, out_dir or scratch_folder(spark, "clean"))
+
+
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which codes in the flights lack a lookup entry, and which entries are never used."""
     return lookups.lookup_coverage(load(spark, data_dir, "flights"), load_lookups(spark, data_dir))

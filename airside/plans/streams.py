@@ -4,10 +4,12 @@ The table arrives as files in several batches, and the job resumes from its chec
 Run again with the same ``out_dir``, a backfill goes on from where it stopped.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.models.predictors import DELAY_RISK
+from airside.models.predictors import PREDICTORS
 from airside.operators.pairs import PAIR_KEY
 from airside.schema import FLIGHT_KEY, ROUTE, SCHEDULED_TIMES
 from airside.sources.batches import by_hash_of, in_order_of
@@ -98,7 +100,6 @@ def stream_missing_arrivals(
 def stream_late_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train on the history, then score each live departure for its risk of arriving delayed."""
     out_dir = out_dir or scratch_folder(spark, "risk")
-    model_path = Folder(spark, out_dir).publish_folder(
-        "model", lambda path: DELAY_RISK.train(load(spark, data_dir, "flights")).save(path)
-    )
+    train = partial(PREDICTORS["risk"].train, load(spark, data_dir, "flights"))
+    model_path = Folder(spark, out_dir).publish_folder("model", train)
     return _replay_feed(DepartureRisk(spark, out_dir, model_path), data_dir)

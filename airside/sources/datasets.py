@@ -9,9 +9,13 @@ from airside.schema import TABLE_SCHEMAS
 from airside.sources.filesystem import Folder
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where a table lies. This may be one file or a folder of files."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def load_lookups(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
@@ -22,9 +26,8 @@ def load_lookups(spark: SparkSession, data_dir: str, *tables: str) -> dict[str,
 
 def offer_tables(spark: SparkSession, data_dir: str) -> None:
     """Offer each table that the dataset has to SQL under its name."""
-    folder = Folder(spark, data_dir)
     for table in TABLE_SCHEMAS:
-        if folder.holds(f"{table}.parquet"):
+        if Folder(spark, table_path(data_dir, table)).exists():
             load(spark, data_dir, table).createOrReplaceTempView(table)
 
 

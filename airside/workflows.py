@@ -1,6 +1,7 @@
 """Batch workflows from input folders to output folders."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,14 @@ from pyspark.sql import functions as F
 
 from airside.distributed.broadcast import broadcast_if_small
 from airside.operators import ingest, quality
+from airside.operators.amendments import with_amendments
+from airside.operators.lookups import LABELS, look_up
 from airside.operators.pairs import pair_flights, read_pairs
 from airside.operators.preparation import prepare
+from airside.operators.suppliers import with_repaired_tails
+from airside.schema import FLIGHT_COLUMNS
 from airside.sources.csv_tables import read_lookup, write_csv
-from airside.sources.datasets import save
+from airside.sources.datasets import save, table_path
 from airside.sources.deliveries import read_lines
 from airside.sources.filesystem import Folder
 from airside.sources.scratch import materialize
@@ -71,6 +76,14 @@ def label_weekdays(prepared: DataFrame, lookup_path: str) -> DataFrame:
     )
 
 
+def label_from_files(flights: DataFrame, lookup_files: Mapping[str, str]) -> DataFrame:
+    """Add the names of coded columns, given a lookup file for each; see ``lookups.LABELS``."""
+    for column, path in lookup_files.items():
+        _, name = LABELS[column]
+        flights = look_up(flights, column, read_lookup(flights.sparkSession, path), name)
+    return flights
+
+
 def audit_lines(lines: DataFrame, output_dir: str) -> LineAudit:
     """Write numbered lines that cannot be loaded to ``quarantine``, and an account to ``files``."""
     _require_new(lines.sparkSession, output_dir)
@@ -95,6 +108,19 @@ def validate(flights: DataFrame, output_dir: str) -> DataFrame:
     return quality.violations_by_airline(flights, save(failing, f"{output_dir}/quarantine"))
 
 
+def publish_clean(flights: DataFrame, amendments: DataFrame, output_dir: str) -> DataFrame:
+    """Write a dataset with one sound record per flight, on which any report can then be run.
+
+    Amendments come first, as they may mend a record. Records that still break a rule go to
+    ``quarantine``. In the others, tail numbers are repaired and repeated reports reduced to one.
+    """
+    _require_new(flights.sparkSession, output_dir)
+    sound, failing = quality.split_by_rules(with_amendments(flights, amendments))
+    save(failing, f"{output_dir}/quarantine")
+    best = quality.dedupe_flights(with_repaired_tails(materialize(sound, "sound")))
+    return save(best.select(FLIGHT_COLUMNS), table_path(output_dir, "flights"))
+
+
 def _require_new(spark: SparkSession, folder: str) -> None:
     if Folder(spark, folder).exists():
         raise FileExistsError(f"the output folder {folder} already exists")

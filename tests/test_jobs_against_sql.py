@@ -18,6 +18,7 @@ SPLITTING_HOT_GROUPS = [
     "taxi_time_percentiles",
     "airport_connections",
     "next_flight_after_cancellation",
+    "earliest_arrival",
     "through_flight_stops",
     "aircraft_turnarounds",
     "aircraft_double_bookings",

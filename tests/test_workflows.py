@@ -1,6 +1,7 @@
 """The command line and the workflows behind it. Damaged lines here are made up for the tests."""
 
 import csv
+import itertools
 
 import pytest
 
@@ -8,8 +9,23 @@ from airside import cli, workflows
 from airside.operators.preparation import DERIVED_COLUMNS, prepare
 from airside.plans.catalog import JOBS
 from airside.plans.flights import flights_prep
+from airside.plans.quality import clean_flights
+from airside.plans.reference_sql import reference_sql
+from airside.sources.datasets import load
 from airside.streaming.status import FlightStatus
-from tests.helpers import HEADER, csv_line, flight, frame, message, rows_of
+from tests.helpers import (
+    HEADER,
+    amendment,
+    arrow_table,
+    assert_same_table,
+    csv_line,
+    flight,
+    frame,
+    message,
+    rows_of,
+    sql_table,
+    write_dataset,
+)
 
 TAIL = ' N1, "old" '
 
@@ -56,6 +72,19 @@ def test_pairs_command_leaves_an_existing_folder_untouched(airside, inbox, tmp_p
     assert not list((tmp_path / "out").iterdir())
 
 
+def test_prepare_command(spark, airside, inbox, tmp_path):
+    months, quarters = tmp_path / "months.csv", tmp_path / "quarters.csv"
+    months.write_bytes(b'Code,Description\r\n"2","Second month"\r\n')
+    quarters.write_bytes(b'Code,Description\r\n"1","First: day 1-90"\r\n')
+    labels = ["--label", "month", months, "--label", "quarter", quarters]
+    assert airside("prepare", inbox, "--month", "2024-05", *labels, "--output", tmp_path / "o") == 0
+    prepared = spark.read.parquet(f"{tmp_path}/o")
+    columns = ["crs_total_time", "month_name", "quarter_name"]
+    assert rows_of(prepared, *columns) == [(1.5, None, "First: day 1-90")] * 2
+    with pytest.raises(SystemExit):
+        airside("prepare", inbox, "--label", "carrier", months)
+
+
 def test_audit_command(spark, airside, inbox, tmp_path):
     assert airside("audit", inbox, tmp_path / "out") == 0
     quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
@@ -111,6 +140,25 @@ def test_run_and_list_commands(spark, airside, sample_dir, tmp_path, capsys):
     assert list((tmp_path / "kept").glob("*.parquet"))
 
 
+def test_run_command_changes_parameters(spark, airside, tmp_path):
+    may = [{"file_name": "2024-05_1.csv", "line_no": 1, "line_text": csv_line(flight())}]
+    job = ["run", "april_airline_counts", write_dataset(tmp_path, flight_lines=may)]
+    assert airside(*job, "--set", "month", "2024-05", "--output", tmp_path / "out") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(1, 1)]
+    for mistake in (["--set", "top", "3"], ["--store", tmp_path / "kept"]):
+        with pytest.raises(SystemExit):
+            airside(*job, *mistake)
+
+
+def test_train_and_predict_commands(spark, airside, tmp_path):
+    flights = [flight(origin_airport_id=n, taxi_out=10.0 * n) for n in (1, 3)] * 500
+    data_dir, model = write_dataset(tmp_path, flights=flights), tmp_path / "model"
+    assert airside("train", "taxi-out", data_dir, model) == 0
+    assert airside("predict", "taxi-out", data_dir, model, "--output", tmp_path / "out") == 0
+    predicted = rows_of(spark.read.parquet(f"{tmp_path}/out"), "taxi_out", "predicted_taxi_out")
+    assert dict(predicted) == pytest.approx({10.0: 10.0, 30.0: 30.0}, rel=0.02)
+
+
 def test_watch_command(spark, airside, tmp_path):
     messages = [message(1, "arrived", 60), message(2, "departed", 0)]
     frame(spark, messages, "flight_feed").write.parquet(f"{tmp_path}/feed")
@@ -134,3 +182,44 @@ def test_validation_puts_every_flight_in_one_of_two_tables(spark, tmp_path):
     assert rows_of(clean) == rows_of(frame(spark, flights[:2]))
     quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
     assert rows_of(quarantine, "fl_num", "broken_rules") == [(2, ["bad_taxi", "same_airport"])]
+
+
+def test_clean_flights_equal_the_four_steps_in_sql(spark, sample_dir, tmp_path):
+    def after(job: str, flights: list[dict]) -> list[dict]:
+        return sql_table(reference_sql(job), write_dataset(tmp_path, flights=flights)).to_pylist()
+
+    amended = sql_table(reference_sql("merge_amendments"), sample_dir).to_pylist()
+    # Violations are reported by airline, so each record is checked as an airline of its own.
+    alone = [record | {"airline_id": n} for n, record in enumerate(amended)]
+    failing = {row["airline_id"] for row in after("validate_flights", alone)}
+    sound = [record for n, record in enumerate(amended) if n not in failing]
+    repairs = after("tail_number_repairs", sound)
+    for record, repair in itertools.product(sound, repairs):
+        if all(record[name] == repair[name] for name in ("airline_id", "tail_num")):
+            record["tail_num"] = repair["repaired_tail_num"]
+    expected = arrow_table(after("dedupe_flights", sound), "flights")
+
+    assert repairs and expected.num_rows < len(sound)
+    clean_flights(spark, sample_dir, f"{tmp_path}/clean")
+    assert_same_table(load(spark, f"{tmp_path}/clean", "flights"), expected)
+    assert spark.read.parquet(f"{tmp_path}/clean/quarantine").count() == len(failing)
+
+
+def test_cleaning_mends_before_it_judges(spark, tmp_path):
+    # The misspelt tail number is made up for the test.
+    flights = [
+        flight(fl_num=1, distance=float("nan")),
+        flight(fl_num=2, tail_num="n1 "),
+        flight(fl_num=3, arr_time=975),
+        flight(fl_num=3, arr_time=None),
+        flight(fl_num=4),
+        *[flight(fl_num=5, tail_num=None, dep_time=None)] * 2,
+    ]
+    changes = [amendment(1, "upsert", 0, fl_num=1), amendment(2, "delete", 0, fl_num=4)]
+    data_dir = write_dataset(tmp_path, flights=flights, flight_amendments=changes)
+    assert rows_of(clean_flights(spark, data_dir), "fl_num", "tail_num", "arr_time") == [
+        (1, "N1", 1000),
+        (2, "N1", 1000),
+        (3, "N1", None),
+        (5, None, 1000),
+    ]
