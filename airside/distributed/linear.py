@@ -1,77 +1,144 @@
-"""Sparse linear algebra for systems with one unknown per airline or airport.
+"""Iterative methods on a sparse matrix, such as one over the airports of the route map.
 
-Spark reduces the flights to the matrix entries, whose number depends on the route map and not on
-the number of flights. Vectors are NumPy arrays, as model coefficients are in MLlib.
+Spark first reduces the flights to the matrix entries and counts them. If they are few, a Spark job
+for each step would be nearly all overhead, so the steps run in memory. Otherwise both the matrix
+and the vectors stay in tables and a step is a join. A method is written once for both.
 """
 
+from abc import ABC, abstractmethod
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.distributed.broadcast import broadcast_if_small
+from airside.distributed.skew import join_unique
 from airside.sources.datasets import frame_of_arrays
 from airside.sources.scratch import materialize
 
-# Up to this many entries (24 MB), products are taken in memory; beyond it each is a Spark job.
+# 24 MB of entries, which have at most two million ids.
 MAX_LOCAL_ENTRIES = 1_000_000
 
+# One number for each id. Vectors are combined with the arithmetic operators.
+Vector = np.ndarray | Column
+
+
+class SparseSystem(ABC):
+    """A square matrix and named vectors. Look a vector up anew after assigning to its name."""
+
+    @abstractmethod
+    def __getitem__(self, name: str) -> Vector:
+        """The vector of this name."""
+
+    @abstractmethod
+    def assign(self, **vectors: Vector) -> None:
+        """Set all the given vectors at once."""
+
+    @abstractmethod
+    def multiply(self, vector: Vector) -> Vector:
+        """The matrix times a vector. The result is valid until the next call."""
+
+    @abstractmethod
+    def total(self, vector: Vector) -> float:
+        """The sum of a vector's numbers."""
+
+    @abstractmethod
+    def frame(self, *names: str) -> DataFrame:
+        """``id`` and the named vectors."""
 
-class SparseMatrix:
-    """A square matrix from a frame of ``row``, ``column`` and ``value``; repeated entries add up.
 
-    Rows and columns are named by bigint ids. ``ids`` holds them in the order that vectors use.
+def sparse_system(entries: DataFrame, **vectors: Column) -> SparseSystem:
+    """A system from a frame of bigint ``row`` and ``column`` and a ``value``; repeats add up.
+
+    Every id must occur as a ``row``. Each of the ``vectors`` is an aggregate over a row's entries.
     """
+    entries = materialize(entries, "matrix")
+    sums = [aggregate.cast("double").alias(name) for name, aggregate in vectors.items()]
+    per_id = entries.groupBy(F.col("row").alias("id")).agg(*sums)
+    matrix = entries.select("row", "column", F.col("value").cast("double"))
+    return (_InMemory if entries.count() <= MAX_LOCAL_ENTRIES else _InTables)(matrix, per_id)
 
-    def __init__(self, entries: DataFrame):
-        self._entries = materialize(
-            entries.select("row", "column", F.col("value").cast("double")), "matrix"
-        )
-        self._local = None
-        if self._entries.count() <= MAX_LOCAL_ENTRIES:
-            rows, columns, values = _arrays(self._entries)
-            self.ids = np.union1d(rows, columns)
-            self._local = self.ids.searchsorted(rows), self.ids.searchsorted(columns), values
-        else:
-            ids = self._entries.select(F.explode(F.array("row", "column"))).distinct()
-            self.ids = np.sort(_arrays(ids)[0])
-
-    def times(self, vector: np.ndarray, transposed: bool = False) -> np.ndarray:
-        if self._local:
-            rows, columns, values = self._local
-            into, source = (columns, rows) if transposed else (rows, columns)
-            return np.bincount(into, values * vector[source], len(self.ids))
-        into, source = ("column", "row") if transposed else ("row", "column")
-        factors = frame_of_arrays(self._entries.sparkSession, **{source: self.ids}, factor=vector)
-        products = self._entries.join(broadcast_if_small(factors), source)
-        return self.vector(products.groupBy(into).agg(F.sum(F.col("value") * F.col("factor"))))
-
-    def vector(self, values: DataFrame) -> np.ndarray:
-        """A frame of id and value as a vector; ids that it lacks get 0."""
-        ids, numbers = _arrays(values)
-        return np.bincount(self.ids.searchsorted(ids), numbers, len(self.ids))
-
-
-def solve_positive_definite(
-    times, right_side: np.ndarray, diagonal: np.ndarray, tolerance: float = 1e-13
-) -> np.ndarray:
-    """Solve ``times(x) = right_side`` by conjugate gradients, scaled by the matrix's diagonal."""
-    solution = np.zeros_like(right_side)
-    residual = right_side.copy()
-    direction = residual / diagonal
-    error = residual @ direction
+
+def solve_ridge(system: SparseSystem, penalty: float, tolerance: float = 1e-13) -> None:
+    """Find the ``solution`` of (matrix + penalty) * solution = ``target`` by conjugate gradients.
+
+    The matrix must be symmetric and positive semi-definite. The vector ``diagonal`` scales steps.
+    """
+
+    def scaled_residual() -> Vector:
+        return system["residual"] / (system["diagonal"] + penalty)
+
+    system.assign(solution=system["target"] * 0.0, residual=system["target"])
+    system.assign(direction=scaled_residual())
+    error = system.total(system["residual"] * scaled_residual())
     goal = error * tolerance**2
-    for _ in range(10 * len(right_side) + 1):
+    unknowns = round(system.total(system["solution"] + 1.0))
+    for _ in range(10 * unknowns + 1):
         if error <= goal:
-            return solution
-        image = times(direction)
-        step = error / (direction @ image)
-        solution += step * direction
-        residual -= step * image
-        scaled = residual / diagonal
-        error, last_error = residual @ scaled, error
-        direction = scaled + error / last_error * direction
+            return
+        image = system.multiply(system["direction"]) + system["direction"] * penalty
+        step = error / system.total(system["direction"] * image)
+        system.assign(
+            solution=system["solution"] + system["direction"] * step,
+            residual=system["residual"] - image * step,
+        )
+        error, last_error = system.total(system["residual"] * scaled_residual()), error
+        system.assign(direction=scaled_residual() + system["direction"] * (error / last_error))
     raise ArithmeticError("conjugate gradients did not converge")
 
 
-def _arrays(rows: DataFrame) -> list[np.ndarray]:
-    return [column.to_numpy() for column in rows.toArrow().columns]
+class _InTables(SparseSystem):
+    def __init__(self, matrix: DataFrame, vectors: DataFrame):
+        self._matrix = matrix
+        self._vectors = materialize(vectors, "vectors")
+
+    def __getitem__(self, name: str) -> Column:
+        return F.col(name)
+
+    def assign(self, **vectors: Column) -> None:
+        self._vectors = self._vectors.withColumns(vectors)
+
+    def multiply(self, vector: Column) -> Column:
+        factors = self._vectors.select(F.col("id").alias("column"), vector.alias("factor"))
+        products = (
+            join_unique(self._matrix, factors, ["column"], "inner")
+            .groupBy(F.col("row").alias("id"))
+            .agg(F.sum(F.col("value") * F.col("factor")).alias("_product"))
+        )
+        self._vectors = materialize(self._vectors.drop("_product").join(products, "id"), "vectors")
+        return F.col("_product")
+
+    def total(self, vector: Column) -> float:
+        return self._vectors.agg(F.sum(vector)).first()[0] or 0.0
+
+    def frame(self, *names: str) -> DataFrame:
+        return self._vectors.select("id", *names)
+
+
+class _InMemory(SparseSystem):
+    def __init__(self, matrix: DataFrame, vectors: DataFrame):
+        self._spark = matrix.sparkSession
+        entries, unsorted = _arrays(matrix), _arrays(vectors)
+        order = unsorted["id"].argsort()
+        self._vectors = {name: numbers[order] for name, numbers in unsorted.items()}
+        self._rows, self._columns = (self["id"].searchsorted(entries[n]) for n in ("row", "column"))
+        self._values = entries["value"]
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        return self._vectors[name]
+
+    def assign(self, **vectors: np.ndarray) -> None:
+        self._vectors.update(vectors)
+
+    def multiply(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self._rows, self._values * vector[self._columns], len(vector))
+
+    def total(self, vector: np.ndarray) -> float:
+        return float(vector.sum())
+
+    def frame(self, *names: str) -> DataFrame:
+        return frame_of_arrays(self._spark, **{name: self[name] for name in ("id", *names)})
+
+
+def _arrays(rows: DataFrame) -> dict[str, np.ndarray]:
+    table = rows.toArrow()
+    return {name: table[name].to_numpy() for name in table.column_names}

@@ -1,59 +1,78 @@
-"""Exact stratified sampling without sorting a stratum in one task."""
+"""Exact stratified sampling without sorting a stratum (Meng, ICML 2013).
+
+Each row draws a number between 0 and 1, and a stratum's lowest numbers win. Where the last winner
+lies is known in advance but for a narrow margin. Rows below the margin are taken and rows above it
+dropped as they are read. Only those within it, some 7 * sqrt(n) of n for a tenth, are sorted.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airside.distributed.broadcast import broadcast_if_small
-from airside.distributed.skew import hot_groups, repeat_rows, task_count
+from airside.distributed.skew import join_unique, repeat_rows
 from airside.functions.arithmetic import quotient
 from airside.sources.scratch import materialize
 
-_SLICES_PER_TASK = 16
+# The last winner lies outside the margin with a probability of less than 2 * exp(-70), or 1e-30.
+_CERTAINTY = 70.0
 
 
 def stratified_sample(rows: DataFrame, strata: list[str], one_in: int, seed: int = 0) -> DataFrame:
     """From each stratum of n rows, ceil(n / one_in) at random. Null is a stratum of its own.
 
-    A hash of their content puts a stratum's rows in a random order that does not depend on how
-    they were stored, and every ``one_in``-th row is taken. The order is cut into slices that are
-    sorted apart; a count per slice tells at which position each one starts.
+    A row draws by a hash of its content, so the sample does not depend on how rows are stored or
+    on which tasks were retried. Copies of a row are numbered and draw apart. They are found by a
+    first pass that shuffles nothing but the hashes.
     """
-    columns = rows.columns
-    content = [part for name in columns for part in (F.col(name), F.isnull(name))]
-    drawn = rows.withColumns(
-        {"_stratum": F.struct(*strata), "_draw": F.xxhash64(F.lit(seed), *content)}
-    ).withColumn("_slice", F.pmod("_draw", F.lit(_SLICES_PER_TASK * task_count(rows))))
-
-    earlier_slices = Window.partitionBy("_stratum").orderBy("_slice")
-    start = (F.sum("count").over(earlier_slices) - F.col("count")).alias("_start")
-    # One number for stratum and slice together sorts much faster than the two.
-    cell = F.monotonically_increasing_id().alias("_cell")
-    starts = drawn.groupBy("_slice", "_stratum").count().select("_slice", "_stratum", cell, start)
-
-    def taken_among(positions: Column) -> Column:
-        return quotient(positions + one_in - 1, one_in)
-
-    so_far = (
-        Window.partitionBy("_cell")
-        .orderBy("_draw", *columns)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hashed = rows.withColumns(
+        {"_stratum": _hash_of(strata, seed), "_content": _hash_of(rows.columns, seed)}
     )
-    last, copies = F.col("_last"), F.col("_copies")
-    hot = hot_groups(rows, columns)
-    chosen = (
-        _with_copies(drawn, hot)
-        .join(broadcast_if_small(materialize(starts, "starts")), ["_slice", "_stratum"])
-        .withColumn("_last", F.col("_start") + F.sum(copies).over(so_far))
-        .select(*columns, (taken_among(last) - taken_among(last - copies)).alias("_taken"))
-        .where(F.col("_taken") > 0)
+    sizes = hashed.groupBy("_stratum").agg(F.count("*").alias("_size"))
+    repeated = hashed.groupBy("_content").agg(F.count("*").alias("_alike")).where("_alike > 1")
+    sized = join_unique(hashed, materialize(sizes, "strata"), ["_stratum"], "inner")
+    known = join_unique(sized, materialize(repeated, "repeated"), ["_content"], "left")
+
+    size, draw = F.col("_size"), F.col("_draw")
+    quota = quotient(size + one_in - 1, one_in)
+    low, high = _margin(quota / size, size)
+    hopeful = known.where(F.col("_alike").isNotNull() | (_draw(F.lit(0)) < high))
+    drawn = _with_draws(materialize(hopeful, "hopeful"))
+
+    certain = drawn.where(draw < low)
+    filled = certain.groupBy("_stratum").agg(F.count("*").alias("_filled"))
+    place = F.row_number().over(Window.partitionBy("_stratum").orderBy(draw, *rows.columns))
+    last_winners = (
+        drawn.where((draw >= low) & (draw < high))
+        .withColumn("_place", place)
+        .join(filled, "_stratum", "left")
+        .where(F.zeroifnull("_filled") + F.col("_place") <= quota)
     )
-    return (chosen if hot is None else repeat_rows(chosen, F.col("_taken"))).select(columns)
+    return certain.select(rows.columns).unionByName(last_winners.select(rows.columns))
+
+
+def _hash_of(columns: list[str], seed: int) -> Column:
+    """Spark's hash passes over nulls, so it is told where they are."""
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
 
 
-def _with_copies(rows: DataFrame, hot: Column | None) -> DataFrame:
-    """Add ``_copies``. The copies of a hot row would all fall in one slice, so they are counted."""
-    single = rows.withColumn("_copies", F.lit(1).cast("long"))
-    if hot is None:
-        return single
-    counted = rows.where(hot).groupBy(rows.columns).agg(F.count("*").alias("_copies"))
-    return single.where(~hot).unionByName(counted)
+def _draw(copy: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64("_content", copy.cast("long")), 11) / 2.0**53
+
+
+def _with_draws(rows: DataFrame) -> DataFrame:
+    """Add ``_draw``. Copies are counted before they are shuffled and then spread out again."""
+    is_single = F.col("_alike").isNull()
+    counted = rows.where(~is_single).groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    copies = repeat_rows(counted, F.col("_copies"), number_as="_copy")
+    drawn = copies.select(*rows.columns, _draw(F.col("_copy")).alias("_draw"))
+    singles = rows.where(is_single).withColumn("_draw", _draw(F.lit(0)))
+    return singles.unionByName(materialize(drawn, "copies"))
+
+
+def _margin(share: Column, size: Column) -> tuple[Column, Column]:
+    """Bounds on the highest draw among the lowest ``share`` of ``size`` draws."""
+    above = _CERTAINTY / size
+    below = above * 2 / 3
+    return (
+        share + below - F.sqrt(below * (below + 3 * share)),
+        share + above + F.sqrt(above * (above + 2 * share)),
+    )

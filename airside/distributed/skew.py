@@ -110,11 +110,15 @@ def join_groups(
     return ordinary.unionByName(repeated.select(ordinary.columns))
 
 
-def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
-    """Each row ``copies`` times, which must be at least 1. Many copies are spread over tasks."""
+def repeat_rows(rows: DataFrame, copies: Column, number_as: str | None = None) -> DataFrame:
+    """Each row ``copies`` times, which must be at least 1. Many copies are spread over tasks.
+
+    ``number_as`` names a further column that counts each row's copies from 0.
+    """
     blocks = _blocks(rows, copies)
     spread = blocks.repartition(task_count(rows), *blocks.columns)
-    return _rows_of_blocks(spread, copies).select(rows.columns)
+    number = [F.col("_copy").alias(number_as)] if number_as else []
+    return _rows_of_blocks(spread, copies).select(*rows.columns, *number)
 
 
 def _unique_join(rows: DataFrame, facts: DataFrame, keys: list[str]) -> Callable[[str], DataFrame]:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.distributed.linear import SparseMatrix, solve_positive_definite
+from airside.distributed.linear import solve_ridge, sparse_system
 from airside.functions.arithmetic import rate
 from airside.functions.lateness import lateness_counts
 from airside.operators.punctuality import judged
 from airside.schema import ROUTE
-from airside.sources.datasets import frame_of_arrays
 from airside.sources.scratch import materialize
 
 FACTORS = ["airline_id", *ROUTE]
@@ -25,21 +24,24 @@ def adjusted_lateness(flights: DataFrame, penalty: float = 10.0) -> DataFrame:
     effect_ids = {factor: F.xxhash64(F.lit(factor), factor) for factor in FACTORS}
     effects = F.explode(F.array(*effect_ids.values()))
 
-    together = SparseMatrix(
+    together = (
         cells.withColumn("row", effects)
         .withColumn("column", effects)
         .groupBy("row", "column")
-        .agg(F.sum("judged_count").alias("value"))
+        .agg(F.sum("judged_count").alias("value"), F.sum("late_count").alias("late"))
     )
-    per_effect = cells.withColumn("effect", effects).groupBy("effect")
-    flown, late = (together.vector(per_effect.sum(name)) for name in ("judged_count", "late_count"))
-    overall = late.sum() / max(flown.sum(), 1)
-    solution = solve_positive_definite(
-        lambda x: together.times(x) + penalty * x, late - overall * flown, flown + penalty
+    own = F.col("row") == F.col("column")
+    system = sparse_system(
+        together,
+        diagonal=F.sum(F.when(own, F.col("value"))),
+        late=F.sum(F.when(own, F.col("late"))),
     )
+    overall = system.total(system["late"]) / max(system.total(system["diagonal"]), 1)
+    system.assign(target=system["late"] - system["diagonal"] * overall)
+    solve_ridge(system, penalty)
 
-    rates = frame_of_arrays(
-        flights.sparkSession, effect=together.ids, adjusted_rate=overall + solution
+    rates = system.frame("solution").select(
+        F.col("id").alias("effect"), (F.col("solution") + overall).alias("adjusted_rate")
     )
     return (
         cells.groupBy("airline_id")

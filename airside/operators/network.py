@@ -6,19 +6,18 @@ The searches then run as loops of joins, each step continuing from a written tab
 
 import math
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airside.distributed.broadcast import broadcast_if_small
-from airside.distributed.linear import SparseMatrix
+from airside.distributed.linear import sparse_system
 from airside.distributed.skew import join_unique, task_count
+from airside.functions.arithmetic import rate
 from airside.functions.clock import are_clock_times, minute_of_day
 from airside.functions.dates import dated
 from airside.functions.lateness import scheduled_span
 from airside.operators.airports import MIN_CONNECTION
 from airside.schema import ROUTE, SCHEDULED_TIMES
-from airside.sources.datasets import frame_of_arrays
 from airside.sources.scratch import materialize
 
 _PLACE = ["fl_date", "airport_id"]
@@ -32,24 +31,34 @@ def _flown_between_airports(flights: DataFrame) -> DataFrame:
 def airport_rank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Each airport's PageRank, with routes weighted by the flights flown. Scores add up to 1."""
     routes = _flown_between_airports(flights).groupBy(ROUTE).count()
-    traffic = SparseMatrix(routes.toDF("row", "column", "value"))
-    size = max(len(traffic.ids), 1)
-    departures = traffic.times(np.ones(len(traffic.ids)))
-    dead_end = departures == 0
-    score = np.full(len(traffic.ids), 1 / size)
+    origin, dest = map(F.col, ROUTE)
+    flown, none = F.col("count"), F.lit(0).cast("long")
+    # A route is listed at both ends: as what one airport receives and as what leaves the other.
+    ends = F.stack(F.lit(2), dest, origin, flown, none, origin, dest, none, flown)
+    departures = F.sum("leaving")
+    airports = sparse_system(
+        routes.select(ends).toDF("row", "column", "value", "leaving"),
+        departures=departures,
+        share=F.zeroifnull(rate(F.lit(1), departures)),
+        dead_end=departures == 0,
+        score=F.lit(1),
+    )
+    size = max(airports.total(airports["score"]), 1)
+    airports.assign(score=airports["score"] / size)
     # The error shrinks by the damping factor in each step, and no score is below its fixed share.
     smallest_change = tolerance * (1 - damping) / size
     for _ in range(math.ceil(math.log(smallest_change / 2, damping))):
-        received = traffic.times(score / np.maximum(departures, 1), transposed=True)
-        previous = score
-        score = (1 - damping) / size + damping * (received + score[dead_end].sum() / size)
-        if np.abs(score - previous).sum() <= smallest_change:
+        score = airports["score"]
+        evenly = (1 - damping + damping * airports.total(score * airports["dead_end"])) / size
+        updated = airports.multiply(score * airports["share"]) * damping + evenly
+        change = math.sqrt(size * airports.total((updated - score) ** 2))
+        airports.assign(score=updated)
+        if change <= smallest_change:
             break
-    return frame_of_arrays(
-        flights.sparkSession,
-        airport_id=traffic.ids,
-        departure_count=departures.astype("int64"),
-        score=score,
+    return airports.frame("departures", "score").select(
+        F.col("id").alias("airport_id"),
+        F.col("departures").cast("long").alias("departure_count"),
+        "score",
     )
 
 
