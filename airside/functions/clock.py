@@ -51,6 +51,12 @@ def minute_of_day(hhmm: Column | str) -> Column:
     return F.when(is_clock_time(reading), quotient(reading, 100).cast("int") * 60 + reading % 100)
 
 
+def clock_reading(minute: Column) -> Column:
+    """What a clock shows so many minutes after a midnight, from 0 to 2359."""
+    of_day = F.pmod(minute, MINUTES_PER_DAY)
+    return (quotient(of_day, 60) * 100 + of_day % 60).cast("int")
+
+
 def hour_of_day(hhmm: Column | str) -> Column:
     """The hour from 0 to 23, with 2400 as hour 0; null for an impossible reading."""
     return F.when(is_clock_time(hhmm), quotient(hhmm, 100).cast("int") % 24)

@@ -64,8 +64,9 @@ def midnight(date: Column | str) -> Column:
     return F.unix_date(date).cast("long") * MINUTES_PER_DAY
 
 
-def date_of_minute(minute: Column | str) -> Column:
-    return F.date_from_unix_date(F.floor(as_column(minute) / MINUTES_PER_DAY).cast("int"))
+def day_of(minute: Column | str) -> Column:
+    """The day that a minute falls on, counted from 1970-01-01."""
+    return F.floor(as_column(minute) / MINUTES_PER_DAY)
 
 
 def local_timestamp(minute: Column | str) -> Column:
@@ -73,6 +74,12 @@ def local_timestamp(minute: Column | str) -> Column:
     return F.timestamp_add("MINUTE", minute, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
+def local_minute(timestamp: Column | str) -> Column:
+    """The reverse of ``local_timestamp``."""
+    since_epoch = as_column(timestamp) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return since_epoch.cast("interval minute").cast("long")
+
+
 def utc_timestamp(minute: Column | str) -> Column:
     return F.timestamp_seconds(as_column(minute) * 60)
 

@@ -2,15 +2,15 @@
 
 These questions compare each flight with others near it in time, which as a join would grow with
 the square of a hub's traffic. Instead, flights become counts per minute and a running sum sweeps
-over the minutes. The size of a window then depends on the length of the period, not on the traffic.
+over the minutes. Each day is swept apart, so a window grows neither with traffic nor with history.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airside.distributed.skew import hot_groups, join_unique
 from airside.functions.clock import MINUTES_PER_DAY, are_clock_times, is_clock_time
-from airside.functions.dates import date_of_minute, dated, local_timestamp
+from airside.functions.dates import dated, day_of, local_minute, local_timestamp
 from airside.functions.lateness import (
     arrival_delay,
     departure_delay,
@@ -19,6 +19,7 @@ from airside.functions.lateness import (
     scheduled_span,
 )
 from airside.schema import DEPARTURE_TIMES, FLIGHT_KEY, ROUTE
+from airside.sources.scratch import materialize
 
 # Shortest and longest time, in minutes, that counts as a connection for passengers.
 MIN_CONNECTION, MAX_CONNECTION = 30, 180
@@ -46,19 +47,26 @@ def _event(**fields: Column | int) -> Column:
 
 def peak_hours(flights: DataFrame) -> DataFrame:
     """Per origin and local day, the earliest sixty minutes with the most scheduled departures."""
-    airport = ["origin_airport_id"]
-    minutes = _with_departure_minute(flights).groupBy(*airport, "minute").count()
-    in_hour = _sum_until("count", airport, 59) - _sum_until("count", airport, -1)
+    airport_day = ["day", "origin_airport_id"]
+    minute, day = F.col("minute"), F.col("day")
+    minutes = _with_departure_minute(flights).groupBy("origin_airport_id", "minute").count()
+    # The minutes soon after midnight also count in the last windows of the day before.
+    days = F.explode(F.sequence(day_of(minute - 59), day_of(minute)))
+    in_hour = _sum_until("count", airport_day, 59) - _sum_until("count", airport_day, -1)
     # One more departure outweighs any head start within a day.
-    earliest_peak = F.max_by("minute", F.col("in_hour") * MINUTES_PER_DAY - F.col("minute"))
+    earliest_peak = F.max_by(minute, F.col("in_hour") * MINUTES_PER_DAY - minute)
     return (
-        minutes.withColumn("in_hour", in_hour)
-        .groupBy(*airport, date_of_minute("minute").alias("local_date"))
+        minutes.withColumn("day", days)
+        .withColumn("in_hour", in_hour)
+        .where(day == day_of(minute))
+        .groupBy("origin_airport_id", day)
         .agg(
+            F.date_from_unix_date(day.cast("int")).alias("local_date"),
             local_timestamp(earliest_peak).alias("peak_start"),
             F.max("in_hour").alias("peak_count"),
             F.sum("count").alias("day_count"),
         )
+        .drop("day")
     )
 
 
@@ -70,17 +78,23 @@ def queue_effect(flights: DataFrame) -> DataFrame:
         .withColumn("off_gate", scheduled_departure() + departure_delay())
     )
     off_gate, taxi = F.col("off_gate"), F.col("taxi_out")
+    takes_off, no_time = off_gate + F.ceil(taxi), F.lit(0.0)
+    midnight = day_of(takes_off) * MINUTES_PER_DAY
     events = F.array(
-        _event(minute=off_gate, started=1, finished=0, taxi=taxi),
-        _event(minute=off_gate + F.ceil(taxi), started=0, finished=1, taxi=F.lit(0.0)),
+        _event(minute=off_gate, started=1, change=1, taxi=taxi),
+        # An aircraft that taxis across midnight joins the next day's queue anew.
+        F.when(off_gate < midnight, _event(minute=midnight, started=0, change=1, taxi=no_time)),
+        _event(minute=takes_off, started=0, change=-1, taxi=no_time),
     )
     minutes = (
         departures.select("origin_airport_id", F.inline(events))
+        .where(F.col("minute").isNotNull())
         .groupBy("origin_airport_id", "minute")
-        .agg(*(F.sum(name).alias(name) for name in ("started", "finished", "taxi")))
+        .agg(*(F.sum(name).alias(name) for name in ("started", "change", "taxi")))
+        .withColumn("day", day_of("minute"))
     )
     started = F.col("started")
-    taxiing = _sum_until(started - F.col("finished"), ["origin_airport_id"])
+    taxiing = _sum_until("change", ["day", "origin_airport_id"])
     return (
         minutes.withColumn("queue_length", taxiing - started)
         .where(started > 0)
@@ -92,6 +106,43 @@ def queue_effect(flights: DataFrame) -> DataFrame:
     )
 
 
+def stand_demand(turnarounds: DataFrame) -> DataFrame:
+    """Per airport and local day with a movement, the parking stands that the timetable needs.
+
+    An aircraft holds a stand from its arrival until it next leaves that airport, however many days
+    that takes; see ``aircraft.turnarounds``. ``overnight_count`` is the aircraft that are there as
+    the day begins and ``peak_count`` the most that are there at once.
+    """
+    events = F.array(
+        _event(minute=local_minute("arrives_at"), change=1),
+        _event(minute=local_minute("next_departs_at"), change=-1),
+    )
+    airport_day = ["day", "airport_id"]
+    days = (
+        turnarounds.where(F.col("ground_minutes") > 0)
+        .select(F.col("arrival_airport_id").alias("airport_id"), F.inline(events))
+        .groupBy("airport_id", "minute")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("arrivals"))
+        .withColumn("day", day_of("minute"))
+        .withColumn("gained", _sum_until("change", airport_day))
+        .groupBy(airport_day)
+        .agg(
+            F.sum("arrivals").alias("arrival_count"),
+            F.sum("change").alias("change"),
+            F.greatest(F.max("gained"), F.lit(0)).alias("most_gained"),
+        )
+    )
+    by_days_end = F.sum("change").over(Window.partitionBy("airport_id").orderBy("day"))
+    overnight = by_days_end - F.col("change")
+    return days.select(
+        "airport_id",
+        F.date_from_unix_date(F.col("day").cast("int")).alias("local_date"),
+        "arrival_count",
+        overnight.alias("overnight_count"),
+        (overnight + F.col("most_gained")).alias("peak_count"),
+    )
+
+
 def connections(flights: DataFrame) -> DataFrame:
     """Per airline and airport, the connections it schedules and those that its arrivals break.
 
@@ -141,10 +192,6 @@ def _connection_events(flights: DataFrame) -> DataFrame:
     to go on, and as ``held_up`` from then until they really are. Connections belong to the ``day``
     on which the arrival is ready, so a departure soon after midnight is listed under two days.
     """
-
-    def day_of(minute: Column) -> Column:
-        return F.floor(minute / MINUTES_PER_DAY)
-
     delay = F.coalesce(arrival_delay(), F.lit(_CONNECTION_SPAN))
     departs, ready, lost = F.col("minute"), F.col("ready_at"), F.col("lost")
     origin, dest = map(F.col, ROUTE)
@@ -184,23 +231,41 @@ def replacements_for_cancellations(flights: DataFrame) -> DataFrame:
         .groupBy(*ROUTE, "minute", F.when(~cancelled, F.col("airline_id")).alias("next_airline_id"))
         .agg(F.min("fl_num").alias("next_fl_num"))
     )
-    flew = F.col("next_airline_id").isNotNull()
-    slot = F.struct("next_airline_id", "next_fl_num", F.col("minute").alias("next_minute"))
-    later_slots = (
-        Window.partitionBy(ROUTE)
-        .orderBy(F.desc("minute"), F.desc_nulls_first("next_airline_id"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    replacements = (
-        slots.withColumn("next", F.last(F.when(flew, slot), ignorenulls=True).over(later_slots))
-        .where(~flew)
-        .select(*ROUTE, "minute", "next.*")
-    )
     stranded = scheduled.where(cancelled).select(*FLIGHT_KEY, "dest_airport_id", "minute")
-    return join_unique(stranded, replacements, [*ROUTE, "minute"], "inner").select(
+    stranded = materialize(stranded, "cancelled")
+    return join_unique(stranded, _next_slots(slots), [*ROUTE, "minute"], "inner").select(
         *FLIGHT_KEY,
         "dest_airport_id",
         "next_airline_id",
         "next_fl_num",
         (F.col("next_minute") - F.col("minute")).alias("wait_minutes"),
     )
+
+
+def _next_slots(slots: DataFrame) -> DataFrame:
+    """For each route and minute with a cancellation, the next slot that was flown.
+
+    Each day is walked back on its own. A second walk, over the whole route, needs only the end of
+    each day's walk and the cancellations that found nothing later on their day.
+    """
+    backwards = [F.desc("minute"), F.desc_nulls_first("next_airline_id")]
+
+    def last_seen(value: Column | str, walk: WindowSpec) -> Column:
+        so_far = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.last(value, ignorenulls=True).over(so_far)
+
+    flew = F.col("next_airline_id").isNotNull()
+    slot = F.struct("next_airline_id", "next_fl_num", F.col("minute").alias("next_minute"))
+    in_day = Window.partitionBy(*ROUTE, "day").orderBy(backwards)
+    in_route = Window.partitionBy(*ROUTE, "settled_on").orderBy(backwards)
+    ends_walk = F.lead("minute").over(in_day).isNull()
+    settled = F.col("same_day").isNotNull() & ~F.col("ends_walk")
+    return (
+        slots.withColumn("day", day_of("minute"))
+        .withColumns({"same_day": last_seen(F.when(flew, slot), in_day), "ends_walk": ends_walk})
+        .where(~flew | F.col("ends_walk"))
+        .withColumn("settled_on", F.when(settled, F.col("day")))
+        .withColumn("next", last_seen("same_day", in_route))
+        .where(~flew)
+        .select(*ROUTE, "minute", "next.*")
+    )

@@ -1,13 +1,13 @@
-"""Checks on what the senders of the data supply: tail numbers, delivered files and the feed."""
+"""Checks on what the senders of the data supply: tail numbers, codes, files and the feed."""
 
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airside.distributed.skew import join_unique
-from airside.functions.dates import MICROS_PER_MINUTE
+from airside.functions.dates import MICROS_PER_MINUTE, dated
 from airside.functions.feed import sending_lag, sent_late
 from airside.functions.lateness import DELAY_BANDS, arrival_delay, delay_band
 from airside.sources.scratch import materialize
@@ -73,6 +73,27 @@ def with_repaired_tails(flights: DataFrame) -> DataFrame:
     )
 
 
+def carrier_code_history(flights: DataFrame) -> DataFrame:
+    """The short codes that each airline has used, and when.
+
+    Codes get changed and shared, so a report by ``carrier`` splits some airlines and mixes others.
+    """
+    uses = (
+        dated(flights.where(F.col("carrier").isNotNull()))
+        .groupBy("airline_id", "carrier")
+        .agg(
+            F.min("flight_date").alias("first_date"),
+            F.max("flight_date").alias("last_date"),
+            F.count("*").alias("flight_count"),
+        )
+    )
+    last_flight = F.max("last_date").over(Window.partitionBy("airline_id"))
+    users = F.count("*").over(Window.partitionBy("carrier"))
+    return uses.withColumns(
+        {"is_current": F.col("last_date") == last_flight, "is_shared": users > 1}
+    )
+
+
 def delivery_drift(delivered: DataFrame, history: DataFrame) -> DataFrame:
     """Per ``file_name``, how far its mix of flight outcomes is from that of the history.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airside.operators import airports, durations, estimates, network
+from airside.operators.aircraft import turnarounds
 from airside.sources.datasets import load, save
 from airside.sources.scratch import scratch_folder
 
@@ -22,6 +23,11 @@ def airport_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return airports.peak_hours(load(spark, data_dir, "flights"))
 
 
+def airport_stand_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many aircraft the timetable parks at each airport, overnight and at the day's peak."""
+    return airports.stand_demand(turnarounds(load(spark, data_dir, "flights")))
+
+
 def airport_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connections that each airline offers at each airport, and how many break."""
     return airports.connections(load(spark, data_dir, "flights"))

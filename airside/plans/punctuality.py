@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airside.operators import durations, estimates, punctuality, timetable
+from airside.operators import durations, estimates, punctuality, timetable, trends
 from airside.operators.lookups import with_labels
 from airside.sources.datasets import load, load_lookups
 
@@ -93,3 +93,13 @@ def timetable_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airline beside the others that fly the same route."""
     return timetable.route_rivals(load(spark, data_dir, "flights"))
+
+
+def airline_lateness_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's late rate with a margin of error that allows for bad days."""
+    return trends.lateness_margins(load(spark, data_dir, "flights"))
+
+
+def monthly_lateness_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether an airline's late rate moved because it flew better or because it flew elsewhere."""
+    return trends.lateness_changes(load(spark, data_dir, "flights"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airside import workflows
-from airside.operators import lookups, punctuality, quality, suppliers
+from airside.operators import lookups, punctuality, quality, recovery, suppliers
 from airside.operators.ingest import parse_flights
 from airside.sources.datasets import load, load_lookups
 from airside.sources.scratch import scratch_folder
@@ -41,6 +41,27 @@ def tail_number_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.tail_number_repairs(load(spark, data_dir, "flights"))
 
 
+def missing_tail_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The aircraft of flights without a tail number, from the gaps in each aircraft's day."""
+    return recovery.missing_tail_numbers(load(spark, data_dir, "flights"))
+
+
+def clock_time_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing or impossible actual times, restored from the taxi times."""
+    return recovery.clock_time_repairs(load(spark, data_dir, "flights"))
+
+
+def airport_time_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airport's UTC offset as implied by the timetable, to fill and check the lookup."""
+    flights, airports = load(spark, data_dir, "flights"), load(spark, data_dir, "airport_codes")
+    return recovery.airport_time_zones(flights, airports)
+
+
+def carrier_code_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which airline used which short code when, and which codes are shared."""
+    return suppliers.carrier_code_history(load(spark, data_dir, "flights"))
+
+
 def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each delivered file's delays and cancellations are from those of the history."""
     delivered = parse_flights(load(spark, data_dir, "flight_lines"))

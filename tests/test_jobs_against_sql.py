@@ -26,6 +26,8 @@ SPLITTING_HOT_GROUPS = [
     "knock_on_delay_roots",
     "aircraft_pools",
     "tail_number_repairs",
+    "missing_tail_numbers",
+    "airport_stand_demand",
     "delay_by_phase",
     "stream_flight_pairs",
     "stream_missing_arrivals",

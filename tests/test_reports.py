@@ -2,7 +2,9 @@
 
 from datetime import date
 
-from airside.operators import aircraft, durations, suppliers, timetable
+import pytest
+
+from airside.operators import aircraft, airports, durations, suppliers, timetable, trends
 from tests.helpers import flight, frame, message, rows_of
 
 
@@ -67,3 +69,48 @@ def test_utilisation_allows_for_time_zones_and_repeats(spark):
     flights = [flight(), flight(), flight(fl_date="2024-01-02"), flight(dep_time=None)]
     used = aircraft.utilisation(frame(spark, flights), frame(spark, airports, "airport_codes"))
     assert rows_of(used) == [("N1", "2024-01", 2, 2, 6.0, 3.0)]
+
+
+def test_an_aircraft_holds_its_stand_over_days_without_movements(spark):
+    back = {"origin_airport_id": 2, "dest_airport_id": 1, "crs_dep_time": 1200}
+    flights = [
+        flight(tail_num="A"),
+        flight(tail_num="A", fl_date="2024-01-09", crs_arr_time=1300, **back),
+        flight(tail_num="B", fl_date="2024-01-05"),
+        flight(tail_num="B", fl_date="2024-01-05", crs_arr_time=1300, **back),
+    ]
+    assert rows_of(airports.stand_demand(aircraft.turnarounds(frame(spark, flights)))) == [
+        (2, date(2024, 1, 1), 1, 0, 1),
+        (2, date(2024, 1, 5), 1, 1, 2),
+        (2, date(2024, 1, 9), 0, 1, 1),
+    ]
+
+
+def test_a_queue_carries_over_midnight(spark):
+    def leaving(day: int, time: int, taxi: float) -> dict:
+        return flight(fl_date=f"2024-01-0{day}", crs_dep_time=time, dep_time=time, taxi_out=taxi)
+
+    flights = [leaving(1, 2340, 20.0), leaving(1, 2350, 30.0), leaving(2, 0, 4.0)]
+    flights.append(leaving(2, 20, 8.0))
+    assert rows_of(airports.queue_effect(frame(spark, flights))) == [
+        (1, 0, 2, 14.0),
+        (1, 1, 2, 17.0),
+    ]
+
+
+def test_moving_flights_to_a_worse_route_is_not_worse_performance(spark):
+    def month(day: str, punctual: int, late: int) -> list[dict]:
+        on_bad_route = flight(fl_date=day, dest_airport_id=3, arr_time=1100)
+        return [flight(fl_date=day)] * punctual + [on_bad_route] * late
+
+    flights = month("2023-12-31", 3, 1) + month("2024-01-01", 1, 3) + month("2024-03-01", 1, 1)
+    changes = trends.lateness_changes(frame(spark, flights))
+    assert rows_of(changes) == [(1, "2024-01", 0.75, 0.25, 0.0, 0.5)]
+
+
+def test_flights_that_are_late_together_widen_the_margin(spark):
+    flights = [flight()] * 50 + [flight(fl_date="2024-01-02", arr_time=1100)] * 50
+    margins = trends.lateness_margins(frame(spark, [*flights, flight(airline_id=2)]))
+    two_days, one_day = rows_of(margins, "airline_id", "margin", "naive_margin")
+    assert two_days == pytest.approx((1, 0.98, 0.098))
+    assert one_day == (2, None, 0.0)
