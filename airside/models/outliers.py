@@ -130,11 +130,12 @@ def _norms(measured: DataFrame) -> DataFrame:
         )
     )
     own = F.col("own_spread")
-    network = Window.partitionBy("measure")
-    typical = F.sum(own * size).over(network) / F.sum(size).over(network)
+    routes = materialize(deciles.withColumn("own_spread", width / _DECILE_RANGE), "spreads")
+    network = routes.groupBy("measure").agg((F.sum(own * size) / F.sum(size)).alias("typical"))
+    typical = F.col("typical")
     spread = F.greatest((own * size + typical * PRIOR_FLIGHTS) / (size + PRIOR_FLIGHTS), F.lit(1.0))
     return (
-        deciles.withColumn("own_spread", width / _DECILE_RANGE)
+        routes.join(F.broadcast(network), "measure")  # one row per measure
         .withColumn("spread", spread)
         .groupBy(ROUTE)
         .pivot("measure", MEASURES)

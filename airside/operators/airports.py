@@ -2,7 +2,7 @@
 
 These questions compare each flight with others near it in time, which as a join would grow with
 the square of a hub's traffic. Instead, flights become counts per minute and a running sum sweeps
-over the minutes. Each day is swept apart, so a window grows neither with traffic nor with history.
+over the minutes. Each day is swept apart, and only a summary of it is carried to other days.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec

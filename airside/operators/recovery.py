@@ -66,7 +66,8 @@ def missing_tail_numbers(flights: DataFrame) -> DataFrame:
     slot = [*_DAILY_ROUTE, "crs_dep_time"]
     aircraft = gaps.groupBy(*_DAILY_ROUTE, "aircraft").agg(F.min("tail_num").alias("tail_num"))
     matches = _only_open_gaps(gaps, wanted).join(aircraft, [*_DAILY_ROUTE, "aircraft"])
-    return join_unique(wanted.distinct(), matches, slot, "inner").select(*wanted.columns, "tail_num")
+    named = join_unique(wanted.distinct(), matches, slot, "inner")
+    return named.select(*wanted.columns, "tail_num")
 
 
 def _rotation_gaps(flights: DataFrame) -> DataFrame:

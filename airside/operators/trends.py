@@ -22,8 +22,9 @@ def lateness_margins(flights: DataFrame) -> DataFrame:
     days = judged(dated(flights)).groupBy("airline_id", "flight_date").agg(*lateness_counts())
     late, flown, day_count = F.col("late_count"), F.col("judged_count"), F.count("*")
     share = rate(F.sum(late), F.sum(flown))
+    together = F.covar_samp(late, flown)
     # The variance of a day's late flights around those that the overall rate would give it.
-    scatter = F.var_samp(late) - 2 * share * F.covar_samp(late, flown) + share**2 * F.var_samp(flown)
+    scatter = F.var_samp(late) - 2 * share * together + share**2 * F.var_samp(flown)
     error = F.sqrt(F.greatest(scatter, F.lit(0.0)) * day_count) / F.sum(flown)
     return days.groupBy("airline_id").agg(
         day_count.alias("day_count"),

@@ -154,3 +154,11 @@ def test_copies_are_drawn_one_by_one(spark, small_limits):
     table = a_third_in_one_group(spark, 9_000).select("key", F.lit(0).alias("stratum"))
     sample = stratified_sample(table, ["stratum"], 10)
     assert 240 < sample.where("key = -1").count() < 360
+
+
+@pytest.mark.parametrize("one_in", [1, 7])
+def test_a_large_stratum_is_sampled_exactly_and_evenly(spark, one_in):
+    table = spark.range(70_001).withColumn("stratum", F.lit(0))
+    ids = [value for (value,) in rows_of(stratified_sample(table, ["stratum"], one_in), "id")]
+    assert len(ids) == len(set(ids)) == 70_000 // one_in + 1
+    assert sum(ids) / len(ids) == pytest.approx(35_000, rel=0.03)
