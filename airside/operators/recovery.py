@@ -117,6 +117,9 @@ def airport_time_zones(flights: DataFrame, airports: DataFrame) -> DataFrame:
     A flight takes about as long there as back, so on the local clocks the two differ by twice the
     shift between the zones. Each neighbour with a listed offset and flights both ways casts one
     vote, and a tie goes to the higher offset. This fills the holes that leave UTC times unknown.
+
+    Winds and uneven slack can put a single vote half an hour off, so weigh the result by
+    ``neighbour_count`` and ``agreement``. An airport without any vote has no row.
     """
     origin, dest = map(F.col, ROUTE)
     counts = histogram(flights.where(origin != dest), ROUTE, scheduled_span())
