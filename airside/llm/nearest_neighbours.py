@@ -158,8 +158,8 @@ def _rerank(
 
     across, down = axis("across", visitors, QUERY_BLOCK), axis("down", sizes, VECTOR_BLOCK)
     tile = ["partition", "across", "down"]
-    asking = queries.select("partition", "vec_id", "embedding")
-    asking = deal_into_tiles(asking.toDF("partition", "query_id", "point"), "query_id", across, down)
+    asking = queries.select("partition", "vec_id", "embedding").toDF("partition", "id", "point")
+    asking = deal_into_tiles(asking, "id", across, down)
     stored = deal_into_tiles(vectors, "vec_id", down, across)
     candidates = (
         asking.groupBy(tile)
@@ -173,7 +173,7 @@ def _rerank(
 
 def _nearest(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
     """A matrix product finds all that may be among the nearest; plain differences then decide."""
-    query_ids, ids = queries["query_id"].to_numpy(), vectors["vec_id"].to_numpy()
+    query_ids, ids = queries["id"].to_numpy(), vectors["vec_id"].to_numpy()
     found = [(query_ids[:0], ids[:0], np.zeros(0))]
     if len(query_ids) and len(ids):
         points, stored = matrix_of(queries["point"]), matrix_of(vectors["embedding"])

@@ -7,11 +7,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from airside.distributed.skew import join_unique
 from airside.llm.arrays import bytes_of, offsets_of, owners_of, ranges
 from airside.llm.duplicate_classes import smallest_ids
+from airside.llm.span_hashes import xxh64_of_spans
 from airside.llm.tables import restored, set_aside
 from airside.llm.tasks import block_udf
 from airside.llm.trie_join import hamming_links
@@ -77,10 +77,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     offsets = offsets_of(shingle_counts)
 
     first = ranges(word_offsets[:-1], shingle_counts)
-    begin, end = starts[first], starts[first + spans[owners_of(offsets)]] - 1
-    spaced = data.tobytes()
-    bounds = zip(memoryview(begin), memoryview(end))
-    hashes = np.fromiter((xxh64_intdigest(spaced[a:b], SEED) for a, b in bounds), "<u8", len(first))
+    ends = starts[first + spans[owners_of(offsets)]] - 1
+    hashes = xxh64_of_spans(data, starts[first], ends, SEED)
 
     majorities = []
     for start, stop in pairwise(offsets):

@@ -36,8 +36,8 @@ def hamming_links(keys: DataFrame, max_distance: int, subtree_keys: int = 32_768
     """
     tries = keys.withColumn("trie", F.explode(F.lit([0, 1])))
     members = tries.select("trie", _swapped("key").alias("key"))
-    zeros = np.zeros(2, np.int64)
-    pairs = frame_of_arrays(keys.sparkSession, trie=np.int32([0, 1]), a=zeros, b=zeros, errors=zeros)
+    roots = dict.fromkeys(["a", "b", "errors"], np.zeros(2, np.int64))
+    pairs = frame_of_arrays(keys.sparkSession, trie=np.int32([0, 1]), **roots)
     found = []
     for depth in range(_STRIDE, 65, _STRIDE):
         members = members.withColumn("node", F.shiftrightunsigned("key", 64 - depth))
