@@ -1,11 +1,10 @@
 """A byte-level BPE vocabulary at work inside a task."""
 
 import json
-import os
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from airside.llm.arrays import binary_array, bytes_of, offsets_of
@@ -14,8 +13,10 @@ from airside.llm.arrays import binary_array, bytes_of, offsets_of
 ID = np.dtype("<u4")
 
 _MAX_REMEMBERED = 400_000
-_LONGEST_REMEMBERED = 32
-_CHUNKS_PER_CALL = 256
+_SHORT_CHUNK = 48
+
+# What a byte-level tokenizer splits its text by before merging.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class ByteCodec:
@@ -35,8 +36,11 @@ class ByteCodec:
         self._starts_inside = np.array([b"\x80" <= token < b"\xc0" for token in tokens])
         # Whether the text is split at some place depends on no byte further away than this: an
         # added token and five characters.
-        added = [len(tokens[token["id"]]) for token in description["added_tokens"]]
-        self._sight = max(added, default=0) + 20
+        added = {token["content"]: token["id"] for token in description["added_tokens"]}
+        self._sight = max((len(token.encode()) for token in added), default=0) + 20
+        ranks = {token: id_ for id_, token in enumerate(tokens) if id_ not in added.values()}
+        self._by_rank = Encoding(path, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        self._short_chunk = _SHORT_CHUNK if _ids_are_ranks(self._tokenizer, description) else 0
         self._remembered: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +51,7 @@ class ByteCodec:
         """
         data, offsets = bytes_of(texts)
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = ((data[1:] == 32) | (data[1:] == 10)) & (data[:-1] > 32) & (data[:-1] < 127)
+        cut[1:-1] = _is_visible(data[:-1]) & _is_gap(data[1:])
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         chunks = binary_array(data, cuts).view(pa.string()).dictionary_encode()
@@ -74,7 +78,7 @@ class ByteCodec:
             while end < len(right) and self._starts_inside[right[end]]:
                 end += 1
             before = np.concatenate([left[start:], right[:end]])
-            after = self._encode_apart([self.decode(before)])
+            after = self._encode_plainly(self.decode(before))
             begins_alike = start == 0 or np.array_equal(after[:sight], before[:sight])
             ends_alike = end == len(right) or np.array_equal(after[-sight:], before[-sight:])
             if begins_alike and ends_alike:
@@ -82,31 +86,49 @@ class ByteCodec:
             reach *= 2
 
     def _ids_of_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Ordinary words are strung together for ``tiktoken``, which is several times faster."""
         if len(self._remembered) > _MAX_REMEMBERED:
             self._remembered.clear()
         names = chunks.to_numpy(zero_copy_only=False)
         encoded = np.fromiter(map(self._remembered.get, names), object, len(names))
-        new = np.flatnonzero(np.equal(encoded, None))
-        sizes = np.asarray(pc.binary_length(chunks))[new]
-        ids = self._encode_apart(names[new].tolist())
-        ends = np.searchsorted(offsets_of(self._token_sizes[ids]), offsets_of(sizes))
-        encoded[new] = binary_array(ids, ends).to_numpy(zero_copy_only=False)
-        short = new[sizes <= _LONGEST_REMEMBERED]
-        self._remembered.update(zip(names[short], encoded[short]))
+        new = np.equal(encoded, None)
+        data, offsets = bytes_of(chunks)
+        sizes = np.diff(offsets)
+        between_cuts = _is_gap(data[offsets[:-1]]) & _is_visible(data[offsets[1:] - 1])
+        words = new & between_cuts & (sizes <= self._short_chunk)
+
+        ids = self._by_rank.encode_to_numpy("".join(names[words]), allowed_special="all")
+        ends = np.searchsorted(offsets_of(self._token_sizes[ids]), offsets_of(sizes[words]))
+        encoded[words] = binary_array(ids.astype(ID), ends).to_numpy(zero_copy_only=False)
+        self._remembered.update(zip(names[words], encoded[words]))
+        for position in np.flatnonzero(new & ~words):
+            encoded[position] = self._encode_plainly(names[position]).tobytes()
         return pa.array(encoded, pa.binary())
 
-    def _encode_apart(self, texts: list[str]) -> np.ndarray:
-        """The ids of each text on its own, one after the other."""
-        # A task has one core; the library would otherwise start a thread for each of the machine's.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        ids = []
-        for start in range(0, len(texts), _CHUNKS_PER_CALL):
-            chunks = texts[start : start + _CHUNKS_PER_CALL]
-            (encoding,) = self._tokenizer.encode_batch_fast(
-                [chunks], is_pretokenized=True, add_special_tokens=False
-            )
-            ids += encoding.ids
-        return np.array(ids, ID)
+    def _encode_plainly(self, text: str) -> np.ndarray:
+        """Long texts go to ``tokenizers``, which copes with a run of any length."""
+        if len(text) <= self._short_chunk:
+            return np.array(self._by_rank.encode(text, allowed_special="all"), ID)
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID)
+
+
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    return (data > 32) & (data < 127)
+
+
+def _is_gap(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data == ord("\n"))
+
+
+def _ids_are_ranks(tokenizer: Tokenizer, description: dict) -> bool:
+    """Whether always making the token with the lowest id is the same as following the merges.
+
+    It is if ids rise with the merges and each token's own text encodes to just that token.
+    """
+    model, added = description["model"], {token["id"] for token in description["added_tokens"]}
+    made = [model["vocab"]["".join(pair)] for pair in model["merges"]]
+    plain = (token for token, id_ in model["vocab"].items() if id_ not in added)
+    return made == sorted(set(made)) and all(len(tokenizer.model.tokenize(t)) == 1 for t in plain)
 
 
 def _is_plain_byte_level(description: dict) -> bool:
