@@ -10,11 +10,13 @@ length than most of the indexed ones. Rows that share an id count once, with the
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airside.llm.arrays import list_array, offsets_of
@@ -27,8 +29,9 @@ from airside.sources.scratch import materialize
 QUERY_BLOCK = 1_024
 VECTOR_BLOCK = 4_096
 
-_SAMPLED_PER_PARTITION = 32
+_SAMPLED_PER_PARTITION = 24
 _GRAPH_NEIGHBOURS = 10
+_CANDIDATES = "query_id long, vec_id long, distance double"
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,7 @@ class VectorIndex:
 def build_index(rows: DataFrame, sample_size: int = 16_384) -> VectorIndex:
     """Index every row. The partitions are learned on at most ``sample_size``, drawn by hash.
 
-    There are about as many partitions as the root of the row count, and at most one for 32 sampled
+    There are about as many partitions as the root of the row count, and at most one for 24 sampled
     rows. An empty table gives an empty index.
     """
     vectors = materialize(_usable(rows), "vectors")
@@ -55,7 +58,7 @@ def build_index(rows: DataFrame, sample_size: int = 16_384) -> VectorIndex:
     wanted = min(math.sqrt(count), min(count, sample_size) / _SAMPLED_PER_PARTITION)
     halvings = int(math.log2(max(wanted, 1)))
     if halvings:
-        router = _learn_router(materialize(_drawn(vectors, sample_size, 0), "sample"), halvings)
+        router = _learn_router(rows.sparkSession, _drawn(vectors, sample_size, 0), halvings)
     else:
         router = Router(np.zeros(dimensions), np.zeros((dimensions, 1)), np.zeros(1))
     shared = share(rows.sparkSession, router)
@@ -69,21 +72,21 @@ def build_index(rows: DataFrame, sample_size: int = 16_384) -> VectorIndex:
 
 
 def tune_probes(
-    index: VectorIndex, k: int = 10, recall: float = 0.98, sample_size: int = 512
+    index: VectorIndex, k: int = 10, recall: float = 0.96, sample_size: int = 512
 ) -> tuple[int, float]:
     """The fewest partitions to visit for this ``recall``, and the recall measured with them.
 
     At most ``sample_size`` indexed vectors serve as queries. Their true ``k`` neighbours come from
     comparing them with every row.
     """
-    queries = materialize(_drawn(index.vectors, sample_size, 1), "tuning-queries")
+    queries = _drawn(index.vectors, sample_size, 1)
     truth = _compare_all(queries, index.vectors, k).select("query_id", "vec_id")
     found = index.vectors.join(F.broadcast(truth), "vec_id").select("query_id", "partition")
-    found, queries = found.toArrow(), queries.toArrow().sort_by("vec_id")
+    found = found.toArrow()
     if not len(found):
         return 1, 1.0
-    turn = np.argsort(index.router.ranking(matrix_of(queries["embedding"])), axis=1)
-    query = np.searchsorted(queries["vec_id"].to_numpy(), found["query_id"].to_numpy())
+    turn = np.argsort(index.router.ranking(matrix_of(queries["point"])), axis=1)
+    query = np.searchsorted(queries["id"].to_numpy(), found["query_id"].to_numpy())
     recalls = np.cumsum(np.bincount(turn[query, found["partition"].to_numpy()])) / len(found)
     last = int(np.searchsorted(recalls, recall))
     return last + 1, float(recalls[last])
@@ -107,8 +110,8 @@ def search(index: VectorIndex, queries: DataFrame, probes: int, k: int = 10) ->
 
     queries = _usable(queries).where(F.size("embedding") == len(index.router.centre))
     routed = materialize(queries.withColumn("visits", visits("embedding")), "routed-queries")
-    visitors = routed.select("vec_id", "embedding", F.explode("visits").alias("partition"))
-    return _rerank(visitors, _partition_sizes(visitors, len(sizes)), index.vectors, sizes, k)
+    asking = routed.select("vec_id", "embedding", F.explode("visits"))
+    return _rerank(asking.toDF("id", "point", "partition"), index, k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -117,16 +120,19 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.groupBy(vec_id).agg(F.min("embedding").alias("embedding"))
 
 
-def _drawn(vectors: DataFrame, count: int, seed: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(count)
+def _drawn(vectors: DataFrame, count: int, seed: int) -> pa.Table:
+    """``id`` and ``point`` of at most so many vectors, in the order of their ids."""
+    drawn = vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(count)
+    return drawn.select("vec_id", "embedding").toDF("id", "point").toArrow().sort_by("id")
 
 
-def _learn_router(sample: DataFrame, halvings: int) -> Router:
-    graph = _compare_all(sample, sample, _GRAPH_NEIGHBOURS).select("query_id", "vec_id").toArrow()
+def _learn_router(spark: SparkSession, sample: pa.Table, halvings: int) -> Router:
+    nodes = spark.createDataFrame(sample).toDF("vec_id", "embedding")
+    nodes = nodes.repartition(math.ceil(len(sample) / VECTOR_BLOCK))
+    graph = _compare_all(sample, nodes, _GRAPH_NEIGHBOURS).select("query_id", "vec_id").toArrow()
     graph = graph.sort_by([("query_id", "ascending"), ("vec_id", "ascending")])
-    nodes = sample.toArrow().sort_by("vec_id")
-    edges = np.searchsorted(nodes["vec_id"].to_numpy(), [end.to_numpy() for end in graph.columns])
-    vectors = matrix_of(nodes["embedding"])
+    edges = np.searchsorted(sample["id"].to_numpy(), [end.to_numpy() for end in graph.columns])
+    vectors = matrix_of(sample["point"])
     return fit_router(vectors, edges, balanced_partition(vectors, edges, halvings), 2**halvings)
 
 
@@ -137,41 +143,46 @@ def _partition_sizes(rows: DataFrame, partitions: int) -> np.ndarray:
     return sizes
 
 
-def _compare_all(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """Brute force for a bounded set of queries: the search with a single partition."""
-    sides = [rows.withColumn("partition", F.lit(0)) for rows in (queries, vectors)]
-    query_count, vector_count = (np.array([rows.count()]) for rows in sides)
-    return _rerank(sides[0], query_count, sides[1], vector_count, k)
+def _compare_all(queries: pa.Table, vectors: DataFrame, k: int) -> DataFrame:
+    """Brute force for a bounded set of queries, which goes to where the vectors are."""
+    shared = share(vectors.sparkSession, queries)
 
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asking = shared.value.to_batches(QUERY_BLOCK)
+        for batch in batches:
+            for tile in product(asking, pa.table(batch).to_batches(VECTOR_BLOCK)):
+                yield from _nearest(*tile, k).to_batches()
 
-def _rerank(
-    queries: DataFrame, visitors: np.ndarray, vectors: DataFrame, sizes: np.ndarray, k: int
-) -> DataFrame:
+    return _best(vectors.select("vec_id", "embedding").mapInArrow(nearest, _CANDIDATES), k)
+
+
+def _rerank(queries: DataFrame, index: VectorIndex, k: int) -> DataFrame:
     """Rank each query's candidates. A large or much visited partition is cut into tiles."""
 
     def axis(name: str, counts: np.ndarray, block: int) -> tuple[str, Column]:
         blocks = ",".join(str(max(math.ceil(count / block), 1)) for count in counts)
         return name, F.get(F.expr(f"array({blocks})"), F.col("partition").cast("int"))
 
-    def nearest_in_tile(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        return _nearest(queries, vectors, k)
+    def nearest(asking: pa.Table, stored: pa.Table) -> pa.Table:
+        return _nearest(asking, stored, k)
 
-    across, down = axis("across", visitors, QUERY_BLOCK), axis("down", sizes, VECTOR_BLOCK)
+    across = axis("across", _partition_sizes(queries, len(index.sizes)), QUERY_BLOCK)
+    down = axis("down", index.sizes, VECTOR_BLOCK)
     tile = ["partition", "across", "down"]
-    asking = queries.select("partition", "vec_id", "embedding").toDF("partition", "id", "point")
-    asking = deal_into_tiles(asking, "id", across, down)
-    stored = deal_into_tiles(vectors, "vec_id", down, across)
-    candidates = (
-        asking.groupBy(tile)
-        .cogroup(stored.groupBy(tile))
-        .applyInArrow(nearest_in_tile, "query_id long, vec_id long, distance double")
-    )
+    asking = deal_into_tiles(queries, "id", across, down).groupBy(tile)
+    stored = deal_into_tiles(index.vectors, "vec_id", down, across).groupBy(tile)
+    return _best(asking.cogroup(stored).applyInArrow(nearest, _CANDIDATES), k)
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     ranked = candidates.select("query_id", rank.alias("rank"), "vec_id", "distance")
     return ranked.where(F.col("rank") <= k)
 
 
-def _nearest(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
+def _nearest(
+    queries: pa.Table | pa.RecordBatch, vectors: pa.Table | pa.RecordBatch, k: int
+) -> pa.Table:
     """A matrix product finds all that may be among the nearest; plain differences then decide."""
     query_ids, ids = queries["id"].to_numpy(), vectors["vec_id"].to_numpy()
     found = [(query_ids[:0], ids[:0], np.zeros(0))]
