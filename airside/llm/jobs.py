@@ -129,3 +129,20 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        page_verdicts,
+        document_quality,
+        document_languages,
+        document_likelihoods,
+        near_duplicate_documents,
+        near_duplicate_embeddings,
+        nearest_vectors,
+        token_digests,
+        packed_documents,
+        document_shards,
+    )
+}
