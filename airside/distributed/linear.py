@@ -1,144 +1,75 @@
-"""Iterative methods on a sparse matrix, such as one over the airports of the route map.
+"""The fixed point of a sparse linear map, such as one over the airports of the route map.
 
-Spark first reduces the flights to the matrix entries and counts them. If they are few, a Spark job
-for each step would be nearly all overhead, so the steps run in memory. Otherwise both the matrix
-and the vectors stay in tables and a step is a join. A method is written once for both.
+The matrix and the vector stay in tables at every size. A step is a join and an aggregation by the
+same id, so it costs one shuffle, and several steps run as one job that shuffles the matrix once.
 """
 
-from abc import ABC, abstractmethod
+from functools import reduce
+from itertools import product
+from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.distributed.skew import join_unique
-from airside.sources.datasets import frame_of_arrays
+from airside.distributed.broadcast import broadcast_if_small
 from airside.sources.scratch import materialize
 
-# 24 MB of entries, which have at most two million ids.
-MAX_LOCAL_ENTRIES = 1_000_000
+STEPS_PER_JOB = 8
 
-# One number for each id. Vectors are combined with the arithmetic operators.
-Vector = np.ndarray | Column
 
+def fixed_point(entries: DataFrame, tolerance: float) -> DataFrame:
+    """``id`` and ``value`` of the x for which x = 1 + matrix * x, within a relative ``tolerance``.
 
-class SparseSystem(ABC):
-    """A square matrix and named vectors. Look a vector up anew after assigning to its name."""
-
-    @abstractmethod
-    def __getitem__(self, name: str) -> Vector:
-        """The vector of this name."""
-
-    @abstractmethod
-    def assign(self, **vectors: Vector) -> None:
-        """Set all the given vectors at once."""
-
-    @abstractmethod
-    def multiply(self, vector: Vector) -> Vector:
-        """The matrix times a vector. The result is valid until the next call."""
-
-    @abstractmethod
-    def total(self, vector: Vector) -> float:
-        """The sum of a vector's numbers."""
-
-    @abstractmethod
-    def frame(self, *names: str) -> DataFrame:
-        """``id`` and the named vectors."""
-
-
-def sparse_system(entries: DataFrame, **vectors: Column) -> SparseSystem:
-    """A system from a frame of bigint ``row`` and ``column`` and a ``value``; repeats add up.
-
-    Every id must occur as a ``row``. Each of the ``vectors`` is an aggregate over a row's entries.
+    ``entries`` has a ``row``, a ``column`` and a non-negative ``weight``. The weights of a column
+    must add up to less than 1, so that every step brings x closer.
     """
-    entries = materialize(entries, "matrix")
-    sums = [aggregate.cast("double").alias(name) for name, aggregate in vectors.items()]
-    per_id = entries.groupBy(F.col("row").alias("id")).agg(*sums)
-    matrix = entries.select("row", "column", F.col("value").cast("double"))
-    return (_InMemory if entries.count() <= MAX_LOCAL_ENTRIES else _InTables)(matrix, per_id)
-
-
-def solve_ridge(system: SparseSystem, penalty: float, tolerance: float = 1e-13) -> None:
-    """Find the ``solution`` of (matrix + penalty) * solution = ``target`` by conjugate gradients.
-
-    The matrix must be symmetric and positive semi-definite. The vector ``diagonal`` scales steps.
+    ids = entries.select(F.explode(F.array("row", "column")).alias("id")).distinct()
+    # An entry without weight from each id to itself carries its earlier values along.
+    own = ids.select("id", "id", F.lit(0.0), F.lit(True))
+    matrix = entries.select("row", "column", "weight", F.lit(False).alias("is_own")).union(own)
+    matrix = materialize(matrix, "matrix")
+    vector = matrix.where("is_own").select(F.col("row").alias("id"), F.lit(1.0).alias("x0"))
+    matrix, previous = broadcast_if_small(matrix), np.inf
+    while True:
+        steps = reduce(lambda so_far, _: _step(so_far, matrix), range(STEPS_PER_JOB), vector)
+        vector, total, largest = _best_mix(materialize(steps, "steps"))
+        # No value is off by a larger share than the largest residual. If the residuals no longer
+        # fall, they are down to what doubles can tell.
+        if largest <= tolerance or total >= previous:
+            return vector.toDF("id", "value")
+        previous = total
+
+
+def _step(vectors: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Add the next of the columns ``x0``, ``x1`` and so on."""
+    earlier = vectors.columns[1:]
+    carried = [f"max(if(is_own, {name}, NULL)) AS {name}" for name in earlier]
+    following = f"1 + sum(weight * {earlier[-1]}) AS x{len(earlier)}"
+    joined = vectors.withColumnRenamed("id", "column").join(matrix, "column")
+    return joined.groupBy(F.col("row").alias("id")).agg(*map(F.expr, [*carried, following]))
+
+
+def _best_mix(steps: DataFrame) -> tuple[DataFrame, float, float]:
+    """The vector to go on from, with the sum and the maximum of the residuals that lead to it.
+
+    That is the mix of all steps whose residual is shortest (reduced rank extrapolation), which
+    saves most of the steps, or the last step alone where that is closer.
     """
-
-    def scaled_residual() -> Vector:
-        return system["residual"] / (system["diagonal"] + penalty)
-
-    system.assign(solution=system["target"] * 0.0, residual=system["target"])
-    system.assign(direction=scaled_residual())
-    error = system.total(system["residual"] * scaled_residual())
-    goal = error * tolerance**2
-    unknowns = round(system.total(system["solution"] + 1.0))
-    for _ in range(10 * unknowns + 1):
-        if error <= goal:
-            return
-        image = system.multiply(system["direction"]) + system["direction"] * penalty
-        step = error / system.total(system["direction"] * image)
-        system.assign(
-            solution=system["solution"] + system["direction"] * step,
-            residual=system["residual"] - image * step,
-        )
-        error, last_error = system.total(system["residual"] * scaled_residual()), error
-        system.assign(direction=scaled_residual() + system["direction"] * (error / last_error))
-    raise ArithmeticError("conjugate gradients did not converge")
-
-
-class _InTables(SparseSystem):
-    def __init__(self, matrix: DataFrame, vectors: DataFrame):
-        self._matrix = matrix
-        self._vectors = materialize(vectors, "vectors")
-
-    def __getitem__(self, name: str) -> Column:
-        return F.col(name)
-
-    def assign(self, **vectors: Column) -> None:
-        self._vectors = self._vectors.withColumns(vectors)
-
-    def multiply(self, vector: Column) -> Column:
-        factors = self._vectors.select(F.col("id").alias("column"), vector.alias("factor"))
-        products = (
-            join_unique(self._matrix, factors, ["column"], "inner")
-            .groupBy(F.col("row").alias("id"))
-            .agg(F.sum(F.col("value") * F.col("factor")).alias("_product"))
-        )
-        self._vectors = materialize(self._vectors.drop("_product").join(products, "id"), "vectors")
-        return F.col("_product")
-
-    def total(self, vector: Column) -> float:
-        return self._vectors.agg(F.sum(vector)).first()[0] or 0.0
-
-    def frame(self, *names: str) -> DataFrame:
-        return self._vectors.select("id", *names)
-
-
-class _InMemory(SparseSystem):
-    def __init__(self, matrix: DataFrame, vectors: DataFrame):
-        self._spark = matrix.sparkSession
-        entries, unsorted = _arrays(matrix), _arrays(vectors)
-        order = unsorted["id"].argsort()
-        self._vectors = {name: numbers[order] for name, numbers in unsorted.items()}
-        self._rows, self._columns = (self["id"].searchsorted(entries[n]) for n in ("row", "column"))
-        self._values = entries["value"]
-
-    def __getitem__(self, name: str) -> np.ndarray:
-        return self._vectors[name]
-
-    def assign(self, **vectors: np.ndarray) -> None:
-        self._vectors.update(vectors)
-
-    def multiply(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self._rows, self._values * vector[self._columns], len(vector))
-
-    def total(self, vector: np.ndarray) -> float:
-        return float(vector.sum())
-
-    def frame(self, *names: str) -> DataFrame:
-        return frame_of_arrays(self._spark, **{name: self[name] for name in ("id", *names)})
-
-
-def _arrays(rows: DataFrame) -> dict[str, np.ndarray]:
-    table = rows.toArrow()
-    return {name: table[name].to_numpy() for name in table.column_names}
+    count = STEPS_PER_JOB
+    values = [F.col(f"x{step}") for step in range(count + 1)]
+    residuals = [after - before for before, after in zip(values, values[1:])]
+    cells = product(range(count), repeat=2)
+    products = [f"sum((x{i + 1} - x{i}) * (x{j + 1} - x{j}))" for i, j in cells]
+    gram = np.nan_to_num(np.array(steps.selectExpr(products).first(), float)).reshape(count, count)
+    mix = np.linalg.solve(gram / (gram.max() or 1) + 1e-14 * np.eye(count), np.ones(count))
+
+    def mixed(columns: list[Column], weights: np.ndarray) -> Column:
+        return reduce(add, (column * float(weight) for column, weight in zip(columns, weights)))
+
+    mixes = [mix / mix.sum(), np.eye(count)[-1]]
+    sizes = [F.abs(mixed(residuals, weights)) for weights in mixes]
+    norms = steps.agg(*(norm(size) for size in sizes for norm in (F.sum, F.max))).first()
+    norms = np.nan_to_num(np.array(norms, float)).reshape(2, 2)
+    best = int(norms[:, 0].argmin())
+    return steps.select("id", mixed(values[1:], mixes[best]).alias("x0")), *norms[best]

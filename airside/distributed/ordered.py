@@ -101,7 +101,22 @@ def over_ordered_groups(
     result = compute(ordinary.repartition(*keys).distinct(), Groups(keys, order))
     if hot is None:
         return result
-    ranges = rows.where(hot).distinct().repartitionByRange(task_count(rows), *keys, *order)
+    return result.unionByName(_over_slices(rows.where(hot), keys, order, compute))
+
+
+def numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Number all distinct rows from 1, in many tasks. ``order`` must tell them apart."""
+
+    def count(sliced: DataFrame, groups: Groups) -> DataFrame:
+        return groups.with_running_sums(sliced, **{name: F.lit(1)})
+
+    return _over_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order, count).drop("_all")
+
+
+def _over_slices(
+    rows: DataFrame, keys: list[str], order: list[str], compute: Callable[..., DataFrame]
+) -> DataFrame:
+    ranges = rows.distinct().repartitionByRange(task_count(rows), *keys, *order)
     # Range bounds come from a random sample. Writing the slices down fixes them.
     slices = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
-    return result.unionByName(compute(slices, SlicedGroups(keys, order)).drop(_SLICE))
+    return compute(slices, SlicedGroups(keys, order)).drop(_SLICE)

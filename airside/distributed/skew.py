@@ -48,19 +48,19 @@ def hot_groups(
     limit = HOT_JOIN_ROWS if quadratic else HOT_GROUP_ROWS
     share = min(1.0, _SIGHTINGS / limit)
     fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    largest = (
+    sizes = (
         rows.select(*keys, *per)
         .sample(share, seed=0)
-        .groupBy(F.expr(fingerprint), *per)
+        .groupBy(F.expr(fingerprint).alias("group"), *per)
         .count()
         .where(F.col("count") > limit * share)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_GROUPS)
-        .collect()
     )
+    if per:
+        sizes = sizes.groupBy("group").agg(F.max("count").alias("count"))
+    largest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_GROUPS).collect()
     if not largest:
         return None
-    hashes = sorted({group[0] for group in largest})
+    hashes = sorted(group[0] for group in largest)
     return F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
@@ -97,17 +97,24 @@ def join_groups(
     if hot is None:
         return _join_by_hash(left, right, keys, condition)
     ordinary = _join_by_hash(left.where(~hot), right.where(~hot), keys, condition)
+    tiled = join_in_tiles(left.where(hot), right.where(hot), keys, condition, keep_repeats)
+    return ordinary.unionByName(tiled)
 
+
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, keys: list[str], condition: Column, keep_repeats: bool = True
+) -> DataFrame:
+    """The route of ``join_groups`` for the rows of hot groups."""
     tasks = task_count(left)
     side = 2 * math.ceil(math.sqrt(tasks))
     tile = [*keys, "_tile_row", "_tile_column"]
-    left_tiles = _deal(left.where(hot), "_tile_row", "_tile_column", "_left", side, keep_repeats)
-    right_tiles = _deal(right.where(hot), "_tile_column", "_tile_row", "_right", side, keep_repeats)
+    left_tiles = _deal(left, "_tile_row", "_tile_column", "_left", side, keep_repeats)
+    right_tiles = _deal(right, "_tile_column", "_tile_row", "_right", side, keep_repeats)
     # A fixed number of partitions keeps adaptive execution from packing the tiles together again.
     matches = left_tiles.repartition(tasks, *tile).join(right_tiles, tile).where(condition)
     copies = F.col("_left") * F.col("_right")
     repeated = _rows_of_blocks(_blocks(matches, copies), copies)
-    return ordinary.unionByName(repeated.select(ordinary.columns))
+    return repeated.select(*dict.fromkeys([*keys, *left.columns, *right.columns]))
 
 
 def repeat_rows(rows: DataFrame, copies: Column, number_as: str | None = None) -> DataFrame:

@@ -1,11 +1,14 @@
 """Separating an airline's own lateness from that of the airports it serves."""
 
-from pyspark.sql import DataFrame
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.distributed.linear import solve_ridge, sparse_system
 from airside.functions.arithmetic import rate
 from airside.functions.lateness import lateness_counts
+from airside.models.linear_model import NO_LIMIT
 from airside.operators.punctuality import judged
 from airside.schema import ROUTE
 from airside.sources.scratch import materialize
@@ -21,34 +24,29 @@ def adjusted_lateness(flights: DataFrame, penalty: float = 10.0) -> DataFrame:
     regression depends on the flights only through their counts per airline and route.
     """
     cells = materialize(judged(flights).groupBy(FACTORS).agg(*lateness_counts()), "cells")
-    effect_ids = {factor: F.xxhash64(F.lit(factor), factor) for factor in FACTORS}
-    effects = F.explode(F.array(*effect_ids.values()))
-
-    together = (
-        cells.withColumn("row", effects)
-        .withColumn("column", effects)
-        .groupBy("row", "column")
-        .agg(F.sum("judged_count").alias("value"), F.sum("late_count").alias("late"))
+    late_rate = rate(F.sum("late_count"), F.sum("judged_count"))
+    airlines = cells.groupBy("airline_id").agg(
+        F.sum("judged_count").alias("judged_count"), late_rate.alias("late_rate")
     )
-    own = F.col("row") == F.col("column")
-    system = sparse_system(
-        together,
-        diagonal=F.sum(F.when(own, F.col("value"))),
-        late=F.sum(F.when(own, F.col("late"))),
+    overall = cells.agg(late_rate).first()[0]
+    if overall is None:
+        return airlines.withColumn("adjusted_rate", F.col("late_rate"))
+
+    observed = cells.select(
+        _effects(*FACTORS),
+        (rate("late_count", "judged_count") - overall).alias("label"),
+        F.col("judged_count").cast("double").alias("weight"),
     )
-    overall = system.total(system["late"]) / max(system.total(system["diagonal"]), 1)
-    system.assign(target=system["late"] - system["diagonal"] * overall)
-    solve_ridge(system, penalty)
+    # MLlib rescales its own penalty. One example for each effect, saying it is 0, is exactly ours.
+    effects = observed.select(F.explode("effects").alias("effect")).distinct()
+    examples = observed.union(effects.select(F.array("effect"), F.lit(0.0), F.lit(penalty)))
+    encoder = CountVectorizer(inputCol="effects", outputCol="features", vocabSize=NO_LIMIT)
+    learner = LinearRegression(weightCol="weight", fitIntercept=False, maxIter=NO_LIMIT, tol=1e-14)
+    model = Pipeline(stages=[encoder, learner]).fit(materialize(examples, "examples"))
 
-    rates = system.frame("solution").select(
-        F.col("id").alias("effect"), (F.col("solution") + overall).alias("adjusted_rate")
-    )
-    return (
-        cells.groupBy("airline_id")
-        .agg(
-            F.sum("judged_count").alias("judged_count"),
-            rate(F.sum("late_count"), F.sum("judged_count")).alias("late_rate"),
-        )
-        .join(rates, effect_ids["airline_id"] == F.col("effect"))
-        .drop("effect")
-    )
+    alone = model.transform(airlines.select("*", _effects("airline_id")))
+    return alone.select(*airlines.columns, (F.col("prediction") + overall).alias("adjusted_rate"))
+
+
+def _effects(*factors: str) -> Column:
+    return F.array([F.concat_ws("=", F.lit(name), name) for name in factors]).alias("effects")

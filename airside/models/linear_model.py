@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from airside.sources.scratch import cached, materialize
 
 HASH_SLOTS = 2**15
-MAX_ITERATIONS = 20
+
+# For limits that MLlib demands but that should never end or cut the work.
+NO_LIMIT = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -24,12 +26,14 @@ class LinearModel:
     ``features`` gives named columns: a double is a quantity and anything else a category. Hashing
     needs no dictionary, so a null or unseen category just adds nothing. ``label`` is boolean for a
     model of probability and a number otherwise. ``shrinkage`` is roughly the number of flights
-    that a category needs before half of its own effect is believed.
+    that a category needs before half of its own effect is believed. Training goes on until the
+    gradient, or the fall of the loss, is below ``tolerance`` times the loss.
     """
 
     features: Callable[[], dict[str, Column]]
     label: Callable[[], Column]
     shrinkage: float
+    tolerance: float = 1e-4
 
     def train(self, flights: DataFrame) -> PipelineModel:
         """Fit to the flights that have a label."""
@@ -52,7 +56,8 @@ class LinearModel:
             "predictionCol": "_prediction",
             "weightCol": "weight",
             "standardization": False,
-            "maxIter": MAX_ITERATIONS,
+            "maxIter": NO_LIMIT,
+            "tol": self.tolerance,
         }
         penalty = self.shrinkage / examples.agg(F.sum("weight")).first()[0]
         if is_probability:
@@ -75,6 +80,13 @@ class LinearModel:
         return {f"_{name}": column for name, column in self.features().items()}
 
 
+def convergence(model: PipelineModel) -> dict:
+    """How the training of a model that has just been fitted ended."""
+    losses = model.stages[-1].summary.objectiveHistory
+    last_fall = losses[-2:][0] - losses[-1]
+    return {"iterations": len(losses) - 1, "loss": losses[-1], "last_fall": last_fall}
+
+
 def _weighted(labelled: DataFrame, features: list[str], is_probability: bool) -> DataFrame:
     """Flights with equal features as one weighted example, which gives the same fit.
 

@@ -6,10 +6,11 @@ from itertools import combinations_with_replacement
 from operator import add
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.distributed.broadcast import broadcast_if_small
+from airside.distributed.ordered import numbered
 from airside.distributed.percentiles import histogram, histogram_size, percentiles
 from airside.functions.arithmetic import is_finite
 from airside.functions.clock import MINUTES_PER_DAY, are_clock_times, minutes_after
@@ -22,6 +23,9 @@ MEASURES = ["dep_delay", "taxi_out", "air_time", "taxi_in", "arr_delay"]
 # A route's own spread counts as much as the network's once it has this many flights.
 PRIOR_FLIGHTS = 20
 
+# Five normally distributed measures would score this high once in a million flights.
+REVIEW_SCORE = 6.0
+
 # The distance from the 10th to the 90th percentile of a normal distribution, in deviations.
 _DECILE_RANGE = 2.563
 # Deviations beyond this are left out of learning how the measures move together.
@@ -64,36 +68,25 @@ def score_flights(flights: DataFrame) -> DataFrame:
     )
 
 
-def most_unusual(flights: DataFrame, top: int = 1_000) -> DataFrame:
-    """The ``top`` flights for review, ranked from 1. Repeated reports are listed once."""
-    scored = score_flights(flights)
-    order = [F.desc("score"), *scored.columns]
-    # Removing repeats from all flights takes a full shuffle. That is only needed if they crowd
-    # the others out of a list of twice the length.
-    longlist = materialize(scored.orderBy(order).limit(2 * top), "longlist")
-    candidates = longlist if longlist.distinct().count() >= top else scored
-    shortlist = candidates.distinct().orderBy(order).limit(top)
-    # The shortlist is small enough to number in one task.
-    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(order))
-    return shortlist.select(rank.alias("review_rank"), "*")
+def most_unusual(flights: DataFrame, min_score: float = REVIEW_SCORE) -> DataFrame:
+    """Every flight that scores ``min_score`` or more, ranked from 1. Repeats are listed once."""
+    unusual = score_flights(flights).where(F.col("score") >= min_score)
+    ordered = unusual.withColumn("ordinariness", -F.col("score"))
+    ranked = numbered(ordered, ["ordinariness", *unusual.columns], "review_rank")
+    return ranked.select("review_rank", *unusual.columns)
 
 
 def _measured(flights: DataFrame) -> DataFrame:
-    """All measures in whole minutes. Air time includes the route's constant time-zone shift."""
-
-    def whole_minutes(name: str) -> Column:
-        bounded = F.least(F.greatest(name, F.lit(-MINUTES_PER_DAY)), F.lit(MINUTES_PER_DAY))
-        return F.rint(bounded).cast("int")
-
+    """All measures in minutes. Air time includes the route's constant time-zone shift."""
     complete = are_clock_times(*CLOCK_COLUMNS) & is_finite("taxi_out") & is_finite("taxi_in")
     return flights.where(complete).select(
         *FLIGHT_KEY,
         "dest_airport_id",
         "tail_num",
         departure_delay().alias("dep_delay"),
-        whole_minutes("taxi_out").alias("taxi_out"),
+        "taxi_out",
         minutes_after("wheels_on", "wheels_off").alias("air_time"),
-        whole_minutes("taxi_in").alias("taxi_in"),
+        "taxi_in",
         arrival_delay().alias("arr_delay"),
     )
 
@@ -115,8 +108,10 @@ def _norms(measured: DataFrame) -> DataFrame:
     """Per route, the median and the spread of each measure."""
     keys = [*ROUTE, "measure"]
     values = measured.unpivot(ROUTE, MEASURES, "measure", "minutes")
+    # For finding what is usual, whole minutes will do, and all beyond a day may count as a day.
+    within_day = F.least(F.greatest("minutes", F.lit(-MINUTES_PER_DAY)), F.lit(MINUTES_PER_DAY))
     deciles = percentiles(
-        histogram(values, keys, F.col("minutes")),
+        histogram(values, keys, F.rint(within_day).cast("int")),
         keys,
         {"low": 10, "median": 50, "high": 90},
         histogram_size().alias("size"),

@@ -22,7 +22,7 @@ from airside.functions.lateness import (
     has_plausible_taxi_out,
     is_late,
 )
-from airside.models.linear_model import LinearModel
+from airside.models.linear_model import LinearModel, convergence
 from airside.schema import DEPARTURE_TIMES, FLIGHT_KEY
 from airside.sources.datasets import save
 from airside.sources.filesystem import Folder
@@ -101,8 +101,12 @@ class Predictor:
     applies: Callable[[], Column] = lambda: F.lit(True)
 
     def train(self, flights: DataFrame, path: str) -> None:
-        """Fit the model and save it in a new folder."""
-        self.model.train(flights.where(self.applies())).save(path)
+        """Fit the model and save it in a new folder, with its ``convergence.json``."""
+        trained = self.model.train(flights.where(self.applies()))
+        trained.save(path)
+        report = convergence(trained)
+        log.info("the model in %s converged: %s", path, report)
+        Folder(flights.sparkSession, path).publish_text("convergence.json", json.dumps(report))
 
     def predict(self, flights: DataFrame, path: str) -> DataFrame:
         """Each flight's key with the results of the saved model."""

@@ -4,15 +4,12 @@ Flights are first reduced to routes or timetable slots, which do not multiply as
 The searches then run as loops of joins, each step continuing from a written table.
 """
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airside.distributed.broadcast import broadcast_if_small
-from airside.distributed.linear import sparse_system
+from airside.distributed.linear import fixed_point
 from airside.distributed.skew import join_unique, task_count
-from airside.functions.arithmetic import rate
 from airside.functions.clock import are_clock_times, minute_of_day
 from airside.functions.dates import dated
 from airside.functions.lateness import scheduled_span
@@ -28,37 +25,57 @@ def _flown_between_airports(flights: DataFrame) -> DataFrame:
     return flights.where(F.col("dep_time").isNotNull() & (origin != dest))
 
 
-def airport_rank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
-    """Each airport's PageRank, with routes weighted by the flights flown. Scores add up to 1."""
-    routes = _flown_between_airports(flights).groupBy(ROUTE).count()
+def airport_rank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """Each airport's PageRank, with routes weighted by the flights flown. Scores add up to 1.
+
+    What a dead end hands out goes evenly to all, like the fixed share. It therefore changes only
+    the scale of the solution, and is accounted for by scaling the scores at the end.
+    """
+    routes = materialize(_flown_between_airports(flights).groupBy(ROUTE).count(), "routes")
+    routes = routes.toDF("column", "row", "flights")
+    departures = routes.groupBy("column").agg(F.sum("flights").alias("departures"))
+    weight = (damping * F.col("flights") / F.col("departures")).alias("weight")
+    scores = fixed_point(routes.join(departures, "column").select("*", weight), tolerance / 2)
+    total = scores.agg(F.sum("value")).first()[0] or 1.0
+    return scores.join(departures.withColumnRenamed("column", "id"), "id", "left").select(
+        F.col("id").alias("airport_id"),
+        F.zeroifnull("departures").alias("departure_count"),
+        (F.col("value") / total).alias("score"),
+    )
+
+
+def route_changes(flights: DataFrame) -> DataFrame:
+    """Month by month, the routes that each airline opened, resumed, kept or dropped.
+
+    A flight counts once however often it is reported, and also if it was cancelled. The first month
+    on file has nothing to be compared with, and nothing is known to be dropped after the last.
+    """
     origin, dest = map(F.col, ROUTE)
-    flown, none = F.col("count"), F.lit(0).cast("long")
-    # A route is listed at both ends: as what one airport receives and as what leaves the other.
-    ends = F.stack(F.lit(2), dest, origin, flown, none, origin, dest, none, flown)
-    departures = F.sum("leaving")
-    airports = sparse_system(
-        routes.select(ends).toDF("row", "column", "value", "leaving"),
-        departures=departures,
-        share=F.zeroifnull(rate(F.lit(1), departures)),
-        dead_end=departures == 0,
-        score=F.lit(1),
+    route, month, count = ["airline_id", *ROUTE], F.col("month"), F.col("count")
+    monthly = materialize(
+        dated(flights.where(origin != dest))
+        .groupBy(*route, F.trunc("flight_date", "month").alias("month"))
+        .agg(F.count_distinct("flight_date", "fl_num").alias("count")),
+        "route-months",
     )
-    size = max(airports.total(airports["score"]), 1)
-    airports.assign(score=airports["score"] / size)
-    # The error shrinks by the damping factor in each step, and no score is below its fixed share.
-    smallest_change = tolerance * (1 - damping) / size
-    for _ in range(math.ceil(math.log(smallest_change / 2, damping))):
-        score = airports["score"]
-        evenly = (1 - damping + damping * airports.total(score * airports["dead_end"])) / size
-        updated = airports.multiply(score * airports["share"]) * damping + evenly
-        change = math.sqrt(size * airports.total((updated - score) ** 2))
-        airports.assign(score=updated)
-        if change <= smallest_change:
-            break
-    return airports.frame("departures", "score").select(
-        F.col("id").alias("airport_id"),
-        F.col("departures").cast("long").alias("departure_count"),
-        "score",
+    first, last = monthly.agg(F.min(month).cast("string"), F.max(month).cast("string")).first()
+
+    in_order = Window.partitionBy(route).orderBy(month)
+    before, following = F.lag(month).over(in_order), F.add_months(month, 1)
+    kept = before == F.add_months(month, -1)
+    status = F.when(kept, "kept").when(before.isNull(), "opened").otherwise("resumed")
+    none = F.lit(0).cast("long")
+    previous_count = F.when(kept, F.lag(count).over(in_order)).otherwise(none)
+    flown = F.struct(month, status, count, previous_count)
+    goes_on = F.lead(month).over(in_order).eqNullSafe(following)
+    dropped = F.when(~goes_on, F.struct(following, F.lit("dropped"), none, count))
+    change = "struct<month: date, route_status: string, flight_count: long, previous_count: long>"
+    return (
+        monthly.select(*route, F.array(flown.cast(change), dropped.cast(change)).alias("changes"))
+        .select(*route, F.inline("changes"))
+        .where((month > F.lit(first)) & (month <= F.lit(last)))
+        .withColumn("month", F.substring(month.cast("string"), 1, 7))
+        .withColumnRenamed("month", "flight_month")
     )
 
 

@@ -56,6 +56,11 @@ def airport_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.airport_rank(load(spark, data_dir, "flights"))
 
 
+def route_network_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which routes each airline opened, resumed, kept or dropped from month to month."""
+    return network.route_changes(load(spark, data_dir, "flights"))
+
+
 def fewest_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which airports each airline links, and with how few legs."""
     return network.fewest_legs(load(spark, data_dir, "flights"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airside.models import predictors
 from airside.models.airline_effects import adjusted_lateness
-from airside.models.outliers import most_unusual
+from airside.models.outliers import REVIEW_SCORE, most_unusual
 from airside.models.route_clusters import cluster_routes
 from airside.operators.durations import air_time_fit
 from airside.sources.datasets import load
@@ -62,6 +62,8 @@ def cluster_route_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_routes(load(spark, data_dir, "flights"))
 
 
-def unusual_flights(spark: SparkSession, data_dir: str, top: int = 1_000) -> DataFrame:
-    """The flights whose taxi, air and delay times are most unusual for their route, ranked."""
-    return most_unusual(load(spark, data_dir, "flights"), top)
+def unusual_flights(
+    spark: SparkSession, data_dir: str, min_score: float = REVIEW_SCORE
+) -> DataFrame:
+    """All flights whose taxi, air and delay times are unusual for their route, ranked."""
+    return most_unusual(load(spark, data_dir, "flights"), min_score)

@@ -29,6 +29,14 @@ def test_only_large_groups_are_hot(spark):
     assert skew.hot_groups(rows, ["id"]) is None
 
 
+def test_a_group_that_is_hot_on_many_days_counts_once(spark, small_limits, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_GROUPS", 2)
+    rows = [(1, day) for day in range(5) for _ in range(20)] + [(2, 0)] * 10 + [(3, 0)]
+    rows = spark.createDataFrame(rows, "key long, day long")
+    hot = skew.hot_groups(rows, ["key"], per=["day"])
+    assert rows_of(rows.where(hot).select("key").distinct()) == [(1,), (2,)]
+
+
 @pytest.mark.parametrize("keep_repeats", [True, False])
 def test_join_of_hot_groups_equals_comparing_all_rows(spark, small_limits, keep_repeats):
     rng = random.Random(1)

@@ -1,20 +1,23 @@
 import json
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from airside.models import predictors
+from airside.models.linear_model import convergence
 from airside.models.outliers import most_unusual
 from airside.models.route_clusters import SHARES, cluster_routes, delay_profiles
 from airside.plans.streams import stream_late_risk
 from airside.schema import FLIGHT_KEY, ROUTE
 from airside.sources.datasets import load
-from tests.helpers import flight, frame, rows_of, sql_table
+from tests.helpers import flight, frame, rows_of, sql_table, stopping_at_commit
 
 FIRST_DAY = "2024-03-01"
 OUTCOMES = ["wheels_on", "taxi_in", "arr_time"]
@@ -65,7 +68,10 @@ def test_taxi_out_beats_the_median(spark, sample_dir, tmp_path):
     assert list(backtest.report.values()) == pytest.approx(errors)
 
 
-def test_live_departures_are_scored_well(spark, sample_dir, tmp_path):
+def test_live_departures_are_scored_well_and_once_despite_a_stop(spark, sample_dir, tmp_path):
+    # The first file to be published is the model's, so this stops in the second batch.
+    with pytest.raises(StreamingQueryException, match="stopped"), stopping_at_commit(3):
+        stream_late_risk(spark, sample_dir, str(tmp_path))
     scores = stream_late_risk(spark, sample_dir, str(tmp_path)).toPandas()
     departed = "SELECT DISTINCT message_id FROM flight_feed WHERE event_kind = 'departed'"
     assert sorted(scores.message_id) == [row[0] for row in rows_of(sql_table(departed, sample_dir))]
@@ -91,6 +97,17 @@ def test_odd_and_unseen_flights_get_a_finite_score(spark, sample_dir, awkward_di
     scores = [score for (score,) in rows_of(model.score(trained, flights, "score"), "score")]
     assert len(scores) == flights.count()
     assert all(map(math.isfinite, scores))
+    ending = convergence(trained)
+    assert 0 <= ending["last_fall"] < model.tolerance * ending["loss"]
+
+
+def test_training_runs_as_long_as_the_tolerance_asks(spark, awkward_dir):
+    flights = load(spark, awkward_dir, "flights")
+    rough, fine = (
+        convergence(replace(predictors.LATE_ARRIVAL, tolerance=tolerance).train(flights))
+        for tolerance in (1e-2, 1e-8)
+    )
+    assert rough["iterations"] < 20 < fine["iterations"] and fine["loss"] < rough["loss"]
 
 
 def test_a_one_sided_history_still_gives_a_model(spark):
@@ -127,7 +144,9 @@ def test_few_profiles_give_one_cluster_each(spark, different):
     assert different > 5 or all(distance == pytest.approx(0) for _, distance in clustered)
 
 
-def test_planted_outliers_rank_first(spark):
+@pytest.fixture
+def timed():
+    """Makes flights with ordinary noise in their times, plus the given minutes."""
     rng = random.Random(3)
 
     def timed(number, dest, late=0.0, taxi=0.0, air=0.0, misreported=0):
@@ -141,6 +160,10 @@ def test_planted_outliers_rank_first(spark):
         taxiing = {"taxi_out": float(off - gate), "taxi_in": float(back - on)}
         return flight(fl_num=number, dest_airport_id=dest, crs_dep_time=1000, **times, **taxiing)
 
+    return timed
+
+
+def test_planted_outliers_rank_first(spark, timed):
     ordinary = [timed(n, dest=2 + n % 2 * 2) for n in range(10, 800)]
     planted = [
         timed(1, dest=2, taxi=30),
@@ -148,13 +171,20 @@ def test_planted_outliers_rank_first(spark):
         timed(3, dest=2, late=30, misreported=-65),
     ]
     incomplete = [flight(fl_num=4, arr_time=None), flight(fl_num=5, taxi_in=float("nan"))]
-    ranked = most_unusual(frame(spark, ordinary + planted * 2 + incomplete), top=20).toPandas()
-    assert sorted(ranked.review_rank) == list(range(1, 21))
+    ranked = most_unusual(frame(spark, ordinary + planted * 5 + incomplete), 0.0).toPandas()
+    assert sorted(ranked.review_rank) == list(range(1, len(ordinary + planted) + 1))
+    assert ranked.sort_values("review_rank").score.is_monotonic_decreasing
     first = ranked[ranked.review_rank <= 3].set_index("fl_num")
     assert sorted(first.index) == [1, 2, 3]
     assert (first.reason[1], first.usual_minutes[1]) == ("taxi_out", 30)
     assert first.reason[2] == "air_time"
 
-    crowded = most_unusual(frame(spark, ordinary + planted * 5), top=4)
-    assert rows_of(crowded.where("review_rank <= 3"), "fl_num") == [(1,), (2,), (3,)]
-    assert crowded.count() == 4
+
+def test_the_review_list_has_no_fixed_length_and_shows_reported_times(spark, timed):
+    ordinary = [timed(n, dest=2) for n in range(2_000, 22_000)]
+    planted = [timed(n, dest=2, taxi=90) for n in range(1, 1_200)]
+    absurd = timed(0, dest=2) | {"taxi_in": 99_999.5}
+    ranked = most_unusual(frame(spark, [*ordinary, *planted, absurd])).toPandas()
+    assert set(range(1_200)) <= set(ranked.fl_num) and len(ranked) < 1_210
+    first = ranked[ranked.review_rank == 1].iloc[0]
+    assert (first.reason, first.minutes) == ("taxi_in", 99_999.5)

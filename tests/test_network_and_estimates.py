@@ -6,7 +6,6 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from airside.distributed import linear
 from airside.models.airline_effects import adjusted_lateness
 from airside.operators import estimates, network
 from airside.plans.airports import approx_distinct_aircraft
@@ -42,15 +41,13 @@ def test_airport_rank_solves_its_equations(spark, request, dataset):
     assert_is_page_rank(network.airport_rank(flights), flights, 1e-10)
 
 
-def test_airport_rank_with_the_matrix_left_in_spark(spark, monkeypatch):
-    monkeypatch.setattr(linear, "MAX_LOCAL_ENTRIES", 0)
-    flights = frame(spark, [leg(1, 2), leg(1, 2), leg(1, 3), leg(2, 3), leg(4, 4)])
-    assert_is_page_rank(network.airport_rank(flights, tolerance=1e-6), flights, 1e-5)
+def test_airport_rank_along_a_chain_to_a_dead_end(spark):
+    chain = [leg(n, n + 1) for n in range(10, 22)]
+    flights = frame(spark, [leg(1, 2), leg(1, 2), leg(1, 3), leg(2, 3), leg(4, 4), *chain])
+    assert_is_page_rank(network.airport_rank(flights), flights, 1e-10)
 
 
-@pytest.mark.parametrize("local_entries", [10**6, 0], ids=["in memory", "in Spark"])
-def test_adjusted_lateness_is_the_ridge_solution(spark, awkward_dir, monkeypatch, local_entries):
-    monkeypatch.setattr(linear, "MAX_LOCAL_ENTRIES", local_entries)
+def test_adjusted_lateness_is_the_ridge_solution(spark, awkward_dir):
     prepared = sql_table(reference_sql("flights_prep"), awkward_dir)
     rows = rows_of(prepared, "airline_id", "origin_airport_id", "dest_airport_id", "late")
     rows = [row for row in rows if row[3] is not None]
