@@ -3,13 +3,13 @@
 Each function only proposes values, and only where the data leaves no choice or gives a clear vote.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.distributed.ordered import Groups, over_ordered_groups
 from airside.distributed.percentiles import histogram, percentiles
-from airside.distributed.skew import join_unique
-from airside.functions.arithmetic import rate
+from airside.distributed.skew import hot_groups, join_groups
+from airside.functions.arithmetic import rate, varies
 from airside.functions.clock import clock_reading, is_clock_time, minute_of_day
 from airside.functions.lateness import MAX_TAXI_MINUTES, scheduled_span
 from airside.operators.lookups import look_up
@@ -54,61 +54,54 @@ def clock_time_repairs(flights: DataFrame) -> DataFrame:
 def missing_tail_numbers(flights: DataFrame) -> DataFrame:
     """For flights that departed without a tail number, the aircraft that must have flown them.
 
-    An aircraft that lands at one airport and next leaves from another has a gap in its day. A
-    flight is given to it if it is the airline's only aircraft with a gap on that route at the time.
+    An aircraft that lands at one airport and next leaves from another has a gap in its day. By the
+    timetable, a flight on that route fits if it leaves after the landing and lands before the next
+    departure. The aircraft gets it if it fits no other gap and no other flight fits this one.
     """
+    departs = minute_of_day("crs_dep_time")
     departed = flights.where(F.col("dep_time").isNotNull() & is_clock_time("crs_dep_time"))
+    departed = departed.withColumns({"departs": departs, "lands": departs + scheduled_span()})
     has_tail = F.col("tail_num") != ""
     nameless = departed.where(F.col("tail_num").isNull() | ~has_tail)
-    wanted = materialize(nameless.select(*FLIGHT_KEY, "dest_airport_id", "crs_dep_time"), "wanted")
-    gaps = materialize(_rotation_gaps(departed.where(has_tail)), "gaps")
 
-    slot = [*_DAILY_ROUTE, "crs_dep_time"]
-    aircraft = gaps.groupBy(*_DAILY_ROUTE, "aircraft").agg(F.min("tail_num").alias("tail_num"))
-    matches = _only_open_gaps(gaps, wanted).join(aircraft, [*_DAILY_ROUTE, "aircraft"])
-    named = join_unique(wanted.distinct(), matches, slot, "inner")
-    return named.select(*wanted.columns, "tail_num")
+    # Only different times are compared, so a route's work does not grow with its traffic.
+    slot, gap = [*_DAILY_ROUTE, "departs", "lands"], [*_DAILY_ROUTE, "opens", "closes"]
+    slots = materialize(nameless.groupBy(*slot, "crs_dep_time").agg(_sole("fl_num")), "nameless")
+    gaps = _rotation_gaps(departed.where(has_tail)).groupBy(gap)
+    gaps = gaps.agg(F.when(F.count("*") == 1, F.min("tail_num")).alias("tail_num"))
+    inside = (F.col("opens") <= F.col("departs")) & (F.col("lands") <= F.col("closes"))
+    hot = hot_groups(slots, _DAILY_ROUTE, quadratic=True)
+    fits = materialize(join_groups(slots, gaps, _DAILY_ROUTE, inside, hot), "fits")
+
+    def fitting_once(keys: list[str]) -> DataFrame:
+        only = F.when(F.count("*") == 1, F.first(F.struct(fits.columns))).alias("only")
+        return fits.groupBy(keys).agg(only).select("only.*").dropna()
+
+    certain = fitting_once(slot).join(fitting_once(gap), fits.columns, "left_semi")
+    return certain.select(*FLIGHT_KEY, "dest_airport_id", "crs_dep_time", "tail_num")
+
+
+def _sole(name: str) -> Column:
+    """Aggregate: a group's only value, or null if it has several."""
+    return F.when(~varies(name), F.min(name)).alias(name)
 
 
 def _rotation_gaps(flights: DataFrame) -> DataFrame:
-    """The legs that aircraft lack, and between which of their departures they must have left."""
-    aircraft_day, order = ["tail_num", "airline_id", "fl_date"], ["crs_dep_time", *ROUTE]
+    """The legs that aircraft lack, and the minutes between which they must have been flown."""
+    aircraft_day, order = ["tail_num", "airline_id", "fl_date"], ["departs", *ROUTE, "lands"]
 
     def gaps(legs: DataFrame, days: Groups) -> DataFrame:
-        return days.with_previous(legs, "crs_dep_time", "dest_airport_id").select(
+        return days.with_previous(legs, "lands", "dest_airport_id").select(
             *aircraft_day,
-            F.xxhash64("tail_num").alias("aircraft"),
             F.col("previous.dest_airport_id").alias("origin_airport_id"),
             F.col("origin_airport_id").alias("dest_airport_id"),
-            (F.col("previous.crs_dep_time") + 1).alias("opens"),
-            F.col("crs_dep_time").alias("closes"),
+            F.col("previous.lands").alias("opens"),
+            F.col("departs").alias("closes"),
         )
 
     origin, dest = map(F.col, ROUTE)
     found = over_ordered_groups(flights.select(*aircraft_day, *order), aircraft_day, order, gaps)
-    return found.where((origin != dest) & (F.col("opens") < F.col("closes")))
-
-
-def _only_open_gaps(gaps: DataFrame, flights: DataFrame) -> DataFrame:
-    """The departure times of the flights at which exactly one gap is open, with its ``aircraft``.
-
-    A sweep over the day counts the open gaps and XORs their aircraft. A closed gap cancels out, so
-    where one is open its aircraft remains, and no flight has to be compared with any gap.
-    """
-    ends = F.stack(F.lit(2), "opens", F.lit(1), "closes", F.lit(-1)).alias("crs_dep_time", "change")
-    events = gaps.select(*_DAILY_ROUTE, "aircraft", ends).unionByName(
-        flights.select(*_DAILY_ROUTE, "crs_dep_time"), allowMissingColumns=True
-    )
-    minutes = events.groupBy(*_DAILY_ROUTE, "crs_dep_time").agg(
-        F.sum("change").alias("change"),
-        F.bit_xor("aircraft").alias("aircraft"),
-        F.bool_or(F.col("change").isNull()).alias("has_flight"),
-    )
-    so_far = Window.partitionBy(_DAILY_ROUTE).orderBy("crs_dep_time")
-    swept = minutes.withColumns(
-        {"open": F.sum("change").over(so_far), "aircraft": F.bit_xor("aircraft").over(so_far)}
-    )
-    return swept.where(F.col("has_flight") & (F.col("open") == 1))
+    return found.where(origin != dest)
 
 
 def airport_time_zones(flights: DataFrame, airports: DataFrame) -> DataFrame:

@@ -14,40 +14,48 @@ from airside.sources.scratch import materialize
 
 OUTCOMES = ["cancelled", "diverted", "unreadable", *DELAY_BANDS]
 
+# A spelling is taken for a cut one only if the whole number is this many times as frequent.
+CUT_RARITY = 20
+
 # A registration at the start of a text: up to ten letters, digits and hyphens.
 _REGISTRATION = r"\A *([A-Za-z0-9-]{1,10})(?:[^A-Za-z0-9-]|\z)"
+_STEM = ["airline_id", "stem"]
 
 
 def tail_number_repairs(flights: DataFrame) -> DataFrame:
     """Misspelt tail numbers, each with the one aircraft of the same airline that it must mean.
 
     Pairing and the aircraft reports compare tail numbers exactly, so every misspelling hides
-    flights from them. ``damage`` is 'cut', 'case', 'blank' or 'remark'. A cut number that could
-    belong to several aircraft is left alone.
+    flights from them. ``damage`` is 'cut', 'case', 'blank' or 'remark'. A number counts as cut, at
+    either end, only if it is far rarer than the whole one; otherwise it is an aircraft of its own.
+    A cut number that could belong to several aircraft is left alone.
     """
-    tail, stem = F.col("tail_num"), F.col("stem")
+    tail, stem, whole = F.col("tail_num"), F.col("stem"), F.col("whole")
     spellings = materialize(
         flights.groupBy("airline_id", "tail_num")
         .agg(F.count("*").alias("flight_count"))
         .withColumn("stem", F.upper(F.regexp_extract(tail, _REGISTRATION, 1))),
         "spellings",
+    ).where(stem != "")
+    stems = spellings.groupBy("airline_id", "stem").agg(
+        F.sum("flight_count").alias("flown"), F.bool_or(tail == stem).alias("well_formed")
     )
-    # Every start of a well-formed number, the whole included, with the numbers that it leads to.
-    lengths = F.when((tail == stem) & (tail != ""), F.sequence(F.lit(1), F.length(tail)))
-    starts = spellings.withColumn("length", F.explode(lengths)).select(
-        "airline_id", F.left(tail, "length").alias("stem"), "tail_num"
-    )
-    complete = (
-        starts.groupBy("airline_id", "stem")
-        .agg(F.max(tail).alias("tail_num"))
-        .where(tail == stem)
-        .drop("stem")
+    # Every start and every end of a well-formed number that occurs, the whole included.
+    lengths = F.sequence(F.lit(1), F.length(whole))
+    ends = F.flatten(F.transform(lengths, lambda n: F.array(F.left(whole, n), F.right(whole, n))))
+    wholes = stems.where("well_formed").drop("well_formed").toDF("airline_id", "whole", "of_whole")
+    parts = materialize(
+        wholes.withColumn("stem", F.explode(F.array_distinct(ends))).join(stems, _STEM), "parts"
     )
+    is_cut = F.max("of_whole") >= CUT_RARITY * F.max("flown")
+    judged = parts.where("well_formed").groupBy(_STEM).agg(is_cut.alias("is_cut"))
+    fleet = judged.where(~F.col("is_cut")).select("airline_id", stem.alias("whole"))
+    only_whole = F.when((F.count("*") == 1) & is_cut, F.min(whole))
+    meaning = F.when(F.bool_or(whole == stem), stem).otherwise(only_whole)
     meanings = (
-        starts.join(complete, ["airline_id", "tail_num"])
-        .groupBy("airline_id", "stem")
-        .agg(F.min(tail).alias("repaired_tail_num"), F.count("*").alias("aircraft"))
-        .where(F.col("aircraft") == 1)
+        parts.join(fleet, ["airline_id", "whole"])
+        .groupBy(_STEM)
+        .agg(meaning.alias("repaired_tail_num"))
     )
     damage = (
         F.when(stem != F.col("repaired_tail_num"), "cut")
@@ -56,7 +64,7 @@ def tail_number_repairs(flights: DataFrame) -> DataFrame:
         .otherwise("remark")
     )
     return (
-        join_unique(spellings, meanings, ["airline_id", "stem"], "inner")
+        join_unique(spellings, meanings, _STEM, "inner")
         .where(tail != F.col("repaired_tail_num"))
         .select("airline_id", tail, "repaired_tail_num", damage.alias("damage"), "flight_count")
     )

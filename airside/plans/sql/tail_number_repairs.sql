@@ -4,28 +4,38 @@ WITH spellings AS (
     FROM flights
     GROUP BY airline_id, tail_num
     HAVING length(stem) BETWEEN 1 AND 10
-), well_formed AS (
-    SELECT airline_id, tail_num AS registration FROM spellings WHERE tail_num = stem
+), stems AS (
+    SELECT airline_id, stem, sum(flight_count) AS flown, bool_or(tail_num = stem) AS well_formed
+    FROM spellings
+    GROUP BY ALL
 ), fleet AS (
-    FROM well_formed this
-    WHERE NOT EXISTS (
-        FROM well_formed longer
-        WHERE longer.airline_id = this.airline_id AND longer.registration <> this.registration
-            AND starts_with(longer.registration, this.registration)
+    SELECT airline_id, stem AS registration, flown
+    FROM stems this
+    WHERE well_formed AND NOT EXISTS (
+        FROM stems longer
+        WHERE longer.airline_id = this.airline_id AND longer.well_formed
+            AND longer.flown >= 20 * this.flown
+            AND (starts_with(longer.stem, this.stem) OR ends_with(longer.stem, this.stem))
     )
+), meanings AS (
+    SELECT airline_id, registration AS stem, registration FROM fleet
+    UNION ALL
+    SELECT airline_id, stem, min(registration)
+    FROM stems JOIN fleet USING (airline_id)
+    WHERE starts_with(registration, stem) OR ends_with(registration, stem)
+    GROUP BY airline_id, stem
+    HAVING count(*) = 1 AND min(fleet.flown) >= 20 * min(stems.flown)
 )
 SELECT
     airline_id,
     tail_num,
-    min(registration) AS repaired_tail_num,
+    registration AS repaired_tail_num,
     CASE
-        WHEN stem <> repaired_tail_num THEN 'cut'
+        WHEN stem <> registration THEN 'cut'
         WHEN upper(tail_num) = stem THEN 'case'
         WHEN upper(trim(tail_num, ' ')) = stem THEN 'blank'
         ELSE 'remark'
     END AS damage,
     flight_count
-FROM spellings JOIN fleet USING (airline_id)
-WHERE starts_with(registration, stem)
-GROUP BY airline_id, tail_num, stem, flight_count
-HAVING count(*) = 1 AND repaired_tail_num <> tail_num
+FROM spellings JOIN meanings USING (airline_id, stem)
+WHERE registration <> tail_num

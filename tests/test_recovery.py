@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airside.operators import recovery
+from airside.operators.suppliers import with_repaired_tails
 from airside.schema import FLIGHT_KEY
 from airside.sources.datasets import load
 from tests.helpers import flight, frame, rows_of
@@ -13,9 +14,11 @@ def one_flight_in(count: int):
     return F.pmod(F.xxhash64(*FLIGHT_KEY), count) == 0
 
 
-def leg(tail: str | None, origin: int, dest: int, departs: int) -> dict:
+def leg(tail: str | None, origin: int, dest: int, departs: int, **changes) -> dict:
+    """A flight of one hour, but for the given values."""
     route = {"origin_airport_id": origin, "dest_airport_id": dest}
-    return flight(tail_num=tail, crs_dep_time=departs, **route)
+    times = {"crs_dep_time": departs, "crs_arr_time": departs + 100}
+    return flight(tail_num=tail, **route, **times) | changes
 
 
 def test_times_are_repaired_across_midnight_and_never_guessed(spark):
@@ -33,12 +36,45 @@ def test_times_are_repaired_across_midnight_and_never_guessed(spark):
     ]
 
 
-def test_a_flight_goes_to_the_only_aircraft_that_lacks_it(spark):
+@pytest.mark.parametrize(
+    ("departures", "expected"),
+    [
+        ([601, 1100, 1100, 1759], [1100]),
+        ([959, 1000, 1701], [1000]),
+        ([1700], [1700]),
+        ([1100, 1400], []),
+    ],
+)
+def test_a_gap_takes_the_one_flight_that_lies_wholly_within_it(spark, departures, expected):
+    known = [leg("A", 1, 2, 600, crs_arr_time=1000), leg("A", 3, 1, 1800)]
+    nameless = [leg(None, 2, 3, departs) for departs in departures] + [leg(None, 3, 2, 1200)]
+    found = recovery.missing_tail_numbers(frame(spark, known + nameless))
+    assert rows_of(found, "crs_dep_time", "tail_num") == [(departs, "A") for departs in expected]
+
+
+def test_neither_two_aircraft_nor_two_flights_may_fit(spark):
     known = [leg("A", 1, 2, 600), leg("A", 3, 1, 1200), leg("B", 1, 2, 900), leg("B", 3, 1, 1800)]
-    nameless = [leg(None, 2, 3, departs) for departs in (600, 601, 601, 1000, 1800)]
-    nameless += [leg("", 2, 3, 1200), leg(None, 3, 2, 700)]
+    known += [leg("C", 1, 4, 600), leg("C", 5, 6, 1200), leg("C", 7, 1, 1800)]
+    twins = [leg(None, 4, 5, 800, fl_num=number) for number in (1, 2)]
+    nameless = [leg(None, 2, 3, 1030), *twins, leg("", 6, 7, 1500)]
     found = recovery.missing_tail_numbers(frame(spark, known + nameless))
-    assert rows_of(found, "crs_dep_time", "tail_num") == [(601, "A"), (1200, "B")]
+    assert rows_of(found, "crs_dep_time", "tail_num") == [(1500, "C")]
+
+
+def test_damaged_tail_numbers_are_repaired_to_the_true_ones(spark, sample_dir):
+    flights = load(spark, sample_dir, "flights")
+    frequent = flights.groupBy("airline_id", "tail_num").count().where("count > 100")
+    sound = flights.join(frequent, ["airline_id", "tail_num"], "left_semi")
+    # The damage is made up for the test.
+    tail = F.col("tail_num")
+    kinds = [tail.substr(2, 9), tail.substr(1, 5), F.lower(tail), F.concat(tail, F.lit(" (wet)"))]
+    damaged = F.get(F.array(kinds), F.pmod(F.xxhash64(*FLIGHT_KEY), 200).cast("int"))
+    rows = sound.withColumns({"true": tail, "damaged": damaged})
+    repaired = with_repaired_tails(rows.withColumn("tail_num", F.coalesce("damaged", tail)))
+    rows = rows_of(repaired, "true", "damaged", "tail_num")
+    assert all(result in (true, damaged) for true, damaged, result in rows)
+    mended = [result == true for true, damaged, result in rows if damaged]
+    assert len(mended) > 300 and sum(mended) / len(mended) > 0.95
 
 
 def test_hidden_tail_numbers_are_found_again(spark, sample_dir):

@@ -10,11 +10,13 @@ from tests.helpers import flight, frame, message, rows_of
 
 def test_only_tail_numbers_with_one_meaning_are_repaired(spark):
     # The misspellings are made up for the test.
-    ours = ["N123AB", "N129CD", "n123ab", "N123AB ", 'N129CD, "leased"', "N123", "N123A", "N12"]
+    ours = ["n123ab", "N123AB ", 'N129CD, "leased"', "N123", "N123A", "N12", "129CD", "123"]
+    ours += ["N123AB", "N129CD"] * 20
     flights = [flight(tail_num=tail) for tail in [*ours, "n9", "", None]]
     flights.append(flight(airline_id=2, tail_num="n129cd"))
     repairs = suppliers.tail_number_repairs(frame(spark, flights))
     assert rows_of(repairs, "tail_num", "repaired_tail_num", "damage") == [
+        ("129CD", "N129CD", "cut"),
         ("N123", "N123AB", "cut"),
         ("N123A", "N123AB", "cut"),
         ("N123AB ", "N123AB", "blank"),
@@ -23,6 +25,12 @@ def test_only_tail_numbers_with_one_meaning_are_repaired(spark):
     ]
 
 
+def test_a_real_aircraft_is_never_renamed(spark):
+    uses = {"N123AB": 500, "N123ABX": 1, "N900ZZ": 200, "N900ZZ-OLD": 1, "N77": 300, "N771": 300}
+    flights = [flight(tail_num=tail) for tail, count in uses.items() for _ in range(count)]
+    assert suppliers.tail_number_repairs(frame(spark, flights)).isEmpty()
+
+
 def test_a_file_with_shifted_clocks_stands_out(spark):
     history = frame(spark, [flight()] * 80 + [flight(arr_time=1020)] * 20)
     shifted = history.withColumn("arr_time", history.arr_time + 100)
