@@ -22,7 +22,7 @@ from airside.llm.arrays import (
     reduce_rows,
     struct_array,
 )
-from airside.llm.tasks import block_udf, blocks, share
+from airside.llm.tasks import BLOCK_BYTES, block_udf, blocks, share
 from airside.llm.words import index_words, split_words, whole_text
 from airside.sources.scratch import materialize
 
@@ -36,6 +36,7 @@ _LONGEST_WORD = 64
 # A feature that a language lacks counts as this much rarer than the rarest that is kept.
 _UNSEEN_FACTOR = 10
 _COUNTS = "language int, level int, feature string, count long"
+_PREDICTION = "lang_pred string, score double"
 
 
 @dataclass(frozen=True)
@@ -145,7 +146,9 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     Every row, repeated or not, is kept, and nothing is shuffled.
     """
     shared = share(docs.sparkSession, profiles)
-    predict = block_udf(lambda texts: shared.value.predict(texts), "lang_pred string, score double")
+    # A block's words each get a number for every language.
+    block_bytes = BLOCK_BYTES // (len(profiles.languages) // 32 + 1)
+    predict = block_udf(lambda texts: shared.value.predict(texts), _PREDICTION, block_bytes)
     prediction = predict(whole_text())
     return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
 
