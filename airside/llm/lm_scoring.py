@@ -28,6 +28,10 @@ SMOOTHING = 0.1
 # Ends a text and fills the context before its start. No word can hold it.
 _END = "\n"
 _LONGEST_COMMON_WORD = 64
+# Every byte becomes several 64-bit numbers, so blocks are smaller than usual.
+_BLOCK_BYTES = 3 * 2**19
+# The text whose counts are added up before Spark sees them.
+_COMBINED_BYTES = 8 * _BLOCK_BYTES
 _PARTIAL_SCORES = (
     "n_words long, n_known long, log_counts double, rare_words array<string>,"
     " n_bytes long, bits double, rare_grams array<long>"
@@ -155,11 +159,12 @@ def _counts(texts: DataFrame, depth: int) -> DataFrame:
         return pa.table(columns | {kind: sums[kind], "count": sums["n_sum"]}).to_batches(65_536)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        parts = (rows[part] for rows in batches for part in blocks(rows["text"], _COMBINED_BYTES))
+        for batch in parts:
             words, grams = [pa.table({"word": [_END], "n": [batch["trained"].true_count]})], []
             for trained in (True, False):
                 own = batch["text"].filter(pc.equal(batch["trained"], trained))
-                for block in blocks(own):
+                for block in blocks(own, _BLOCK_BYTES):
                     lists = split_words(pc.ascii_lower(own[block]))
                     found, uses = np.unique(_grams(lists, depth)[0], return_counts=True)
                     grams.append(pa.table({"gram": found, "n": uses * trained}))
@@ -184,7 +189,7 @@ def _partial_scores(texts: DataFrame, common: _CommonEntries) -> DataFrame:
     Writing them down fixes ``row``, which tells even repeated rows apart.
     """
     shared = share(texts.sparkSession, common)
-    partial = block_udf(lambda block: shared.value.partial_scores(block), _PARTIAL_SCORES)
+    partial = block_udf(lambda run: shared.value.partial_scores(run), _PARTIAL_SCORES, _BLOCK_BYTES)
     scored = texts.withColumn("partial", partial("text")).select("doc_id", "trained", "partial.*")
     return materialize(scored.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
 

@@ -17,20 +17,24 @@ BLOCK_BYTES = 4 * 2**20
 MAX_SHARED_BYTES = 256 * 2**20
 
 
-def blocks(values: pa.Array) -> Iterator[slice]:
-    """Cut strings or binaries into runs of about ``BLOCK_BYTES``. No value is ever cut."""
-    block = np.cumsum(pc.binary_length(values).fill_null(0), dtype=np.int64) // BLOCK_BYTES
-    cuts = [*np.flatnonzero(np.diff(block, prepend=-1)), len(values)]
-    return (slice(start, end) for start, end in pairwise(cuts))
-
-
-def block_udf(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[..., Column]:
+def blocks(values: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Cut strings or binaries into runs of about ``size`` bytes. No value is ever cut."""
+    block = np.cumsum(pc.binary_length(values).fill_null(0), dtype=np.int64) // size
+    for start, end in pairwise([*np.flatnonzero(np.diff(block, prepend=-1)), len(values)]):
+        yield slice(start, end)
+        # Arrow would keep what the block has freed, where NumPy cannot use it.
+        pa.default_memory_pool().release_unused()
+
+
+def block_udf(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, size: int = BLOCK_BYTES
+) -> Callable[..., Column]:
     """A column function that applies ``compute`` to one block of a column at a time."""
 
     @F.arrow_udf(result_type)
     def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            for block in blocks(values):
+            for block in blocks(values, size):
                 yield compute(values[block])
 
     return in_blocks
