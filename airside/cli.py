@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from airside import commands
 from airside.models.predictors import PREDICTORS
@@ -67,6 +68,8 @@ def _add_file_commands(command: Callable) -> None:
 
     command("audit", commands.audit, input=_DELIVERY, output="folder to create")
     _add_result_options(command("infer", commands.infer, input=_DELIVERY))
+    _add_result_options(command("unite", commands.unite, input=_DELIVERY))
+    _add_result_options(command("describe", commands.describe, input=_DELIVERY))
     command("append", commands.append, input=_DELIVERY, history="history folder")
     command("extend", commands.extend, input=_DELIVERY, pairs="folder of saved pairs")
 
@@ -79,6 +82,10 @@ def _add_query_commands(command: Callable) -> None:
     _add_pairs_of(sql, "--lookup", "NAME", "FILE", "offer a lookup file as a table")
     _add_result_options(sql)
 
+    as_of = command("as-of", commands.as_of, versions="table stored by flight_version_history")
+    as_of.add_argument("instant", type=datetime.fromisoformat, help="ISO 8601; UTC unless stated")
+    _add_result_options(as_of)
+
     command("list", commands.list_jobs)
     run = command("run", commands.run)
     run.add_argument("job", choices=JOBS, metavar="job", help="see 'airside list'")

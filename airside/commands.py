@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airside import workflows
 from airside.models.predictors import PREDICTORS
-from airside.operators.ingest import infer_file_schemas, load_lines, parse_flights
+from airside.operators.amendments import flights_as_of
+from airside.operators.inference import infer_file_schemas
+from airside.operators.ingest import load_lines, parse_flights
 from airside.operators.lookups import LABELS
 from airside.operators.preparation import prepare
 from airside.plans.catalog import JOBS, keeps_tables, parameters_of
@@ -74,6 +76,21 @@ def infer(spark: SparkSession, args: Namespace) -> None:
     _hand_over(infer_file_schemas(read_numbered_lines(spark, args.input)), args)
 
 
+def unite(spark: SparkSession, args: Namespace) -> None:
+    """Load CSV files with inferred types and unite them by position."""
+    _hand_over(workflows.unite_files(spark, args.input).rows, args)
+
+
+def describe(spark: SparkSession, args: Namespace) -> None:
+    """Summarise the hours, total times and flags of each delivered month."""
+    _hand_over(workflows.describe_delivery(read_lines(spark, args.input)), args)
+
+
+def as_of(spark: SparkSession, args: Namespace) -> None:
+    """Give the flights as they stood at an instant."""
+    _hand_over(flights_as_of(spark.read.parquet(args.versions), args.instant), args)
+
+
 def append(spark: SparkSession, args: Namespace) -> None:
     """Add new files to a history."""
     malformed = FlightHistory(spark, args.history).load(args.input)

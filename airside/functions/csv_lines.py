@@ -93,6 +93,11 @@ def first_misfit(cells: Column) -> Column:
     return F.get(misfits, 0)["column"]
 
 
+def inferred_type(cell: Column) -> Column:
+    """Aggregate: the position of the narrowest type that holds all cells; text if all are empty."""
+    return F.coalesce(F.max(narrowest_type(cell)), F.lit(INFERRED_TYPES.index("string")))
+
+
 def narrowest_type(cell: Column) -> Column:
     """The position in ``INFERRED_TYPES`` of the narrowest type that holds a cell; null if empty."""
     index = INFERRED_TYPES.index

@@ -1,8 +1,11 @@
 """Amendments: later upserts and deletes, addressed by flight key."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airside.distributed.ordered import Groups, over_ordered_groups
 from airside.distributed.skew import join_unique
 from airside.schema import FLIGHT_KEY, FLIGHT_SORT_KEY
 
@@ -31,3 +34,44 @@ def with_amendments(flights: DataFrame, amendments: DataFrame) -> DataFrame:
     """The flights after all amendments: a winning delete or upsert replaces every report."""
     upserts = winning_amendments(amendments).where(F.col("change_type") == UPSERT)
     return not_amended(flights, amendments).unionByName(upserts.select(flights.columns))
+
+
+def flight_versions(flights: DataFrame, amendments: DataFrame) -> DataFrame:
+    """Every version of each record, in force from ``valid_from`` until just before ``valid_to``.
+
+    A first report has no start and a current version no end. A version is ``ended_by`` the next
+    upsert or delete of its flight, in the order of filing and then of ids.
+    """
+    changes = known_changes(amendments)
+    end = F.min(F.struct("filed_at", "amendment_id", "change_type")).alias("end")
+    first_changes = changes.groupBy(FLIGHT_SORT_KEY).agg(end)
+    reports = join_unique(flights, first_changes, FLIGHT_SORT_KEY, "left")
+
+    # With the latest first, the change that ends a version is the one just before it.
+    backwards = {
+        "earliness": F.bitwise_not(F.unix_micros("filed_at")),
+        "lowness": F.bitwise_not("amendment_id"),
+    }
+
+    def with_ends(rows: DataFrame, groups: Groups) -> DataFrame:
+        ended = groups.with_previous(rows, "filed_at", "amendment_id", "change_type")
+        return ended.withColumnRenamed("previous", "end")
+
+    chain = changes.withColumns(backwards)
+    chain = over_ordered_groups(chain, FLIGHT_SORT_KEY, list(backwards), with_ends)
+    upserts = chain.where(F.col("change_type") == UPSERT)
+    return reports.unionByName(upserts, allowMissingColumns=True).select(
+        *flights.columns,
+        "amendment_id",
+        F.col("filed_at").alias("valid_from"),
+        F.col("end.filed_at").alias("valid_to"),
+        F.col("end.change_type").alias("ended_by"),
+    )
+
+
+def flights_as_of(versions: DataFrame, instant: datetime) -> DataFrame:
+    """The flights as they stood at an instant, which is in UTC if it names no zone."""
+    then = F.lit(instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc))
+    start, end = F.col("valid_from"), F.col("valid_to")
+    in_force = (start.isNull() | (start <= then)) & (end.isNull() | (then < end))
+    return versions.where(in_force).drop("valid_from", "valid_to", "ended_by")

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 from airside.functions import csv_lines
 from airside.functions.columns import once
-from airside.schema import FLIGHT_COLUMNS
+from airside.schema import FLIGHT_COLUMNS, TEXT, schema_of
+from airside.sources.deliveries import IN_FIRST_SPLIT
 
 log = logging.getLogger(__name__)
 
-FLIGHT, HEADER, REJECTED = "flight", "header", "rejected"
+FLIGHT, HEADER, REJECTED, HEADER_LIKE = "flight", "header", "rejected", "header_like"
 REJECT_COLUMNS = ["reason", "bad_column", "line_text"]
+REJECTED_SCHEMA = schema_of(file_name=TEXT, **dict.fromkeys(REJECT_COLUMNS, TEXT))
 
+# Rises along the lines at the start of a file, and is null further on.
+_ORDER = "line_order"
 _RECORD_FIELDS = [f"_record.{name}" for name in FLIGHT_COLUMNS]
 
 
@@ -35,13 +39,21 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``kind`` is 'flight', 'header' or 'rejected'. A flight has its 21 values, taken by position. A
     rejected line keeps its text and gets a ``reason``: blank, stray_header, cell_count, or
     bad_number with the ``bad_column``. Headers are known by their first cell, so files with and
-    without one can be read together. Where there is a ``line_no``, only line 1 may be a header.
+    without one can be read together, but only a file's first line may be one.
+
+    Lines that come straight from files have no ``line_no``. Those that look like a header are left
+    'header_like' for ``with_headers_settled``, which saves numbering all lines in an extra pass.
     """
     content, record = F.col("_content"), F.col("_record")
-    may_be_header = F.col("line_no") == 1 if "line_no" in lines.columns else F.lit(True)
+    if "line_no" in lines.columns:
+        header_kind = F.when(F.col("line_no") == 1, HEADER).otherwise(REJECTED)
+    else:
+        order = F.when(F.col(IN_FIRST_SPLIT), F.monotonically_increasing_id())
+        lines = lines.withColumn(_ORDER, order).drop(IN_FIRST_SPLIT)
+        header_kind = F.lit(HEADER_LIKE)
     kind = (
         F.when(csv_lines.is_flight(record), FLIGHT)
-        .when(may_be_header & csv_lines.is_header(content), HEADER)
+        .when(csv_lines.is_header(content), header_kind)
         .otherwise(REJECTED)
     )
     reason = (
@@ -50,7 +62,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(~csv_lines.has_all_cells(content), "cell_count")
         .otherwise("bad_number")
     )
-    rejected = F.col("kind") == REJECTED
+    rejected = F.col("kind").isin(REJECTED, HEADER_LIKE)
     bad_number = F.col("reason") == "bad_number"
     return (
         _parsed(lines)
@@ -68,25 +80,33 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_headers_settled(classified: DataFrame) -> DataFrame:
+    """Make each header-like line a header or a stray one. The lines must be stored or cached."""
+    return classified.where(F.col("kind") != HEADER_LIKE).unionByName(_settled(classified))
+
+
 def flights_among(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("kind") == FLIGHT).drop("kind", *REJECT_COLUMNS)
+    return classified.where(F.col("kind") == FLIGHT).drop("kind", _ORDER, *REJECT_COLUMNS)
 
 
 def rejects_among(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("kind") == REJECTED).drop("kind", *FLIGHT_COLUMNS)
+    return classified.where(F.col("kind") == REJECTED).drop("kind", _ORDER, *FLIGHT_COLUMNS)
 
 
 def parse_flights(lines: DataFrame) -> DataFrame:
     """The flights among the lines, repeats kept. Use ``load_lines`` to keep the other lines too."""
     flights = _parsed(lines).where(csv_lines.is_flight(F.col("_record")))
-    return flights.select(*lines.drop("line_text").columns, *_RECORD_FIELDS)
+    return flights.select(*lines.drop("line_text", IN_FIRST_SPLIT).columns, *_RECORD_FIELDS)
 
 
 def load_lines(lines: DataFrame, folder: str) -> LoadedDelivery:
     """Parse the lines once and store them in a new folder, with one subfolder for each kind."""
     classified = classify_lines(lines)
     classified.write.partitionBy("kind").parquet(folder)
-    stored = lines.sparkSession.read.schema(classified.schema).parquet(folder)
+    reader = lines.sparkSession.read.schema(classified.schema)
+    if _ORDER in classified.columns:
+        _settled(reader.parquet(folder)).write.partitionBy("kind").mode("append").parquet(folder)
+    stored = reader.parquet(folder)
     counts = stored.agg(*_kind_counts()).first()
     log.log(
         logging.WARNING if counts.rejected_count else logging.INFO,
@@ -107,47 +127,12 @@ def reconcile_files(lines: DataFrame, classified: DataFrame) -> DataFrame:
     )
 
 
-def infer_file_schemas(lines: DataFrame) -> DataFrame:
-    """Per file and cell position: the header's name, the narrowest type, and the type of a union.
-
-    Only numbered lines with all 22 cells count. A column without any value is text.
-    """
-    content = csv_lines.without_line_end("line_text")
-    split = F.when(csv_lines.has_all_cells(content), csv_lines.text_cells(content))
-    cells = lines.select(
-        "file_name",
-        "line_no",
-        csv_lines.is_header(content).alias("is_header"),
-        once(split).alias("cells"),
-    ).where(F.col("cells").isNotNull())
-
-    types = csv_lines.INFERRED_TYPES
-    per_position = [
-        F.coalesce(F.max(csv_lines.narrowest_type(F.col("cells")[name])), F.lit(len(types) - 1))
-        for name in csv_lines.CELL_NAMES
-    ]
-    inferred = (
-        cells.where(~F.col("is_header"))
-        .groupBy("file_name")
-        .agg(F.array(*per_position).alias("types"))
-        .select("file_name", F.posexplode("types").alias("index", "type"))
-    )
-    united = inferred.groupBy("index").agg(F.max("type").alias("united"))
-    headers = cells.where(F.col("is_header") & (F.col("line_no") == 1)).select(
-        "file_name", F.array("cells.*").alias("names")
-    )
-    type_names = F.array(*map(F.lit, types))
-    return (
-        inferred.join(F.broadcast(united), "index")  # one row per cell position
-        .join(headers, "file_name", "left")
-        .select(
-            "file_name",
-            (F.col("index") + 1).alias("cell_position"),
-            F.get("names", "index").alias("header_name"),
-            F.get(type_names, "type").alias("inferred_type"),
-            F.get(type_names, "united").alias("united_type"),
-        )
-    )
+def _settled(classified: DataFrame) -> DataFrame:
+    """The header-like lines with their final kind."""
+    starts = classified.groupBy("file_name").agg(F.min(_ORDER).alias("start"))
+    kind = F.when(F.col(_ORDER) == F.col("start"), HEADER).otherwise(REJECTED)
+    candidates = classified.where(F.col("kind") == HEADER_LIKE).join(starts, "file_name")
+    return candidates.withColumn("kind", kind).select(classified.columns)
 
 
 def _parsed(lines: DataFrame) -> DataFrame:

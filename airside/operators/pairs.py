@@ -4,16 +4,17 @@ Two flights pair if weekday, airline, aircraft and flight number are equal and t
 arrive at an earlier hour than the second is due to leave. Dates and airports need not agree, an
 overnight flight pairs with itself, and repeated flights multiply their pairs.
 
-All functions take prepared flights (see ``preparation.prepare``).
+Flights must be prepared (see ``preparation.prepare``).
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from airside.distributed.skew import hot_groups, join_groups
+from airside.distributed.skew import hot_groups, join_groups, join_in_tiles, repeat_rows
 from airside.schema import INT, LONG, TEXT, schema_of
 from airside.sources.csv_tables import read_csv, with_empty_text
+from airside.sources.scratch import materialize
 
 PAIR_KEY = ["day_of_week", "airline_id", "tail_num", "fl_num"]
 ARRIVAL = ["dest_airport_id", "crs_arr_time_f"]
@@ -48,23 +49,48 @@ def pair_flights(prepared: DataFrame) -> DataFrame:
     return join_groups(arrivals, departures, PAIR_KEY, in_order, hot).select(PAIR_SCHEMA.names)
 
 
+def some_pairs(prepared: DataFrame, count: int) -> DataFrame:
+    """Any ``count`` pairs, or all if there are fewer, without pairing all flights.
+
+    One combining aggregate finds keys that have a pair. Of each such key the ``count`` earliest
+    arrivals and latest departures give that many pairs, or all that the key has.
+    """
+    flights = pairable(prepared)
+    has_pair = (F.min("crs_arr_time_f") < F.max("crs_dep_time_f")).alias("has_pair")
+    keys = flights.groupBy(PAIR_KEY).agg(has_pair).where("has_pair").limit(count)
+    chosen = materialize(flights.join(F.broadcast(keys), PAIR_KEY, "left_semi"), "preview")
+
+    def foremost(columns: list[str], order: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(PAIR_KEY).orderBy(order)).alias("place")
+        return chosen.select(*PAIR_KEY, *columns, place).where(F.col("place") <= count)
+
+    arrivals = foremost(ARRIVAL, F.asc_nulls_last("crs_arr_time_f"))
+    departures = foremost(DEPARTURE, F.desc_nulls_last("crs_dep_time_f"))
+    met = arrivals.join(departures, PAIR_KEY).where("crs_arr_time_f < crs_dep_time_f")
+    return met.select(PAIR_SCHEMA.names).limit(count)
+
+
 def new_pairs(known: DataFrame, new: DataFrame) -> DataFrame:
     """The pairs that ``new`` flights add to those among the ``known`` ones.
 
+    Both sides are ``pairable`` rows with the number of ``flights`` that each stands for.
     ``new_side`` tells which flight is new: 'arrival', 'departure' or 'both'. One join meets each
-    new flight with all others of its key and tries them both ways round. Known flights are never
-    compared with each other, and are not even shuffled if the new ones are few.
+    new schedule with all others of its key and tries them both ways. Known ones are read once,
+    never compared with each other, and not shuffled if they are bucketed by the pair key.
     """
     is_new = F.col("is_new")
-    new = pairable(new).withColumn("is_new", F.lit(True))
-    flights = pairable(known).withColumn("is_new", F.lit(False)).unionByName(new)
-    added = new.select(*PAIR_KEY, *(F.col(n).alias(f"added_{n}") for n in ARRIVAL + DEPARTURE))
+    flights = known.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+    own = [*ARRIVAL, *DEPARTURE, "flights"]
+    added = new.select(*PAIR_KEY, *(F.col(name).alias(f"added_{name}") for name in own))
 
     added_departs = F.col("crs_arr_time_f") < F.col("added_crs_dep_time_f")
-    # Two new flights meet twice, once in each role, so one way round is enough for them.
+    # Two new flights meet twice, once in each role, so one way is enough for them.
     added_arrives = ~is_new & (F.col("added_crs_arr_time_f") < F.col("crs_dep_time_f"))
-    hot = hot_groups(flights, PAIR_KEY, quadratic=True)
-    met = join_groups(flights, added, PAIR_KEY, added_departs | added_arrives, hot)
+    either = added_departs | added_arrives
+    hot = hot_groups(new, PAIR_KEY, quadratic=True)
+    met = flights.join(added if hot is None else added.where(~hot), PAIR_KEY).where(either)
+    if hot is not None:
+        met = met.unionByName(join_in_tiles(flights.where(hot), added.where(hot), PAIR_KEY, either))
 
     arrives = F.col("added_is_arrival")
     ends = {
@@ -73,12 +99,14 @@ def new_pairs(known: DataFrame, new: DataFrame) -> DataFrame:
         for name in names
     }
     side = F.when(arrives, "arrival").when(is_new, "both").otherwise("departure")
-    return (
+    copies = F.col("flights") * F.col("added_flights")
+    counted = (
         met.withColumn("added_is_arrival", F.explode(F.lit([False, True])))
         .where(F.when(arrives, added_arrives).otherwise(added_departs))
         .withColumns(ends)
-        .select(*PAIR_SCHEMA.names, side.alias("new_side"))
+        .select(*PAIR_SCHEMA.names, side.alias("new_side"), copies.alias("copies"))
     )
+    return repeat_rows(counted, F.col("copies")).drop("copies")
 
 
 def estimate_pair_counts(prepared: DataFrame) -> DataFrame:
@@ -108,19 +136,21 @@ def estimate_pair_counts(prepared: DataFrame) -> DataFrame:
     )
     arrived = F.sum(F.when(~departs & timed, F.col("count")).otherwise(0)).over(so_far)
     pair_count = F.sum(F.when(departs & timed, F.col("arrived") * F.col("count")).otherwise(0))
+    too_many = F.raise_error("an airline has more pairs than a bigint can count")
+    estimate = F.when(pair_count < 2.0**63, pair_count.cast("long")).otherwise(too_many)
     return (
         events.withColumn("arrived", arrived.cast("double"))
         .groupBy("airline_id")
         .agg(
             F.sum(F.when(departs, F.col("count"))).alias("flight_count"),
-            F.least(pair_count, F.lit(9e18)).cast("long").alias("pair_estimate"),
+            estimate.alias("pair_estimate"),
         )
     )
 
 
 def read_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs that were saved as CSV, with the very values that were written."""
-    return with_empty_text(read_csv(spark, folder, PAIR_SCHEMA))
+    return with_empty_text(read_csv(spark, folder, PAIR_SCHEMA, line_breaks=True))
 
 
 def gap_summary(pairs: DataFrame) -> DataFrame:

@@ -43,8 +43,11 @@ def prepare(flights: DataFrame, strict_boundary: bool = True) -> DataFrame:
     return timed.withColumns(totals).withColumns(flags)
 
 
-def describe(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per numeric column: count, mean, sample deviation, minimum, maximum. One pass."""
+def describe(rows: DataFrame, columns: list[str], by: str | None = None) -> DataFrame:
+    """One row per numeric column: count, mean, sample deviation, minimum, maximum. One pass.
+
+    ``by`` names a text column: each of its values is then described, and 'all' of them together.
+    """
     summaries = []
     for name in columns:
         value = F.col(name).cast("double")
@@ -58,7 +61,12 @@ def describe(rows: DataFrame, columns: list[str]) -> DataFrame:
                 F.max(value).alias("max_value"),
             )
         )
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    summary = F.array(*summaries).alias("summaries")
+    if by is None:
+        return rows.agg(summary).select(F.inline("summaries"))
+    scope = F.when(F.grouping(by) == 0, F.col(by)).otherwise("all").alias("scope")
+    described = rows.rollup(by).agg(summary, scope)
+    return described.select(F.col("scope").alias(by), F.inline("summaries"))
 
 
 def delay_minutes(flights: DataFrame) -> DataFrame:

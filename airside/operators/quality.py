@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import add, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airside.distributed.skew import split_by_keys
@@ -14,6 +14,8 @@ from airside.functions.dates import flight_date
 from airside.schema import CLOCK_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_SORT_KEY
 from airside.sources.scratch import materialize
 
+CLEAN, QUARANTINE = "clean", "quarantine"
+
 _DETAILS = [name for name in FLIGHT_COLUMNS if name not in FLIGHT_KEY]
 
 
@@ -38,25 +40,30 @@ def _rules(date: Column) -> dict[str, Column]:
     }
 
 
-def split_by_rules(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The clean flights, and the others with the array ``broken_rules``."""
+def with_verdicts(flights: DataFrame) -> DataFrame:
+    """Add the array ``broken_rules`` and the ``verdict``, which is 'clean' if that is empty."""
     rules = _rules(F.col("_date"))
-    fails = reduce(or_, rules.values()).eqNullSafe(True)
-    names = F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
-    checked = flights.withColumn("_date", once(flight_date()))
-    failing = checked.where(fails).withColumn("broken_rules", names)
-    return checked.where(~fails).drop("_date"), failing.drop("_date")
+    names = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
+    fails = F.col("_names") != ""
+    broken_rules = F.when(fails, F.split("_names", ",")).otherwise(F.array())
+    verdict = F.when(fails, QUARANTINE).otherwise(CLEAN)
+    checked = flights.withColumn("_date", once(flight_date())).withColumn("_names", names)
+    return checked.select(
+        *flights.columns, broken_rules.alias("broken_rules"), verdict.alias("verdict")
+    )
 
 
-def violations_by_airline(flights: DataFrame, failing: DataFrame) -> DataFrame:
+def violations_by_airline(judged: DataFrame) -> DataFrame:
     """Per airline and rule, the rows that break it and their share of the airline's flights."""
-    totals = flights.groupBy("airline_id").count()
+    total = F.sum("count").over(Window.partitionBy("airline_id"))
     return (
-        failing.select("airline_id", F.explode("broken_rules").alias("rule_name"))
-        .groupBy("airline_id", "rule_name")
-        .agg(F.count("*").alias("bad_rows"))
-        .join(totals, "airline_id")
-        .select("airline_id", "rule_name", "bad_rows", rate("bad_rows", "count").alias("bad_share"))
+        judged.groupBy("airline_id", "broken_rules")
+        .count()
+        .withColumn("total", total)
+        .withColumn("rule_name", F.explode("broken_rules"))
+        .groupBy("airline_id", "rule_name", "total")
+        .agg(F.sum("count").alias("bad_rows"))
+        .select("airline_id", "rule_name", "bad_rows", rate("bad_rows", "total").alias("bad_share"))
     )
 
 

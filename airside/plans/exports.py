@@ -26,4 +26,4 @@ def export_without_header(
 def _round_trip(flights: DataFrame, out_dir: str | None, header: bool) -> DataFrame:
     out_dir = out_dir or scratch_folder(flights.sparkSession, "export")
     write_csv(flights, out_dir, header)
-    return read_csv(flights.sparkSession, out_dir, FLIGHT_SCHEMA, header)
+    return read_csv(flights.sparkSession, out_dir, FLIGHT_SCHEMA, header, line_breaks=True)

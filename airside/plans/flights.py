@@ -58,7 +58,7 @@ def same_flight_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_pairs_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any ten flight pairs."""
-    return same_flight_pairs(spark, data_dir).limit(10)
+    return pairs.some_pairs(prepare(load(spark, data_dir, "flights")), 10)
 
 
 def pairs_csv_roundtrip(

@@ -7,9 +7,10 @@ or amendments that have come since.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airside.operators.amendments import flight_versions
 from airside.plans.monthly_files import restored_delivery
 from airside.sources.batches import BATCH, by_hash_of, fingerprint
-from airside.sources.datasets import load
+from airside.sources.datasets import load, save
 from airside.sources.scratch import scratch_folder
 from airside.stores.amended import AmendedFlights, DailyLateness
 from airside.stores.history import FlightHistory
@@ -50,6 +51,14 @@ def merge_amendments(
     return table.read()
 
 
+def flight_version_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store every version of each flight with the time it was in force, in a new folder."""
+    flights, changes = load(spark, data_dir, "flights"), load(spark, data_dir, "flight_amendments")
+    return save(flight_versions(flights, changes), out_dir or scratch_folder(spark, "versions"))
+
+
 def restate_daily_lateness(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

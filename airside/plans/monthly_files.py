@@ -7,7 +7,7 @@ they need and then work on them as on any delivery folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.operators import ingest
+from airside.operators import inference, ingest
 from airside.operators.lookups import LABELS
 from airside.operators.preparation import prepare, with_hours
 from airside.operators.punctuality import count_by_airline
@@ -15,7 +15,14 @@ from airside.sources.csv_tables import write_lookup
 from airside.sources.datasets import load
 from airside.sources.deliveries import read_lines, restore_files
 from airside.sources.scratch import scratch_folder
-from airside.workflows import audit_lines, label_from_files, label_weekdays, pair_files
+from airside.workflows import (
+    audit_lines,
+    describe_delivery,
+    label_from_files,
+    label_weekdays,
+    pair_files,
+    unite_files,
+)
 
 APRIL = "2024-04"
 TIME_COLUMNS = [
@@ -116,4 +123,14 @@ def quarantine_bad_lines(
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's column types inferred on its own, beside the types of all files united."""
-    return ingest.infer_file_schemas(load(spark, data_dir, "flight_lines"))
+    return inference.infer_file_schemas(load(spark, data_dir, "flight_lines"))
+
+
+def unite_inferred_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unite the files with inferred types, in SQL as united_files, and describe each column."""
+    return unite_files(spark, restored_delivery(spark, data_dir)).columns
+
+
+def describe_delivered_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A summary of each derived column for each delivery month and for all months together."""
+    return describe_delivery(_lines(spark, data_dir))

@@ -7,15 +7,19 @@ WITH departed AS (
         crs_dep_minute, lands
     FROM departed
     WHERE coalesce(tail_num, '') = ''
+), legs AS (
+    SELECT DISTINCT tail_num, airline_id, fl_date, origin_airport_id, dest_airport_id,
+        crs_dep_minute, lands
+    FROM departed
+    WHERE tail_num <> ''
 ), gaps AS (
     SELECT tail_num, airline_id, fl_date, row_number() OVER day AS leg_no,
         lag(dest_airport_id) OVER day AS landed_at, origin_airport_id AS left_from,
         lag(lands) OVER day AS opens, crs_dep_minute AS closes
-    FROM departed
-    WHERE tail_num <> ''
+    FROM legs
     WINDOW day AS (
         PARTITION BY tail_num, airline_id, fl_date
-        ORDER BY crs_dep_time, origin_airport_id, dest_airport_id, lands NULLS FIRST
+        ORDER BY crs_dep_minute, origin_airport_id, dest_airport_id, lands NULLS FIRST
     )
 )
 SELECT fl_date, airline_id, fl_num, origin_airport_id, dest_airport_id, crs_dep_time, tail_num

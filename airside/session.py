@@ -1,8 +1,5 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
 # No result depends on these settings; they only affect speed, display and housekeeping.
@@ -22,13 +19,3 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     """Start or join a session. Without ``master``, the choice of ``spark-submit`` stands."""
     builder = SparkSession.builder.appName("airside").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-@contextmanager
-def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)

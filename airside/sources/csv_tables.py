@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airside.functions.csv_lines import DOUBLED_QUOTES, INFERRED_TYPES
+from airside.functions.csv_lines import DOUBLED_QUOTES, INFERRED_TYPES, inferred_type
 from airside.schema import LOOKUP_SCHEMA, TEXT
 
 # Blanks around text are part of it.
@@ -38,25 +38,26 @@ def read_csv(
     path: str,
     schema: StructType | None = None,
     header: bool = True,
-    line_end: str = "\n",
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Read well-formed CSV; a line that does not fit fails the job. An empty cell is null.
 
     Without a ``schema``, one more pass infers a type from int, bigint, double and string for each
     column, and the columns of a file without a header are named ``_c0``, ``_c1`` and so on.
 
-    A header shows how the file's lines end. Without one they must end in ``line_end``, because the
-    first line break in the file could be part of a cell.
+    ``line_breaks`` allows them inside quoted cells. A file is then read by one task, and unless it
+    has a header its lines must end in LF, because the first break could be part of a cell.
     """
-    reader = spark.read.options(**_DIALECT, header=header, multiLine=True, mode="FAILFAST")
-    if not header:
-        reader = reader.option("lineSep", line_end)
-    if schema is None:
-        inferred = reader.csv(path, inferSchema=True).dtypes
-        schema = ", ".join(
-            f"`{name}` {kind if kind in INFERRED_TYPES else 'string'}" for name, kind in inferred
-        )
-    return reader.schema(schema).csv(path, inferSchema=False)
+    reader = spark.read.options(**_DIALECT, header=header, multiLine=line_breaks, mode="FAILFAST")
+    if line_breaks and not header:
+        reader = reader.option("lineSep", "\n")
+    if schema is not None:
+        return reader.schema(schema).csv(path)
+    # Spark's own inference would take "9D" or "1e3" for numbers.
+    text = reader.csv(path)
+    cells = [text[position] for position in range(len(text.columns))]
+    kinds = text.select([inferred_type(cell) for cell in cells]).first() or []
+    return text.select([cell.cast(INFERRED_TYPES[kind]) for cell, kind in zip(cells, kinds)])
 
 
 def unite_by_position(*tables: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def read_lookup(spark: SparkSession, path: str) -> DataFrame:
 
     A code that is listed twice would multiply the flights joined to it, so it is refused.
     """
-    lookup = with_empty_text(read_csv(spark, path, LOOKUP_SCHEMA))
+    lookup = with_empty_text(read_csv(spark, path, LOOKUP_SCHEMA, line_breaks=True))
     repeated = lookup.groupBy("code").count().where(F.col("count") > 1).first()
     if repeated:
         raise ValueError(f"{path} lists code {repeated.code} more than once")

@@ -15,6 +15,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from airside.distributed.broadcast import broadcast_if_small
 from airside.functions.arithmetic import quotient
@@ -23,7 +24,9 @@ from airside.sources.datasets import empty_frame
 from airside.sources.filesystem import Folder
 from airside.sources.scratch import materialize
 
-LINE_SCHEMA = schema_of(file_name=TEXT, line_text=TEXT)
+# Marks the lines that one task reads from the start of a file. The first of them may be a header.
+IN_FIRST_SPLIT = "in_first_split"
+LINE_SCHEMA = schema_of(file_name=TEXT, line_text=TEXT, **{IN_FIRST_SPLIT: BooleanType()})
 
 LINES_PER_PART = 250_000
 
@@ -31,6 +34,7 @@ LINES_PER_PART = 250_000
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _RESTORED = "file_name="
+_PART_DIGITS = 15
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
@@ -49,7 +53,7 @@ def delivery_month(file_name: str) -> str:
 
 
 def read_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """``file_name`` and ``line_text`` of each line of the given files."""
+    """The columns of ``LINE_SCHEMA`` for each line of the given files."""
     patterns = _literal_patterns(paths)
     if not patterns:
         return empty_frame(spark, LINE_SCHEMA)
@@ -61,6 +65,13 @@ def read_lines(spark: SparkSession, folder: str, month: str = "") -> DataFrame:
     return read_files(spark, list_files(spark, folder, month).values() if month else [folder])
 
 
+def read_first_line(spark: SparkSession, folder: str) -> DataFrame:
+    """The first line of the file whose name sorts first."""
+    files = list_files(spark, folder)
+    lines = read_files(spark, [files[name] for name in sorted(files)[:1]]).where(IN_FIRST_SPLIT)
+    return lines.withColumn("order", F.monotonically_increasing_id()).orderBy("order").limit(1)
+
+
 def stream_lines(spark: SparkSession, folder: str, max_files: int = 1_000) -> DataFrame:
     """The lines of the files that appear in a folder, at most ``max_files`` files per batch."""
     reader = spark.readStream.options(**_TEXT_OPTIONS, **ANY_FILE_AGE, maxFilesPerTrigger=max_files)
@@ -102,7 +113,7 @@ def restore_files(lines: DataFrame, folder: str) -> None:
 
     Any further column sorts the files into subfolders.
     """
-    part = F.lpad(quotient("line_no", LINES_PER_PART).cast("string"), 15, "0")
+    part = F.lpad(quotient("line_no", LINES_PER_PART).cast("string"), _PART_DIGITS, "0")
     place = [*lines.drop("file_name", "line_no", "line_text").columns, "file_name", "part"]
     (
         lines.withColumn("part", part)
@@ -122,7 +133,10 @@ def _line_columns() -> list[Column]:
     # The path is percent-encoded, and so is the name of a restored file within it.
     decoded = F.when(is_restored, _decoded(_decoded(restored_name))).otherwise(_decoded(own_name))
     name = F.when(path.contains("%"), decoded).when(is_restored, restored_name).otherwise(own_name)
-    return [name.alias("file_name"), F.col("value").alias("line_text")]
+    in_first_part = ~is_restored | path.contains(f"/part={0:0{_PART_DIGITS}}/")
+    leading = (F.col("_metadata.file_block_start") == 0) & in_first_part
+    text = F.col("value").alias("line_text")
+    return [name.alias("file_name"), text, leading.alias(IN_FIRST_SPLIT)]
 
 
 def _decoded(text: Column) -> Column:

@@ -22,6 +22,17 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
+    def absolute(self) -> str:
+        return self._fs.makeQualified(self._root).toString()
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._fs.getContentSummary(self._root).getLength()
+
+    def delete(self) -> None:
+        """Only for a folder that the caller itself has written."""
+        self._fs.delete(self._root, True)
+
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 

@@ -2,19 +2,22 @@
 
 Plain Parquet folders cannot give that: a job that stops half way leaves some of its files behind,
 and a rerun adds them again. Here each change is written to a new folder and then published by one
-small commit file that also names the inputs it covers::
+small commit file that also names the inputs it covers. Now and then the sum of all commits is saved
+too, so that opening a table reads a few files however old it is::
 
     <table>/commit=<id>/<column>=<value>/*.parquet
     <table>/_commits/<number>.json
+    <table>/_snapshots/<number>.json
 
-Nothing is overwritten or deleted, so a reader keeps a consistent view while the table changes.
-A table has one writer at a time.
+Nothing is overwritten, so a reader keeps a consistent view while the table changes, for as long as
+replaced folders are kept. A table has one writer at a time.
 """
 
 import json
+import time
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,16 +27,38 @@ from pyspark.sql.types import StructType
 from airside.sources.datasets import empty_frame
 from airside.sources.filesystem import Folder
 
+SNAPSHOT_EVERY = 50
+# Folders of like size in one partition that ``compact`` waits for.
+COMPACT_FROM = 8
+KEEP_REPLACED_SECONDS = 24 * 3600
+
+# Spark repeats only the last batch of a stream, so the names of much older ones are forgotten.
+STREAM_BATCH = "batch-"
+REMEMBERED_BATCHES = 100
+
 # Stands for the only partition of a table that is not divided.
 _WHOLE = ""
 
 
-@dataclass(frozen=True)
-class Commit:
-    inputs: list[str]
-    written: dict[str, str]
-    replaced: list[str]
-    notes: dict
+@dataclass
+class _State:
+    """The sum of so many commits: each partition's folders, and the folder of each input."""
+
+    commits: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    inputs: dict[str, str] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
+
+    def apply(self, inputs, written, replaced, notes, merged=()) -> None:
+        self.commits, self.notes = self.commits + 1, notes
+        kept = {name: [f for f in own if f not in merged] for name, own in self.folders.items()}
+        self.folders = {name: own for name, own in kept.items() if own and name not in replaced}
+        for name, folder in written.items():
+            self.folders.setdefault(name, []).append(folder)
+        self.inputs |= dict.fromkeys(inputs, _commit_of(min(written.values(), default="")))
+        batches = [name for name in self.inputs if name.startswith(STREAM_BATCH)]
+        for name in batches[:-REMEMBERED_BATCHES]:
+            del self.inputs[name]
 
 
 class StoredTable:
@@ -50,37 +75,31 @@ class StoredTable:
         self.schema = schema
         self.partition_by = partition_by
         self._log = Folder(spark, f"{path}/_commits")
-        self._commits: list[Commit] = []
-
-    def commits(self) -> list[Commit]:
-        """All commits, oldest first."""
-        while self._log.holds(name := self._next_commit_name()):
-            self._commits.append(Commit(**json.loads(self._log.read_text(name))))
-        return list(self._commits)
+        self._snapshots = Folder(spark, f"{path}/_snapshots")
+        self._known: _State | None = None
+        # The folders that this object wrote, each with the time from which it may delete it.
+        self._own: dict[str, float] = {}
 
     def inputs(self) -> set[str]:
-        """The names of all inputs that the table has taken in."""
-        return {name for commit in self.commits() for name in commit.inputs}
+        """The names of the inputs that the table has taken in."""
+        return set(self._state().inputs)
 
     def notes(self) -> dict:
         """What the writer noted with the latest commit."""
-        commits = self.commits()
-        return commits[-1].notes if commits else {}
+        return self._state().notes
 
     def partitions(self) -> list[str]:
-        return sorted(self._current_folders())
+        return sorted(self._state().folders)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows as of now, of all partitions or of the given ones."""
-        current = self._current_folders()
-        chosen = current if partitions is None else partitions
-        return self._read_folders([f for name in chosen for f in current.get(name, [])])
+        return self._read_folders(self._folders(partitions))
 
-    def read_inputs(self, names: Iterable[str]) -> DataFrame:
-        """The rows that were written by the commits of the given inputs."""
-        wanted = set(names)
-        commits = [commit for commit in self.commits() if wanted.intersection(commit.inputs)]
-        return self._read_folders([f for commit in commits for f in commit.written.values()])
+    def read_inputs(self, names: Iterable[str], others: bool = False) -> DataFrame:
+        """The rows that the given inputs brought, or all ``others``, until they are compacted."""
+        commits = set(map(self._state().inputs.get, names))
+        chosen = [folder for folder in self._folders() if (_commit_of(folder) in commits) != others]
+        return self._read_folders(chosen)
 
     def append(self, rows: DataFrame, *inputs: str, notes: dict | None = None) -> None:
         """Add the rows made from the named inputs, unless those are in the table already."""
@@ -90,19 +109,61 @@ class StoredTable:
         self, partitions: Iterable[str], rows: DataFrame, *inputs: str, notes: dict | None = None
     ) -> None:
         """Drop the given partitions and add the rows, in one step and once per input."""
-        if self._has_taken(inputs):
-            return
-        commit = Commit(list(inputs), self._write(rows), sorted(partitions), notes or {})
-        self._log.publish_text(self._next_commit_name(), json.dumps(asdict(commit)))
+        if not self._has_taken(inputs):
+            self._commit(rows, inputs=inputs, replaced=sorted(partitions), notes=notes or {})
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], *inputs: str
     ) -> None:
         """Rewrite just the partitions that ``changes`` touch as ``combine(stored, changes)``."""
-        if self._has_taken(inputs):
-            return
-        touched = self._stored_partitions_of(changes)
-        self.replace(touched, combine(self.read(touched), changes), *inputs)
+        if not self._has_taken(inputs):
+            touched = self._stored_partitions_of(changes)
+            self.replace(touched, combine(self.read(touched), changes), *inputs)
+
+    def compact(self, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Where a partition has gathered many folders, rewrite the latest as ``combine(rows)``.
+
+        An older folder joins in only if it is at most twice as large as all later ones together.
+        So small appends never rewrite a large partition, and a row is rewritten only a few times.
+        """
+        crowded = [own for own in self._state().folders.values() if len(own) >= COMPACT_FROM]
+        merged = []
+        for folders in crowded:
+            sizes = [self._folder(name).size() for name in folders]
+            starts = range(len(folders) - COMPACT_FROM + 1)
+            fitting = (at for at in starts if sizes[at] <= 2 * sum(sizes[at + 1 :]))
+            merged += folders[next(fitting, len(folders)) :]
+        if merged:
+            rows = combine(self._read_folders(merged))
+            self._commit(rows, inputs=[], replaced=[], notes=self.notes(), merged=merged)
+
+    def _state(self) -> _State:
+        if self._known is None:
+            latest = self._snapshots.entries()[-1:] if self._snapshots.exists() else []
+            saved = json.loads(self._snapshots.read_text(*latest)) if latest else {}
+            self._known = _State(**saved)
+        while self._log.holds(name := _file_name(self._known.commits)):
+            self._known.apply(**json.loads(self._log.read_text(name)))
+        return self._known
+
+    def _commit(self, rows: DataFrame, **commit) -> None:
+        written = self._write(rows.select(self.schema.names).to(self.schema))
+        text = json.dumps(commit | {"written": written})
+        self._log.publish_text(_file_name(self._state().commits), text)
+        state = self._state()
+        if state.commits % SNAPSHOT_EVERY == 0:
+            self._snapshots.publish_text(_file_name(state.commits), json.dumps(asdict(state)))
+        self._own |= dict.fromkeys(written.values(), float("inf"))
+        self._expire()
+
+    def _expire(self) -> None:
+        """Delete what this object wrote and replaced long ago. Earlier runs' folders are left."""
+        now = time.monotonic()
+        for name in self._own.keys() - set(self._folders()):
+            self._own[name] = min(self._own[name], now + KEEP_REPLACED_SECONDS)
+            if self._own[name] <= now:
+                self._folder(name).delete()
+                del self._own[name]
 
     def _has_taken(self, inputs: tuple[str, ...]) -> bool:
         known = self.inputs().intersection(inputs)
@@ -120,29 +181,36 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write to a new folder and tell where each partition lies, relative to the table."""
         folder = f"commit={uuid.uuid4().hex}"
-        path = f"{self.path}/{folder}"
-        writer = rows.select(self.schema.names).to(self.schema).write
+        self._write_files(rows, f"{self.path}/{folder}")
         if not self.partition_by:
-            writer.parquet(path)
             return {_WHOLE: folder}
-        writer.partitionBy(self.partition_by).parquet(path)
-        entries = Folder(self.spark, path).entries()
+        entries = self._folder(folder).entries()
         return {unquote(entry.partition("=")[2]): f"{folder}/{entry}" for entry in entries}
 
-    def _current_folders(self) -> dict[str, list[str]]:
-        current: dict[str, list[str]] = {}
-        for commit in self.commits():
-            for name in commit.replaced:
-                current.pop(name, None)
-            for name, folder in commit.written.items():
-                current.setdefault(name, []).append(folder)
-        return current
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path, partitionBy=self.partition_by)
+
+    def _folder(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def _folders(self, partitions: Iterable[str] | None = None) -> list[str]:
+        current = self._state().folders
+        chosen = current if partitions is None else partitions
+        return [folder for name in chosen for folder in current.get(name, [])]
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, self.schema)
+        return self._read_files([f"{self.path}/{folder}" for folder in folders])
+
+    def _read_files(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{f}" for f in folders)).select(self.schema.names)
+        return reader.parquet(*paths).select(self.schema.names)
+
+
+def _commit_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
 
-    def _next_commit_name(self) -> str:
-        return f"{len(self._commits):012d}.json"
+def _file_name(number: int) -> str:
+    return f"{number:012d}.json"

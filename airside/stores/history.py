@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.dates import flight_month
-from airside.operators.ingest import classify_lines, flights_among, rejects_among
+from airside.operators.ingest import (
+    REJECTED_SCHEMA,
+    classify_lines,
+    flights_among,
+    rejects_among,
+    with_headers_settled,
+)
 from airside.schema import FLIGHT_TYPES, TEXT, schema_of
 from airside.sources.deliveries import delivery_month, list_files, read_files
 from airside.sources.scratch import cached
@@ -14,8 +20,6 @@ from airside.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
-REJECTED_SCHEMA = schema_of(file_name=TEXT, reason=TEXT, bad_column=TEXT, line_text=TEXT)
-
 _FILE = "file:"
 
 
@@ -63,7 +67,7 @@ class FlightHistory:
         judged = _files_in(self.rejected).intersection(files)
         unjudged = sorted(set(files) - judged)
         with cached(classify_lines(read_files(self.spark, files.values()))) as lines:
-            rejects = rejects_among(lines)
+            rejects = rejects_among(with_headers_settled(lines))
             if unjudged:
                 new_rejects = rejects.where(~F.col("file_name").isin(judged))
                 self.rejected.append(new_rejects, *(_FILE + name for name in unjudged))

@@ -1,11 +1,13 @@
 """Saved flight pairs that are extended as flights arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airside.operators.ingest import parse_flights
-from airside.operators.pairs import PAIR_TYPES, PAIRABLE_SCHEMA, new_pairs, pairable
+from airside.operators.pairs import PAIR_KEY, PAIR_TYPES, PAIRABLE_SCHEMA, new_pairs, pairable
 from airside.operators.preparation import with_hours
-from airside.schema import SCHEDULED_TIMES, TEXT, schema_of
+from airside.schema import INT, LONG, SCHEDULED_TIMES, TEXT, schema_of
+from airside.sources.bucketed_table import BucketedTable
 from airside.sources.deliveries import list_files, read_files
 from airside.sources.stored_table import StoredTable
 
@@ -13,43 +15,50 @@ from airside.sources.stored_table import StoredTable
 class SavedPairs:
     """The pairs of all flights added so far. Pairs are only ever appended.
 
-    Beside the pairs it keeps the eight columns of each flight that pairing needs. Any flight may
-    pair with any later one, so none of them can be forgotten.
+    Any flight may pair with any later one, so none can be forgotten. But pairing sees only a
+    flight's schedule, which returns week after week. So the history is kept as counted schedules,
+    bucketed by the pair key: it grows with the timetable, not with time, and is never shuffled.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.flights = StoredTable(spark, f"{path}/flights", PAIRABLE_SCHEMA)
+        schema = schema_of(day_of_week=INT, **PAIR_TYPES, flights=LONG)
+        self.schedules = BucketedTable(spark, f"{path}/schedules", schema, PAIR_KEY)
         self.pairs = StoredTable(spark, f"{path}/pairs", schema_of(**PAIR_TYPES, new_side=TEXT))
+        if self.pairs.inputs() and not self.schedules.inputs():
+            raise ValueError(f"{path} holds pairs without their schedules; pair into a new folder")
 
     def extend(self, flights: DataFrame, *inputs: str) -> DataFrame:
         """Add a batch of flights, made from the named inputs, and return the pairs it brought."""
-        self.flights.append(pairable(with_hours(flights, *SCHEDULED_TIMES)), *inputs)
-        self._pair_stored_batches()
+        self._pair_latest_batch()
+        self.schedules.compact(_counted)
+        single = pairable(with_hours(flights, *SCHEDULED_TIMES)).withColumn("flights", F.lit(1))
+        self.schedules.append(_counted(single), *inputs)
+        self._pair_latest_batch()
         return self.pairs.read_inputs(inputs)
 
     def extend_from_files(self, folder: str) -> DataFrame:
         """Add the folder's new CSV files and return the pairs that any of its files brought."""
         files = {f"file:{name}": path for name, path in list_files(self.spark, folder).items()}
-        new = sorted(files.keys() - self.flights.inputs())
+        new = sorted(files.keys() - self.schedules.inputs())
         if new:
             self.extend(parse_flights(read_files(self.spark, map(files.get, new))), *new)
         else:
-            self._pair_stored_batches()
+            self._pair_latest_batch()
         return self.pairs.read_inputs(files)
 
     def read(self) -> DataFrame:
         return self.pairs.read().drop("new_side")
 
-    def _pair_stored_batches(self) -> None:
-        """Pair each batch with itself and with the batches stored before it.
+    def _pair_latest_batch(self) -> None:
+        """Pair a batch that is stored but not yet paired, with itself and with all before it.
 
-        So each pair arises once, also if a run stopped between storing a batch and pairing it.
+        This also runs before a new batch is stored, in case a run stopped between the two steps.
         """
-        paired = self.pairs.inputs()
-        earlier: list[str] = []
-        for commit in self.flights.commits():
-            if not paired.issuperset(commit.inputs):
-                known, new = map(self.flights.read_inputs, (earlier, commit.inputs))
-                self.pairs.append(new_pairs(known, new), *commit.inputs)
-            earlier += commit.inputs
+        if latest := sorted(self.schedules.inputs() - self.pairs.inputs()):
+            known = self.schedules.read_inputs(latest, others=True)
+            self.pairs.append(new_pairs(known, self.schedules.read_inputs(latest)), *latest)
+
+
+def _counted(schedules: DataFrame) -> DataFrame:
+    return schedules.groupBy(PAIRABLE_SCHEMA.names).agg(F.sum("flights").alias("flights"))

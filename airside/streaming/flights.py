@@ -3,52 +3,51 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from airside.operators.ingest import HEADER, classify_lines, flights_among, rejects_among
-from airside.operators.preparation import DERIVED_COLUMNS, prepare
+from airside.operators.ingest import (
+    REJECTED_SCHEMA,
+    classify_lines,
+    flights_among,
+    rejects_among,
+    with_headers_settled,
+)
+from airside.operators.preparation import prepare
+from airside.schema import FLIGHT_TYPES, TEXT, schema_of
 from airside.sources.datasets import empty_frame
-from airside.sources.deliveries import LINE_SCHEMA, restore_files, stream_lines
-from airside.sources.filesystem import Folder
+from airside.sources.deliveries import restore_files, stream_lines
+from airside.sources.scratch import cached
+from airside.sources.stored_table import StoredTable
 from airside.stores.pairs import SavedPairs
-from airside.streaming.job import StreamJob, TableJob
+from airside.streaming.job import StreamJob
 
 
 class PreparedFiles(StreamJob):
-    """Turns a stream of delivered lines into prepared flights, and quarantines malformed lines.
-
-    Spark's file sink writes both exactly once, to ``lines/kind=flight`` and
-    ``lines/kind=rejected``.
-    """
+    """Turns a stream of delivered lines into prepared flights, and quarantines malformed lines."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._lines = Folder(spark, f"{path}/lines")
+        nothing = empty_frame(spark, schema_of(file_name=TEXT, **FLIGHT_TYPES))
+        self.flights = StoredTable(spark, f"{path}/flights", prepare(nothing).schema)
+        self.quarantine = StoredTable(spark, f"{path}/quarantine", REJECTED_SCHEMA)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        sink = _prepared_lines(stream).writeStream.format("parquet").partitionBy("kind")
-        return sink.option("path", self._lines.path)
+    def process(self, batch: DataFrame, name: str) -> None:
+        with cached(classify_lines(batch)) as lines:
+            self.flights.append(prepare(flights_among(lines)), name)
+            self.quarantine.append(rejects_among(with_headers_settled(lines)), name)
 
     def backfill(self, rows: DataFrame) -> None:
         """Stream archived lines through the job as the files that they came from."""
         self._work_off(partial(restore_files, rows), partial(stream_lines, self.spark))
 
     def read(self) -> DataFrame:
-        return flights_among(self._stored())
+        return self.flights.read()
 
     def quarantined(self) -> DataFrame:
         """The malformed lines so far, each with its file and the reason."""
-        return rejects_among(self._stored()).drop(*DERIVED_COLUMNS)
-
-    def _stored(self) -> DataFrame:
-        nothing = _prepared_lines(empty_frame(self.spark, LINE_SCHEMA))
-        if not self._lines.exists():
-            return nothing
-        return self.spark.read.schema(nothing.schema).parquet(self._lines.path)
+        return self.quarantine.read()
 
 
-class LivePairs(TableJob):
+class LivePairs(StreamJob):
     """Appends each flight pair as soon as both of its flights have arrived."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -60,7 +59,3 @@ class LivePairs(TableJob):
 
     def read(self) -> DataFrame:
         return self.saved.read()
-
-
-def _prepared_lines(lines: DataFrame) -> DataFrame:
-    return prepare(classify_lines(lines).where(F.col("kind") != HEADER))

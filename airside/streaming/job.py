@@ -4,24 +4,31 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from airside.sources.batches import BATCH
 from airside.sources.deliveries import ANY_FILE_AGE
 from airside.sources.filesystem import Folder
+from airside.sources.stored_table import STREAM_BATCH
 
 
 class StreamJob(ABC):
-    """A job that keeps its checkpoint and its tables in one folder; they belong together."""
+    """A job that works each micro-batch into stored tables, kept in one folder with its checkpoint.
+
+    Spark hands over a batch at least once, under a stable number. The job commits its effects
+    under that number, which makes them happen exactly once. What it has to remember for good lies
+    in its tables rather than in a state store that would grow without end, and a hot key is
+    combined or split as in any batch query.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
     @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's work on a stream, up to its sink."""
+    def process(self, batch: DataFrame, name: str) -> None:
+        """Take in one batch. Repeating this under the same name changes nothing."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -29,7 +36,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow a stream from where the job last stopped. ``trigger`` is passed on to Spark."""
-        writer = self.writer(stream).option("checkpointLocation", f"{self.path}/checkpoint")
+        writer = stream.writeStream.foreachBatch(self._on_batch)
+        writer = writer.option("checkpointLocation", f"{self.path}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -47,6 +55,9 @@ class StreamJob(ABC):
             lambda inbox: stream_parquet(self.spark, inbox, schema),
         )
 
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        self.process(batch, f"{STREAM_BATCH}{number}")
+
     def _work_off(self, write: Callable[[str], None], watch: Callable[[str], DataFrame]) -> None:
         """Write all batches to a backlog, then move one after the other to a watched inbox."""
         backlog = Folder(self.spark, Folder(self.spark, self.path).publish_folder("backlog", write))
@@ -60,26 +71,6 @@ class StreamJob(ABC):
             self.catch_up(stream)
 
 
-class TableJob(StreamJob):
-    """A job that works each micro-batch into stored tables.
-
-    Spark hands over a batch at least once, under a stable number. The job commits its effects
-    under that number, which makes them happen exactly once. What it has to remember for good lies
-    in its tables rather than in a state store that would grow without end, and a hot key is
-    combined or split as in any batch query.
-    """
-
-    @abstractmethod
-    def process(self, batch: DataFrame, name: str) -> None:
-        """Take in one batch. Repeating this under the same name changes nothing."""
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._on_batch)
-
-    def _on_batch(self, batch: DataFrame, number: int) -> None:
-        self.process(batch, f"batch-{number}")
-
-
 def stream_parquet(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:
     """The rows of the Parquet files that appear in or below a folder."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)

@@ -1,24 +1,14 @@
-"""Live messages: telling first deliveries from repeats.
-
-There are two ways to count a message once. Jobs that accept messages in any order and however late
-look them up in a ``MessageLog``. Jobs that follow the feed in the order of sending extend
-``Monitor``, whose state a watermark keeps small.
-"""
-
-from abc import abstractmethod
+"""Live messages: telling first deliveries from repeats, in any order and however late."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType, DataType, DateType
 
 from airside.functions.dates import utc_date
 from airside.functions.feed import sent_late
 from airside.schema import MESSAGE_TYPES, schema_of
-from airside.session import temporary_setting
-from airside.sources.scratch import cached
 from airside.sources.stored_table import StoredTable
-from airside.streaming.job import TableJob
+from airside.streaming.job import StreamJob
 
 
 class MessageLog:
@@ -36,6 +26,7 @@ class MessageLog:
     def admit(self, batch: DataFrame, name: str) -> DataFrame:
         """Store the messages of a batch that are new, and return them."""
         if name not in self.table.inputs():
+            self.table.compact(lambda rows: rows.hint("rebalance", "event_date"))
             dated = batch.withColumn("event_date", utc_date("event_time"))
             distinct = dated.select(self.table.schema.names).dropDuplicates(["message_id"])
             fresh = distinct.join(self._nearby_ids(dated), "message_id", "left_anti")
@@ -54,49 +45,7 @@ class MessageLog:
         return known.where(F.col("message_id").between(lowest, highest))
 
 
-class Monitor(TableJob):
-    """A job on a feed that comes in the order of sending. ``process`` sees each message once.
-
-    Messages are remembered until the feed is ``disorder`` past them. Whatever turns up later than
-    that is taken for a redelivery. The watermark follows ``sent_at`` and not ``event_time``: one
-    message that is sent before its event would otherwise shut out timely ones still to come.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, disorder: str = "6 hours"):
-        super().__init__(spark, path)
-        self.disorder = disorder
-
-    @abstractmethod
-    def relevant(self, messages: DataFrame) -> DataFrame:
-        """The rows and columns that the job needs, with ``message_id`` and ``sent_at``."""
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        messages = self.relevant(stream).withWatermark("sent_at", self.disorder)
-        # Unlike dropDuplicates, an aggregate combines a flood of copies before the shuffle. It
-        # gives the messages of the current batch; the new ones were seen in no other batch.
-        fresh = (
-            messages.withColumn("batch_time", F.current_timestamp())
-            .groupBy(messages.columns)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-            .drop("is_new")
-        )
-        return super().writer(fresh).outputMode("update")
-
-    def backfill(self, rows: DataFrame) -> None:
-        # Spark would run an empty batch after each one to clear old state. The next does that too.
-        empty_batches = "spark.sql.streaming.noDataMicroBatches.enabled"
-        with temporary_setting(self.spark, empty_batches, "false"):
-            super().backfill(rows)
-
-    def _on_batch(self, batch: DataFrame, number: int) -> None:
-        with cached(batch) as messages:
-            # Spark saves its state only if the batch is read, also one that is stored already.
-            if messages.count():
-                super()._on_batch(messages, number)
-
-
-class FeedArchive(TableJob):
+class FeedArchive(StreamJob):
     """The whole feed without its redeliveries, with late messages marked as ``sent_late``."""
 
     def __init__(self, spark: SparkSession, path: str):

@@ -21,8 +21,8 @@ from airside.schema import (
     schema_of,
 )
 from airside.sources.stored_table import StoredTable
-from airside.streaming.job import TableJob
-from airside.streaming.messages import MessageLog, Monitor
+from airside.streaming.job import StreamJob
+from airside.streaming.messages import MessageLog
 
 _DEPARTURE = ["event_kind", "event_time", "origin_airport_id", "crs_dep_time", "dep_time"]
 
@@ -37,19 +37,21 @@ def _partitions_from(table: StoredTable, micros: int) -> list[str]:
     return [name for name in table.partitions() if name >= first.isoformat()]
 
 
-class AirportWindows(Monitor):
+class AirportWindows(StreamJob):
     """Departures, cancellations and delays per airport and hour, starting every quarter hour.
 
     A window is visible from its first message on and grows as more come. Messages that are sent
-    too late go to the side table ``late``.
+    too late go to the side table ``late``. The feed may be delivered in any order.
     """
 
     WINDOW = ["origin_airport_id", "window_start"]
     COUNTS = ["departed_count", "cancelled_count", "delayed_count"]
 
-    def __init__(self, spark: SparkSession, path: str, **options):
-        super().__init__(spark, path, **options)
-        self.late = StoredTable(spark, f"{path}/late", schema_of(**MESSAGE_TYPES))
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.log = MessageLog(spark, f"{path}/messages", _DEPARTURE)
+        self._late_log = MessageLog(spark, f"{path}/late", list(MESSAGE_TYPES))
+        self.late = self._late_log.table
         schema = schema_of(
             origin_airport_id=LONG,
             window_start=INSTANT,
@@ -59,13 +61,10 @@ class AirportWindows(Monitor):
         )
         self.windows = StoredTable(spark, f"{path}/windows", schema, "window_date")
 
-    def relevant(self, messages: DataFrame) -> DataFrame:
-        return messages.where(sent_late() | is_kind("departed", "cancelled"))
-
     def process(self, batch: DataFrame, name: str) -> None:
-        self.late.append(batch.where(sent_late()), name)
+        self._late_log.admit(batch.where(sent_late()), name)
         counts = (
-            batch.where(~sent_late())
+            self.log.admit(batch.where(~sent_late() & is_kind("departed", "cancelled")), name)
             .groupBy("origin_airport_id", F.window("event_time", "60 minutes", "15 minutes"))
             .agg(
                 F.count_if(is_kind("departed")).alias("departed_count"),
@@ -90,17 +89,19 @@ class AirportWindows(Monitor):
         return days.groupBy(*self.WINDOW, "window_date").agg(*sums, longest)
 
 
-class DelayEpisodes(Monitor):
+class DelayEpisodes(StreamJob):
     """Spells of cancellations and delayed departures at an airport, at most 30 minutes apart.
 
-    An episode is visible while it is still open. A new incident may extend one or join two.
+    An episode is visible while it is still open. A new incident may extend one or join two,
+    however late it is delivered.
     """
 
     GAP_MICROS = 30 * MICROS_PER_MINUTE
     SUMS = ["incident_count", "cancelled_count", "delay_minutes"]
 
-    def __init__(self, spark: SparkSession, path: str, **options):
-        super().__init__(spark, path, **options)
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.log = MessageLog(spark, f"{path}/messages", _DEPARTURE)
         schema = schema_of(
             origin_airport_id=LONG,
             first_event_time=INSTANT,
@@ -110,15 +111,15 @@ class DelayEpisodes(Monitor):
         )
         self.episodes = StoredTable(spark, f"{path}/episodes", schema, "last_date")
 
-    def relevant(self, messages: DataFrame) -> DataFrame:
-        incidents = messages.where(~sent_late() & (is_kind("cancelled") | _is_delayed_departure()))
-        return incidents.select("message_id", "sent_at", *_DEPARTURE)
-
     def process(self, batch: DataFrame, name: str) -> None:
-        earliest = batch.agg(F.min(F.unix_micros("event_time"))).first()[0]
+        is_incident = ~sent_late() & (is_kind("cancelled") | _is_delayed_departure())
+        incidents = self.log.admit(batch.where(is_incident), name)
+        earliest = incidents.agg(F.min(F.unix_micros("event_time"))).first()[0]
+        if earliest is None:
+            return
         within_reach = _partitions_from(self.episodes, earliest - self.GAP_MICROS)
         stored = self.episodes.read(within_reach).drop("last_date")
-        joined = self._joined(stored.unionByName(self._spells(batch)))
+        joined = self._joined(stored.unionByName(self._spells(incidents)))
         self.episodes.replace(within_reach, joined.repartition("last_date"), name)
 
     def read(self) -> DataFrame:
@@ -155,7 +156,7 @@ class DelayEpisodes(Monitor):
         )
 
 
-class MissingArrivals(TableJob):
+class MissingArrivals(StreamJob):
     """Alerts for departures that no arrival or diversion follows within twelve hours.
 
     The feed must come in the order in which it was sent. A departure is judged, once, when both the

@@ -22,15 +22,16 @@ from airside.schema import (
     schema_of,
 )
 from airside.sources.stored_table import StoredTable
-from airside.streaming.job import TableJob
+from airside.streaming.job import StreamJob
 from airside.streaming.messages import MessageLog
 
 
-class FlightStatus(TableJob):
+class FlightStatus(StreamJob):
     """One row per flight: its message with the latest event, then the highest id.
 
     A repeated message cannot change a maximum, so no record of seen messages is needed. A batch
-    rewrites only the flight days that it mentions.
+    adds its own winners to the table, at a cost that depends on its size alone. Reading takes the
+    winner of those, and now and then compaction does so for good.
     """
 
     CURRENT = ["message_id", "event_kind", "event_time", "tail_num", "dep_time", "arr_time"]
@@ -45,23 +46,25 @@ class FlightStatus(TableJob):
         changes = batch.withColumns(
             {"first_event_time": F.col("event_time"), "flight_day": flight_day()}
         )
-        self.table.merge(changes.select(self.table.schema.names), self._latest, name)
+        self.table.append(self._by_day(changes), name)
+        self.table.compact(self._by_day)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("flight_day")
+        return self._latest(self.table.read()).drop("flight_day")
 
-    def _latest(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        return self._latest(rows).hint("rebalance", "flight_day")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
         current = F.max_by(F.struct(*self.CURRENT), F.struct("event_time", "message_id"))
         return (
-            stored.unionByName(changes)
-            .groupBy(*FLIGHT_SORT_KEY, "flight_day")
+            rows.groupBy(*FLIGHT_SORT_KEY, "flight_day")
             .agg(current.alias("current"), F.min("first_event_time").alias("first_event_time"))
             .select(*FLIGHT_KEY, "current.*", "first_event_time", "flight_day")
-            .hint("rebalance", "flight_day")
         )
 
 
-class WeekdayLateness(TableJob):
+class WeekdayLateness(StreamJob):
     """Running lateness totals of the arrival messages, per airline and labelled weekday."""
 
     GROUP = ["airline_id", "day_of_week"]
@@ -93,7 +96,7 @@ class WeekdayLateness(TableJob):
         return look_up(with_late_rate(totals), "day_of_week", self.weekdays, "dow")
 
 
-class DepartureRisk(TableJob):
+class DepartureRisk(StreamJob):
     """Scores each departure message with a saved ``DELAY_RISK`` model."""
 
     def __init__(self, spark: SparkSession, path: str, model_path: str):

@@ -8,23 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.distributed.broadcast import broadcast_if_small
-from airside.operators import ingest, quality
+from airside.operators import inference, ingest, quality
 from airside.operators.amendments import with_amendments
 from airside.operators.lookups import LABELS, look_up
 from airside.operators.pairs import pair_flights, read_pairs
-from airside.operators.preparation import prepare
+from airside.operators.preparation import DERIVED_COLUMNS, describe, prepare
 from airside.operators.suppliers import with_repaired_tails
 from airside.schema import FLIGHT_COLUMNS
 from airside.sources.csv_tables import read_lookup, write_csv
 from airside.sources.datasets import save, table_path
-from airside.sources.deliveries import read_lines
+from airside.sources.deliveries import read_first_line, read_lines
 from airside.sources.filesystem import Folder
-from airside.sources.scratch import materialize
+from airside.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
 # Names of the SQL tables that the workflows offer in the session.
-PREPARED_VIEW, WEEKDAY_VIEW = "prepared_flights", "weekday_names"
+PREPARED_VIEW, WEEKDAY_VIEW, UNITED_VIEW = "prepared_flights", "weekday_names", "united_files"
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,12 @@ class PairedFiles:
     pairs: DataFrame
 
 
+@dataclass(frozen=True)
+class UnitedFiles:
+    rows: DataFrame
+    columns: DataFrame
+
+
 @dataclass(frozen=True)
 class LineAudit:
     quarantine: DataFrame
@@ -59,6 +65,26 @@ def pair_files(
     return PairedFiles(delivery, prepared, read_pairs(spark, f"{output_dir}/pairs"))
 
 
+def unite_files(spark: SparkSession, input_dir: str) -> UnitedFiles:
+    """Load a folder of CSV files without a declared schema, and describe the united columns.
+
+    Each file's types are inferred on its own, and the names come from the first file. In SQL the
+    rows are ``united_files``, in place of any earlier ones.
+    """
+    header = inference.header_names(read_first_line(spark, input_dir))
+    united = inference.unite_inferred(read_lines(spark, input_dir), header)
+    united.createOrReplaceTempView(UNITED_VIEW)
+    rows = spark.table(UNITED_VIEW)
+    return UnitedFiles(rows, inference.column_profile(rows, header))
+
+
+def describe_delivery(lines: DataFrame) -> DataFrame:
+    """Summarise the derived columns by the month in the file's name, and over 'all' months."""
+    delivery = F.substring("file_name", 1, len("yyyy-MM"))
+    prepared = prepare(ingest.parse_flights(lines)).withColumn("delivery", delivery)
+    return describe(prepared, DERIVED_COLUMNS, by="delivery")
+
+
 def offer_prepared(prepared: DataFrame) -> DataFrame:
     """Offer prepared flights to SQL as ``prepared_flights``, in place of any earlier ones."""
     prepared.createOrReplaceTempView(PREPARED_VIEW)
@@ -101,11 +127,9 @@ def audit_lines(lines: DataFrame, output_dir: str) -> LineAudit:
 
 
 def validate(flights: DataFrame, output_dir: str) -> DataFrame:
-    """Write the flights to a ``clean`` and a ``quarantine`` table and report the violations."""
+    """Write the tables ``verdict=clean`` and ``verdict=quarantine`` and report the violations."""
     _require_new(flights.sparkSession, output_dir)
-    clean, failing = quality.split_by_rules(flights)
-    save(clean, f"{output_dir}/clean")
-    return quality.violations_by_airline(flights, save(failing, f"{output_dir}/quarantine"))
+    return quality.violations_by_airline(_save_by_verdict(flights, output_dir))
 
 
 def publish_clean(flights: DataFrame, amendments: DataFrame, output_dir: str) -> DataFrame:
@@ -115,12 +139,24 @@ def publish_clean(flights: DataFrame, amendments: DataFrame, output_dir: str) ->
     ``quarantine``. In the others, tail numbers are repaired and repeated reports reduced to one.
     """
     _require_new(flights.sparkSession, output_dir)
-    sound, failing = quality.split_by_rules(with_amendments(flights, amendments))
-    save(failing, f"{output_dir}/quarantine")
-    best = quality.dedupe_flights(with_repaired_tails(materialize(sound, "sound")))
+    folder = scratch_folder(flights.sparkSession, "verdicts")
+    judged = _save_by_verdict(with_amendments(flights, amendments), folder)
+    is_sound = F.col("verdict") == quality.CLEAN
+    save(judged.where(~is_sound).drop("verdict"), f"{output_dir}/quarantine")
+    best = quality.dedupe_flights(with_repaired_tails(judged.where(is_sound)))
     return save(best.select(FLIGHT_COLUMNS), table_path(output_dir, "flights"))
 
 
+def _save_by_verdict(flights: DataFrame, folder: str) -> DataFrame:
+    """Check each flight once, and write both tables in the same pass, even if one is empty."""
+    spark, judged = flights.sparkSession, quality.with_verdicts(flights)
+    judged.write.partitionBy("verdict").parquet(folder)
+    for table in (f"verdict={quality.CLEAN}", f"verdict={quality.QUARANTINE}"):
+        if not Folder(spark, folder).holds(table):
+            judged.drop("verdict").limit(0).write.parquet(f"{folder}/{table}")
+    return spark.read.schema(judged.schema).parquet(folder)
+
+
 def _require_new(spark: SparkSession, folder: str) -> None:
     if Folder(spark, folder).exists():
         raise FileExistsError(f"the output folder {folder} already exists")

@@ -9,6 +9,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from airside.plans.reference_sql import reference_sql
@@ -126,6 +127,19 @@ def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_writes():
+    """Collect the frames that are written as Parquet, by their paths."""
+    write, frames = DataFrameWriter.parquet, {}
+
+    def record_and_write(writer, path, **options):
+        frames[path] = writer._df
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield frames
+
+
 class Stopped(Exception):
     """Stands for a crash."""
 

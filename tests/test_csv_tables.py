@@ -19,7 +19,23 @@ AWKWARD_TEXT = [" a ", 'say "hi", twice', *WITH_LINE_ENDS, "back\\slash\\", "#1"
 def test_values_survive_a_round_trip(spark, tmp_path, header):
     flights = frame(spark, [flight(tail_num=text, taxi_in=0.1) for text in [*AWKWARD_TEXT, None]])
     write_csv(flights, f"{tmp_path}/out", header)
-    assert rows_of(read_csv(spark, f"{tmp_path}/out", FLIGHT_SCHEMA, header)) == rows_of(flights)
+    read_back = read_csv(spark, f"{tmp_path}/out", FLIGHT_SCHEMA, header, line_breaks=True)
+    assert rows_of(read_back) == rows_of(flights)
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("N,TEXT\n" + "".join(f'{n},"a,b"\n' for n in range(2_000)))
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    rows = read_csv(splitting, f"{tmp_path}/a.csv")
+    assert rows.rdd.getNumPartitions() > 5
+    assert rows_of(rows) == [(n, "a,b") for n in range(2_000)]
+
+
+def test_inference_takes_only_plain_digits_for_numbers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("9D,1e3,+5,true,-7,2.50\n")
+    rows = read_csv(spark, f"{tmp_path}/a.csv", header=False)
+    assert rows_of(rows) == [("9D", "1e3", "+5", "true", -7, 2.5)]
 
 
 def test_single_file_has_one_header(spark, tmp_path):
@@ -59,7 +75,7 @@ def test_inferred_files_unite_by_position_with_the_widest_types(spark, tmp_path)
 
 def test_headerless_file_with_crlf(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"1,2\r\n3,4\r\n")
-    rows = read_csv(spark, f"{tmp_path}/a.csv", header=False, line_end="\r\n")
+    rows = read_csv(spark, f"{tmp_path}/a.csv", header=False)
     assert rows_of(rows) == [(1, 2), (3, 4)]
 
 

@@ -8,10 +8,13 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from airside.operators.ingest import classify_lines, load_lines, parse_flights
-from airside.plans.monthly_files import TIME_COLUMNS, time_columns_preview
+from airside.plans.monthly_files import TIME_COLUMNS, restored_delivery, time_columns_preview
+from airside.plans.reference_sql import reference_sql
 from airside.schema import DOUBLE, FLIGHT_COLUMNS, FLIGHT_TYPES, INT, TEXT
 from airside.sources import deliveries
-from tests.helpers import HEADER, csv_line, flight, frame, rows_of, write_dataset
+from airside.stores.history import FlightHistory
+from airside.streaming.flights import PreparedFiles
+from tests.helpers import HEADER, csv_line, flight, frame, rows_of, sql_table, write_dataset
 
 GOOD = csv_line(flight())
 
@@ -103,7 +106,7 @@ def test_only_the_chosen_months_files_are_opened(spark, delivery):
     april = deliveries.read_lines(spark, folder, "2024-04")
     assert len(april.inputFiles()) == 2
     expected = [(name, text) for name in files if "2024-04" in name for text in files[name]]
-    assert rows_of(april) == sorted(expected)
+    assert rows_of(april, "file_name", "line_text") == sorted(expected)
     assert deliveries.read_lines(spark, folder, "2024-06").isEmpty()
 
 
@@ -117,6 +120,54 @@ def test_loading_counts_and_keeps_malformed_lines(spark, delivery, tmp_path):
     ]
 
 
+def set_aside_in_a_batch(spark, inbox: str, out: str):
+    return load_lines(deliveries.read_lines(spark, inbox), out).rejected
+
+
+def set_aside_by_the_history(spark, inbox: str, out: str):
+    history = FlightHistory(spark, out)
+    assert sum(history.load(inbox).values()) == history.rejected.read().count()
+    return history.rejected.read()
+
+
+def set_aside_in_a_stream(spark, inbox: str, out: str):
+    job = PreparedFiles(spark, out)
+    job.catch_up(deliveries.stream_lines(spark, inbox))
+    return job.quarantined()
+
+
+LOADERS = [set_aside_in_a_batch, set_aside_by_the_history, set_aside_in_a_stream]
+
+
+@pytest.mark.parametrize("set_aside", LOADERS)
+def test_only_the_first_line_of_a_file_can_be_a_header(spark, tmp_path, set_aside):
+    strays = [HEADER, HEADER[:40], HEADER + GOOD]
+    files = {"2024-04_1.csv": [HEADER, *strays * 8], "2024-05_1.csv": [GOOD, *strays]}
+    files |= {"2024-04_2.csv": [HEADER], "2024-04_3.csv": [HEADER, HEADER]}
+    (tmp_path / "in").mkdir()
+    for name, texts in files.items():
+        (tmp_path / "in" / name).write_text("\n".join(texts))
+    # Large files are cut into several splits, and small ones share a task.
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    splitting.conf.set("spark.sql.files.minPartitionNum", "1")
+    splitting.conf.set("spark.sql.files.openCostInBytes", "1")
+    rejected = set_aside(splitting, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert rows_of(rejected, "file_name", "reason", "line_text") == sorted(
+        (name, "stray_header", text) for name, texts in files.items() for text in texts[1:]
+    )
+
+
+@pytest.mark.parametrize("set_aside", LOADERS)
+def test_every_loader_sets_aside_what_the_audit_does(
+    spark, awkward_dir, tmp_path, monkeypatch, set_aside
+):
+    monkeypatch.setattr(deliveries, "LINES_PER_PART", 40)
+    rejected = set_aside(spark, restored_delivery(spark, awkward_dir), f"{tmp_path}/out")
+    audited = sql_table(reference_sql("quarantine_bad_lines"), awkward_dir)
+    assert rows_of(rejected) == rows_of(audited, *rejected.columns)
+
+
 def test_lines_are_numbered_across_splits_that_later_change(spark, delivery):
     folder, files = delivery
     splitting = spark.newSession()

@@ -14,6 +14,7 @@ SPLITTING_HOT_GROUPS = [
     "extend_flight_pairs",
     "dedupe_flights",
     "merge_amendments",
+    "flight_version_history",
     "restate_daily_lateness",
     "taxi_time_percentiles",
     "airport_connections",
@@ -38,6 +39,11 @@ LOOKING_AHEAD = [
     "monthly_files_to_weekday_labels",
     "quarantine_bad_lines",
     "describe_flight_times",
+    "describe_delivered_months",
+    "unite_inferred_files",
+    "route_network_changes",
+    "validate_flights",
+    "flight_pairs_preview",
     "delivery_drift",
     "stratified_flight_sample",
     "extend_flight_pairs",

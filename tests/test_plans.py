@@ -4,11 +4,10 @@ import re
 
 import pytest
 
-from airside.operators.pairs import new_pairs
-from airside.operators.preparation import prepare
 from airside.plans.catalog import JOBS
 from airside.sources.datasets import load
-from tests.helpers import flight, frame, physical_plan
+from airside.stores.pairs import SavedPairs
+from tests.helpers import physical_plan, recorded_writes
 
 
 def plan_of(spark, sample_dir, name: str) -> str:
@@ -54,11 +53,34 @@ def test_flights_that_are_reported_once_are_not_shuffled(spark, sample_dir):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
-def test_extending_the_pairs_reads_the_known_flights_once(spark, sample_dir):
-    known = prepare(load(spark, sample_dir, "flights"))
-    plan = physical_plan(new_pairs(known, prepare(frame(spark, [flight()]))))
-    assert plan.count("FileScan") == 1
-    assert not re.search(r"[-+] Exchange ", plan)
+def test_extending_the_pairs_never_shuffles_the_history(spark, sample_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    flights, saved = load(session, sample_dir, "flights"), SavedPairs(session, str(tmp_path))
+    for month in (1, 2, 3):
+        with recorded_writes() as written:
+            saved.extend(flights.where(flights.month == month), f"month {month}")
+    (plan,) = map(physical_plan, written.values())
+    join = plan[plan.index("Join") :]
+    assert "Exchange" not in join
+    # Each earlier month is read once, and the new one once for each side.
+    assert join.count("FileScan") == 4
+
+
+def test_the_preview_pairs_only_a_few_keys(spark, sample_dir):
+    with recorded_writes() as written:
+        assert "flights.parquet" not in plan_of(spark, sample_dir, "flight_pairs_preview")
+    (chosen,) = written.values()
+    assert re.findall(r"\w+Join", physical_plan(chosen)) == ["BroadcastHashJoin"]
+    assert chosen.count() < 1_000
+
+
+@pytest.mark.parametrize("name", ["validate_flights", "clean_flights"])
+def test_flights_are_read_and_checked_once(spark, sample_dir, name):
+    with recorded_writes() as written:
+        plans = [plan_of(spark, sample_dir, name), *map(physical_plan, written.values())]
+    assert sum(plan.count(f"{sample_dir}/flights.parquet") for plan in plans) == 1
+    assert sum("bad_taxi" in plan for plan in plans) == 1
 
 
 def test_airport_sweeps_do_not_join_flights(spark, sample_dir):

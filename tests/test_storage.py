@@ -1,9 +1,11 @@
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from airside.schema import LONG, TEXT, schema_of
+from airside.sources import stored_table
 from airside.sources.filesystem import Folder
 from airside.sources.scratch import materialize, scratch_root
 from airside.sources.stored_table import StoredTable
@@ -54,6 +56,41 @@ def test_merge_rewrites_only_touched_partitions_and_spares_readers(spark, tmp_pa
     assert before.count() == 3
 
 
+def test_opening_a_table_starts_from_its_latest_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "SNAPSHOT_EVERY", 3)
+    monkeypatch.setattr(stored_table, "REMEMBERED_BATCHES", 2)
+    for number, name in enumerate(["file", *(f"batch-{n}" for n in range(6))]):
+        open_table(spark, tmp_path).append(rows(spark, number, number, "a"), name)
+    with patch.object(Folder, "read_text", autospec=True, side_effect=Folder.read_text) as reads:
+        table = open_table(spark, tmp_path)
+        assert table.inputs() == {"file", "batch-4", "batch-5"}
+    assert reads.call_count == 2 and table.read().count() == 7
+    assert rows_of(table.read_inputs(["file", "batch-4"]), "id") == [(0,), (5,)]
+
+
+def test_compaction_joins_small_folders_and_leaves_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMPACT_FROM", 3)
+    table = open_table(spark, tmp_path)
+    table.append(rows(spark, 1, 50_000, "a").coalesce(1), "large")
+    (large,) = table.read().inputFiles()
+    for number in range(3):
+        table.append(rows(spark, 0, 0, "a"), f"small {number}")
+        table.compact(lambda stored: stored.distinct())
+    assert large in table.read().inputFiles() and len(table.read().inputFiles()) == 2
+    assert open_table(spark, tmp_path).read().count() == 50_001
+
+
+def test_a_writer_deletes_only_replaced_folders_of_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "KEEP_REPLACED_SECONDS", 0)
+    open_table(spark, tmp_path).append(rows(spark, 1, 1, "a"), "earlier run")
+    table = open_table(spark, tmp_path)
+    table.append(rows(spark, 2, 2, "a").union(rows(spark, 3, 3, "b")), "first")
+    table.replace(["a"], rows(spark, 4, 4, "a"), "second")
+    on_disk = spark.read.parquet(*map(str, tmp_path.rglob("*.parquet")))
+    assert rows_of(on_disk) == [(1,), (3,), (4,)]
+    assert rows_of(table.read()) == [(3, "b"), (4, "a")]
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("note", "é")

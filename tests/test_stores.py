@@ -2,9 +2,11 @@
 
 import pytest
 
+from airside.operators.amendments import flight_versions, flights_as_of
 from airside.operators.pairs import pair_flights
 from airside.operators.preparation import prepare
 from airside.plans import maintenance
+from airside.sources import stored_table
 from airside.sources.datasets import load
 from airside.stores.amended import AmendedFlights, DailyLateness
 from airside.stores.history import FlightHistory
@@ -14,6 +16,7 @@ from tests.helpers import (
     Stopped,
     amendment,
     assert_matches_sql,
+    at,
     csv_line,
     flight,
     frame,
@@ -110,7 +113,9 @@ def test_restating_removes_empty_days_and_can_be_rerun(spark, tmp_path):
         assert rows_of(daily.summary.read()) == [(1, "2024-01-02", 1, 1), (1, "2024-01-03", 1, 0)]
 
 
-def test_pairs_are_complete_if_another_batch_follows_a_stop(spark, tmp_path):
+def test_pairs_are_complete_if_another_batch_follows_a_stop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMPACT_FROM", 2)
+    tmp_path /= "pilot's pairs"
     early, late = flight(), flight(crs_dep_time=1200, crs_arr_time=1300)
     overnight = flight(crs_dep_time=2300, crs_arr_time=30)
     batches = {"a": [early, late], "b": [late, overnight], "c": [early]}
@@ -128,6 +133,25 @@ def test_pairs_are_complete_if_another_batch_follows_a_stop(spark, tmp_path):
     assert old_files <= set(saved.read().inputFiles())
 
 
+def test_versions_give_the_flights_as_they_stood_at_any_instant(spark):
+    changes = [
+        *[amendment(7, "upsert", 10, arr_time=1010)] * 2,
+        amendment(3, "upsert", 20, arr_time=1020),
+        amendment(4, "delete", 20),
+        amendment(1, "upsert", 30, arr_time=1030),
+    ]
+    amendments = frame(spark, changes, "flight_amendments")
+    versions = flight_versions(frame(spark, [flight()] * 2), amendments)
+    assert rows_of(versions, "arr_time", "valid_from", "valid_to", "ended_by") == [
+        *[(1000, None, at(10), "upsert")] * 2,
+        (1010, at(10), at(20), "upsert"),
+        (1020, at(20), at(20), "delete"),
+        (1030, at(30), None, None),
+    ]
+    stood = [rows_of(flights_as_of(versions, at(minute)), "arr_time") for minute in (9, 10, 20, 30)]
+    assert stood == [[(1000,)] * 2, [(1010,)], [], [(1030,)]]
+
+
 @pytest.fixture
 def two_days(tmp_path):
     """A dataset, and the same one a day later with one more file and one more amendment."""

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from airside.plans import streams
 from airside.plans.flights import same_flight_pairs
+from airside.sources import stored_table
 from airside.sources.datasets import load
 from airside.sources.deliveries import stream_lines
 from airside.streaming.flights import LivePairs, PreparedFiles
@@ -61,8 +62,8 @@ def inbox(tmp_path):
         (FeedArchive, "stream_feed_archive", 1),
         (FlightStatus, "stream_flight_status", 1),
         (WeekdayLateness, "stream_weekday_lateness", 2),
-        (AirportWindows, "stream_airport_windows", 2),
-        (DelayEpisodes, "stream_delay_episodes", 1),
+        (AirportWindows, "stream_airport_windows", 3),
+        (DelayEpisodes, "stream_delay_episodes", 2),
         (MissingArrivals, "stream_missing_arrivals", 2),
     ],
 )
@@ -89,8 +90,8 @@ def test_pairs_resume(spark, awkward_dir, tmp_path, inbox):
 
 @pytest.mark.parametrize(
     "unfinished",
-    [["checkpoint/commits"], ["checkpoint/commits", "lines/_spark_metadata"]],
-    ids=["stopped after the sink's commit", "stopped before the sink's commit"],
+    [["checkpoint/commits"], ["checkpoint/commits", "quarantine/_commits"]],
+    ids=["stopped after both commits", "stopped between the two commits"],
 )
 def test_files_resume_and_old_files_are_picked_up(spark, tmp_path, inbox, unfinished):
     def catch_up():
@@ -125,16 +126,32 @@ def test_a_finished_backfill_adds_nothing_when_run_again(spark, awkward_dir, tmp
         assert_matches_sql(result, "stream_files_prep", awkward_dir)
 
 
-def test_a_monitor_forgets_old_messages_and_still_ignores_their_copies(spark, tmp_path, inbox):
-    job = DelayEpisodes(spark, f"{tmp_path}/job", disorder="1 hour")
-    batch = [message(n, "cancelled", n) for n in range(10)] + [message(10, "cancelled", 5 * HOUR)]
-    messages = frame(spark, batch, "flight_feed")
-    for _ in range(2):
-        messages.write.mode("append").parquet(inbox)
-        query = job.start(stream_parquet(spark, inbox, messages.schema), availableNow=True)
-        query.awaitTermination()
-        assert query.lastProgress.stateOperators[0].numRowsTotal == 1
-        assert rows_of(job.read(), "incident_count") == [(1,), (10,)]
+@pytest.mark.parametrize(("job_class", "places"), [(AirportWindows, 4), (DelayEpisodes, 1)])
+def test_a_monitor_counts_a_message_far_out_of_order_exactly_once(
+    spark, tmp_path, job_class, places
+):
+    job = job_class(spark, str(tmp_path))
+    first, held_up, last = (message(n, "cancelled", n * 9 * HOUR) for n in (1, 2, 3))
+    feed(job, [first, last], [held_up, held_up, first], [held_up])
+    assert rows_of(job.read(), "cancelled_count") == [(1,)] * 3 * places
+
+
+def test_a_small_batch_of_status_messages_rewrites_nothing(spark, tmp_path):
+    job = FlightStatus(spark, str(tmp_path))
+    feed(job, [message(n, "departed", 0, fl_num=n) for n in range(100)])
+    files = set(job.read().inputFiles())
+    feed(job, [message(100, "arrived", 60, fl_num=7)])
+    assert files < set(job.read().inputFiles()) and job.table.read().count() == 101
+    assert job.read().count() == 100
+    assert rows_of(job.read().where("fl_num = 7"), "event_kind", "first_event_time") == [
+        ("arrived", at(0))
+    ]
+
+
+@pytest.mark.parametrize("job", [streams.stream_flight_status, streams.stream_feed_archive])
+def test_compaction_changes_no_result(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(stored_table, "COMPACT_FROM", 2)
+    assert_matches_sql(job(spark, awkward_dir), job.__name__, awkward_dir)
 
 
 def test_a_message_from_the_future_loses_no_others(spark, tmp_path):

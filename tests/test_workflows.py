@@ -116,6 +116,37 @@ def test_infer_command(spark, airside, inbox, tmp_path):
     ]
 
 
+def test_unite_command_keeps_the_inferred_types(spark, airside, inbox, tmp_path):
+    wide = csv_line(flight(carrier="9D", fl_num=2**40, dep_time="9.5", taxi_in="n/a"))
+    (inbox / "2024-06_0001.csv").write_text(f"{wide}\n{HEADER}\n")
+    assert airside("unite", inbox, "--output", tmp_path / "out") == 0
+    united = spark.read.parquet(f"{tmp_path}/out")
+    assert united.dtypes == spark.table("united_files").dtypes and united.count() == 4
+    some = united.select("MONTH", "CARRIER", "FL_NUM", "DEP_TIME", "TAXI_IN", "_c21")
+    assert [kind for _, kind in some.dtypes] == "int string bigint double string string".split()
+    assert rows_of(some)[0] == (1, "9D", 2**40, 9.5, "n/a", None)
+
+
+def test_describe_command(spark, airside, inbox, tmp_path):
+    assert airside("describe", inbox, "--output", tmp_path / "out") == 0
+    hours = spark.read.parquet(f"{tmp_path}/out").where("column_name = 'crs_dep_time_f'")
+    assert rows_of(hours, "delivery", "value_count", "min_value", "max_value") == [
+        ("2024-04", 1, 9.0, 9.0),
+        ("2024-05", 2, 12.5, 12.5),
+        ("all", 3, 9.0, 12.5),
+    ]
+
+
+def test_as_of_command_reads_stored_versions(spark, airside, tmp_path):
+    changes = [amendment(1, "upsert", 30, arr_time=1100)]
+    data_dir = write_dataset(tmp_path, flights=[flight()], flight_amendments=changes)
+    assert airside("run", "flight_version_history", data_dir, "--store", tmp_path / "kept") == 0
+    for instant, arrival in {"2024-07-01T02:29+02:00": 1000, "2024-07-01T00:30": 1100}.items():
+        out = f"{tmp_path}/{arrival}"
+        assert airside("as-of", tmp_path / "kept", instant, "--output", out) == 0
+        assert rows_of(spark.read.parquet(out), "arr_time") == [(arrival,)]
+
+
 def test_sql_command(spark, airside, inbox, sample_dir, tmp_path, capsys):
     lookup = tmp_path / "months.csv"
     lookup.write_bytes(b'Code,Description\r\n"1","First month"\r\n')
@@ -178,9 +209,9 @@ def test_offering_flights_again_replaces_the_sql_table(spark, sample_dir):
 def test_validation_puts_every_flight_in_one_of_two_tables(spark, tmp_path):
     flights = [flight(), flight(), flight(fl_num=2, taxi_in=-1.0, dest_airport_id=1)]
     workflows.validate(frame(spark, flights), f"{tmp_path}/out")
-    clean = spark.read.parquet(f"{tmp_path}/out/clean")
+    clean = spark.read.parquet(f"{tmp_path}/out/verdict=clean").drop("broken_rules")
     assert rows_of(clean) == rows_of(frame(spark, flights[:2]))
-    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    quarantine = spark.read.parquet(f"{tmp_path}/out/verdict=quarantine")
     assert rows_of(quarantine, "fl_num", "broken_rules") == [(2, ["bad_taxi", "same_airport"])]
 
 
