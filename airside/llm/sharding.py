@@ -26,7 +26,7 @@ from airside.sources.scratch import materialize
 ROW_OVERHEAD_BYTES = 16
 
 # Bytes weigh most, because equal sizes are promised and the other two are aims.
-_WEIGHTS = {"size": 8.0, "tokens": 1.0, "rows": 1.0}
+_WEIGHTS = {"size": 64.0, "tokens": 1.0, "rows": 1.0}
 # Groups of one tier differ in size by this factor at most.
 _TIER_RATIO = 256
 _ROWS_PER_RUN = 100_000

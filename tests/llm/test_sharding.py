@@ -75,5 +75,5 @@ def test_the_sample_is_balanced_and_keeps_copies_together(spark, sample_dir):
     found = jobs.document_shards(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in found) == sorted(texts)
     assert {row.shard for row in found} == set(range(40))
-    assert np.abs(loads(found) - 1).max() < 0.1
+    assert (np.abs(loads(found) - 1).max(axis=0) < [0.02, 0.1, 0.1]).all()
     assert len({(texts[row.doc_id], row.shard) for row in found}) == len(set(texts.values()))
