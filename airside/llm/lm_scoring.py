@@ -2,8 +2,8 @@
 
 Both models are counted over all training texts and stay in tables, however large. Only their
 common entries, whose number is bounded, are sent to the tasks and summed as the texts are read.
-The rare ones, which cannot be skewed, are looked up by a join. The result is the same wherever the
-line between the two is drawn.
+That leaves only entries that are rare in training, and so no hot key, to be looked up by a join.
+The result is the same wherever the line between the two is drawn.
 """
 
 import math
@@ -28,6 +28,8 @@ SMOOTHING = 0.1
 # Ends a text and fills the context before its start. No word can hold it.
 _END = "\n"
 _LONGEST_COMMON_WORD = 64
+# A text has about this many grams for each word, so a smaller share makes a gram common.
+_GRAMS_PER_WORD = 5
 # Every byte becomes several 64-bit numbers, so blocks are smaller than usual.
 _BLOCK_BYTES = 3 * 2**19
 # The text whose counts are added up before Spark sees them.
@@ -39,7 +41,7 @@ _PARTIAL_SCORES = (
 
 
 def score_texts(
-    docs: DataFrame, train: Column, depth: int = 4, common_share: float = 5e-7
+    docs: DataFrame, train: Column, depth: int = 5, common_share: float = 5e-7
 ) -> DataFrame:
     """Learn from the rows in which ``train`` holds, and score the whole ``text`` of every row.
 
@@ -51,10 +53,10 @@ def score_texts(
     - ``score``, the log10 probability of the bytes of the space-joined words and the end, by
       context-tree weighting over ``depth`` bytes, and the same as ``bits_per_byte``.
 
-    Words and grams that make up ``common_share`` of the training text are broadcast, so at most
-    ``1 / common_share`` of each. A null text is empty, and an empty one is the end token alone. A
-    null ``train`` is false. Without training rows every byte costs 8 bits. Null ids and repeated
-    rows are kept and count each time. Other columns are ignored.
+    Words that make up ``common_share`` of the training text are broadcast, so at most
+    ``1 / common_share``, and at most five times as many grams. A null text is empty, and an empty
+    one is the end token alone. A null ``train`` is false. Without training rows every byte costs 8
+    bits. Null ids and repeated rows are kept and count each time. Other columns are ignored.
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from 0 to {MAX_DEPTH}")
@@ -76,7 +78,8 @@ def score_texts(
 
     is_short = F.octet_length(word) <= _LONGEST_COMMON_WORD
     common_words = words.where((count >= common_share * train_tokens) & is_short)
-    common_grams = prices.join(grams.where(count > common_share * train_bytes), "gram", "semi")
+    is_common = count * _GRAMS_PER_WORD > common_share * train_bytes
+    common_grams = prices.join(grams.where(is_common), "gram", "left_semi")
     common = _CommonEntries.of(common_words.toArrow(), common_grams.toArrow(), depth)
     sums = _with_rare_entries(_partial_scores(texts, common), words, prices)
 

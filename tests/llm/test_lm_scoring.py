@@ -60,7 +60,7 @@ def plain_baseline(training: list[str | None]):
     return baseline
 
 
-@pytest.mark.parametrize(("depth", "common_share"), [(0, 2.0), (3, 0.001)])
+@pytest.mark.parametrize(("depth", "common_share"), [(0, 9.0), (3, 0.005)])
 def test_scores_equal_the_definitions_on_odd_rows(spark, depth, common_share):
     found = score_texts(
         documents(spark, ODD_ROWS), ~F.col("doc_id").isin(8, 11), depth, common_share
@@ -103,3 +103,4 @@ def test_the_sample_has_exact_baselines_and_compresses(spark, sample_dir):
     assert {row.doc_id for row in found if row.held_out} == held_out
     assert all(row[2:6] == baseline(texts[row.doc_id]) for row in found)
     assert np.median([row.bits_per_byte for row in found if row.held_out]) < 2.6
+    assert sum(row.score - row.base_score for row in found if row.held_out) > 0
