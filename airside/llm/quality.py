@@ -70,8 +70,8 @@ def classify_quality(
     tie at the quantile is accepted. A text that is null or has no word scores 0. With no pair to
     learn from, all other texts tie. Carried columns named like the two results are replaced.
     """
-    better, worse = _features_of_pairs(docs, preferences, max_pairs)
-    weights = fit_bradley_terry(better - worse, ridge)
+    examples, pairs = _features_of_pairs(docs, preferences, max_pairs)
+    weights = fit_bradley_terry(examples[pairs[0]] - examples[pairs[1]], ridge)
 
     def strengths(texts: pa.Array) -> pa.Array:
         features = text_features(texts)
@@ -79,7 +79,7 @@ def classify_quality(
 
     strength = block_udf(strengths, "double")(whole_text()).alias("strength")
     ranked = materialize(docs.select(F.struct(*carry).alias("row"), strength), "strengths")
-    line = _quantile_line(ranked, reject_share, better @ weights, worse @ weights)
+    line = _quantile_line(ranked, reject_share, *(examples @ weights)[pairs])
     odds_against = F.exp(line - F.col("strength")) * (1 - pass_mark) / pass_mark
     score = F.coalesce(1 / (1 + odds_against), F.lit(0.0))
     names = [n for n in ranked.schema["row"].dataType.names if n not in ("score", "accepted")]
@@ -95,13 +95,13 @@ def fit_bradley_terry(differences: np.ndarray, ridge: float) -> np.ndarray:
     count, width = max(len(differences), 1), differences.shape[1]
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, -differences @ weights).sum() / count + ridge * weights @ weights / 2
+        return np.logaddexp(0, differences @ -weights).sum() / count + ridge * weights @ weights / 2
 
     weights = np.zeros(width)
     while True:
         upset = np.exp(-np.logaddexp(0, differences @ weights))
         gradient = ridge * weights - upset @ differences / count
-        curvature = (differences.T * upset * (1 - upset)) @ differences / count
+        curvature = (differences.T * (upset * (1 - upset))) @ differences / count
         step = np.linalg.solve(curvature + ridge * np.eye(width), gradient)
         if gradient @ step < 1e-12:
             return weights
@@ -157,7 +157,10 @@ def text_features(texts: pa.Array) -> np.ndarray:
 def _features_of_pairs(
     docs: DataFrame, preferences: DataFrame, max_pairs: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features of the better and of the worse documents. A repeated id has its rows' least."""
+    """The features of the named documents, and the positions of the better and the worse ones.
+
+    A repeated id has the least of its rows' features.
+    """
     pairs = preferences.select("better", "worse").dropna()
     pairs = pairs.orderBy(F.xxhash64("better", "worse")).limit(max_pairs).toArrow()
     pairs = np.stack([pairs["better"].to_numpy(), pairs["worse"].to_numpy()])
@@ -179,8 +182,7 @@ def _features_of_pairs(
     ids = found["doc_id"].to_numpy()
     width = text_features(pa.array([""])).shape[1]
     table = pc.list_flatten(found["features"]).to_numpy().reshape(-1, width)
-    better, worse = np.searchsorted(ids, pairs[:, np.isin(pairs, ids).all(axis=0)])
-    return table[better], table[worse]
+    return table, np.searchsorted(ids, pairs[:, np.isin(pairs, ids).all(axis=0)])
 
 
 def _quantile_line(
