@@ -55,16 +55,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Keep the document with the smallest id of each component, with all its columns.
+    """Keep exactly one row of each component, with all its columns: the one with the smallest id.
 
-    Of rows that share an id, the one whose text sorts first stays. Rows with a null id go.
+    Only texts make duplicates, so unrelated texts all stay even if their ids are equal or null. A
+    null id ranks last. A tie in the id goes by a hash of the text, then by the other columns. Null
+    and empty texts are copies of each other, and an empty table stays empty.
     """
-    classes = near_duplicates(docs, shingle_words, max_distance)
-    firsts = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    # The window and the join need the same partitioning, so the texts are shuffled once.
-    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    kept = set_aside(docs).join(firsts, "doc_id", "left_semi").withColumn("number", number)
-    return restored(kept.where(F.col("number") == 1), docs)
+    unnamed, text_hash = F.isnull("doc_id").alias("unnamed"), F.xxhash64("text").alias("text_hash")
+    rows = set_aside(docs).withColumn("doc_id", F.struct(unnamed, "doc_id", text_hash))
+    classes = near_duplicates(rows, shingle_words, max_distance)
+    firsts = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    # Each task hands on only one of its equal rows. The join needs the same partitioning as the
+    # window, so the texts are shuffled once.
+    equal_rows = Window.partitionBy("doc_id").orderBy(F.col("aside").cast("string"))
+    once = rows.withColumn("number", F.row_number().over(equal_rows)).where(F.col("number") == 1)
+    return restored(once.join(firsts, "doc_id"), docs)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

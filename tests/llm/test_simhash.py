@@ -84,7 +84,16 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     docs = documents(spark, ODD_ROWS)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert sorted(row.doc_id for row in kept.collect()) == [-(2**63), 1, 2, *range(5, 11), 12]
+    ids = Counter(row.doc_id for row in kept.collect())
+    assert ids == Counter([None, -(2**63), 1, 2, *range(5, 11), 12])
+
+
+def test_equal_or_missing_ids_make_no_duplicates(spark):
+    stay = [(1, "a first text"), (2, "the second text"), (2, "the third text")]
+    stay += [(None, "a fourth text"), (None, "a fifth text")]
+    go = [(2, "a first text"), (None, "the second text"), (None, "a fifth text")]
+    kept = drop_near_duplicates(documents(spark, go + stay)).collect()
+    assert Counter((row.doc_id, row.text) for row in kept) == Counter(stay)
 
 
 def test_an_empty_table(spark):
