@@ -12,16 +12,21 @@ from pyspark.sql import functions as F
 
 from airside.llm.arrays import binary_array
 from airside.llm.byte_codec import ID, ByteCodec
+from airside.llm.repeated_rows import number_copies
 from airside.llm.tasks import block_udf, share
 from airside.llm.words import whole_text
 
+# Equal rows share a tree, and so a task, up to this many. Beyond it each has its own.
+_ROWS_PER_TREE = 64
+
 
 def encode(docs: DataFrame, tokenizer_path: str, leaf_bytes: int = 16_384) -> DataFrame:
     """``doc_id`` and ``ids`` for each row: the whole ``text`` as little-endian 32-bit integers.
 
     The ids are those that ``tokenizers`` gives without added special tokens, whatever the value of
     ``leaf_bytes``. A text of at most that size is a tree of one leaf and is not shuffled. A null
-    text is empty. Null ids and repeated rows are kept, and other columns are ignored.
+    text is empty. Null ids and repeated rows are kept, other columns are ignored, and an empty
+    table gives no row.
     """
     codec = share(docs.sparkSession, ByteCodec(tokenizer_path))
     encoded = block_udf(lambda texts: binary_array(*codec.value.encode(texts)), "binary")
@@ -36,10 +41,11 @@ def encode(docs: DataFrame, tokenizer_path: str, leaf_bytes: int = 16_384) -> Da
     short = texts.where(is_leaf).select("doc_id", encoded("text").alias("ids"))
 
     # One shuffle spreads the leaves over tasks and folds repeated rows into a count.
-    tree = ["doc_id", "text_hash"]
+    tree = ["doc_id", "text_hash", "copy"]
     leaves = F.posexplode(_leaves(F.col("text"), leaf_bytes)).alias("position", "leaf")
     long = (
-        texts.where(~is_leaf)
+        number_copies(texts, crowd=_ROWS_PER_TREE)
+        .where(~is_leaf)
         .withColumn("text_hash", F.xxhash64("text"))
         .select(*tree, leaves)
         .groupBy(*tree, "position", "leaf")

@@ -31,6 +31,7 @@ from airside.llm.arrays import (
     struct_array,
 )
 from airside.llm.byte_codec import ID, ByteCodec
+from airside.llm.repeated_rows import number_copies
 from airside.llm.tasks import block_udf, blocks, share
 from airside.llm.words import index_words, split_words, whole_text
 
@@ -70,8 +71,9 @@ def pack(
     more than ``stop_share`` of the documents are stop words.
 
     Every row is packed: a null or empty text is ``end_id`` alone, a long text spans sequences, a
-    repeated row is packed each time and a null id stays null. Equal scores go to the smaller id.
-    Other columns are ignored, and the result does not depend on how the input is partitioned.
+    repeated row is packed each time and a null id stays null. Many copies of a text are spread over
+    shards, even if they share an id. Equal scores go to the smaller id. Other columns are ignored,
+    an empty table gives no piece, and the result does not depend on how the input is partitioned.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     statistics, codec = _corpus_statistics(texts, stop_share), ByteCodec(tokenizer_path)
@@ -95,10 +97,11 @@ def pack(
         rows = rows.select(["doc_id", "ids"]).take(retrieval_order(index, lengths, window))
         return _cut(rows, narrow_id, window, first_sequence=key[0].as_py(), step=shards)
 
-    entry = texts.select("doc_id", block_udf(entries, _ENTRY)("text").alias("entry"))
+    numbered = number_copies(texts, crowd=math.ceil(shard_documents * _CELL_SHARE))
+    entry = numbered.select("doc_id", "copy", block_udf(entries, _ENTRY)("text").alias("entry"))
     share_of_shard = F.greatest(F.lit(1 / shard_documents), F.col("entry.bytes") / shard_bytes)
     cells = F.ceil(F.col("entry.topic_documents") * share_of_shard / _CELL_SHARE)
-    cell = F.pmod(F.xxhash64("doc_id", "entry.ids"), cells)
+    cell = F.pmod(F.xxhash64("doc_id", "entry.ids", "copy"), cells)
     shard = F.pmod(F.xxhash64("entry.topic", cell), F.lit(shards)).alias("shard")
     return (
         entry.select(shard, "doc_id", "entry.ids", "entry.postings")

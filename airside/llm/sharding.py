@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airside.distributed.skew import join_unique
+from airside.llm.repeated_rows import number_copies
 from airside.llm.tasks import block_udf
 from airside.llm.words import split_words
 from airside.sources.scratch import materialize
@@ -42,9 +43,10 @@ def assign_shards(
     about ``lane_groups`` groups, or in the top tier at most 768 for each shard.
 
     Equal texts share a shard, unless together they are larger than a shard should be: then they
-    are split into parts of about half a shard. A document is never split. A null text has no bytes,
-    a null id stays null, each repeated row gets a slot, and other columns are ignored. Equal dot
-    products go to the first shard from the lane's number on.
+    are split into parts of about half a shard, even if they share an id. A document is never split.
+    A null text has no bytes, a null id stays null, each repeated row gets a slot, and other columns
+    are ignored. Equal dot products go to the first shard from the lane's number on. An empty table
+    gives no row.
     """
     text = F.coalesce("text", F.lit(""))
     if tokens is None:
@@ -60,7 +62,7 @@ def assign_shards(
     totals = rows.agg(*_sums()).first()
     capacity = {name: max(totals[name] or 0, 1) / shards for name in _WEIGHTS}
 
-    rows = _split_oversized(rows, capacity["size"])
+    rows = _split_oversized(number_copies(rows, crowd=1), capacity["size"])
     demands = rows.groupBy("group").agg(*((F.sum(n) / capacity[n]).alias(n) for n in _WEIGHTS))
     places = _place(demands, shards, lane_groups).select("group", "shard")
     placed = join_unique(rows, places, ["group"], "inner")
@@ -98,7 +100,7 @@ def _split_oversized(rows: DataFrame, capacity: float) -> DataFrame:
     if not oversized:
         return rows
     parts_of = F.create_map([F.lit(value).cast("long") for row in oversized for value in row])
-    part = F.pmod(F.xxhash64("doc_id"), F.try_element_at(parts_of, F.col("group")))
+    part = F.pmod(F.xxhash64("doc_id", "copy"), F.try_element_at(parts_of, F.col("group")))
     return rows.withColumn("group", F.xxhash64("group", part))
 
 
@@ -135,7 +137,7 @@ def _pack_lanes(demands: DataFrame, residual: np.ndarray, lanes: int) -> DataFra
 
 def _with_slots(placed: DataFrame, runs: int) -> DataFrame:
     """Number each shard's rows in short runs, so that no shard has to pass through one task."""
-    run = F.pmod(F.xxhash64("doc_id", "group"), F.lit(runs))
+    run = F.pmod(F.xxhash64("doc_id", "group", "copy"), F.lit(runs))
     placed = materialize(placed.withColumn("run", run), "shard-rows")
     sizes = placed.groupBy("shard", "run").count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("run")) - F.col("count")

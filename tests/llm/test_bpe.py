@@ -55,6 +55,14 @@ def test_trees_of_any_depth_give_the_library_ids_and_decode_back(
     assert all(np.frombuffer(row.ids, ID).tolist() == ids_of(row.text) for row in found)
 
 
+def test_a_much_repeated_long_row_is_encoded_each_time(spark, tokenizer_path, ids_of):
+    rows = [(None, "unsplittable" * 30)] * 150 + [(None, "short"), (1, "another" * 40)]
+    found = bpe.encode(documents(spark, rows), tokenizer_path, leaf_bytes=100).collect()
+    assert Counter((row.doc_id, *np.frombuffer(row.ids, ID).tolist()) for row in found) == Counter(
+        (doc_id, *ids_of(text)) for doc_id, text in rows
+    )
+
+
 def test_decoding_broken_and_unknown_ids_equals_the_library(spark, tokenizer_path, tokenizer):
     lists = [tokenizer.encode("😀 漢").ids[1:], [50256, 70_000, 64], []]
     rows = [(np.array(ids, ID).tobytes(),) for ids in lists] + [(None,)]

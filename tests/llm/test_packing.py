@@ -89,6 +89,14 @@ def test_shards_spread_a_hot_group_and_keep_topics_together(spark, tokenizer_pat
     assert sorted(again.collect()) == sorted(pieces)
 
 
+def test_copies_that_share_an_id_are_spread_too(spark, tokenizer_path):
+    rows = [*enumerate(topical_texts(200)), *[(7, "one and the same text")] * 400]
+    pieces = pack(documents(spark, rows), tokenizer_path, window=128, shard_documents=100).collect()
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert Counter(piece.doc_id for piece in firsts) == Counter(doc_id for doc_id, _ in rows)
+    assert max(Counter(piece.sequence_id % 6 for piece in firsts).values()) < 160
+
+
 def test_ties_go_to_the_smaller_id_and_an_empty_table_gives_nothing(spark, tokenizer_path):
     pieces = pack(documents(spark, [(9, None), (3, ""), (5, "")]), tokenizer_path).collect()
     assert sorted((piece.offset, piece.doc_id) for piece in pieces) == [(0, 3), (1, 5), (2, 9)]

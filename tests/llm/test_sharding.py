@@ -51,6 +51,13 @@ def test_only_a_group_larger_than_a_shard_is_split(spark, small_limits):
     assert np.abs(loads(found) - 1).max() < 0.06
 
 
+def test_copies_without_an_id_are_split_like_any_other(spark):
+    rows = [(None, "hot text") if n % 3 == 0 else (n, f"text {n:04}") for n in range(1_500)]
+    found = assign_shards(documents(spark, rows), 8).collect()
+    assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)
+    assert np.abs(loads(found)[:, 0] - 1).max() < 0.02
+
+
 def test_odd_rows_and_an_empty_table(spark):
     found = assign_shards(documents(spark, ODD_ROWS), 40).collect()
     data = [(doc_id, (text or "").encode(), len(words_of(text))) for doc_id, text in ODD_ROWS]
