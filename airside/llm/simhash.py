@@ -61,15 +61,16 @@ def drop_near_duplicates(
     null id ranks last. A tie in the id goes by a hash of the text, then by the other columns. Null
     and empty texts are copies of each other, and an empty table stays empty.
     """
-    unnamed, text_hash = F.isnull("doc_id").alias("unnamed"), F.xxhash64("text").alias("text_hash")
-    rows = set_aside(docs).withColumn("doc_id", F.struct(unnamed, "doc_id", text_hash))
-    classes = near_duplicates(rows, shingle_words, max_distance)
-    firsts = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    hashes = {"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64("text")}
+    rows, key = set_aside(docs).withColumns(hashes), list(hashes)
+    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *key).alias("doc_id")
+    classes = near_duplicates(rows.select(rank, "text"), shingle_words, max_distance)
+    firsts = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id.*")
     # Each task hands on only one of its equal rows. The join needs the same partitioning as the
     # window, so the texts are shuffled once.
-    equal_rows = Window.partitionBy("doc_id").orderBy(F.col("aside").cast("string"))
+    equal_rows = Window.partitionBy(key).orderBy(F.col("aside").cast("string"))
     once = rows.withColumn("number", F.row_number().over(equal_rows)).where(F.col("number") == 1)
-    return restored(once.join(firsts, "doc_id"), docs)
+    return restored(once.join(firsts.select(key).distinct(), key), docs)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

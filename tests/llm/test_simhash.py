@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -96,6 +97,17 @@ def test_equal_or_missing_ids_make_no_duplicates(spark):
     assert Counter((row.doc_id, row.text) for row in kept) == Counter(stay)
 
 
+def test_dropping_shuffles_the_texts_once(spark, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = spark.createDataFrame(ODD_ROWS[:5], "doc_id long, text string")
+        drop_near_duplicates(docs).explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("text#" in columns for columns in shuffled) == 1
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
