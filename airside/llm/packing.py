@@ -1,16 +1,18 @@
 """Packing documents into training sequences next to their lexical neighbours.
 
-Document frequencies are counted over the whole corpus. Documents are then dealt into shards of
-bounded size by a MinHash of their terms, so that related ones tend to meet, and each shard gets a
-BM25 inverted index. The document that opens a window is its seed: the index returns the seed's
-unused neighbours, best first, until the window is full. The last one runs over into the next window
-and is the seed there, so only the last window of a shard has padding.
+Document frequencies are counted over the whole corpus. The document that opens a window is its
+seed: its unused BM25 neighbours in the whole corpus follow it, best first, until the window is
+full. The last one runs over into another window and is the seed there, so windows form chains.
+
+Many chains grow side by side. Each pass sends their seeds to the inverted index of every shard,
+merges the best matches, and fills the windows in turn. When no document is left, the open ends of
+the chains are laid end to end, so only the very last window has padding.
 """
 
 import math
 import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,31 +28,32 @@ from airside.llm.arrays import (
     filtered_offsets,
     offsets_of,
     owners_of,
-    ranges,
     reduce_rows,
     struct_array,
 )
 from airside.llm.byte_codec import ID, ByteCodec
-from airside.llm.repeated_rows import number_copies
+from airside.llm.posting_search import TERMS, WEIGHT_BITS, CorpusIndex, InvertedIndex, best_numbers
 from airside.llm.tasks import block_udf, blocks, share
 from airside.llm.words import index_words, split_words, whole_text
+from airside.sources.scratch import scratch_folder
 
 # The usual BM25 constants for the saturation of term counts and the weight of document length.
 K1, B = 1.2, 0.75
 
-# Terms are hashed into a fixed range, which bounds the table of their frequencies. A posting holds
-# the term in its upper bits and the BM25 weight, in 64ths, in the rest.
-_TERM_BITS = 20
-_WEIGHT_BITS = 32 - _TERM_BITS
+# A posting holds its BM25 weight in 64ths.
 _WEIGHT_SCALE = 64
-_TERMS = 2**_TERM_BITS
 
 # A term in so few documents is no stop word, however small the corpus.
 _NEVER_STOP_BELOW = 100
-# The documents that share a MinHash are salted into cells of this share of a shard.
-_CELL_SHARE = 1 / 16
-
-_ENTRY = "ids binary, postings binary, topic long, topic_documents long, bytes long"
+# One chain is begun for so many documents. More chains need fewer passes, but larger ones.
+_CHAIN_DOCUMENTS = 32
+_MOST_CHAINS = 1_024
+_LEAST_DEPTH = 128
+# Tasks read whole row groups, so small ones give each an equal share of the search.
+_ROW_GROUP_BYTES = 4 * 2**20
+
+_ENTRY = "ids binary, postings binary, tokens long"
+_SPAN = "row long, start long, length long, position long"
 _PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -67,47 +70,53 @@ def pack(
 
     A piece has ``doc_id``, ``start`` (its document's ids before it), ``length``, ``doc_tokens``,
     ``sequence_id``, ``offset`` in that sequence, and its ``ids`` as little-endian 32-bit integers.
-    Shards hold about ``shard_documents`` or ``shard_bytes`` of text, whichever is less. Terms in
-    more than ``stop_share`` of the documents are stop words.
+    Shards hold at most ``shard_documents`` or about ``shard_bytes``. That bounds a task's memory
+    and not the search: every seed is scored against every unused document, so the work grows with
+    the square of the corpus. Sequences are numbered in the order in which they were filled.
+    Terms in more than ``stop_share`` of the documents are stop words.
 
     Every row is packed: a null or empty text is ``end_id`` alone, a long text spans sequences, a
     repeated row is packed each time and a null id stays null. Many copies of a text are spread over
-    shards, even if they share an id. Equal scores go to the smaller id. Other columns are ignored,
+    tasks, even if they share an id. Equal scores go to the smaller id. Other columns are ignored,
     an empty table gives no piece, and the result does not depend on how the input is partitioned.
     """
+    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     statistics, codec = _corpus_statistics(texts, stop_share), ByteCodec(tokenizer_path)
-    shards = math.ceil(max(statistics.documents / shard_documents, statistics.bytes / shard_bytes))
-    shards = max(shards, 1)
-    # Ids are shuffled in the fewest bytes that hold them.
+    # Ids are stored and shuffled in the fewest bytes that hold them.
     narrow_id = np.min_scalar_type(max(codec.size - 1, end_id))
-    models = share(docs.sparkSession, (statistics, codec))
+    models = share(spark, (statistics, codec))
 
-    def entries(block: pa.Array) -> pa.Array:
+    def describe(block: pa.Array) -> pa.Array:
         statistics, codec = models.value
         ids, offsets = codec.encode(block)
         ended = np.insert(ids.astype(narrow_id), offsets[1:], end_id)
-        packed = binary_array(ended, offsets + np.arange(len(offsets)))
-        return struct_array(ids=packed, **statistics.describe(block))
-
-    def pack_shard(key: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-        lengths = pc.binary_length(rows["ids"]).to_numpy() // narrow_id.itemsize
-        index = InvertedIndex(rows["postings"].combine_chunks())
-        rows = rows.select(["doc_id", "ids"]).take(retrieval_order(index, lengths, window))
-        return _cut(rows, narrow_id, window, first_sequence=key[0].as_py(), step=shards)
-
-    numbered = number_copies(texts, crowd=math.ceil(shard_documents * _CELL_SHARE))
-    entry = numbered.select("doc_id", "copy", block_udf(entries, _ENTRY)("text").alias("entry"))
-    share_of_shard = F.greatest(F.lit(1 / shard_documents), F.col("entry.bytes") / shard_bytes)
-    cells = F.ceil(F.col("entry.topic_documents") * share_of_shard / _CELL_SHARE)
-    cell = F.pmod(F.xxhash64("doc_id", "entry.ids", "copy"), cells)
-    shard = F.pmod(F.xxhash64("entry.topic", cell), F.lit(shards)).alias("shard")
-    return (
-        entry.select(shard, "doc_id", "entry.ids", "entry.postings")
-        .groupBy("shard")
-        .applyInArrow(pack_shard, f"{_PIECE}, ids binary")
+        return struct_array(
+            ids=binary_array(ended, offsets + np.arange(len(offsets))),
+            postings=statistics.postings(block),
+            tokens=np.diff(offsets).astype(np.int64) + 1,
+        )
+
+    described = texts.select(
+        "doc_id",
+        F.xxhash64("text").alias("digest"),
+        block_udf(describe, _ENTRY)("text").alias("entry"),
     )
+    row = F.monotonically_increasing_id().alias("row")
+    entries = described.select(row, "doc_id", "digest", "entry.*")
+    folder = scratch_folder(spark, "packing-entries")
+    entries.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+    entries = spark.read.schema(entries.schema).parquet(folder)
+
+    if statistics.documents <= shard_documents and statistics.bytes <= shard_bytes:
+        shard = entries.drop("ids").groupBy()
+        spans = shard.applyInArrow(lambda rows: _lay_out_one_shard(rows, window), _SPAN)
+    else:
+        listed = _in_order(entries.drop("ids", "postings").toArrow())
+        index = CorpusIndex(entries, listed["row"].to_numpy(), shard_documents, shard_bytes)
+        chains = min(math.ceil(len(listed) / _CHAIN_DOCUMENTS), _MOST_CHAINS)
+        spans = spark.createDataFrame(_lay_out(listed, index.neighbours, window, chains), _SPAN)
+    return _cut(entries.join(spans.hint("shuffle_hash"), "row"), narrow_id, window)
 
 
 def sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -141,8 +150,8 @@ class CorpusStatistics:
     documents_with: np.ndarray
     stop_above: float
 
-    def describe(self, texts: pa.Array) -> dict:
-        """Each text's ``postings``, and its ``topic``: its least term that another text has too."""
+    def postings(self, texts: pa.Array) -> pa.Array:
+        """Each text's different terms with their BM25 weights."""
         terms, counts, offsets = _terms(texts)
         relative_length = reduce_rows(counts, offsets) * (self.documents / max(self.words, 1))
         indexed = self.documents_with[terms] <= self.stop_above
@@ -152,53 +161,111 @@ class CorpusStatistics:
         rarity = np.log1p((self.documents - having + 0.5) / (having + 0.5))
         damping = K1 * (1 - B + B * relative_length)[owners_of(offsets)]
         weights = np.ceil(rarity * counts * (K1 + 1) / (counts + damping) * _WEIGHT_SCALE)
-        postings = (terms << _WEIGHT_BITS | weights.astype(np.int64)).astype(np.uint32)
-
-        shared_offsets = filtered_offsets(having > 1, offsets)
-        topic = reduce_rows(terms[having > 1], shared_offsets, np.minimum)
-        has_topic = np.diff(shared_offsets) > 0
-        return {
-            "postings": binary_array(postings, offsets),
-            "topic": np.where(has_topic, topic, -1),
-            "topic_documents": np.where(has_topic, self.documents_with[topic], self.documents),
-            "bytes": pc.binary_length(texts).cast(pa.int64()),
+        postings = (terms << WEIGHT_BITS | weights.astype(np.int64)).astype(np.uint32)
+        return binary_array(postings, offsets)
+
+
+class _Layout:
+    """Where the documents lie when all sequences are read one after the other.
+
+    The document that ends a window is cut at the last window end that it reaches. Its ``tail`` is
+    placed only when the window that it opens is filled.
+    """
+
+    def __init__(self, lengths: np.ndarray, window: int):
+        self.lengths, self.window = lengths, window
+        self.unused, self.left, self.laid = np.ones(len(lengths), bool), len(lengths), 0
+        self.position, self.tail, self.tail_position = np.zeros((3, len(lengths)), np.int64)
+
+    def fill(self, seed: int, neighbours: np.ndarray) -> int:
+        """Fill the seed's window and give the next seed, or -1 if the corpus ends before that.
+
+        If other windows have taken too many of ``neighbours``, nothing changes and the seed stays.
+        """
+        fresh = int(self.unused[seed])
+        tail = self.lengths[seed] % self.window if fresh else self.tail[seed]
+        free = neighbours[self.unused[neighbours] & (neighbours != seed)]
+        needed = np.searchsorted(np.cumsum(self.lengths[free]), self.window - tail) + 1
+        full = needed <= len(free)
+        if not full and len(free) + fresh < self.left:
+            return seed
+        if fresh:
+            self._place(np.array([seed]))
+            self._hold_tail(seed)
+        self.place_tail(seed)
+        self._place(free[:needed])
+        if not full:
+            return -1
+        self._hold_tail(last := int(free[needed - 1]))
+        return last
+
+    def place_tail(self, document: int) -> None:
+        self.tail_position[document] = self.laid
+        self.laid += self.tail[document]
+
+    def spans(self, rows: np.ndarray) -> pa.Table:
+        heads = self.lengths - self.tail
+        spans = {
+            "row": np.tile(rows, 2),
+            "start": np.append(np.zeros_like(heads), heads),
+            "length": np.append(heads, self.tail),
+            "position": np.append(self.position, self.tail_position),
         }
+        return pa.table(spans).filter(spans["length"] > 0)
 
+    def _place(self, documents: np.ndarray) -> None:
+        offsets = self.laid + offsets_of(self.lengths[documents])
+        self.position[documents], self.laid = offsets[:-1], offsets[-1]
+        self.unused[documents] = False
+        self.left -= len(documents)
 
-class InvertedIndex:
-    """The postings of one shard, ordered by term."""
-
-    def __init__(self, postings_of_documents: pa.Array):
-        data, offsets = bytes_of(postings_of_documents)
-        postings = data.view(np.uint32)
-        self._offsets = offsets // postings.itemsize
-        by_term = np.argsort(postings)
-        self._documents = owners_of(self._offsets)[by_term]
-        self._weights = (postings[by_term] % 2**_WEIGHT_BITS) / _WEIGHT_SCALE
-        terms = postings >> _WEIGHT_BITS
-        list_sizes = np.bincount(terms)
-        self._list_starts, self._list_sizes = offsets_of(list_sizes)[terms], list_sizes[terms]
-
-    def search(self, seed: int) -> np.ndarray:
-        """The BM25 score of every document for the different terms of the seed."""
-        own = slice(self._offsets[seed], self._offsets[seed + 1])
-        hits = ranges(self._list_starts[own], self._list_sizes[own])
-        return np.bincount(self._documents[hits], self._weights[hits], len(self._offsets) - 1)
-
-
-def retrieval_order(index: InvertedIndex, lengths: np.ndarray, window: int) -> list[int]:
-    """The order in which a shard's documents are laid into windows."""
-    order, laid = [0], int(lengths[0])
-    used = np.arange(len(lengths)) == 0
-    while len(order) < len(lengths):
-        scores = np.where(used, -1.0, index.search(order[-1]))
-        window_end = (laid // window + 1) * window
-        while laid < window_end and len(order) < len(lengths):
-            best = int(scores.argmax())
-            order.append(best)
-            laid += int(lengths[best])
-            used[best], scores[best] = True, -1.0
-    return order
+    def _hold_tail(self, document: int) -> None:
+        self.tail[document] = self.laid % self.window
+        self.laid -= self.tail[document]
+
+
+def _in_order(entries: pa.Table) -> pa.Table:
+    """The order that numbers the documents, and so decides between equal scores."""
+    return entries.sort_by([("doc_id", "ascending"), ("digest", "ascending")])
+
+
+def _lay_out(entries: pa.Table, neighbours: Callable, window: int, chains: int) -> pa.Table:
+    """Fill windows until every document is used, and give the spans of the documents.
+
+    ``neighbours(seeds, unused, depth)`` lists each seed's best unused documents. A seed whose list
+    runs out waits for a new one, so the depth never costs it a neighbour. A list longer than a
+    window always suffices for the first seed.
+    """
+    layout = _Layout(entries["tokens"].to_numpy(), window)
+    seeds, depth = [], _LEAST_DEPTH
+    while layout.left:
+        fresh = np.flatnonzero(layout.unused)[: chains - len(seeds)].tolist()
+        asking, begun = seeds + fresh, len(seeds)
+        seeds, waiting = [], 0
+        for turn, (seed, found) in enumerate(zip(asking, neighbours(asking, layout.unused, depth))):
+            if turn >= begun and not layout.unused[seed]:
+                continue
+            following = layout.fill(seed, found)
+            waiting += following == seed
+            if following >= 0 and not layout.unused[following]:
+                seeds.append(following)
+        wanted = 2 * depth if waiting > len(asking) / 16 else depth * 7 // 8
+        depth = max(min(wanted, max(window, chains) + 1), _LEAST_DEPTH)
+    for seed in seeds:
+        layout.place_tail(seed)
+    return layout.spans(entries["row"].to_numpy())
+
+
+def _lay_out_one_shard(entries: pa.Table, window: int) -> pa.Table:
+    """One task holds the whole index, so passes are cheap and a single chain does."""
+    entries = _in_order(entries)
+    postings = entries["postings"].combine_chunks()
+    index = InvertedIndex(postings, np.arange(len(postings)))
+
+    def neighbours(seeds: list[int], unused: np.ndarray, depth: int) -> np.ndarray:
+        return best_numbers([index.search(postings.take(seeds))[:, unused]], len(seeds), depth)
+
+    return _lay_out(entries, neighbours, window, chains=1)
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -206,47 +273,59 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, ...]:
     words = index_words(split_words(texts))
     bare = pc.ascii_trim(pc.utf8_lower(words.distinct), string.punctuation).view(pa.binary())
     hashes = np.fromiter(map(zlib.crc32, bare.to_numpy(zero_copy_only=False)), np.uint32, len(bare))
-    return count_within_rows((hashes % _TERMS)[words.codes], words.offsets)
+    return count_within_rows((hashes % TERMS)[words.codes], words.offsets)
 
 
 def _corpus_statistics(texts: DataFrame, stop_share: float) -> CorpusStatistics:
     """One pass fills a counter for each term, and three more for documents, words and bytes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(_TERMS + 3, np.int64)
+        counters = np.zeros(TERMS + 3, np.int64)
         for batch in batches:
             for part in blocks(batch["text"]):
                 block = batch["text"][part]
                 terms, counts, _ = _terms(block)
-                counters[:_TERMS] += np.bincount(terms, minlength=_TERMS)
-                counters[_TERMS:] += [len(block), counts.sum(), len(bytes_of(block)[0])]
+                counters[:TERMS] += np.bincount(terms, minlength=TERMS)
+                counters[TERMS:] += [len(block), counts.sum(), len(bytes_of(block)[0])]
         used = np.flatnonzero(counters)
         yield pa.record_batch({"counter": used, "count": counters[used]})
 
     counted = texts.select("text").mapInArrow(count, "counter long, count long")
     sums = counted.groupBy("counter").agg(F.sum("count").alias("count")).toArrow()
-    counters = np.zeros(_TERMS + 3, np.int64)
+    counters = np.zeros(TERMS + 3, np.int64)
     counters[sums["counter"].to_numpy()] = sums["count"].to_numpy()
-    documents, words, size = counters[_TERMS:].tolist()
+    documents, words, size = counters[TERMS:].tolist()
     stop_above = max(stop_share * documents, _NEVER_STOP_BELOW)
-    return CorpusStatistics(documents, words, size, counters[:_TERMS], stop_above)
-
-
-def _cut(rows: pa.Table, id_type, window: int, first_sequence: int, step: int) -> pa.Table:
-    """Lay the documents end to end and cut wherever one of them, or a window, ends."""
-    data, offsets = bytes_of(rows["ids"].combine_chunks())
-    ids, offsets = data.view(id_type).astype(ID), offsets // id_type.itemsize
-    cuts = np.union1d(offsets, np.arange(0, len(ids), window))
-    starts = cuts[:-1]
-    document = np.searchsorted(offsets, starts, side="right") - 1
-    return pa.table(
-        {
-            "doc_id": rows["doc_id"].take(document),
-            "start": starts - offsets[document],
-            "length": np.diff(cuts),
-            "doc_tokens": np.diff(offsets)[document],
-            "sequence_id": first_sequence + starts // window * step,
-            "offset": starts % window,
-            "ids": binary_array(ids, cuts),
-        }
+    return CorpusStatistics(documents, words, size, counters[:TERMS], stop_above)
+
+
+def _cut(spans: DataFrame, id_type, window: int) -> DataFrame:
+    """Cut the spans of documents wherever a window ends."""
+
+    def widen(narrow: pa.Array) -> pa.Array:
+        data, offsets = bytes_of(narrow)
+        return binary_array(data.view(id_type).astype(ID), offsets // id_type.itemsize)
+
+    reached = F.expr(f"sequence(position div {window}, (position + length - 1) div {window})")
+    opening = F.col("sequence_id") * window
+    first = F.greatest("position", opening)
+    start = F.col("start") + first - F.col("position")
+    length = F.least(F.col("position") + F.col("length"), opening + window) - first
+    ids = F.col("ids").substr(start * id_type.itemsize + 1, length * id_type.itemsize)
+    pieces = spans.withColumn("sequence_id", F.explode(reached)).select(
+        "doc_id",
+        start.alias("start"),
+        length.alias("length"),
+        F.col("tokens").alias("doc_tokens"),
+        "sequence_id",
+        (first - opening).alias("offset"),
+        ids.alias("ids"),
     )
+
+    def with_wide_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch["ids"]):
+                part = batch[block]
+                yield part.drop_columns("ids").append_column("ids", widen(part["ids"]))
+
+    return pieces.mapInArrow(with_wide_ids, f"{_PIECE}, ids binary")

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from airside.llm import jobs
+from airside.llm import jobs, packing, posting_search
 from airside.llm.byte_codec import ID
 from airside.llm.packing import pack, sequences
 from tests.llm.samples import ODD_ROWS, documents, stored
@@ -30,6 +30,34 @@ def topical_texts(count: int) -> list[str]:
     ]
 
 
+def assert_best_neighbours(texts: list[str], pieces, window: int) -> None:
+    """Replay the sequences in order against plain BM25, in 64ths, over all unused texts."""
+    bags = [Counter(text.split()) for text in texts]
+    having = Counter(term for bag in bags for term in bag)
+    mean_length = sum(bag.total() for bag in bags) / len(bags)
+
+    def weight(term: str, bag: Counter) -> int:
+        rarity = math.log1p((len(bags) - having[term] + 0.5) / (having[term] + 0.5))
+        damping = 1.2 * (0.25 + 0.75 * bag.total() / mean_length)
+        return math.ceil(rarity * bag[term] * 2.2 / (bag[term] + damping) * 64)
+
+    def ranking(seed: int) -> list[int]:
+        return sorted(unused, key=lambda n: (-sum(weight(t, bags[n]) for t in bags[seed]), n))
+
+    # A text that ends just where its window ends is the seed of a window that has nothing of it.
+    unused, ended = set(range(len(texts))), []
+    for own in by_sequence(pieces, window).values():
+        first, new = own[0].doc_id, [piece.doc_id for piece in own if piece.doc_id in unused]
+        if first not in unused or not any(new == ranking(seed)[: len(new)] for seed in ended):
+            unused.discard(first)
+            taken = [n for n in new if n != first]
+            assert taken == ranking(first)[: len(taken)]
+        unused -= set(new)
+        if own[-1].start + own[-1].length == own[-1].doc_tokens:
+            ended.append(own[-1].doc_id)
+    assert not unused
+
+
 def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark, tokenizer_path, ids_of):
     packed = pack(documents(spark, ODD_ROWS), tokenizer_path, window=100, end_id=70_000)
     pieces = packed.collect()
@@ -75,6 +103,28 @@ def test_each_window_takes_its_seeds_best_unused_neighbours(spark, tokenizer_pat
     assert not unused
 
 
+def test_seeds_find_their_best_unused_neighbours_in_any_shard(spark, tokenizer_path):
+    texts = topical_texts(120) + topical_texts(20)
+    docs = documents(spark, list(enumerate(texts)))
+    pieces = pack(docs, tokenizer_path, window=256, shard_documents=16).collect()
+    assert_best_neighbours(texts, pieces, 256)
+
+
+def test_a_seed_whose_matches_were_taken_asks_again(spark, tokenizer_path, ids_of, monkeypatch):
+    monkeypatch.setattr(packing, "_LEAST_DEPTH", 8)
+    monkeypatch.setattr(packing, "_CHAIN_DOCUMENTS", 8)
+    monkeypatch.setattr(posting_search, "_FAN_IN", 4)
+    texts = [" ".join(topical_texts(20)), *["one and the same text"] * 30, *topical_texts(30), ""]
+    docs = documents(spark, list(enumerate(texts)))
+    pieces = pack(docs, tokenizer_path, window=128, shard_documents=16).collect()
+    assert_best_neighbours(texts, pieces, 128)
+    placed = defaultdict(list)
+    for piece in sorted(pieces):
+        placed[piece.doc_id] += np.frombuffer(piece.ids, ID).tolist()
+    assert placed == {n: [*ids_of(text), 0] for n, text in enumerate(texts)}
+    assert len(by_sequence(pieces, 128)) == math.ceil(sum(map(len, placed.values())) / 128)
+
+
 def test_shards_spread_a_hot_group_and_keep_topics_together(spark, tokenizer_path):
     texts = topical_texts(400) + ["one and the same text"] * 200
     docs = documents(spark, list(enumerate(texts)))
