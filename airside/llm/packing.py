@@ -25,7 +25,6 @@ from airside.llm.arrays import (
     binary_array,
     bytes_of,
     count_within_rows,
-    filtered_offsets,
     offsets_of,
     owners_of,
     reduce_rows,
@@ -43,8 +42,6 @@ K1, B = 1.2, 0.75
 # A posting holds its BM25 weight in 64ths.
 _WEIGHT_SCALE = 64
 
-# A term in so few documents is no stop word, however small the corpus.
-_NEVER_STOP_BELOW = 100
 # One chain is begun for so many documents. More chains need fewer passes, but larger ones.
 _CHAIN_DOCUMENTS = 32
 _MOST_CHAINS = 1_024
@@ -64,7 +61,6 @@ def pack(
     end_id: int = 0,
     shard_documents: int = 2_048,
     shard_bytes: int = 8 * 2**20,
-    stop_share: float = 0.05,
 ) -> DataFrame:
     """Cut each ``text``'s ids, followed by ``end_id``, into pieces of sequences of ``window`` ids.
 
@@ -73,7 +69,7 @@ def pack(
     Shards hold at most ``shard_documents`` or about ``shard_bytes``. That bounds a task's memory
     and not the search: every seed is scored against every unused document, so the work grows with
     the square of the corpus. Sequences are numbered in the order in which they were filled.
-    Terms in more than ``stop_share`` of the documents are stop words.
+    Every term counts, however common it is.
 
     Every row is packed: a null or empty text is ``end_id`` alone, a long text spans sequences, a
     repeated row is packed each time and a null id stays null. Many copies of a text are spread over
@@ -82,7 +78,7 @@ def pack(
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    statistics, codec = _corpus_statistics(texts, stop_share), ByteCodec(tokenizer_path)
+    statistics, codec = _corpus_statistics(texts), ByteCodec(tokenizer_path)
     # Ids are stored and shuffled in the fewest bytes that hold them.
     narrow_id = np.min_scalar_type(max(codec.size - 1, end_id))
     models = share(spark, (statistics, codec))
@@ -148,15 +144,11 @@ class CorpusStatistics:
     words: int
     bytes: int
     documents_with: np.ndarray
-    stop_above: float
 
     def postings(self, texts: pa.Array) -> pa.Array:
         """Each text's different terms with their BM25 weights."""
         terms, counts, offsets = _terms(texts)
         relative_length = reduce_rows(counts, offsets) * (self.documents / max(self.words, 1))
-        indexed = self.documents_with[terms] <= self.stop_above
-        terms, counts, offsets = terms[indexed], counts[indexed], filtered_offsets(indexed, offsets)
-
         having = self.documents_with[terms]
         rarity = np.log1p((self.documents - having + 0.5) / (having + 0.5))
         damping = K1 * (1 - B + B * relative_length)[owners_of(offsets)]
@@ -276,7 +268,7 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return count_within_rows((hashes % TERMS)[words.codes], words.offsets)
 
 
-def _corpus_statistics(texts: DataFrame, stop_share: float) -> CorpusStatistics:
+def _corpus_statistics(texts: DataFrame) -> CorpusStatistics:
     """One pass fills a counter for each term, and three more for documents, words and bytes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -295,8 +287,7 @@ def _corpus_statistics(texts: DataFrame, stop_share: float) -> CorpusStatistics:
     counters = np.zeros(TERMS + 3, np.int64)
     counters[sums["counter"].to_numpy()] = sums["count"].to_numpy()
     documents, words, size = counters[TERMS:].tolist()
-    stop_above = max(stop_share * documents, _NEVER_STOP_BELOW)
-    return CorpusStatistics(documents, words, size, counters[:TERMS], stop_above)
+    return CorpusStatistics(documents, words, size, counters[:TERMS])
 
 
 def _cut(spans: DataFrame, id_type, window: int) -> DataFrame:

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from airside.llm import jobs, packing, posting_search
 from airside.llm.byte_codec import ID
@@ -125,6 +126,15 @@ def test_a_seed_whose_matches_were_taken_asks_again(spark, tokenizer_path, ids_o
     assert len(by_sequence(pieces, 128)) == math.ceil(sum(map(len, placed.values())) / 128)
 
 
+@pytest.mark.parametrize("shard_documents", [2_048, 50])
+def test_the_words_of_a_much_copied_text_still_count(spark, tokenizer_path, shard_documents):
+    texts = ["an albatross", *topical_texts(20), *["the albatross glides"] * 110]
+    docs = documents(spark, list(enumerate(texts)))
+    pieces = pack(docs, tokenizer_path, window=128, shard_documents=shard_documents).collect()
+    assert [piece.doc_id for piece in by_sequence(pieces, 128)[0][:3]] == [0, 21, 22]
+    assert_best_neighbours(texts, pieces, 128)
+
+
 def test_shards_spread_a_hot_group_and_keep_topics_together(spark, tokenizer_path):
     texts = topical_texts(400) + ["one and the same text"] * 200
     docs = documents(spark, list(enumerate(texts)))
