@@ -4,7 +4,7 @@ A word that any language knows is scored by its log frequency in each. An unknow
 by the mean over its longest character n-grams of which any is known.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +35,8 @@ _WORDS = 0
 _LONGEST_WORD = 64
 # A feature that a language lacks counts as this much rarer than the rarest that is kept.
 _UNSEEN_FACTOR = 10
+# Coverage is judged by the longest n-grams of which a profile knows this share in new texts.
+_USUAL_COVERAGE = 0.8
 _COUNTS = "language int, level int, feature string, count long"
 _PREDICTION = "lang_pred string, score double"
 
@@ -49,10 +51,14 @@ class LanguageProfiles:
 
     languages: list[str]
     levels: dict[int, pa.RecordBatch]
+    min_frequency: float
 
-    def predict(self, texts: pa.Array) -> pa.Array:
+    def predict(self, texts: pa.Array, gram_lengths: np.ndarray | None = None) -> pa.Array:
+        """``lang_pred`` and ``score``; given each language's n-gram length, also ``coverage``."""
+        zeros = np.zeros(len(texts))
+        more = {} if gram_lengths is None else {"coverage": zeros}
         if not self.languages:
-            return struct_array(lang_pred=[UNDETERMINED] * len(texts), score=np.zeros(len(texts)))
+            return struct_array(lang_pred=[UNDETERMINED] * len(texts), score=zeros, **more)
         chunks = index_words(split_words(texts))
         chunk_of_word, words = _letter_runs(chunks.distinct)
 
@@ -68,11 +74,55 @@ class LanguageProfiles:
         score = certainty * per_text(gains.any(axis=1)) / word_count
         best = pa.array(self.languages).take(totals.argmax(axis=0))
         has_letter = pc.match_substring_regex(texts, r"\pL")
+        if more:
+            more["coverage"] = self._coverage(words, gram_lengths[totals.argmax(axis=0)], per_text)
         return struct_array(
             lang_pred=pc.if_else(has_letter, best, UNDETERMINED),
             score=pc.if_else(has_letter, score, 0.0),
+            **more,
         )
 
+    def gram_lengths(self) -> np.ndarray:
+        """For each language, the length of the longest n-grams that it knows well, at least 1.
+
+        They are short for a script of many characters, or after little training. A profile's rarest
+        features do not count: but for the text that they came from, they would not have been kept.
+        """
+        width = len(self.languages)
+        lengths = np.ones(width, int)
+        for level in sorted(self.levels.keys() - {_WORDS}):
+            language, gain = map(np.asarray, self.levels[level]["evidence"].flatten().flatten())
+            rarest = np.full(width, np.inf)
+            np.minimum.at(rarest, language, gain)
+            frequency = np.exp(gain) * self.min_frequency / _UNSEEN_FACTOR
+            usual = np.bincount(language, frequency * (gain > rarest[language]), width)
+            lengths[usual >= _USUAL_COVERAGE] = level
+        return lengths
+
+    def _coverage(self, words: pa.Array, lengths: np.ndarray, per_text: Callable) -> np.ndarray:
+        """Each text's share of known n-grams, of the length given for that text."""
+        shares = np.zeros(len(lengths))
+        _, known_words = self._known(words, _WORDS)
+        for level in np.unique(lengths).tolist():
+            grams, known = self._known(words, level)
+            # A word too short for an n-gram stands for one.
+            found = per_text(np.where(grams > 0, known, known_words))
+            total = np.maximum(per_text(np.maximum(grams, 1)), 1)
+            shares = np.where(lengths == level, found / total, shares)
+        return shares
+
+    def _known(self, words: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """How many features each word has at a level, and the most that one language knows."""
+        owner, features = _features(words, level)
+        known = np.zeros((len(words), len(self.languages)), int)
+        if level in self.levels:
+            places = pc.index_in(features, self.levels[level]["feature"])
+            evidence = self.levels[level]["evidence"].take(places)
+            language = np.asarray(evidence.flatten().field("language"))
+            cell = owner[np.asarray(pc.list_parent_indices(evidence))] * known.shape[1] + language
+            np.add.at(known.ravel(), cell, 1)
+        return np.bincount(owner, minlength=len(words)), known.max(axis=1)
+
     def _gains(self, words: pa.Array) -> np.ndarray:
         """One row for each word and one column for each language."""
         width = len(self.languages)
@@ -110,7 +160,7 @@ def learn_languages(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     if not sizes:
-        return LanguageProfiles([], {})
+        return LanguageProfiles([], {}, min_frequency)
     languages, documents = map(list, zip(*sizes))
 
     language = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
@@ -132,25 +182,32 @@ def learn_languages(
         .toArrow()
     )
     tables = {level: kept.filter(pc.field("level") == level).combine_chunks() for level in levels}
-    return LanguageProfiles(
-        languages, {level: table.to_batches()[0] for level, table in tables.items() if len(table)}
-    )
+    filled = {level: table.to_batches()[0] for level, table in tables.items() if len(table)}
+    return LanguageProfiles(languages, filled, min_frequency)
 
 
-def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, profiles: LanguageProfiles, coverage: bool = False
+) -> DataFrame:
     """Add, or replace, ``lang_pred`` and ``score``, judged from the whole ``text`` alone.
 
     The score runs from 0 to 1: the certainty of the choice, times the share of words of which
     anything is known. A tie goes to the language with more training documents, then by name. A
     text that is null or has no letter gets ``und`` and 0, as does any if no language was learned.
     Every row, repeated or not, is kept, and nothing is shuffled.
+
+    The score only compares the learned languages, so it can be high for a text in none of them.
+    ``coverage`` adds a column that tells: the share of the text's long n-grams that are known.
+    Each word counts in the language that knows it best, so a text may mix learned languages.
     """
     shared = share(docs.sparkSession, profiles)
     # A block's words each get a number for every language.
     block_bytes = BLOCK_BYTES // (len(profiles.languages) // 32 + 1)
-    predict = block_udf(lambda texts: shared.value.predict(texts), _PREDICTION, block_bytes)
+    lengths = profiles.gram_lengths() if coverage else None
+    fields = f"{_PREDICTION}, coverage double" if coverage else _PREDICTION
+    predict = block_udf(lambda texts: shared.value.predict(texts, lengths), fields, block_bytes)
     prediction = predict(whole_text())
-    return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
+    return docs.withColumns({name: prediction[name] for name in predict.returnType.names})
 
 
 def _summed(counts: DataFrame) -> DataFrame:
