@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airside.distributed.skew import hot_groups, task_count
+from airside.distributed.skew import group_sizes, spread, task_count
 from airside.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -95,10 +95,10 @@ def over_ordered_groups(
     through the ``Groups`` it is handed and keeps all columns until that work is done. If the rows
     were filtered from a ``source``, hot groups are looked for there, where only the keys are read.
     """
-    hot = hot_groups(rows if source is None else source, keys)
+    hot, total = group_sizes(rows if source is None else source, keys)
     ordinary = rows if hot is None else rows.where(~hot)
     # No group is large here, so one shuffle serves both the removal of repeats and the windows.
-    result = compute(ordinary.repartition(*keys).distinct(), Groups(keys, order))
+    result = compute(spread(ordinary, keys, total).distinct(), Groups(keys, order))
     if hot is None:
         return result
     return result.unionByName(_over_slices(rows.where(hot), keys, order, compute))

@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +26,21 @@ HOT_JOIN_ROWS = 2_048
 # Only the largest groups are split. Any other holds less than a ten-thousandth of the rows.
 MAX_HOT_GROUPS = 10_000
 
+# The rows that a task should sort or group at most. Adaptive execution sizes tasks by compressed
+# bytes, and those can take thirty times as much room in memory.
+TASK_ROWS = 500_000
+
 # The longest array that is built in order to repeat a row.
 BLOCK = 65_536
 
 _SIGHTINGS = 64
 
 
+class GroupSizes(NamedTuple):
+    hot: Column | None
+    total: int
+
+
 def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -45,23 +55,37 @@ def hot_groups(
     Sizes are estimated from a thinned-out pass, in which a group at the limit shows 64 times.
     The condition is a list of hashes, so a task that is retried takes the same route.
     """
+    return group_sizes(rows, keys, quadratic, per).hot
+
+
+def group_sizes(
+    rows: DataFrame, keys: list[str], quadratic: bool = False, per: Sequence[str] = ()
+) -> GroupSizes:
+    """The ``hot_groups`` and, from the same pass, an estimate of the number of all rows."""
     limit = HOT_JOIN_ROWS if quadratic else HOT_GROUP_ROWS
     share = min(1.0, _SIGHTINGS / limit)
     fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    # A hash is never null, so the null group is the total.
     sizes = (
         rows.select(*keys, *per)
         .sample(share, seed=0)
-        .groupBy(F.expr(fingerprint).alias("group"), *per)
+        .select(F.expr(fingerprint).alias("group"), *per)
+        .groupingSets([["group", *per], []], "group", *per)
         .count()
-        .where(F.col("count") > limit * share)
+        .where((F.col("count") > limit * share) | F.col("group").isNull())
     )
     if per:
         sizes = sizes.groupBy("group").agg(F.max("count").alias("count"))
-    largest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_GROUPS).collect()
-    if not largest:
-        return None
-    hashes = sorted(group[0] for group in largest)
-    return F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for value in hashes)})")
+    largest = dict(sizes.orderBy(F.desc("count")).limit(MAX_HOT_GROUPS + 1).collect())
+    total = round(largest.pop(None, 0) / share)
+    hashes = ", ".join(f"{value}L" for value in sorted(largest))
+    return GroupSizes(F.expr(f"{fingerprint} IN ({hashes})") if largest else None, total)
+
+
+def spread(rows: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """Shuffle about ``total`` rows by ``keys``, into more tasks the more rows there are."""
+    tasks = _tasks_for(rows, total)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
 def join_unique(rows: DataFrame, facts: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -123,9 +147,16 @@ def repeat_rows(rows: DataFrame, copies: Column, number_as: str | None = None) -
     ``number_as`` names a further column that counts each row's copies from 0.
     """
     blocks = _blocks(rows, copies)
-    spread = blocks.repartition(task_count(rows), *blocks.columns)
+    dealt = blocks.repartition(task_count(rows), *blocks.columns)
     number = [F.col("_copy").alias(number_as)] if number_as else []
-    return _rows_of_blocks(spread, copies).select(*rows.columns, *number)
+    return _rows_of_blocks(dealt, copies).select(*rows.columns, *number)
+
+
+def _tasks_for(rows: DataFrame, total: int) -> int | None:
+    """None if one task for each core suffices, which leaves the choice to adaptive execution."""
+    needed, configured = math.ceil(total / TASK_ROWS), task_count(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(needed, configured) if needed > min(cores, configured) else None
 
 
 def _unique_join(rows: DataFrame, facts: DataFrame, keys: list[str]) -> Callable[[str], DataFrame]:
