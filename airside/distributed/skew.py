@@ -91,8 +91,8 @@ def spread(rows: DataFrame, keys: list[str], total: int) -> DataFrame:
 def join_unique(rows: DataFrame, facts: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Join ``rows`` to ``facts``, which has at most one row per key.
 
-    Few facts are broadcast whole. Otherwise the join shuffles, but hot groups stay where they are
-    and receive their facts by broadcast: one row for each.
+    Few facts are broadcast whole. Otherwise the join shuffles, into more tasks the more rows there
+    are, but hot groups stay where they are and receive their facts by broadcast: one row for each.
     """
     return _unique_join(rows, facts, keys)(how)
 
@@ -164,10 +164,13 @@ def _unique_join(rows: DataFrame, facts: DataFrame, keys: list[str]) -> Callable
     _require_same_types(rows, facts, keys)
     if is_small(facts):
         return partial(rows.join, F.broadcast(facts), keys)
-    hot = hot_groups(rows, keys)
+    hot, total = group_sizes(rows, keys)
+    left, right = (side if hot is None else side.where(~hot) for side in (rows, facts))
+    if tasks := _tasks_for(rows, total):
+        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    shuffled = partial(left.join, right, keys)
     if hot is None:
-        return partial(rows.join, facts, keys)
-    shuffled = partial(rows.where(~hot).join, facts.where(~hot), keys)
+        return shuffled
     in_place = partial(rows.where(hot).join, F.broadcast(facts.where(hot)), keys)
     return lambda how: shuffled(how).unionByName(in_place(how))
 

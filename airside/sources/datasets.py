@@ -8,6 +8,10 @@ from pyspark.sql.types import StructType
 from airside.schema import TABLE_SCHEMAS
 from airside.sources.filesystem import Folder
 
+# The files that one task may keep open. It sorts its rows only if it meets more partitions.
+OPEN_FILES = 32
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies. This may be one file or a folder of files."""
@@ -37,6 +41,21 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_divided(rows: DataFrame, path: str, column: str | None) -> None:
+    """Write Parquet to a new folder, with a subfolder for each value of ``column`` if one is given.
+
+    By default a task sorts all its rows by that column, unpacked, before it writes any. Here each
+    row goes straight to its file. The session's setting is put back afterwards.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_OPEN_FILES_SETTING)
+    settings.set(_OPEN_FILES_SETTING, int(before) or OPEN_FILES)
+    try:
+        rows.write.parquet(path, partitionBy=column)
+    finally:
+        settings.set(_OPEN_FILES_SETTING, before)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it fall away."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airside.sources.datasets import empty_frame
+from airside.sources.datasets import empty_frame, write_divided
 from airside.sources.filesystem import Folder
 
 SNAPSHOT_EVERY = 50
@@ -188,7 +188,7 @@ class StoredTable:
         return {unquote(entry.partition("=")[2]): f"{folder}/{entry}" for entry in entries}
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path, partitionBy=self.partition_by)
+        write_divided(rows, path, self.partition_by)
 
     def _folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")

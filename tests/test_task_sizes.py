@@ -7,7 +7,8 @@ import pytest
 
 from airside.distributed import broadcast, skew
 from airside.plans.catalog import JOBS
-from tests.helpers import assert_matches_sql
+from airside.sources import datasets
+from tests.helpers import assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -45,3 +46,24 @@ def tasks_by(key: str, plans: list[str]) -> int:
 
 def test_delay_chains_are_traced_in_more_tasks_for_more_flights(session, sample_dir):
     assert tasks_by("tail_num", checked_plans(session, sample_dir, "knock_on_delay_roots")) >= 10
+
+
+def assert_written_unsorted(column: str, plans: list[str]) -> None:
+    writes = [plan for plan in plans if f'__partition_columns=["{column}"]' in plan]
+    assert writes
+    assert not any(re.search(rf"\[{column}#\d+ ASC", plan) for plan in writes)
+
+
+def test_amendments_are_merged_in_small_tasks_and_stored_unsorted(session, sample_dir):
+    plans = checked_plans(session, sample_dir, "merge_amendments")
+    assert tasks_by("fl_num", plans) >= 10
+    assert_written_unsorted("flight_month", plans)
+
+
+def test_a_divided_write_takes_many_values_and_restores_the_setting(session, tmp_path):
+    rows = session.range(200, numPartitions=1).selectExpr("id", "id % 40 AS part")
+    datasets.write_divided(rows, f"{tmp_path}/out", "part")
+    assert rows_of(session.read.parquet(f"{tmp_path}/out")) == rows_of(rows)
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        datasets.write_divided(rows, f"{tmp_path}/out", "part")
+    assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
