@@ -67,3 +67,7 @@ def test_a_divided_write_takes_many_values_and_restores_the_setting(session, tmp
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         datasets.write_divided(rows, f"{tmp_path}/out", "part")
     assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_carried_delays_are_found_in_more_tasks_for_more_flights(session, sample_dir):
+    assert tasks_by("tail_num", checked_plans(session, sample_dir, "delay_carry_over")) >= 10
