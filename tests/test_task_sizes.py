@@ -71,3 +71,7 @@ def test_a_divided_write_takes_many_values_and_restores_the_setting(session, tmp
 
 def test_carried_delays_are_found_in_more_tasks_for_more_flights(session, sample_dir):
     assert tasks_by("tail_num", checked_plans(session, sample_dir, "delay_carry_over")) >= 10
+
+
+def test_stays_on_stands_are_found_in_more_tasks_for_more_flights(session, sample_dir):
+    assert tasks_by("tail_num", checked_plans(session, sample_dir, "airport_stand_demand")) >= 10
