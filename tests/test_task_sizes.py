@@ -75,3 +75,7 @@ def test_carried_delays_are_found_in_more_tasks_for_more_flights(session, sample
 
 def test_stays_on_stands_are_found_in_more_tasks_for_more_flights(session, sample_dir):
     assert tasks_by("tail_num", checked_plans(session, sample_dir, "airport_stand_demand")) >= 10
+
+
+def test_rotation_gaps_are_found_in_more_tasks_for_more_flights(session, sample_dir):
+    assert tasks_by("tail_num", checked_plans(session, sample_dir, "missing_tail_numbers")) >= 10
