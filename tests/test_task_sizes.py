@@ -79,3 +79,7 @@ def test_stays_on_stands_are_found_in_more_tasks_for_more_flights(session, sampl
 
 def test_rotation_gaps_are_found_in_more_tasks_for_more_flights(session, sample_dir):
     assert tasks_by("tail_num", checked_plans(session, sample_dir, "missing_tail_numbers")) >= 10
+
+
+def test_turnarounds_are_found_in_more_tasks_for_more_flights(session, sample_dir):
+    assert tasks_by("tail_num", checked_plans(session, sample_dir, "aircraft_turnarounds")) >= 10
