@@ -8,7 +8,7 @@ over the minutes. Each day is swept apart, and only a summary of it is carried t
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airside.distributed.skew import hot_groups, join_unique
+from airside.distributed.skew import group_sizes, join_unique, spread
 from airside.functions.clock import MINUTES_PER_DAY, are_clock_times, is_clock_time
 from airside.functions.dates import dated, day_of, local_minute, local_timestamp
 from airside.functions.lateness import (
@@ -156,10 +156,13 @@ def connections(flights: DataFrame) -> DataFrame:
     events = _connection_events(flights)
     # Combining the events of a minute costs a shuffle, which only pays where a day is dense.
     ends = flights.select("airline_id", "fl_date", F.explode(F.array(*ROUTE)).alias("airport_id"))
-    if hot_groups(ends, ends.columns) is not None:
-        events = events.groupBy(*route_day, "minute").agg(*(F.sum(n).alias(n) for n in changes))
+    dense, total = group_sizes(ends, station, per=["fl_date"])
+    if dense is not None:
+        minutes = events.where(dense).groupBy(*route_day, "minute")
+        combined = minutes.agg(*(F.sum(name).alias(name) for name in changes))
+        events = events.where(~dense).unionByName(combined)
 
-    swept = _with_waiting(events.repartition(*station_day), station_day, "due", "absent")
+    swept = _with_waiting(spread(events, station_day, total), station_day, "due", "absent")
     swept = _with_waiting(swept, route_day, "due_from_there", "absent_from_there")
     leaving = F.col("leaving")
     return (

@@ -83,3 +83,11 @@ def test_rotation_gaps_are_found_in_more_tasks_for_more_flights(session, sample_
 
 def test_turnarounds_are_found_in_more_tasks_for_more_flights(session, sample_dir):
     assert tasks_by("tail_num", checked_plans(session, sample_dir, "aircraft_turnarounds")) >= 10
+
+
+@pytest.mark.parametrize("dense_from", [skew.HOT_GROUP_ROWS, 6])
+def test_connections_are_swept_in_more_tasks_for_more_flights(
+    session, sample_dir, monkeypatch, dense_from
+):
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", dense_from)
+    assert tasks_by("day", checked_plans(session, sample_dir, "airport_connections")) >= 20
