@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from airside.distributed.broadcast import broadcast_if_small
+from airside.distributed.skew import spread
 from airside.functions.arithmetic import quotient
 from airside.schema import TEXT, schema_of
 from airside.sources.datasets import empty_frame
@@ -116,8 +117,7 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     part = F.lpad(quotient("line_no", LINES_PER_PART).cast("string"), _PART_DIGITS, "0")
     place = [*lines.drop("file_name", "line_no", "line_text").columns, "file_name", "part"]
     (
-        lines.withColumn("part", part)
-        .repartition(*place)
+        spread(lines.withColumn("part", part), place, lines.count())
         .sortWithinPartitions(*place, "line_no")
         .drop("line_no")
         .write.partitionBy(place)

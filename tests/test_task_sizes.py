@@ -91,3 +91,9 @@ def test_connections_are_swept_in_more_tasks_for_more_flights(
 ):
     monkeypatch.setattr(skew, "HOT_GROUP_ROWS", dense_from)
     assert tasks_by("day", checked_plans(session, sample_dir, "airport_connections")) >= 20
+
+
+def test_files_are_restored_in_small_tasks_and_appended_unsorted(session, sample_dir):
+    plans = checked_plans(session, sample_dir, "append_monthly_files")
+    assert tasks_by("file_name", plans) >= 7
+    assert_written_unsorted("flight_month", plans)
