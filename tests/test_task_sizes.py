@@ -97,3 +97,7 @@ def test_files_are_restored_in_small_tasks_and_appended_unsorted(session, sample
     plans = checked_plans(session, sample_dir, "append_monthly_files")
     assert tasks_by("file_name", plans) >= 7
     assert_written_unsorted("flight_month", plans)
+
+
+def test_validated_flights_are_written_unsorted(session, sample_dir):
+    assert_written_unsorted("verdict", checked_plans(session, sample_dir, "validate_flights"))
