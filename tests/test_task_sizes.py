@@ -101,3 +101,9 @@ def test_files_are_restored_in_small_tasks_and_appended_unsorted(session, sample
 
 def test_validated_flights_are_written_unsorted(session, sample_dir):
     assert_written_unsorted("verdict", checked_plans(session, sample_dir, "validate_flights"))
+
+
+def test_flights_are_cleaned_in_small_tasks_and_written_unsorted(session, sample_dir):
+    plans = checked_plans(session, sample_dir, "clean_flights")
+    assert min(tasks_by(key, plans) for key in ("fl_num", "tail_num", "key")) >= 10
+    assert_written_unsorted("verdict", plans)
