@@ -1,5 +1,6 @@
 """Whole tables as CSV, through Spark's CSV source: results, exports and lookup files."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ _DIALECT = {
 
 # A file whose cells may hold line ends cannot be split for reading, so files are kept moderate.
 ROWS_PER_FILE = 5_000_000
+# The room allowed for an average cell with its comma. Those of flights take about five bytes.
+_CELL_BYTES = 8
 
 
 def write_csv(
@@ -25,11 +28,12 @@ def write_csv(
 ) -> None:
     """Write to a new folder. If it exists, this fails and leaves it as it is.
 
+    Files are about as large as the session's input splits, or smaller, unless cells are long.
     ``single_file`` sends the finished rows through one task, while all work before stays
     parallel. It is meant for results that are small enough to be handed on as one file.
     """
     writer = (rows.repartition(1) if single_file else rows).write.mode("errorifexists")
-    limit = 0 if single_file else ROWS_PER_FILE
+    limit = 0 if single_file else _rows_per_file(rows)
     writer.options(**_DIALECT, header=header, maxRecordsPerFile=limit, **options).csv(folder)
 
 
@@ -96,6 +100,12 @@ def write_lookup(lookup: DataFrame, folder: str) -> None:
     write_csv(lookup.select(LOOKUP_SCHEMA.names), folder, quoteAll=True, lineSep="\r\n")
 
 
+def _rows_per_file(rows: DataFrame) -> int:
+    """As many as fill ``spark.sql.files.maxPartitionBytes``, the share of one reading task."""
+    split = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return min(math.ceil(split / (_CELL_BYTES * len(rows.columns))), ROWS_PER_FILE)
+
+
 def _widest(kinds: set[str]) -> str:
     if len(kinds) == 1:
         return kinds.pop()

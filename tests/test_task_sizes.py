@@ -107,3 +107,13 @@ def test_flights_are_cleaned_in_small_tasks_and_written_unsorted(session, sample
     plans = checked_plans(session, sample_dir, "clean_flights")
     assert min(tasks_by(key, plans) for key in ("fl_num", "tail_num", "key")) >= 10
     assert_written_unsorted("verdict", plans)
+
+
+def assert_exported_in_splits(session, data_dir: str, name: str, folder) -> None:
+    session.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    assert_matches_sql(JOBS[name](session, data_dir, str(folder)), name, data_dir)
+    assert max(file.stat().st_size for file in folder.glob("*.csv")) <= 256 * 1024
+
+
+def test_no_headed_export_file_is_larger_than_a_split(session, sample_dir, tmp_path):
+    assert_exported_in_splits(session, sample_dir, "export_with_header", tmp_path / "out")
