@@ -127,3 +127,7 @@ def assert_exported_in_splits(session, data_dir: str, name: str, folder) -> None
 
 def test_no_headed_export_file_is_larger_than_a_split(session, sample_dir, tmp_path):
     assert_exported_in_splits(session, sample_dir, "export_with_header", tmp_path / "out")
+
+
+def test_no_headerless_export_file_is_larger_than_a_split(session, sample_dir, tmp_path):
+    assert_exported_in_splits(session, sample_dir, "export_without_header", tmp_path / "out")
