@@ -113,17 +113,29 @@ def stand_demand(turnarounds: DataFrame) -> DataFrame:
     that takes; see ``aircraft.turnarounds``. ``overnight_count`` is the aircraft that are there as
     the day begins and ``peak_count`` the most that are there at once.
     """
-    events = F.array(
-        _event(minute=local_minute("arrives_at"), change=1),
-        _event(minute=local_minute("next_departs_at"), change=-1),
+    stays = turnarounds.where(F.col("ground_minutes") > 0).select(
+        F.col("arrival_airport_id").alias("airport_id"),
+        local_minute("arrives_at").alias("arrives"),
+        local_minute("next_departs_at").alias("departs"),
+    )
+    ends = F.array(
+        _event(minute=F.col("arrives"), change=1, arrivals=1),
+        _event(minute=F.col("departs"), change=-1, arrivals=0),
     )
+    events = materialize(stays, "stays").select("airport_id", F.inline(ends))
+    events = events.withColumn("day", day_of("minute"))
     airport_day = ["day", "airport_id"]
+
+    def by_minute(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("change", "arrivals"))
+        return rows.groupBy(*airport_day, "minute").agg(*sums)
+
+    # A dense day is combined before it meets in one task. One shuffle then serves the whole sweep.
+    dense, total = group_sizes(events, airport_day)
+    if dense is not None:
+        events = events.where(~dense).unionByName(by_minute(events.where(dense)))
     days = (
-        turnarounds.where(F.col("ground_minutes") > 0)
-        .select(F.col("arrival_airport_id").alias("airport_id"), F.inline(events))
-        .groupBy("airport_id", "minute")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("arrivals"))
-        .withColumn("day", day_of("minute"))
+        by_minute(spread(events, airport_day, total))
         .withColumn("gained", _sum_until("change", airport_day))
         .groupBy(airport_day)
         .agg(

@@ -6,7 +6,7 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airside.distributed.skew import split_by_keys
+from airside.distributed.skew import count_by, split_by_keys
 from airside.functions.arithmetic import is_finite, rate
 from airside.functions.clock import is_clock_time
 from airside.functions.columns import once
@@ -75,7 +75,7 @@ def dedupe_flights(flights: DataFrame) -> DataFrame:
     finds the others, and just those are compared.
     """
     reports = flights.select(*FLIGHT_COLUMNS, F.xxhash64(*FLIGHT_KEY).alias("key"))
-    repeated = reports.groupBy("key").count().where(F.col("count") > 1).select("key")
+    repeated = count_by(reports, ["key"]).where(F.col("count") > 1).select("key")
     several, single = split_by_keys(reports, materialize(repeated, "repeated"))
     one = F.lit(1).cast("long")
     counted = single.select(*FLIGHT_COLUMNS, one.alias("report_count"), one.alias("version_count"))

@@ -44,9 +44,9 @@ def tail_number_repairs(flights: DataFrame) -> DataFrame:
     lengths = F.sequence(F.lit(1), F.length(whole))
     ends = F.flatten(F.transform(lengths, lambda n: F.array(F.left(whole, n), F.right(whole, n))))
     wholes = stems.where("well_formed").drop("well_formed").toDF("airline_id", "whole", "of_whole")
-    parts = materialize(
-        wholes.withColumn("stem", F.explode(F.array_distinct(ends))).join(stems, _STEM), "parts"
-    )
+    all_ends = wholes.withColumn("stem", F.explode(F.array_distinct(ends)))
+    # Spark's size estimate overlooks the explosion, so it would broadcast the far larger side.
+    parts = materialize(all_ends.join(stems.hint("shuffle_hash"), _STEM), "parts")
     is_cut = F.max("of_whole") >= CUT_RARITY * F.max("flown")
     judged = parts.where("well_formed").groupBy(_STEM).agg(is_cut.alias("is_cut"))
     fleet = judged.where(~F.col("is_cut")).select("airline_id", stem.alias("whole"))

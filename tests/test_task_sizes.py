@@ -3,12 +3,13 @@
 import re
 from itertools import takewhile
 
+import pyarrow as pa
 import pytest
 
 from airside.distributed import broadcast, skew
 from airside.plans.catalog import JOBS
 from airside.sources import datasets
-from tests.helpers import assert_matches_sql, assert_same_table, rows_of
+from tests.helpers import assert_matches_sql, assert_same_table, flight, rows_of, write_dataset
 
 
 @pytest.fixture
@@ -81,6 +82,27 @@ def test_stays_on_stands_are_found_in_more_tasks_for_more_flights(session, sampl
     assert tasks_by("tail_num", checked_plans(session, sample_dir, "airport_stand_demand")) >= 10
 
 
+@pytest.mark.parametrize("dense_from", [skew.HOT_GROUP_ROWS, 6])
+def test_stands_are_counted_in_more_tasks_for_a_longer_history(
+    session, tmp_path, monkeypatch, dense_from
+):
+    monkeypatch.setattr(skew, "TASK_ROWS", 10)
+    monkeypatch.setattr(skew, "_SIGHTINGS", dense_from)
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", dense_from)
+    legs = [
+        {"origin_airport_id": 1, "dest_airport_id": 2, "crs_dep_time": 800, "crs_arr_time": 900},
+        {"origin_airport_id": 2, "dest_airport_id": 1, "crs_dep_time": 1000, "crs_arr_time": 1100},
+    ]
+    flights = [
+        flight(tail_num=f"N{number}", fl_date=f"2024-01-{day:02}", **leg)
+        for number in range(1, 6)
+        for day in range(1, 4 * number)
+        for leg in legs
+    ]
+    plans = checked_plans(session, write_dataset(tmp_path, flights=flights), "airport_stand_demand")
+    assert tasks_by("day", plans) >= 20
+
+
 def test_rotation_gaps_are_found_in_more_tasks_for_more_flights(session, sample_dir):
     assert tasks_by("tail_num", checked_plans(session, sample_dir, "missing_tail_numbers")) >= 10
 
@@ -119,6 +141,28 @@ def test_flights_are_cleaned_in_small_tasks_and_written_unsorted(session, sample
     assert_written_unsorted("verdict", plans)
 
 
+@pytest.mark.parametrize("hot_from", [skew.HOT_GROUP_ROWS, 6])
+def test_repeated_reports_are_counted_in_more_tasks_for_more_flights(
+    session, tmp_path, monkeypatch, hot_from
+):
+    monkeypatch.setattr(skew, "TASK_ROWS", 10)
+    monkeypatch.setattr(skew, "_SIGHTINGS", hot_from)
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", hot_from)
+    flights = [flight(fl_num=number) for number in [*range(100), 1, *[2] * 9]]
+    plans = checked_plans(session, write_dataset(tmp_path, flights=flights), "dedupe_flights")
+    assert tasks_by("key", [plan for plan in plans if "WriteFiles" in plan]) == 11
+
+
+def test_the_many_ends_of_tail_numbers_are_never_broadcast(spark, tmp_path):
+    tails = [*(f"N{number}AB" for number in range(100, 200)), *["N123AB"] * 20, "123AB"]
+    data_dir = write_dataset(tmp_path, flights=[flight(tail_num=tail) for tail in tails])
+    repair = {"airline_id": flight()["airline_id"], "tail_num": "123AB"}
+    repair |= {"repaired_tail_num": "N123AB", "damage": "cut", "flight_count": 1}
+    plans = checked_plans(spark, data_dir, "tail_number_repairs", pa.Table.from_pylist([repair]))
+    [matching] = [plan for plan in plans if "Generate" in plan]
+    assert "BroadcastExchange" not in matching
+
+
 def assert_exported_in_splits(session, data_dir: str, name: str, folder) -> None:
     session.conf.set("spark.sql.files.maxPartitionBytes", "256k")
     assert_matches_sql(JOBS[name](session, data_dir, str(folder)), name, data_dir)
