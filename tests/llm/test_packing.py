@@ -1,5 +1,6 @@
 import math
 import random
+import weakref
 import zlib
 from collections import Counter, defaultdict
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 
 from airside.llm import jobs, packing, posting_search
-from airside.llm.byte_codec import ID
+from airside.llm.byte_codec import ID, ByteCodec
 from airside.llm.packing import pack, sequences
 from tests.llm.samples import ODD_ROWS, documents, stored
 
@@ -157,6 +158,23 @@ def test_copies_that_share_an_id_are_spread_too(spark, tokenizer_path):
     assert max(Counter(piece.sequence_id % 6 for piece in firsts).values()) < 160
 
 
+def test_the_tokenizer_is_released_before_the_search(spark, tokenizer_path, monkeypatch):
+    codecs, held = weakref.WeakSet(), []
+
+    def watched_codec(path):
+        codecs.add(codec := ByteCodec(path))
+        return codec
+
+    def watched_index(*arguments):
+        held.append(len(codecs))
+        return posting_search.CorpusIndex(*arguments)
+
+    monkeypatch.setattr(packing, "ByteCodec", watched_codec)
+    monkeypatch.setattr(packing, "CorpusIndex", watched_index)
+    pack(documents(spark, list(enumerate(topical_texts(4)))), tokenizer_path, shard_documents=2)
+    assert held == [0]
+
+
 def test_ties_go_to_the_smaller_id_and_an_empty_table_gives_nothing(spark, tokenizer_path):
     pieces = pack(documents(spark, [(9, None), (3, ""), (5, "")]), tokenizer_path).collect()
     assert sorted((piece.offset, piece.doc_id) for piece in pieces) == [(0, 3), (1, 5), (2, 9)]

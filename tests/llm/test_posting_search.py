@@ -41,3 +41,21 @@ def test_copies_of_a_long_text_are_scored_in_little_memory():
         tracemalloc.stop()
     assert posting_search.best_numbers([keys], 128, 3).tolist() == [[0, 1, 2]] * 128
     assert peak < 32 * 2**20
+
+
+def test_a_run_of_searches_releases_what_is_no_longer_used(spark, monkeypatch):
+    monkeypatch.setattr(posting_search, "_RELEASE_EVERY", 2, raising=False)
+    rows = list(enumerate(postings_of(np.eye(2, dtype=np.int64)).to_pylist()))
+    table = spark.createDataFrame(rows, "row long, postings binary")
+    index = posting_search.CorpusIndex(table, np.arange(2), 2, 2**20)
+    assert index.neighbours([0], np.ones(2, bool), 2).tolist() == [[0, 1]]
+
+    # An object that has outlived a collection, as those of a long job do.
+    java = spark._jvm.java
+    leftover = java.lang.Object()
+    watch = java.lang.ref.WeakReference(leftover)
+    java.lang.System.gc()
+    leftover._gateway_client.garbage_collect_object(leftover._target_id, enqueue=False)
+    for _ in range(2):
+        assert index.neighbours([1], np.ones(2, bool), 2).tolist() == [[1, 0]]
+    assert watch.get() is None
