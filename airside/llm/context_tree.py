@@ -3,17 +3,25 @@
 A byte is eight binary decisions. Each decision, known by the bits before it in the byte, has its
 own tree, which branches on the preceding bytes. A node weighs its Krichevsky-Trofimov estimate
 equally against the product of its children. That depends on counts alone, not on their order, so
-one aggregation for each depth weighs the trees from the leaves up, and one join for each depth
-mixes the estimates from the roots down. A node has at most 256 children, so nothing is skewed.
+the trees are weighed from the leaves up, and the estimates then mixed from the roots down.
+
+Nearly all nodes lie in the three deepest levels, so these are never written or shuffled. Grams
+whose contexts differ only in their two oldest bytes form a branch, which a task works out from the
+grams. Each level above takes one aggregation and one join. A node has at most 256 children, so
+neither a branch nor a key grows without bound.
 
 A gram is a number whose bytes, lowest first, are the context from its oldest byte on and then the
 predicted byte. A node is its context, shifted up, above the decision's number from 1 to 255.
 """
 
 import math
+from collections.abc import Callable
 from functools import reduce
 from operator import mul
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +29,12 @@ from airside.sources.scratch import materialize
 
 MAX_DEPTH = 6
 
+# The oldest bytes of a context, in which the grams of one branch may differ.
+_BRANCH_BYTES = 2
+# Branches are worked out in bundles of about so many grams.
+_BUNDLE_GRAMS = 16_384
+_WEIGHTS = "node long, zeros double, ones double, log_weighted double"
+
 
 def code_lengths(grams: DataFrame, depth: int) -> DataFrame:
     """``gram`` and the ``bits`` that its last byte costs, for distinct grams with their ``count``.
@@ -28,56 +42,93 @@ def code_lengths(grams: DataFrame, depth: int) -> DataFrame:
     The model is the mixture after it has seen all counts. Grams with a count of 0 teach nothing
     and are priced like any other.
     """
-    decisions = _decisions(grams, depth)
-    seen = decisions.groupBy("node").agg(
-        F.sum(F.col("count") * (1 - F.col("bit"))).alias("zeros"),
-        F.sum(F.col("count") * F.col("bit")).alias("ones"),
-    )
-    levels = [materialize(seen, "context-leaves").withColumns(_leaf_weights())]
-    for _ in range(depth):
+    height, bundles = min(depth, _BRANCH_BYTES), grams.count() // _BUNDLE_GRAMS + 1
+
+    def bundled(rows: DataFrame, branch: Column):
+        return rows.withColumn("bundle", F.pmod(F.xxhash64(branch), bundles)).groupBy("bundle")
+
+    context = F.col("gram").bitwiseAND(256**depth - 1)
+    branches = bundled(grams, F.shiftright(context, 8 * height))
+    tops = branches.applyInArrow(lambda own: _weigh_branches(own, depth, height), _WEIGHTS)
+    levels = [materialize(tops, "context-branches")]
+    for _ in range(depth - height):
         levels.append(materialize(_parents(levels[-1]), "context-nodes"))
 
-    chance = F.when(F.col("bit") == 1, F.col("one")).otherwise(F.col("zero"))
-    priced = decisions.join(_mixtures(levels[::-1]), "node")
-    return priced.groupBy("gram").agg(F.sum(-F.log2(chance)).alias("bits"))
+    inherited = bundled(_inherited(levels[::-1]), F.shiftright("node", 8))
+    return branches.cogroup(inherited).applyInArrow(
+        lambda own, above: _price_branches(own, above, depth, height), "gram long, bits double"
+    )
+
 
+def log_gamma(x, log: Callable = F.log):
+    """For positive values, by Stirling's series after eight steps up; good to about 1e-11.
 
-def log_gamma(x: Column) -> Column:
-    """For positive values, by Stirling's series after eight steps up; good to about 1e-11."""
+    ``x`` is a column, or an array if ``log`` is NumPy's.
+    """
     y = x + 8.0
     tail = (1 / 12 - (1 / 360 - (1 / 1260 - 1 / (1680 * y * y)) / (y * y)) / (y * y)) / y
-    stirling = (y - 0.5) * F.log(y) - y + math.log(2 * math.pi) / 2 + tail
-    return stirling - F.log(reduce(mul, (x + float(step) for step in range(8))))
+    stirling = (y - 0.5) * log(y) - y + math.log(2 * math.pi) / 2 + tail
+    return stirling - log(reduce(mul, (x + float(step) for step in range(8))))
 
 
-def _decisions(grams: DataFrame, depth: int) -> DataFrame:
-    """Eight rows for each gram: the leaf ``node`` that decides a bit, and that ``bit``."""
-    context = F.col("gram").bitwiseAND(256**depth - 1)
-    marked = F.shiftright("gram", 8 * depth) + 256
-    steps = [
-        F.struct(
-            (F.shiftleft(context, 8) + F.shiftright(marked, left + 1)).alias("node"),
-            F.shiftright(marked, left).bitwiseAND(1).alias("bit"),
-        )
-        for left in range(8)
-    ]
-    return grams.select("gram", "count", F.inline(F.array(steps)))
+def _log_estimate(zeros, ones, log: Callable = F.log):
+    """The log of the Krichevsky-Trofimov probability of a node's zeros and ones."""
+    apart = log_gamma(zeros + 0.5, log) + log_gamma(ones + 0.5, log)
+    return apart - log_gamma(zeros + ones + 1.0, log) - math.log(math.pi)
 
 
-def _parent() -> Column:
-    """The node without the oldest byte of its context."""
-    return F.shiftleft(F.shiftright("node", 16), 8) + F.col("node").bitwiseAND(255)
+class _Decision(NamedTuple):
+    """The ``tops`` of branches; each gram's ``top``, ``bit`` and ``chance`` within its branch."""
 
+    tops: pa.Table
+    top: np.ndarray
+    bit: np.ndarray
+    chance: np.ndarray
+
+
+def _decision(grams: pa.Table, place: int, depth: int, height: int) -> _Decision:
+    """Work out whole branches, from their leaves up, for the bit at one ``place`` of the byte."""
+    gram, count = grams["gram"].to_numpy(), grams["count"].to_numpy()
+    context, marked = gram & 256**depth - 1, (gram >> 8 * depth) + 256
+    leaves, bit = (context << 8) + (marked >> place + 1), marked >> place & 1
+
+    def counted(node_of: np.ndarray) -> tuple[np.ndarray, ...]:
+        zeros, ones = np.bincount(node_of, count * (1 - bit)), np.bincount(node_of, count * bit)
+        alike = np.where(bit, ones[node_of], zeros[node_of])
+        return zeros, ones, (alike + 0.5) / (zeros + ones + 1)[node_of]
+
+    nodes, node_of = np.unique(leaves, return_inverse=True)
+    zeros, ones, chance = counted(node_of)
+    log_weighted = _log_estimate(zeros, ones, np.log)
+    for _ in range(height):
+        nodes, parent_of = np.unique((nodes >> 16 << 8) + (nodes & 255), return_inverse=True)
+        zeros, ones, estimate = counted(node_of := parent_of[node_of])
+        own, split = _log_estimate(zeros, ones, np.log), np.bincount(parent_of, log_weighted)
+        own_share = np.exp(-np.logaddexp(0, split - own))[node_of]
+        chance = own_share * estimate + (1 - own_share) * chance
+        log_weighted = np.logaddexp(own, split) - math.log(2)
+    tops = pa.table({"node": nodes, "zeros": zeros, "ones": ones, "log_weighted": log_weighted})
+    return _Decision(tops, node_of, bit, chance)
 
-def _log_estimate() -> Column:
-    """The log of the Krichevsky-Trofimov probability of a node's zeros and ones."""
-    zeros, ones = F.col("zeros"), F.col("ones")
-    apart = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5)
-    return apart - log_gamma(zeros + ones + 1.0) - math.log(math.pi)
 
+def _weigh_branches(grams: pa.Table, depth: int, height: int) -> pa.Table:
+    return pa.concat_tables(_decision(grams, place, depth, height).tops for place in range(8))
 
-def _leaf_weights() -> dict[str, Column]:
-    return {"log_weighted": _log_estimate(), "own_share": F.lit(1.0)}
+
+def _price_branches(grams: pa.Table, inherited: pa.Table, depth: int, height: int) -> pa.Table:
+    inherited = inherited.sort_by("node").select(["node", "zero", "one", "left"])
+    nodes, zero, one, left = (column.to_numpy() for column in inherited.columns)
+    bits = np.zeros(len(grams))
+    for place in range(8):
+        tops, top, bit, chance = _decision(grams, place, depth, height)
+        at = np.searchsorted(nodes, tops["node"].to_numpy())[top]
+        bits -= np.log2(np.where(bit, one[at], zero[at]) + left[at] * chance)
+    return pa.table({"gram": grams["gram"], "bits": bits})
+
+
+def _parent() -> Column:
+    """The node without the oldest byte of its context."""
+    return F.shiftleft(F.shiftright("node", 16), 8) + F.col("node").bitwiseAND(255)
 
 
 def _parents(children: DataFrame) -> DataFrame:
@@ -91,7 +142,7 @@ def _parents(children: DataFrame) -> DataFrame:
             F.sum("ones").alias("ones"),
             F.sum("log_weighted").alias("log_split"),
         )
-        .withColumn("log_own", _log_estimate())
+        .withColumn("log_own", _log_estimate(F.col("zeros"), F.col("ones")))
         .select(
             "node",
             "zeros",
@@ -102,10 +153,11 @@ def _parents(children: DataFrame) -> DataFrame:
     )
 
 
-def _mixtures(levels: list[DataFrame]) -> DataFrame:
-    """The chances of ``zero`` and ``one`` at each leaf, given the levels from the roots on.
+def _inherited(levels: list[DataFrame]) -> DataFrame:
+    """For each node of the last level, what its ancestors give to ``zero`` and to ``one``.
 
-    A node spends its own share of the weight that its ancestors have ``left`` on its estimate.
+    The levels begin at the roots. A node spends its own share of the weight that its ancestors
+    have ``left`` on its estimate.
     """
     spent = F.col("left") * F.col("own_share")
     per_count = spent / (F.col("zeros") + F.col("ones") + 1)
@@ -116,8 +168,8 @@ def _mixtures(levels: list[DataFrame]) -> DataFrame:
         (F.col("left") - spent).alias("left"),
     ]
     start = {"zero": F.lit(0.0), "one": F.lit(0.0), "left": F.lit(1.0)}
-    above = levels[0].withColumns(start).select(mixed)
+    above = levels[0].withColumns(start)
     for level in levels[1:]:
-        parents = above.withColumnRenamed("node", "parent")
-        above = level.withColumn("parent", _parent()).join(parents, "parent").select(mixed)
-    return above
+        parents = above.select(mixed).withColumnRenamed("node", "parent")
+        above = level.withColumn("parent", _parent()).join(parents, "parent")
+    return above.select("node", *start)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airside.llm import jobs
+from airside.llm import context_tree, jobs
 from airside.llm.context_tree import log_gamma
 from airside.llm.lm_scoring import score_texts
 from tests.llm.samples import ODD_ROWS, documents, stored, words_of
@@ -78,6 +78,42 @@ def test_scores_equal_the_definitions_on_odd_rows(spark, depth, common_share):
         assert row.bits_per_byte == pytest.approx(-nats / math.log(2) / own.total() * 8, abs=1e-6)
 
 
+def shuffled_rows(spark, group: str) -> int:
+    """The rows that the jobs of a group have written to shuffles."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    own = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in own for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+
+@pytest.mark.parametrize("depth", [2, 5])
+def test_grams_are_priced_without_shuffling_their_bits(spark, monkeypatch, depth):
+    monkeypatch.setattr(context_tree, "_BUNDLE_GRAMS", 100, raising=False)
+    chance = np.random.default_rng(7)
+    letters = [b"abcdefghijklmnop"] * 2 + [b"xy"] * (depth - 2) + [b"a\xff"]
+    grams = sorted({bytes(chance.choice(list(own)) for own in letters) for _ in range(1_000)})
+    counts = {gram: int(chance.integers(4)) for gram in grams}
+    rows = [(int.from_bytes(gram, "little"), count) for gram, count in counts.items()]
+    table = spark.createDataFrame(rows, "gram long, count long")
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := f"pricing-{depth}")
+    try:
+        found = dict(context_tree.code_lengths(table, depth).collect())
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    def bits_of(gram: bytes) -> list[tuple]:
+        bits = f"{gram[-1]:08b}"
+        return [(bits[:position], gram[:-1], int(bits[position])) for position in range(8)]
+
+    training = Counter(event for gram in grams for event in bits_of(gram) * counts[gram])
+    price = plain_pricing(training, depth)
+    expected = [sum(price(*event) for event in bits_of(gram)) / -math.log(2) for gram in grams]
+    assert found == pytest.approx(dict(zip(dict(rows), expected)), abs=1e-7)
+    assert shuffled_rows(spark, group) < 4 * len(grams)
+
+
 def test_without_training_every_byte_costs_eight_bits(spark):
     found = score_texts(documents(spark, ODD_ROWS[:5]), F.lit(False), depth=1).collect()
     assert {(row.n_known, row.train_tokens) for row in found} == {(0, 0)}
