@@ -1,6 +1,8 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from airside.llm import posting_search
@@ -59,3 +61,37 @@ def test_a_run_of_searches_releases_what_is_no_longer_used(spark, monkeypatch):
     for _ in range(2):
         assert index.neighbours([1], np.ones(2, bool), 2).tolist() == [[1, 0]]
     assert watch.get() is None
+
+
+def test_used_documents_are_not_read_again_and_no_copy_stays(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", str(shared := tmp_path / "shared"))
+    weights = np.random.default_rng(2).integers(0, 3, (60, 12))
+    stored = tmp_path / "postings.parquet"
+    pq.write_table(pa.table({"row": np.arange(60), "postings": postings_of(weights)}), stored)
+    index = posting_search.CorpusIndex(session.read.parquet(str(stored)), np.arange(60), 8, 2**20)
+
+    # The seed is the last document that was used.
+    for used, copied in [(5, 0), (31, 30), (35, 30), (51, 10)]:
+        scores = weights @ np.sign(weights[used - 1])
+        expected = sorted(range(used, 60), key=lambda n: (-scores[n], n))[:2]
+        assert index.neighbours([used - 1], np.arange(60) >= used, 2).tolist() == [expected]
+        assert sum(pq.read_metadata(file).num_rows for file in shared.glob("*/*.parquet")) == copied
+        if copied:
+            # Made-up damage: a search that went back to the whole table would now fail.
+            stored.write_bytes(b"unreadable")
+    index.close()
+    assert stored.exists() and not list(shared.iterdir())
+
+
+@pytest.mark.parametrize("depth", [3, 16, 25])
+def test_a_large_first_shard_with_many_ties_loses_no_match(depth):
+    chance = np.random.default_rng(8)
+    weights = (chance.random((203, 40)) < chance.random((203, 1)) ** 4).astype(np.int64)
+    numbers, postings = chance.permutation(203).astype(np.uint32), postings_of(weights)
+    shards = [(postings[:2], numbers[:2]), (postings[2:], numbers[2:])]
+    keys = posting_search.SeedIndex(postings).best(shards, depth)
+    scores = weights @ weights.T
+    expected = [numbers[np.lexsort((numbers, -own))][:depth].tolist() for own in scores]
+    assert posting_search.best_numbers([keys], 203, depth).tolist() == expected
