@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from airside.llm import posting_search
 from airside.llm.arrays import binary_array, offsets_of
@@ -85,6 +86,25 @@ def test_used_documents_are_not_read_again_and_no_copy_stays(spark, tmp_path):
     assert stored.exists() and not list(shared.iterdir())
 
 
+@pytest.mark.parametrize("split", ["128m", "300k"])
+def test_tasks_search_equal_shares_of_the_documents_that_are_left(spark, tmp_path, split):
+    session, tasks = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.files.maxPartitionBytes", split)
+    numbers = np.arange(2_000 * tasks)
+    weights = np.random.default_rng(4).integers(0, 3, (len(numbers), 150))
+    stored = tmp_path / "postings.parquet"
+    table = pa.table({"row": numbers, "postings": postings_of(weights)})
+    pq.write_table(table, stored, row_group_size=500)
+    index = posting_search.CorpusIndex(session.read.parquet(str(stored)), numbers, 512, 2**20)
+
+    unused, scores = numbers < len(numbers) // 2, weights @ np.sign(weights[0])
+    expected = sorted(numbers[unused], key=lambda n: (-scores[n], n))[:5]
+    assert index.neighbours([0], unused, 5).tolist() == [expected]
+    shares = [n for _, n in index._table.groupBy(F.spark_partition_id()).count().collect()]
+    assert shares == pytest.approx([1_000] * tasks, rel=0.05)
+    index.close()
+
+
 @pytest.mark.parametrize("depth", [3, 16, 25])
 def test_a_large_first_shard_with_many_ties_loses_no_match(depth):
     chance = np.random.default_rng(8)
