append_monthly_files: parse each delivered line once

Symptom: Loading a month parsed many of its lines two or three times and settled the headers twice.
Evidence: Three concurrent scans filled the same cache and read 1.23 million lines from files that hold 750,000; counting the malformed lines repeated the whole header join.
Fix: Store the flights first, so one scan fills the cache, and count the malformed lines where they are stored. A file is loaded once both tables have it, and a rerun completes whichever lacks it.
Effect: at 1 GB of input CPU 784 -> 614 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 8.11 -> 3.35 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 2792 -> 2477 s, shuffle 2.71 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 46.87 -> 20.11 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 755 -> 668 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 8.07 -> 3.35 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -1,6 +1,7 @@
 """The flight history, to which delivered files are added exactly once."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,8 @@ class FlightHistory:
         self.flights.append(rows, "history")
 
     def loaded_files(self) -> set[str]:
-        return _files_in(self.flights)
+        """The files whose flights and malformed lines are both stored."""
+        return _files_in(self.flights) & _files_in(self.rejected)
 
     def load(self, folder: str) -> dict[str, int]:
         """Add the folder's new files, month by month. Returns each month's malformed lines."""
@@ -62,21 +64,24 @@ class FlightHistory:
         )
 
     def _load_month(self, month: str, files: dict[str, str]) -> int:
-        inputs = [_FILE + name for name in files]
-        # After a stop between the two commits, some files have their rejects stored already.
-        judged = _files_in(self.rejected).intersection(files)
-        unjudged = sorted(set(files) - judged)
         with cached(classify_lines(read_files(self.spark, files.values()))) as lines:
-            rejects = rejects_among(with_headers_settled(lines))
-            if unjudged:
-                new_rejects = rejects.where(~F.col("file_name").isin(judged))
-                self.rejected.append(new_rejects, *(_FILE + name for name in unjudged))
-            flights = flights_among(lines).withColumnRenamed("file_name", "source")
-            self.flights.append(flights.withColumn("flight_month", flight_month()), *inputs)
-            malformed = rejects.count()
+            # The flights go first, so that a single scan fills the cache. Settling the headers
+            # starts three scans at once, and each would parse the lines that are not cached yet.
+            labels = {"source": F.col("file_name"), "flight_month": flight_month()}
+            _add_missing(self.flights, flights_among(lines).withColumns(labels), files)
+            _add_missing(self.rejected, rejects_among(with_headers_settled(lines)), files)
+        set_aside = self.rejected.read_inputs(_FILE + name for name in files)
+        malformed = set_aside.where(F.col("file_name").isin(*files)).count()
         log.info("%s: loaded %d files, set %d malformed lines aside", month, len(files), malformed)
         return malformed
 
 
+def _add_missing(table: StoredTable, rows: DataFrame, files: Collection[str]) -> None:
+    """Append the rows of those files that the table lacks. After a stop it may have some."""
+    stored = _files_in(table).intersection(files)
+    if missing := [_FILE + name for name in files if name not in stored]:
+        table.append(rows.where(~F.col("file_name").isin(stored)), *missing)
+
+
 def _files_in(table: StoredTable) -> set[str]:
     return {name.removeprefix(_FILE) for name in table.inputs() if name.startswith(_FILE)}

@@ -51,6 +51,40 @@ def test_history_loads_each_file_once_despite_a_stop(spark, tmp_path, stop_at):
     assert rows_of(history.rejected.read(), "line_text") == [("",), ("junk",)]
 
 
+@pytest.mark.parametrize("stop_at", [1, 2])
+def test_history_keeps_odd_and_repeated_lines_despite_a_stop(spark, tmp_path, stop_at):
+    inbox, path = tmp_path / "inbox", f"{tmp_path}/history"
+    inbox.mkdir()
+    # The damaged lines are made up for the test.
+    all_null = csv_line(dict.fromkeys(flight()))
+    (inbox / "2024-04_1.csv").write_text(f"{HEADER}\n{all_null}\njunk\n" * 2)
+    (inbox / "2024-04_2.csv").write_text(HEADER)
+    (inbox / "2024-05_1.csv").write_text("")
+    with pytest.raises(Stopped), stopping_at_commit(stop_at):
+        FlightHistory(spark, path).load(str(inbox))
+
+    history = FlightHistory(spark, path)
+    assert history.loaded_files() == set()
+    assert history.load(str(inbox)) == {"2024-04": 3, "2024-05": 0}
+    assert history.load(str(inbox)) == {}
+    assert rows_of(history.summary()) == [("unknown", "2024-04_1.csv", 2, 0)]
+    assert rows_of(history.rejected.read(), "line_text") == [(HEADER,), ("junk",), ("junk",)]
+
+
+def test_history_finishes_a_file_of_which_only_the_malformed_lines_are_stored(spark, tmp_path):
+    inbox, history = tmp_path / "inbox", FlightHistory(spark, f"{tmp_path}/history")
+    inbox.mkdir()
+    # The damaged lines are made up for the test. The second file has since left the folder.
+    names = ["2024-04_1.csv", "2024-04_2.csv"]
+    (inbox / names[0]).write_text(f"{csv_line(flight())}\njunk\n")
+    junk = [(name, "cell_count", None, "junk") for name in names]
+    rejects = spark.createDataFrame(junk, history.rejected.schema)
+    history.rejected.append(rejects, *(f"file:{name}" for name in names))
+    assert history.load(str(inbox)) == {"2024-04": 1}
+    assert rows_of(history.summary()) == [("2024-01", names[0], 1, 1)]
+    assert rows_of(history.rejected.read()) == junk
+
+
 @pytest.mark.parametrize("compact_after", [[], ["newer"], ["newer", "older", "older again"]])
 def test_an_older_amendment_never_undoes_a_newer_one(spark, tmp_path, compact_after):
     table = AmendedFlights(spark, str(tmp_path))

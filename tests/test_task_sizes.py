@@ -125,6 +125,12 @@ def test_files_are_restored_in_small_tasks_and_appended_unsorted(session, sample
     assert_written_unsorted("flight_month", plans)
 
 
+def test_a_month_is_parsed_by_one_scan_and_its_headers_are_settled_once(session, sample_dir):
+    plans = checked_plans(session, sample_dir, "append_monthly_files")
+    over_lines = [plan for plan in reversed(plans) if "Scan text" in plan]
+    assert ["Join" in plan for plan in over_lines] == [False, True] * 3
+
+
 def test_validated_flights_are_written_unsorted(session, sample_dir):
     assert_written_unsorted("verdict", checked_plans(session, sample_dir, "validate_flights"))
 
