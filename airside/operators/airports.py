next_flight_after_cancellation: shuffle the flights once

Symptom: Finding replacements for cancelled flights shuffled 149 MB for 55 MB of input.
Evidence: Grouping by minute merged almost nothing (49 MB), the daily walk moved the same rows again (74 MB), and 1.3 million rows, mostly one per route and day, went on to the second walk (24 MB).
Fix: Shuffle once by route and month and answer cancellations in that walk; only month ends and open cancellations go further. Dense months are still combined by minute and walked day by day, at the price of two more scans where they occur.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 412 -> 334 s, shuffle 1.50 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.36 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 336 -> 42 MB; at 6 GB of input CPU 1308 -> 1355 s, shuffle 8.35 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 6.76 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 367 -> 299 s, shuffle 1.45 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.35 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 336 -> 42 MB.

@@ -2,7 +2,7 @@
 
 These questions compare each flight with others near it in time, which as a join would grow with
 the square of a hub's traffic. Instead, flights become counts per minute and a running sum sweeps
-over the minutes. Each day is swept apart, and only a summary of it is carried to other days.
+over the minutes. Each day or month is swept apart, and only a summary of it is carried to others.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airside.distributed.skew import group_sizes, join_unique, spread
 from airside.functions.clock import MINUTES_PER_DAY, are_clock_times, is_clock_time
-from airside.functions.dates import dated, day_of, local_minute, local_timestamp
+from airside.functions.dates import dated, day_of, flight_date, local_minute, local_timestamp
 from airside.functions.lateness import (
     arrival_delay,
     departure_delay,
@@ -237,50 +237,95 @@ def replacements_for_cancellations(flights: DataFrame) -> DataFrame:
 
     Of several at the same minute, the lowest airline and then the lowest number is named.
     """
-    scheduled = _with_departure_minute(flights)
     cancelled = F.col("dep_time").isNull()
-    # One row per route, minute and airline that flew, and one without an airline for cancellations.
-    # Walking back in time, that one comes first in its minute and so sees only later flights.
+    date = F.date_from_unix_date(day_of("minute").cast("int"))
+    # A cancellation is a slot without an airline. Only it takes along what names the flight.
     slots = (
-        scheduled.where(cancelled | F.col("arr_time").isNotNull())
-        .groupBy(*ROUTE, "minute", F.when(~cancelled, F.col("airline_id")).alias("next_airline_id"))
-        .agg(F.min("fl_num").alias("next_fl_num"))
+        _with_departure_minute(flights.dropna(subset=ROUTE))
+        .where(cancelled | F.col("arr_time").isNotNull())
+        .select(
+            F.when(cancelled, F.struct("fl_date", "airline_id", "fl_num")).alias("stranded"),
+            *ROUTE,
+            F.when(~cancelled, F.col("airline_id")).alias("next_airline_id"),
+            F.col("fl_num").alias("next_fl_num"),
+            "minute",
+            F.trunc(date, "month").alias("period"),
+        )
     )
-    stranded = scheduled.where(cancelled).select(*FLIGHT_KEY, "dest_airport_id", "minute")
-    stranded = materialize(stranded, "cancelled")
-    return join_unique(stranded, _next_slots(slots), [*ROUTE, "minute"], "inner").select(
-        *FLIGHT_KEY,
-        "dest_airport_id",
-        "next_airline_id",
-        "next_fl_num",
-        (F.col("next_minute") - F.col("minute")).alias("wait_minutes"),
+    route_period = [*ROUTE, "period"]
+    months = flights.withColumn("period", F.trunc(flight_date(), "month"))
+    dense, total = group_sizes(months, route_period)
+    periods = slots
+    # Combining the slots of a minute and walking each day apart only pays where a month is dense.
+    if dense is not None:
+        minutes = slots.where(dense).groupBy(*ROUTE, "minute", "next_airline_id")
+        days = minutes.agg(F.min("next_fl_num").alias("next_fl_num")).withColumn("period", date)
+        periods = slots.where(~dense).unionByName(days, allowMissingColumns=True)
+    # Periods differ much in size, so tasks are planned to be only half full.
+    walked = materialize(_walked_back(spread(periods, route_period, 2 * total)), "cancelled")
+
+    # Combined slots no longer name their flights, so those are taken from the input again.
+    named = walked
+    if dense is not None:
+        named = walked.unionByName(slots.where(dense), allowMissingColumns=True)
+    stranded = named.dropna(subset="stranded").select("stranded.*", *ROUTE, "minute", "in_period")
+    return (
+        join_unique(stranded, _next_slots(walked), [*ROUTE, "minute"], "left")
+        .withColumn("next", F.coalesce("in_period", "next"))
+        .select(
+            *FLIGHT_KEY,
+            "dest_airport_id",
+            "next.next_airline_id",
+            "next.next_fl_num",
+            (F.col("next.minute") - F.col("minute")).alias("wait_minutes"),
+        )
     )
 
 
-def _next_slots(slots: DataFrame) -> DataFrame:
-    """For each route and minute with a cancellation, the next slot that was flown.
+def _backwards(*keys: str) -> WindowSpec:
+    """A walk back in time. Cancellations come first in their minute and see only later flights."""
+    order = map(F.desc_nulls_first, ["minute", "next_airline_id", "next_fl_num"])
+    return Window.partitionBy(*keys).orderBy(*order)
+
+
+def _last_seen(value: Column | str, walk: WindowSpec) -> Column:
+    so_far = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.last(value, ignorenulls=True).over(so_far)
 
-    Each day is walked back on its own. A second walk, over the whole route, needs only the end of
-    each day's walk and the cancellations that found nothing later on their day.
-    """
-    backwards = [F.desc("minute"), F.desc_nulls_first("next_airline_id")]
 
-    def last_seen(value: Column | str, walk: WindowSpec) -> Column:
-        so_far = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.last(value, ignorenulls=True).over(so_far)
+def _walked_back(slots: DataFrame) -> DataFrame:
+    """The cancellations and the earliest slot of each period, with the next flight ``in_period``.
 
+    Where a cancellation found none, or does not name its flight, one slot of that minute ``asks``.
+    """
+    walk = _backwards(*ROUTE, "period")
     flew = F.col("next_airline_id").isNotNull()
-    slot = F.struct("next_airline_id", "next_fl_num", F.col("minute").alias("next_minute"))
-    in_day = Window.partitionBy(*ROUTE, "day").orderBy(backwards)
-    in_route = Window.partitionBy(*ROUTE, "settled_on").orderBy(backwards)
-    ends_walk = F.lead("minute").over(in_day).isNull()
-    settled = F.col("same_day").isNotNull() & ~F.col("ends_walk")
+    flown = F.when(flew, F.struct("next_airline_id", "next_fl_num", "minute"))
+    answered = F.col("in_period").isNotNull() & F.col("stranded").isNotNull()
     return (
-        slots.withColumn("day", day_of("minute"))
-        .withColumns({"same_day": last_seen(F.when(flew, slot), in_day), "ends_walk": ends_walk})
+        slots.select(
+            "*",
+            _last_seen(flown, walk).alias("in_period"),
+            F.lag("minute").over(walk).eqNullSafe(F.col("minute")).alias("same_minute"),
+            F.lead("minute").over(walk).isNull().alias("ends_walk"),
+        )
         .where(~flew | F.col("ends_walk"))
-        .withColumn("settled_on", F.when(settled, F.col("day")))
-        .withColumn("next", last_seen("same_day", in_route))
-        .where(~flew)
-        .select(*ROUTE, "minute", "next.*")
+        .withColumn("asks", ~flew & ~answered & ~F.col("same_minute"))
+        .drop("period", "same_minute")
+    )
+
+
+def _next_slots(walked: DataFrame) -> DataFrame:
+    """For each route and minute that asks, the ``next`` slot that was flown.
+
+    This second walk, over the whole route, needs only the end of each period's walk and the
+    cancellations that found nothing later in their period.
+    """
+    settled = F.col("in_period").isNotNull() & ~F.col("ends_walk")
+    return (
+        walked.where(F.col("asks") | F.col("ends_walk"))
+        .withColumn("settled_on", F.when(settled, day_of("minute")))
+        .withColumn("next", _last_seen("in_period", _backwards(*ROUTE, "settled_on")))
+        .where("asks")
+        .select(*ROUTE, "minute", "next")
     )

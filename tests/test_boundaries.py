@@ -4,6 +4,7 @@ from datetime import date, datetime, timezone
 
 import pytest
 
+from airside.distributed import skew
 from airside.plans.catalog import JOBS
 from tests.helpers import flight, rows_of, write_dataset
 
@@ -19,6 +20,12 @@ def report(spark, tmp_path):
     return run
 
 
+@pytest.fixture(params=[skew.HOT_GROUP_ROWS, 6, 1])
+def any_density(request, monkeypatch):
+    """Make no group count as hot, then the larger ones, then all but single rows."""
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", request.param)
+
+
 def leg(origin: int, dest: int, departs: int = 900, arrives: int = 1000, **changes) -> dict:
     """A punctual flight, but for the given values."""
     times = {"crs_dep_time": departs, "dep_time": departs}
@@ -60,6 +67,46 @@ def test_a_replacement_leaves_strictly_later_and_arrives(report):
     ]
 
 
+def test_a_replacement_may_be_months_away_and_serves_every_repeat(report, any_density):
+    def on(day: str, departs: int, **changes) -> dict:
+        return leg(1, 2, departs, fl_date=day, **changes)
+
+    flown = [on(DAY, 900), on(DAY, 1000, fl_num=2), on("2024-01-31", 2400, fl_num=3)]
+    flown += [on("2024-04-01", 0, fl_num=4)] * 2
+    times = [("2023-12-31", 2300), (DAY, 900), (DAY, 1000), ("2024-01-31", 2400)]
+    times += [("2024-03-31", 2300), ("2024-04-01", 0)]
+    cancelled = [on(day, departs, dep_time=None) for day, departs in times]
+    expected = [
+        ("2023-12-31", 1, 600),
+        (DAY, 2, 60),
+        (DAY, 3, 30 * 1440 + 840),
+        ("2024-01-31", 4, 60 * 1440),
+        ("2024-03-31", 4, 60),
+        ("2024-04-01", None, None),
+    ]
+    columns = ["fl_date", "next_fl_num", "wait_minutes"]
+    found = report("next_flight_after_cancellation", flown + cancelled * 2, *columns)
+    assert found[::2] == found[1::2] == expected
+
+
+def test_replacements_need_a_route_and_an_airline_but_no_number(report, any_density):
+    cancelled = [leg(1, 2, 800, dep_time=None, airline_id=None, fl_num=None)]
+    cancelled += [leg(1, 2, 1000, dep_time=None), leg(None, 2, 800, dep_time=None)]
+    cancelled += [leg(1, 2, None), leg(1, 2, 800, dep_time=None, fl_date=None)]
+    flown = [leg(1, 2, 900, airline_id=None), leg(None, 2, 900), leg(1, 2, 1000, fl_num=7)]
+    flown += [leg(1, 2, departs, fl_num=None) for departs in (1000, 1100)]
+    flown += [leg(1, 2, 1100, airline_id=2)]
+    assert report("next_flight_after_cancellation", cancelled + flown) == [
+        (DAY, None, None, 1, 2, 1, 7, 120),
+        (DAY, 1, 1, 1, 2, 1, None, 60),
+    ]
+
+
+@pytest.mark.parametrize("flights", [[], [flight()]])
+def test_nothing_is_replaced_without_a_cancellation(report, flights):
+    assert report("next_flight_after_cancellation", flights) == []
+
+
 def test_touching_legs_are_no_double_booking_but_one_minute_is(report):
     zones = [{"code": n, "description": "", "utc_offset_minutes": 60 * (n - 1)} for n in (1, 2)]
     # In UTC: 22:00 to 23:00, 23:00 to 00:30, and 00:29 to 01:00.

@@ -88,5 +88,13 @@ def test_airport_sweeps_do_not_join_flights(spark, sample_dir):
         assert "Join" not in plan_of(spark, sample_dir, name)
 
 
+def test_the_search_for_replacements_shuffles_the_flights_once(spark, sample_dir):
+    with recorded_writes() as written:
+        assert "flights.parquet" not in plan_of(spark, sample_dir, "next_flight_after_cancellation")
+    (walked,) = written.values()
+    assert len(re.findall(r"[-+] Exchange ", physical_plan(walked))) == 1
+    assert walked.count() < load(spark, sample_dir, "flights").count() / 5
+
+
 def test_a_line_is_parsed_once(spark, sample_dir):
     assert plan_of(spark, sample_dir, "april_airline_counts").count("from_csv(") == 1

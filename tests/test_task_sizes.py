@@ -119,6 +119,15 @@ def test_connections_are_swept_in_more_tasks_for_more_flights(
     assert tasks_by("day", checked_plans(session, sample_dir, "airport_connections")) >= 20
 
 
+@pytest.mark.parametrize("dense_from", [skew.HOT_GROUP_ROWS, 40])
+def test_replacements_are_found_in_more_tasks_for_more_flights(
+    session, sample_dir, monkeypatch, dense_from
+):
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", dense_from)
+    plans = checked_plans(session, sample_dir, "next_flight_after_cancellation")
+    assert tasks_by("period", plans) >= 20
+
+
 def test_files_are_restored_in_small_tasks_and_appended_unsorted(session, sample_dir):
     plans = checked_plans(session, sample_dir, "append_monthly_files")
     assert tasks_by("file_name", plans) >= 7
