@@ -5,6 +5,8 @@ the square of a hub's traffic. Instead, flights become counts per minute and a r
 over the minutes. Each day or month is swept apart, and only a summary of it is carried to others.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -163,19 +165,13 @@ def connections(flights: DataFrame) -> DataFrame:
     known when the flight arrived.
     """
     station = ["airline_id", "airport_id"]
-    station_day, route_day = [*station, "day"], [*station, "day", "other"]
-    changes = ["leaving", "ready", "held_up"]
-    events = _connection_events(flights)
-    # Combining the events of a minute costs a shuffle, which only pays where a day is dense.
-    ends = flights.select("airline_id", "fl_date", F.explode(F.array(*ROUTE)).alias("airport_id"))
-    dense, total = group_sizes(ends, station, per=["fl_date"])
-    if dense is not None:
-        minutes = events.where(dense).groupBy(*route_day, "minute")
-        combined = minutes.agg(*(F.sum(name).alias(name) for name in changes))
-        events = events.where(~dense).unionByName(combined)
+    station_day = [*station, "day"]
+
+    def sweep(events: DataFrame) -> DataFrame:
+        back = _with_waiting(events, [*station_day, "other"], "due_from_there", "absent_from_there")
+        return _with_waiting(back.drop("other"), station_day, "due", "absent")
 
-    swept = _with_waiting(spread(events, station_day, total), station_day, "due", "absent")
-    swept = _with_waiting(swept, route_day, "due_from_there", "absent_from_there")
+    swept = reduce(DataFrame.unionByName, map(sweep, _shuffled_events(flights)))
     leaving = F.col("leaving")
     return (
         swept.groupBy(station)
@@ -200,38 +196,96 @@ def _with_waiting(events: DataFrame, keys: list[str], due: str, absent: str) ->
     )
 
 
-def _connection_events(flights: DataFrame) -> DataFrame:
-    """What a flight does at each of its airports, and at which ``minute``.
+def _shuffled_events(flights: DataFrame) -> list[DataFrame]:
+    """All ``_connection_events``, in parts. An airline's day at an airport lies in one task.
 
-    It counts as ``leaving`` at its departure, as ``ready`` when its passengers are due to be able
-    to go on, and as ``held_up`` from then until they really are. Connections belong to the ``day``
-    on which the arrival is ready, so a departure soon after midnight is listed under two days.
+    Events are made after the shuffle. Where an airline's whole day goes to one task, a flight is
+    shuffled once for both its airports. Only the days of a large airline are divided by airport.
+    """
+    station = ["airline_id", "airport_id"]
+    station_day = [*station, "day"]
+
+    def shuffled(rows: DataFrame, keys: list[str], end_count: int) -> DataFrame:
+        # Tasks are sized by events, of which the two ends of a flight make up to three.
+        return spread(rows, keys, end_count * 3 // 2)
+
+    week = F.trunc(flight_date(), "week").alias("week")
+    airport = F.explode(F.array(*ROUTE)).alias("airport_id")
+    traffic = flights.select("airline_id", "fl_date", week, airport)
+    # Size is judged by the week, so that a task holds dozens of whole days and tasks stay even.
+    large, total = group_sizes(traffic, ["airline_id"], per=["week"])
+    legs = _connection_legs(flights)
+    whole = legs if large is None else legs.where(~large)
+    parts = [_connection_events(_leg_ends(shuffled(whole, ["airline_id", "day"], total)))]
+    if large is None:
+        return parts
+
+    ends = _leg_ends(legs.where(large))
+    dense, total = group_sizes(traffic.where(large), station, per=["fl_date"])
+    sparse = ends if dense is None else ends.where(~dense)
+    parts.append(_connection_events(shuffled(sparse, station_day, total)))
+    # Combining the events of a minute costs a shuffle, which only pays where a day is dense.
+    if dense is not None:
+        minutes = _connection_events(ends.where(dense)).groupBy(*station_day, "other", "minute")
+        sums = (F.sum(name).alias(name) for name in ("leaving", "ready", "held_up"))
+        parts.append(spread(minutes.agg(*sums), station_day, total))
+    return parts
+
+
+def _connection_legs(flights: DataFrame) -> DataFrame:
+    """When a flight ``departs``, when its passengers are due to go on, and the minutes ``lost``.
+
+    Connections belong to the ``day`` on which the arrival is ready, so a departure soon after
+    midnight is listed under two days. Times are minutes from the start of the row's day.
     """
     delay = F.coalesce(arrival_delay(), F.lit(_CONNECTION_SPAN))
-    departs, ready, lost = F.col("minute"), F.col("ready_at"), F.col("lost")
-    origin, dest = map(F.col, ROUTE)
-    outbound = {"airport_id": origin, "other": dest, "minute": departs}
-    inbound = {"airport_id": dest, "other": origin}
-    leaves = {"leaving": 1, "ready": 0, "held_up": 0}
-    day, earliest_day = day_of(ready), day_of(departs - _CONNECTION_SPAN + 1)
-    held_up = (lost > 0).cast("int")
-    caught_up = _event(**inbound, minute=ready + lost, day=day, leaving=0, ready=0, held_up=-1)
-    events = F.array(
-        _event(**outbound, day=day_of(departs), **leaves),
-        F.when(earliest_day != day_of(departs), _event(**outbound, day=earliest_day, **leaves)),
-        _event(**inbound, minute=ready, day=day, leaving=0, ready=1, held_up=held_up),
-        F.when(lost > 0, caught_up),
-    )
+    departs, ready, start = F.col("minute"), F.col("ready_at"), F.col("day") * MINUTES_PER_DAY
+    days = F.array(day_of(departs - _CONNECTION_SPAN + 1), day_of(departs), day_of(ready))
     return (
         _with_departure_minute(flights)
         .where(is_clock_time("crs_arr_time"))
         .withColumn("ready_at", departs + scheduled_span() + MIN_CONNECTION)
-        .withColumn("lost", F.least(delay, F.lit(_CONNECTION_SPAN)))
-        .select("airline_id", F.inline(events))
-        .where(F.col("day").isNotNull())
+        .withColumn("day", F.explode(F.array_distinct(days)))
+        .select(
+            "day",
+            "airline_id",
+            *ROUTE,
+            (departs - start).alias("departs"),
+            (ready - start).alias("ready_at"),
+            F.greatest(F.least(delay, F.lit(_CONNECTION_SPAN)), F.lit(0)).alias("lost"),
+        )
     )
 
 
+def _leg_ends(legs: DataFrame) -> DataFrame:
+    """The departures and arrivals that count on each leg's day. Only arrivals have ``lost``."""
+    departs, ready = F.col("departs"), F.col("ready_at")
+    origin, dest = map(F.col, ROUTE)
+    departure = _event(airport_id=origin, other=dest, minute=departs, lost=F.lit(None))
+    arrival = _event(airport_id=dest, other=origin, minute=ready, lost=F.col("lost"))
+    last_ready = MINUTES_PER_DAY - 1
+    ends = F.array(
+        F.when(departs.between(0, last_ready + _CONNECTION_SPAN - 1), departure),
+        F.when(ready.between(0, last_ready), arrival),
+    )
+    return legs.select("day", "airline_id", F.inline(ends)).where(F.col("minute").isNotNull())
+
+
+def _connection_events(ends: DataFrame) -> DataFrame:
+    """What a flight does at each of its airports, and at which ``minute``.
+
+    It counts as ``leaving`` at its departure, as ``ready`` when its passengers are due to be able
+    to go on, and as ``held_up`` from then until they really are.
+    """
+    minute, lost = F.col("minute"), F.col("lost")
+    leaves = _event(minute=minute, leaving=1, ready=0, held_up=0)
+    arrives = _event(minute=minute, leaving=0, ready=1, held_up=(lost > 0).cast("int"))
+    caught_up = _event(minute=minute + lost, leaving=0, ready=0, held_up=-1)
+    events = F.array(F.when(lost.isNull(), leaves).otherwise(arrives), F.when(lost > 0, caught_up))
+    place = ["day", "airline_id", "airport_id", "other"]
+    return ends.select(*place, F.inline(events)).where(minute.isNotNull())
+
+
 def replacements_for_cancellations(flights: DataFrame) -> DataFrame:
     """For each cancelled flight, the next one scheduled on its route that did fly and arrive.
 

@@ -47,6 +47,29 @@ def test_connections_take_30_to_180_minutes_also_across_midnight(report):
     assert report("airport_connections", [*inbound, *onward, back, rival]) == [(1, 2, 7, 5, 5 / 7)]
 
 
+def test_connections_reach_as_far_as_they_can_into_the_next_day(report, any_density):
+    # Both are ready at 23:59. The second hops westwards, and so arrives the day before it leaves.
+    inbound = [leg(1, 2, 2200, 2329), leg(4, 2, 229, 2329, fl_date=NEXT_DAY, arr_time=159)]
+    onward = [leg(2, 3, departs, 400, fl_date=NEXT_DAY) for departs in (228, 229, 230)]
+    assert report("airport_connections", inbound + onward) == [(1, 2, 4, 1, 1 / 4)]
+
+
+def test_repeats_multiply_connections_and_null_ids_are_a_group(report, any_density):
+    flights = [leg(1, 2, arr_time=1001), leg(1, 2, arr_time=950), leg(2, 3, 1030, 1200)] * 3
+    flights += [leg(1, 2, airline_id=None), leg(2, None, 1100, 1200, airline_id=None)]
+    flights += [leg(1, None, arr_time=975), leg(None, 3, 1100, 1200)]
+    flights += [leg(1, 2, fl_date=None), leg(1, 2, None), leg(2, 3, 1100, None)]
+    assert report("airport_connections", flights) == [
+        (None, 2, 1, 0, 0.0),
+        (1, None, 1, 1, 1.0),
+        (1, 2, 18, 9, 0.5),
+    ]
+
+
+def test_no_flights_give_no_connections(report):
+    assert report("airport_connections", []) == []
+
+
 def test_the_peak_hour_ends_before_its_sixtieth_minute_and_the_earliest_wins(report):
     today = [leg(1, 2, departs) for departs in (800, 859, 900, 2301, 2330, 2400)]
     tomorrow = [leg(1, 2, departs, fl_date=NEXT_DAY) for departs in (1, 500, 500)]

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from airside.distributed import skew
 from airside.plans.catalog import JOBS
 from airside.sources.datasets import load
 from airside.stores.pairs import SavedPairs
-from tests.helpers import physical_plan, recorded_writes
+from tests.helpers import flight, physical_plan, recorded_writes, write_dataset
 
 
 def plan_of(spark, sample_dir, name: str) -> str:
@@ -88,6 +89,30 @@ def test_airport_sweeps_do_not_join_flights(spark, sample_dir):
         assert "Join" not in plan_of(spark, sample_dir, name)
 
 
+def shuffled_rows(result) -> int:
+    """The rows that all shuffles of a result's plan write."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(written(children.apply(at)) for at in range(children.size()))
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
+@pytest.mark.parametrize(("large_from", "rows_per_flight"), [(skew.HOT_GROUP_ROWS, 1), (1_000, 2)])
+def test_connections_shuffle_a_flight_once_or_once_per_airport(
+    spark, tmp_path, monkeypatch, large_from, rows_per_flight
+):
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", large_from)
+    late = [flight(fl_date=f"2024-01-{day:02}", arr_time=1020) for day in range(1, 8)] * 200
+    result = JOBS["airport_connections"](spark, write_dataset(tmp_path, flights=late))
+    assert shuffled_rows(result) == pytest.approx(rows_per_flight * len(late), rel=0.05)
+
+
 def test_the_search_for_replacements_shuffles_the_flights_once(spark, sample_dir):
     with recorded_writes() as written:
         assert "flights.parquet" not in plan_of(spark, sample_dir, "next_flight_after_cancellation")
